@@ -57,9 +57,11 @@ def escape_path(path: Column | str) -> Column:
 def unescape_name(name: Column) -> Column:
     """Undo :func:`escape_name`."""
     original = F.unhex(F.substr(name, F.lit(len(_ESCAPE_PREFIX) + 1))).cast("string")
-    return F.when(name.rlike(rf"\A{_ESCAPE_PREFIX}([0-9A-F]{{2}})*\z"), original).otherwise(name)
+    is_escaped = name.startswith(_ESCAPE_PREFIX) & name.rlike(rf"\A{_ESCAPE_PREFIX}([0-9A-F]{{2}})*\z")
+    return F.when(is_escaped, original).otherwise(name)
 
 
 def decode_uri(text: Column | str) -> Column:
     """Undo the percent-encoding of Spark's file metadata, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace(as_column(text), F.lit("+"), F.lit("%2B")))
+    text = as_column(text)
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)

@@ -1,17 +1,18 @@
 """Strict reading of numbers from text.
 
 Spark's casts and CSV reader accept more than a trace may hold (``nan``, ``Inf``, ``1d``, ``0x1p3``, padded
-integers), and would pass damaged fields off as readings. These expressions give null for them instead.
+integers), and would pass damaged fields off as readings. These expressions tell such fields apart.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_READING = rf"\A *+(?:{_MANTISSA}(?:[eE][+-]?[0-9]+)?|NaN) *\z"
+_READING = rf"(?:{_MANTISSA}(?:[eE][+-]?[0-9]++)?|NaN)"
+# Up to 18 digits always fit in 64 bits.
+_SHORT_INTEGER = r"(?:-?[0-9]{1,18}+)"
 # An exponent of four digits cannot give a 64-bit integer, and expanding it exactly is costly.
-_EXACT_NUMBER = rf"\A *+{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,3}})? *\z"
+_EXACT_NUMBER = rf"{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,3}})?"
 
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 _QUOTED_FIELD = r'(?s)\A"(.*)"\z'
@@ -22,29 +23,33 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
 
 
-def is_plain(line: Column) -> Column:
-    """True for a line made only of characters on which Spark's casts are already strict."""
-    return line.rlike(r"\A[0-9,.eE+-]*+\z")
+def is_tidy(line: Column, n_integers: int, n_readings: int) -> Column:
+    """True for a line of just that many integers, then readings, each empty or valid, without quotes or spaces."""
+    fields = [_SHORT_INTEGER] * n_integers + [_READING] * n_readings
+    return line.rlike(r"\A" + ",".join(f"{field}?+" for field in fields) + r"\z")
 
 
 def csv_fields(line: Column) -> Column:
     """The fields of a line, without enclosing quotes. A stray quote spoils only the field it stands in."""
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    unquoted = F.transform(with_quotes, lambda field: F.regexp_replace(field, _QUOTED_FIELD, "$1"))
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+    return F.transform(with_quotes, lambda field: F.regexp_replace(field, _QUOTED_FIELD, "$1"))
 
 
-def parse_integer(field: Column, plain: Column) -> Column:
-    """Optionally signed digits within 64 bits, without spaces. ``plain`` lines skip the pattern."""
-    return F.when(plain | field.rlike(_INTEGER), field.try_cast("long"))
+def is_integer(field: Column) -> Column:
+    """True for optionally signed digits within 64 bits, without spaces."""
+    return field.rlike(r"\A[+-]?[0-9]+\z") & field.try_cast("long").isNotNull()
 
 
-def parse_reading(field: Column, plain: Column, sql_type: str) -> Column:
-    """A decimal or exponent number or exactly ``NaN``, with any spaces around it."""
-    return F.when(plain | field.rlike(_READING), F.when(field != "", field.try_cast(sql_type)))
+def is_reading(field: Column) -> Column:
+    """True for a decimal or exponent number or exactly ``NaN``, with any spaces around it."""
+    return field.rlike(rf"\A *+{_READING} *\z")
 
 
-def parse_whole_number(field: Column) -> Column:
-    """A 64-bit integer in any notation, such as ``900000000``, ``900000000.0`` or ``9.0E8``."""
-    exact = F.when(field.rlike(_EXACT_NUMBER), field.try_cast("decimal(38, 18)"))
-    return F.when(exact % 1 == 0, exact.try_cast("long"))
+def parse_exactly(field: Column) -> Column:
+    """A number in any notation, such as ``900000000.0`` or ``9.0E8``, as a decimal that keeps all 64 bits."""
+    return F.when(field.rlike(rf"\A *+{_EXACT_NUMBER} *\z"), field.try_cast("decimal(38, 18)"))
+
+
+def computed_once(**columns: Column) -> Column:
+    """Costly columns for a ``select``. Spark copies an ordinary column's expression into each filter on it."""
+    return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))

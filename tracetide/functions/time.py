@@ -44,6 +44,11 @@ def period_no(instant: Column | str, length: Column | int) -> Column:
     return F.call_function("div", instant, length) - (instant % length < 0).cast("long")
 
 
+def next_border_no(instant: Column | str, length: int) -> Column:
+    """Number of the first period that starts at or after an instant."""
+    return period_no(instant, length) + (as_column(instant) % length != 0).cast("long")
+
+
 def period_start(instant: Column | str, length: int) -> Column:
     """Start of the period that holds an instant."""
     instant = as_column(instant)

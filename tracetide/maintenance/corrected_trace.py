@@ -24,7 +24,7 @@ class CorrectedTrace:
     def load(self, usage: DataFrame) -> None:
         """Store the trace as first delivered, unless that has been done."""
         if not self.first_load.exists:
-            self.first_load.commit(usage)
+            self.first_load.append(usage)
 
     def merge(self, resends: DataFrame) -> None:
         """Merge deliveries in ``delivery_no`` order, one commit each, and quarantine unmatchable resends.

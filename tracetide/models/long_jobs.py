@@ -13,6 +13,7 @@ from tracetide.functions.time import SECOND
 from tracetide.models.base import SavedModel, fit_cleaner
 from tracetide.operators.jobs import lifetimes
 from tracetide.schema import METRICS
+from tracetide.sources.workspace import lookup_table
 
 # Disk I/O is left out, because a model that relied on it would fail wherever it stops being recorded.
 _READINGS = tuple(name for name in METRICS if "disk_io" not in name)
@@ -25,7 +26,7 @@ def opening_examples(usage: DataFrame, opening_s: int, long_s: int) -> DataFrame
     jobs = lifetimes(records).select(
         "job_id", F.col("start_time").alias("first_start"), (duration() > long_s * SECOND).alias("is_long")
     )
-    opening = records.join(jobs.hint("rebalance"), "job_id").where(
+    opening = records.join(lookup_table(jobs), "job_id").where(
         F.col("start_time") - F.col("first_start") < opening_s * SECOND
     )
     return opening.groupBy("job_id", "first_start", "is_long").agg(

@@ -11,6 +11,7 @@ from tracetide.operators.intervals import merge_intervals
 from tracetide.operators.loads import cpu_loads
 from tracetide.operators.series import on_every_tick
 from tracetide.schema import SERIES_METRICS
+from tracetide.sources.workspace import broadcast_if_small
 
 
 def rollup(usage: DataFrame, grid: TickGrid) -> DataFrame:
@@ -48,7 +49,7 @@ def peak_contributors(usage: DataFrame, grid: TickGrid, n_jobs: int) -> DataFram
     peaks = cpu_loads(usage, grid).groupBy(day_no("time_stamp").alias("day_no")).agg(peak.alias("peak"))
     readings = usage.withColumn("reading", finite("mean_cpu_usage")).where(known("job_id", "reading"))
     at_peaks = attach_ticks(readings, grid).join(
-        grid.broadcast_if_short(peaks.select("day_no", "peak.*")), "time_stamp"
+        broadcast_if_small(peaks.select("day_no", "peak.*"), grid.n_ticks), "time_stamp"
     )
     jobs = at_peaks.groupBy("day_no", "time_stamp", "job_id").agg(
         F.max("cpu_load").alias("cluster_load"), F.sum("reading").alias("job_load")

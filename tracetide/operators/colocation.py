@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracetide.functions.records import duration, known
-from tracetide.functions.time import MEASUREMENT_PERIOD
+from tracetide.functions.time import HOUR, MEASUREMENT_PERIOD
 from tracetide.operators.components import connected_components
 from tracetide.operators.grid import TickGrid
 from tracetide.operators.intervals import meetings, merge_intervals
-from tracetide.sources.workspace import materialize
+from tracetide.sources.workspace import lookup_table, materialize
 
-_PAIR = ["member_a", "member_b"]
+_PAIR = ["job_a", "job_b"]
+# A slice of this many ticks holds few distinct intervals, however many records fall into it.
+_TICKS_PER_SLICE = 64
 
 
 def shared_time(usage: DataFrame) -> DataFrame:
     """For each pair of jobs that are ever on a machine together: on how many, for how long, and from when."""
-    together = meetings(_stays(usage), "machine_id", "job_id", MEASUREMENT_PERIOD)
+    together = meetings(_stays(usage, HOUR), "machine_id", "job_id", MEASUREMENT_PERIOD)
     return together.groupBy(F.col("member_a").alias("job_a"), F.col("member_b").alias("job_b")).agg(
         F.count_distinct("machine_id").alias("n_machines"),
         F.sum(duration()).alias("shared_us"),
@@ -29,29 +31,36 @@ def close_links(usage: DataFrame, grid: TickGrid, min_ticks: int, min_share: flo
     Records are widened to whole steps of the grid and merged, so two jobs that stay together for days make one
     row rather than one per tick.
     """
-    stays = _stays(usage.where(grid.is_hit()).withColumns(grid.whole_steps()))
-    presence = merge_intervals(stays, ["job_id"]).groupBy("job_id").agg(F.sum(duration()).alias("present"))
-    # A job that is present at too few ticks cannot be linked, and most jobs are that short.
-    presence = materialize(presence.where(F.col("present") >= min_ticks * grid.step))
-    together = meetings(stays.join(presence, "job_id", "semi"), "machine_id", "job_id", grid.step)
-    pairs = merge_intervals(together, _PAIR).groupBy(*_PAIR).agg(F.sum(duration()).alias("shared"))
-    shared = F.col("shared")
+    slice_length = _TICKS_PER_SLICE * grid.step
+    stays = _stays(usage.where(grid.is_hit()).withColumns(grid.whole_steps()), slice_length)
+    anywhere = merge_intervals(stays, ["job_id"], slice_length=slice_length)
+    presence = anywhere.groupBy("job_id").agg(F.sum(duration()).alias("present"))
+    # A job with too few ticks cannot be linked, nor can two whose lengths differ too much. That rules out most.
+    lasting = lookup_table(presence.where(F.col("present") >= min_ticks * grid.step))
+    members = stays.join(lasting, "job_id").withColumn("member", F.struct("job_id", "present"))
+    lengths = ["member_a.present", "member_b.present"]
+    needed = F.greatest(min_share * F.greatest(*lengths), F.lit(min_ticks * grid.step))
+    together = meetings(members, "machine_id", "member", grid.step).where(F.least(*lengths) >= needed)
+    candidates = together.withColumns(
+        {"job_a": F.col("member_a.job_id"), "job_b": F.col("member_b.job_id"), "needed": needed}
+    )
     return (
-        pairs.where(shared >= min_ticks * grid.step)
-        .join(presence.toDF("member_a", "present_a"), "member_a")
-        .join(presence.toDF("member_b", "present_b"), "member_b")
-        .where(shared >= min_share * F.greatest("present_a", "present_b"))
-        .select(F.col("member_a").alias("job_a"), F.col("member_b").alias("job_b"))
+        merge_intervals(candidates, _PAIR, maxima=["needed"], slice_length=slice_length)
+        .groupBy(*_PAIR)
+        .agg((F.sum(duration()) >= F.max("needed")).alias("is_linked"))
+        .where("is_linked")
+        .select(*_PAIR)
     )
 
 
 def job_groups(links: DataFrame) -> DataFrame:
     """Each linked job with the least job it can reach over any number of links, and the size of that group."""
     members = connected_components(links, "job_a", "job_b").toDF("job_id", "component_id")
-    sizes = materialize(members.groupBy("component_id").agg(F.count("*").alias("component_size")))
+    sizes = lookup_table(members.groupBy("component_id").agg(F.count("*").alias("component_size")))
     return members.join(sizes, "component_id").select("job_id", "component_id", "component_size")
 
 
-def _stays(usage: DataFrame) -> DataFrame:
+def _stays(usage: DataFrame, slice_length: int) -> DataFrame:
     """The disjoint intervals during which a job has any record on a machine."""
-    return materialize(merge_intervals(usage.where(known("machine_id", "job_id")), ["machine_id", "job_id"]))
+    keys = ["machine_id", "job_id"]
+    return materialize(merge_intervals(usage.where(known(*keys)), keys, slice_length=slice_length))

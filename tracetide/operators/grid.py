@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tracetide.functions import as_column
 from tracetide.functions.records import bounds_in_seconds, extent, meets_range
 from tracetide.functions.time import SECOND, cut_to_second, period_no, step_micros
+from tracetide.session import shuffle_width
 
 # Later than any trace, yet far enough from the 64-bit limit for tick arithmetic.
 _END_OF_TIME = 2**62
 _TICKS_PER_BLOCK = 1_024
-_MAX_BROADCAST_TICKS = 1_000_000
 
 
 def tick_from(instant: Column | str, origin: Column | int, step: Column | int) -> Column:
@@ -96,10 +96,6 @@ class TickGrid:
         position = F.row_number().over(Window.partitionBy(*keys).orderBy("time_stamp"))
         return F.col("time_stamp") - position.cast("long") * self.step
 
-    def broadcast_if_short(self, per_tick: DataFrame) -> DataFrame:
-        """Mark a table with at most one row per tick for broadcast; on a long grid it is shuffled instead."""
-        return F.broadcast(per_tick) if self.n_ticks <= _MAX_BROADCAST_TICKS else per_tick
-
 
 def time_extent(intervals: DataFrame) -> DataFrame:
     """One row: the least start ``st`` and the greatest end ``et`` in seconds, each null without values."""
@@ -130,9 +126,8 @@ def spread_ticks(ranges: DataFrame, first: Column, limit: Column, step: Column)
     first, limit, step = first.cast("long"), limit.cast("long"), step.cast("long")
     block, block_length = F.col("_block"), step * _TICKS_PER_BLOCK
     blocks = ranges.where(first < limit).withColumn(
-        "_block", F.explode(F.sequence(first, limit - 1, block_length))
+        "_block", F.explode(F.sequence(first, F.greatest(first, limit - 1), block_length))
     )
-    n_partitions = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ticks = F.sequence(block, block + F.least(block_length, limit - block) - 1, step)
-    dealt = blocks.repartition(n_partitions, *blocks.columns)
+    dealt = blocks.repartition(shuffle_width(ranges.sparkSession), *blocks.columns)
     return dealt.withColumn("time_stamp", F.explode(ticks)).drop("_block")

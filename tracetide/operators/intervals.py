@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tracetide.functions.numeric import hash_bucket
 from tracetide.functions.records import duration, has_duration
 from tracetide.functions.time import HOUR, period_start
+from tracetide.session import shuffle_width
+from tracetide.sources.workspace import lookup_table
 
 _ARRIVALS_PER_LANE = 256
 
@@ -84,13 +86,14 @@ def meetings(stays: DataFrame, place: str, member: str, cell_length: int) -> Dat
     """
     cell = [place, "period"]
     arrivals = stays.withColumn("period", period_start("start_time", cell_length))
-    lanes = arrivals.groupBy(*cell).agg(F.ceil(F.count("*") / _ARRIVALS_PER_LANE).alias("n_lanes"))
+    n_lanes = F.ceil(F.count("*") / _ARRIVALS_PER_LANE).alias("n_lanes")
+    lanes = lookup_table(arrivals.groupBy(*cell).agg(n_lanes))
     guests = arrivals.join(lanes, cell).withColumn("lane", hash_bucket("n_lanes", member) + 1)
     hosts = attach_periods(stays, cell_length).join(lanes, cell)
     hosts = hosts.withColumn("lane", F.explode(F.sequence(F.lit(1), "n_lanes")))
 
     # The join makes far more rows than it reads, so Spark must not merge its small partitions.
-    n_partitions = int(stays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = shuffle_width(stays.sparkSession)
     stay = F.struct("start_time", member, "end_time")
     hosts, guests = (
         side.select(*cell, "lane", stay.alias(role)).repartition(n_partitions, *cell, "lane")

@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 from tracetide.functions.numeric import is_positive
 from tracetide.functions.records import known
-from tracetide.sources.workspace import materialize
-
-_MAX_BROADCAST_MACHINES = 1_000_000
+from tracetide.sources.workspace import broadcast_if_small, lookup_table, materialize
 
 
 def machine_effects(usage: DataFrame, tolerance: float = 1e-7, max_passes: int = 1_000) -> DataFrame:
@@ -41,7 +39,7 @@ def _cells(usage: DataFrame) -> DataFrame:
     )
     jobs = cells.groupBy("job_id").agg(F.sum("n").alias("job_n"), F.sum("total").alias("job_total"))
     return materialize(
-        cells.join(jobs.hint("rebalance"), "job_id").selectExpr(
+        cells.join(lookup_table(jobs), "job_id").selectExpr(
             "job_id", "machine_id", "n", "n / job_n AS share", "total - n / job_n * job_total AS excess"
         )
     )
@@ -58,7 +56,7 @@ def _solve(machines: DataFrame, cells: DataFrame, tolerance: float, max_passes:
     last_fit = step = None
     for _ in range(max_passes):
         state = state.withColumn("trial", F.col("residual") / F.col("diagonal"))
-        state = materialize(_with_product(state, cells, n_machines <= _MAX_BROADCAST_MACHINES))
+        state = materialize(_with_product(state, cells, n_machines))
         worst, fit, raw_curvature, centre = state.selectExpr(
             "max(abs(residual))", "sum(residual * trial)", "sum(product * trial)", "avg(trial)"
         ).first()
@@ -81,14 +79,14 @@ def _solve(machines: DataFrame, cells: DataFrame, tolerance: float, max_passes:
     raise RuntimeError(f"machine effects did not converge to {tolerance} in {max_passes} passes")
 
 
-def _with_product(state: DataFrame, cells: DataFrame, few_machines: bool) -> DataFrame:
+def _with_product(state: DataFrame, cells: DataFrame, n_machines: int) -> DataFrame:
     """Add ``product``, the system's matrix times the vector ``trial``."""
-    vector = state.select("machine_id", "trial")
     job_means = (
-        cells.join(F.broadcast(vector) if few_machines else vector, "machine_id")
+        cells.join(broadcast_if_small(state.select("machine_id", "trial"), n_machines), "machine_id")
         .groupBy("job_id")
         .agg(F.expr("sum(share * trial) AS job_mean"))
     )
+    # Spark splits the cells of a huge job over several tasks only if both sides come straight from a shuffle.
     explained = (
         cells.join(job_means.hint("rebalance"), "job_id")
         .groupBy("machine_id")

@@ -9,7 +9,7 @@ from tracetide.operators.grid import TickGrid, attach_ticks
 from tracetide.operators.intervals import coverage
 from tracetide.operators.loads import cpu_loads
 from tracetide.operators.scans import group_sum, lower_median
-from tracetide.sources.workspace import materialize
+from tracetide.sources.workspace import lookup_table
 
 
 def peak_concurrency(usage: DataFrame) -> DataFrame:
@@ -60,8 +60,7 @@ def overload_episodes(usage: DataFrame, grid: TickGrid, threshold: float, min_ti
 def cpi_by_load(usage: DataFrame, grid: TickGrid, bands_per_unit: int) -> DataFrame:
     """Cycles and memory accesses per instruction, by the band of load on the machine at the same tick."""
     load_band = F.floor(F.col("cpu_load") * bands_per_unit).alias("load_band")
-    # Spark can split a skewed join only if both sides come straight from a shuffle, hence the checkpoint.
-    bands = materialize(cpu_loads(usage, grid, "machine_id").select("machine_id", "time_stamp", load_band))
+    bands = lookup_table(cpu_loads(usage, grid, "machine_id").select("machine_id", "time_stamp", load_band))
     readings = usage.withColumns({"cpi": finite("cpi"), "mai": finite("mai")}).where(known("cpi"))
     histogram = (
         attach_ticks(readings, grid)

@@ -10,6 +10,7 @@ from tracetide.functions.records import bounds_in_seconds, is_active_at, known,
 from tracetide.functions.time import SECOND, period_no
 from tracetide.operators.scans import running_sum, scan
 from tracetide.schema import ID_COLUMNS, METRICS, RECORD_COLUMNS, RECORD_KEY, SERIES_METRICS, TASK_KEY
+from tracetide.sources.workspace import lookup_table
 
 _BEFORE_ALL_BLOCKS = -(2**63)
 _SAMPLE_LOTS = 1_000_000
@@ -37,10 +38,10 @@ def with_start_rank(usage: DataFrame) -> DataFrame:
     """
     starts = usage.groupBy(F.col("file_no").alias("file"), F.col("start_time").alias("start")).count()
     minute = F.coalesce(period_no("start", 60 * SECOND), F.lit(_BEFORE_ALL_BLOCKS))
-    ranks = scan(starts, ["file"], ["start"], minute, n_so_far=running_sum("count"))
+    counted = scan(starts, ["file"], ["start"], minute, n_so_far=running_sum("count"))
+    ranks = lookup_table(counted.selectExpr("file", "start", "n_so_far - count + 1 AS start_rank"))
     same_start = (F.col("file_no") == F.col("file")) & F.col("start_time").eqNullSafe(F.col("start"))
-    start_rank = F.col("n_so_far") - F.col("count") + 1
-    return usage.join(ranks, same_start).select(*usage.columns, start_rank.alias("start_rank"))
+    return usage.join(ranks, same_start).drop("file", "start")
 
 
 def resource_sums(usage: DataFrame) -> DataFrame:

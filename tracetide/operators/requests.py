@@ -1,13 +1,16 @@
 """Many series at once, each with its own job, step and time range."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracetide.functions.records import has_duration, is_active_at, sums
-from tracetide.functions.time import MEASUREMENT_PERIOD, SECOND, period_start
+from tracetide.functions.records import extent, has_duration, is_active_at, meets_range, sums
+from tracetide.functions.time import MEASUREMENT_PERIOD, SECOND, next_border_no, period_start
 from tracetide.operators.grid import horizon, spread_ticks
 from tracetide.operators.intervals import attach_periods
 from tracetide.schema import SERIES_COLUMNS, SERIES_METRICS, TIME_COLUMNS
+from tracetide.sources.workspace import lookup_table
+
+_RANGE = ("first_tick", "tick_limit")
 
 
 def check_requests(requests: DataFrame, usage: DataFrame) -> DataFrame:
@@ -28,30 +31,44 @@ def check_requests(requests: DataFrame, usage: DataFrame) -> DataFrame:
 def serve_requests(checked: DataFrame, usage: DataFrame) -> DataFrame:
     """The series of every accepted request, by ``request_id``. A null job stands for the whole cluster.
 
-    Each distinct pair of a job and an instant is answered once, however many requests ask for it. Records
-    with the same interval are added up first, and meet only the instants in their own few minutes, which also
-    spreads the cluster and any huge job over many tasks.
+    Each distinct pair of a job and an instant is answered once, however many requests ask for it. Records are
+    added up by interval first, and meet only the instants in their own few minutes, which also spreads the
+    cluster and any huge job over many tasks.
     """
-    accepted = checked.where(F.col("reason").isNull())
-    ranges = accepted.select("request_id", "job_id", "first_tick", "tick_limit", "step_s")
-    ticks = spread_ticks(ranges, F.col("first_tick"), F.col("tick_limit"), F.col("step_s").cast("long") * SECOND)
-    # Wrapped in a struct, a null job is an ordinary join key.
-    scope = F.struct("job_id").alias("scope")
-    asked = ticks.select("request_id", scope, "time_stamp")
+    accepted = checked.where(F.col("reason").isNull()).select("request_id", "job_id", "step_s", *_RANGE)
+    step = F.col("step_s").cast("long") * SECOND
+    asked = spread_ticks(accepted, *map(F.col, _RANGE), step).select("request_id", _scope(), "time_stamp")
     instants = asked.select("scope", "time_stamp").distinct()
-
-    records = usage.where(has_duration())
-    of_cluster = records.withColumn("job_id", F.lit(None).cast("long"))
-    of_jobs = records.join(accepted.select("job_id").distinct(), "job_id", "left_semi")
-    intervals = of_cluster.unionByName(of_jobs).groupBy(scope, *TIME_COLUMNS).agg(*sums(SERIES_METRICS))
-
     # Spark sizes the ticks by the small table they came from, and would broadcast them but for the hints.
     probes = instants.withColumn("period", period_start("time_stamp", MEASUREMENT_PERIOD)).hint("merge")
     answers = (
-        attach_periods(intervals, MEASUREMENT_PERIOD)
+        attach_periods(_wanted_intervals(accepted, usage), MEASUREMENT_PERIOD)
         .join(probes, ["scope", "period"])
         .where(is_active_at(F.col("time_stamp")))
         .groupBy("scope", "time_stamp")
         .agg(*sums(SERIES_METRICS))
     )
-    return asked.join(answers.hint("merge"), ["scope", "time_stamp"], "left").select("request_id", *SERIES_COLUMNS)
+    served = asked.join(answers.hint("merge"), ["scope", "time_stamp"], "left")
+    return served.select("request_id", *SERIES_COLUMNS)
+
+
+def _wanted_intervals(accepted: DataFrame, usage: DataFrame) -> DataFrame:
+    """Sums by scope and interval, within the range asked for.
+
+    If all ticks fall on whole seconds, records within the same seconds are active at the same ticks and are
+    added up too. That bounds the intervals of a period, however many records there are.
+    """
+    first, limit, all_whole = accepted.agg(
+        F.min("first_tick"), F.max("tick_limit"), F.every(F.col("first_tick") % SECOND == 0)
+    ).first()
+    records = usage.where(has_duration() & meets_range(first or 0, limit or 0))
+    of_cluster = records.withColumn("job_id", F.lit(None).cast("long"))
+    of_jobs = records.join(lookup_table(accepted.select("job_id").distinct()), "job_id", "semi")
+    alike = [next_border_no(name, SECOND if all_whole else 1) for name in TIME_COLUMNS]
+    intervals = of_cluster.unionByName(of_jobs).groupBy(_scope(), *alike).agg(*extent(), *sums(SERIES_METRICS))
+    return intervals.select("scope", *TIME_COLUMNS, *SERIES_METRICS)
+
+
+def _scope() -> Column:
+    """The job as a join key. Wrapped in a struct, the null that stands for the cluster matches itself."""
+    return F.struct("job_id").alias("scope")

@@ -7,8 +7,10 @@ lacks any other part of the key cannot be matched and is rejected.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracetide.functions import all_of
 from tracetide.functions.records import known
 from tracetide.schema import RECORD_KEY
+from tracetide.sources.workspace import broadcast_if_small
 
 _PRECEDENCE = ("delivery_no", "resend_id")
 
@@ -28,7 +30,7 @@ def latest_versions(resends: DataFrame) -> DataFrame:
 
 
 def superseded(usage: DataFrame, latest: DataFrame) -> DataFrame:
-    """The records that one of the ``latest`` resends replaces."""
+    """The records that one of the ``latest`` resends replaces. The resends should be stored or checkpointed."""
     return _match(usage, latest, "semi")
 
 
@@ -39,6 +41,6 @@ def overlay(usage: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def _match(usage: DataFrame, latest: DataFrame, how: str) -> DataFrame:
-    # Structs compare null fields as equal, which is what a null machine needs.
-    key = F.struct(*RECORD_KEY)
-    return usage.join(latest.select(key.alias("resent_key")), key == F.col("resent_key"), how)
+    resent = latest.select(*[F.col(name).alias(f"resent_{name}") for name in RECORD_KEY])
+    same_record = all_of(F.col(name).eqNullSafe(F.col(f"resent_{name}")) for name in RECORD_KEY)
+    return usage.join(broadcast_if_small(resent, resent.count()), same_record, how)

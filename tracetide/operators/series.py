@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tracetide.functions.numeric import exact_parts, finite, is_positive
 from tracetide.functions.records import count_records, extent, has_duration, known, sums
-from tracetide.functions.time import MEASUREMENT_PERIOD, SECOND, period_no, step_micros
+from tracetide.functions.time import MEASUREMENT_PERIOD, SECOND, next_border_no, period_no, step_micros
 from tracetide.operators.bounds import files_at_ticks
 from tracetide.operators.grid import TickGrid, attach_ticks, tick_from
 from tracetide.operators.intervals import attach_periods
@@ -91,7 +91,7 @@ def condense(usage: DataFrame, job_id: int | None = None) -> DataFrame:
     if job_id is not None:
         is_own = F.col("job_id") == job_id
         usage = usage.withColumns({name: F.when(is_own, F.col(name)) for name in SERIES_METRICS})
-    seconds = [period_no(name, SECOND) + (F.col(name) % SECOND != 0).cast("long") for name in TIME_COLUMNS]
+    seconds = [next_border_no(name, SECOND) for name in TIME_COLUMNS]
     condensed = usage.groupBy("file_no", *seconds).agg(*extent(), *sums(SERIES_METRICS))
     return condensed.select("file_no", *TIME_COLUMNS, *SERIES_METRICS)
 

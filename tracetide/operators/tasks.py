@@ -8,7 +8,7 @@ from tracetide.functions.time import HOUR, period_no
 from tracetide.operators.intervals import coverage, merge_intervals
 from tracetide.operators.scans import lower_median, previous, running_sum, scan
 from tracetide.schema import ID_COLUMNS, TASK_KEY
-from tracetide.sources.workspace import materialize
+from tracetide.sources.workspace import lookup_table, materialize
 
 
 def runs(usage: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def stragglers(usage: DataFrame, factor: float, min_tasks: int) -> DataFrame:
     )
     own, median = F.col("duration_us"), F.col("median_us")
     return (
-        tasks.join(medians.where(F.col("n_tasks") >= min_tasks), "job_id")
+        tasks.join(lookup_table(medians.where(F.col("n_tasks") >= min_tasks)), "job_id")
         .where(own > factor * median)
         .withColumn("slowdown", own / median)
     )

@@ -9,7 +9,7 @@ from tracetide.functions.time import DAY, HOUR, SECOND, day_no, period_no
 from tracetide.operators.intervals import attach_periods, merge_intervals
 from tracetide.operators.scans import following, group_sum, running_sum, scan
 from tracetide.schema import TASK_KEY
-from tracetide.sources.workspace import materialize
+from tracetide.sources.workspace import lookup_table, materialize
 
 
 def resource_hours(usage: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def resource_hours(usage: DataFrame) -> DataFrame:
         so_far=running_sum("hours"),
         total=group_sum("hours"),
     )
-    return jobs.join(shares, "cpu_hours").select(
+    return jobs.join(lookup_table(shares), "cpu_hours").select(
         *jobs.columns,
         F.try_divide("cpu_hours", "total").alias("cpu_share"),
         F.try_divide("so_far", "total").alias("cumulative_share"),

@@ -85,7 +85,7 @@ GROUP BY file_name, file_no
 def validate_usage_lines(spark: SparkSession, data_dir: str, *, results_dir: str | None = None) -> DataFrame:
     """Save the good input lines as a typed table and quarantine the rest; return the rejected lines' reasons."""
     results, is_rejected = Results.at(spark, results_dir, data_dir), known("reason")
-    checked = usage_csv.check_lines(read_usage_lines(spark, data_dir))
+    checked = usage_csv.parse_lines(read_usage_lines(spark, data_dir))
     with cached(checked.withColumn("line", F.when(is_rejected, F.col("line")))) as lines:
         accepted = lines.where(~is_rejected).select(*RECORD_COLUMNS, "file_name", "line_id")
         rejected = lines.where(is_rejected).select("line_id", "file_name", "reason", "line")

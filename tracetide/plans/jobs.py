@@ -7,8 +7,10 @@ from tracetide.operators.grid import TickGrid
 from tracetide.plans import defaults, sql
 from tracetide.plans.records import SORT_RECORDS_SQL
 from tracetide.sources.results import Results
+from tracetide.sources.saved_results import read_csv_per_input_file
 from tracetide.sources.sinks import write_csv_file, write_csv_per_input_file, write_table
 from tracetide.sources.tables import read_usage
+from tracetide.sources.workspace import materialize
 
 
 def job_usage_extract(
@@ -16,7 +18,7 @@ def job_usage_extract(
 ) -> DataFrame:
     """Save one job's records, one time-ordered file per input file; return them with their rank in the file."""
     own = records.of_job(read_usage(spark, data_dir), job_id)
-    folder = Results.at(spark, results_dir, data_dir).job_folder(job_id, "records")
+    folder = Results.at(spark, results_dir, data_dir).job_folder(job_id, "extracts")
     write_csv_per_input_file(records.with_times_in_seconds(own), folder, ["st", "task_index"])
     return records.with_times_in_seconds(records.with_start_rank(own), "start_rank")
 
@@ -28,9 +30,11 @@ def job_usage_totals(
     spark: SparkSession, data_dir: str, *, job_id: int = defaults.JOB_ID, results_dir: str | None = None
 ) -> DataFrame:
     """Total one job's records in each input file, and save one file of totals for each."""
-    totals = jobs.totals(records.of_job(read_usage(spark, data_dir), job_id), ["file_no", "job_id"])
+    own = records.of_job(read_usage(spark, data_dir), job_id)
+    totals = materialize(jobs.totals(own, ["file_no", "job_id"]))
     folder = Results.at(spark, results_dir, data_dir).job_folder(job_id, "totals")
-    return write_csv_per_input_file(totals, folder, ["job_id"])
+    write_csv_per_input_file(totals, folder, ["job_id"])
+    return totals
 
 
 JOB_USAGE_TOTALS_SQL = f"""
@@ -96,7 +100,8 @@ AGG_JOB_COUNTS_SQL = "SELECT file_no, job_id, count(*) AS n_records FROM task_us
 def sink_per_part_csv(spark: SparkSession, data_dir: str, *, results_dir: str | None = None) -> DataFrame:
     """Save a table of contents for each input file, listing its jobs in order; return what was saved."""
     folder = Results.at(spark, results_dir, data_dir).table("file_contents")
-    return write_csv_per_input_file(agg_job_counts(spark, data_dir), folder, ["job_id"])
+    write_csv_per_input_file(agg_job_counts(spark, data_dir), folder, ["job_id"])
+    return read_csv_per_input_file(spark, folder, "job_id bigint, n_records bigint")
 
 
 SINK_PER_PART_CSV_SQL = AGG_JOB_COUNTS_SQL

@@ -1,7 +1,7 @@
 """Jobs that fit a model, save it under ``models/`` in the results folder, and apply it.
 
 Those that predict are fitted on the trace before a cut-off and applied to the rest, so their results show how
-they do on data that they have not seen.
+they do on data that they have not seen. The SQL beside a job states all of its columns but the learned one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from tracetide.models.workload_types import WorkloadTypes, job_footprints
 from tracetide.operators.grid import TickGrid
 from tracetide.operators.loads import cpu_loads
 from tracetide.operators.records import stack
-from tracetide.plans import defaults
+from tracetide.plans import defaults, sql
 from tracetide.schema import ID_COLUMNS
 from tracetide.sources.results import Results
 from tracetide.sources.tables import read_usage
@@ -45,6 +45,14 @@ def cluster_load_forecast(
     return model.predict(examples.where(~is_past))
 
 
+CLUSTER_FORECAST_CASES_SQL = f"""
+WITH loads AS ({sql.loads(defaults.STEP_S)})
+SELECT now.time_stamp, now.cpu_load AS actual_load, earlier.cpu_load AS naive_load
+FROM loads now ASOF JOIN loads earlier ON now.time_stamp - 3600000000 >= earlier.time_stamp
+WHERE now.time_stamp >= 950400e6
+"""
+
+
 def job_load_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -63,6 +71,14 @@ def job_load_forecast(
     return model.predict(examples.where(~is_past))
 
 
+JOB_FORECAST_CASES_SQL = f"""
+WITH loads AS ({sql.loads(defaults.STEP_S, "job_id")})
+SELECT now.job_id, now.time_stamp, now.cpu_load AS actual_load, earlier.cpu_load AS naive_load
+FROM loads now JOIN loads earlier ON now.job_id = earlier.job_id AND now.time_stamp - 600000000 = earlier.time_stamp
+WHERE now.time_stamp >= 950400e6
+"""
+
+
 def learned_memory_limits(
     spark: SparkSession, data_dir: str, *, train_before_day: int = 9, results_dir: str | None = None
 ) -> DataFrame:
@@ -74,6 +90,17 @@ def learned_memory_limits(
     return model.predict(examples.where(~is_past))
 
 
+MEMORY_LIMIT_CASES_SQL = f"""
+WITH peaks AS (
+    SELECT job_id, {sql.period_no("start_time", _DAY_S)} AS day_no, max(max_mem_usage)::DOUBLE AS peak
+    FROM task_usage WHERE isfinite(max_mem_usage) AND max_mem_usage > 0 GROUP BY ALL
+)
+SELECT now.job_id, now.day_no, now.peak AS actual_peak, earlier.peak AS previous_peak
+FROM peaks now JOIN peaks earlier ON now.job_id = earlier.job_id AND now.day_no - 1 = earlier.day_no
+WHERE now.day_no >= 9
+"""
+
+
 def impute_disk_io(
     spark: SparkSession, data_dir: str, *, train_before_s: int = 7 * _DAY_S, results_dir: str | None = None
 ) -> DataFrame:
@@ -86,6 +113,12 @@ def impute_disk_io(
     return model.predict(others).select("start_time", *ID_COLUMNS, "mean_disk_io_time", "predicted_io")
 
 
+DISK_IO_CASES_SQL = """
+SELECT start_time, job_id, task_index, machine_id, mean_disk_io_time FROM task_usage
+WHERE (start_time < 604800e6 AND isfinite(mean_disk_io_time)) IS NOT TRUE
+"""
+
+
 def predict_long_jobs(
     spark: SparkSession,
     data_dir: str,
@@ -103,6 +136,12 @@ def predict_long_jobs(
     return model.predict(examples.where(~is_past))
 
 
+LONG_JOB_CASES_SQL = f"""
+SELECT job_id, min(start_time) AS first_start, max(end_time) - first_start > 3600e6 AS is_long
+FROM {sql.TIMED_JOBS} GROUP BY job_id HAVING first_start >= 777600e6
+"""
+
+
 def job_usage_clusters(
     spark: SparkSession, data_dir: str, *, n_types: int = 5, results_dir: str | None = None
 ) -> DataFrame:
@@ -115,6 +154,15 @@ def job_usage_clusters(
     return model.predict(footprints)
 
 
+JOB_FOOTPRINTS_SQL = """
+SELECT job_id, count(*) AS n_records, avg(cpu) AS mean_cpu, avg(memory) AS mean_memory, avg(disk) AS mean_disk
+FROM (
+    SELECT job_id, mean_cpu_usage AS cpu, canonical_memory_usage AS memory, mean_local_disk_space AS disk
+    FROM task_usage WHERE job_id IS NOT NULL
+) WHERE isfinite(cpu::DOUBLE + memory + disk) AND least(cpu, memory, disk) > 0 GROUP BY job_id
+"""
+
+
 def learned_usage_anomalies(
     spark: SparkSession,
     data_dir: str,

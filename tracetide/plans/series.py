@@ -17,7 +17,7 @@ from tracetide.plans.bounds import JOIN_TICKS_TO_PARTS_SQL
 from tracetide.schema import SERIES_COLUMNS, SERIES_SCHEMA
 from tracetide.sources.results import WHOLE_CLUSTER, Results
 from tracetide.sources.saved_results import read_csv_in_order
-from tracetide.sources.sinks import write_by_key, write_csv_file, write_named_files, write_table
+from tracetide.sources.sinks import csv_line, write_by_key, write_csv_file, write_named_files, write_table
 from tracetide.sources.tables import read_table, read_usage
 from tracetide.sources.workspace import fresh_folder, materialize
 
@@ -126,7 +126,7 @@ def longest_jobs_aligned_series(
     grid = TickGrid.covering(lifetimes, step_s)
     aligned = materialize(series.aligned_job_series(usage, grid, jobs.longest_running(lifetimes, n_jobs)))
     folder = Results.at(spark, results_dir, data_dir).root
-    write_named_files(aligned, folder, series_path("job_id", grid.step), ["time_stamp"], SERIES_COLUMNS)
+    write_named_files(aligned, folder, series_path("job_id", grid.step), csv_line(SERIES_COLUMNS), ["time_stamp"])
     return aligned
 
 
@@ -153,7 +153,7 @@ def multi_step_series(
     """Build the cluster series at several resolutions in one run, and save a file for each."""
     stacked = materialize(series.series_at_steps(read_usage(spark, data_dir), steps_s))
     name = series_path(F.lit(WHOLE_CLUSTER), F.col("step_s").cast("long") * SECOND)
-    write_named_files(stacked, Results.at(spark, results_dir, data_dir).root, name, ["time_stamp"], SERIES_COLUMNS)
+    write_named_files(stacked, Results.at(spark, results_dir, data_dir).root, name, csv_line(SERIES_COLUMNS), ["time_stamp"])
     return stacked
 
 

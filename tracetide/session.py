@@ -19,3 +19,8 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
     if local_cores is not None:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=settings or {}).getOrCreate()
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. Naming it in a repartition stops Spark from merging them."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

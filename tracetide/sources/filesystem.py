@@ -35,10 +35,15 @@ class FileSystem:
         """Make a folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path(path))
 
+    def remove_empty_folder(self, path: str) -> None:
+        """Remove a folder that the caller has made and emptied. It is an error if anything is in it."""
+        self._fs.delete(self._path(path), False)
+
     def move(self, source: str, target: str, *, replace: bool = False) -> None:
-        """Rename within existing folders. An existing target is an error unless it is to be replaced."""
+        """Rename a file or folder. An existing target is an error unless it is to be replaced."""
         source_path, target_path = self._path(source), self._path(target)
         if not self._fs.exists(target_path):
+            self._fs.mkdirs(target_path.getParent())
             if not self._fs.rename(source_path, target_path):
                 raise OSError(f"could not move {source} to {target}")
         elif replace:

@@ -31,12 +31,12 @@ class Results:
         return f"{self.root}/{SERIES_PATH_FORMAT % (WHOLE_CLUSTER if job_id is None else job_id, step)}"
 
     def job_folder(self, job_id: int, content: str) -> str:
-        """One kind of output in the folder of a job."""
-        return f"{self.root}/jobs/{job_id:d}/{content}"
+        """The folder of one job within one kind of output."""
+        return f"{self.root}/{content}/{job_id:d}"
 
     def profile_file(self, step: int, job_id: int) -> str:
         """The full profile of a job, in a folder named by its step in seconds."""
-        return f"{self.job_folder(job_id, f'{step // SECOND}_seconds')}/profile.csv"
+        return f"{self.job_folder(job_id, 'profiles')}/{step // SECOND}_seconds/profile.csv"
 
     def repaired_folder(self) -> str:
         """Repaired series, laid out like a results folder of their own so that the damaged ones stay."""

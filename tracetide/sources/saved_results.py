@@ -1,12 +1,11 @@
-"""Readers for result files that were saved earlier: bounds indexes and series."""
+"""Readers for result files that were saved earlier: bounds indexes, extracts and series."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracetide.functions import parsing
-from tracetide.functions.names import decode_uri, series_step
+from tracetide.functions.names import decode_uri, part_file_no, series_step
 from tracetide.functions.numeric import finite
-from tracetide.functions.records import known
 from tracetide.functions.time import seconds_to_micros
 from tracetide.schema import SERIES_COLUMNS, SERIES_METRICS
 
@@ -19,6 +18,11 @@ def read_csv_in_order(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return rows.select(row_pos.alias("row_pos"), "*").drop("place")
 
 
+def read_csv_per_input_file(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """A folder of CSV files that are named like input files, such as an extract, with ``file_no`` first."""
+    return spark.read.schema(schema).csv(folder).select(part_file_no("_metadata.file_name").alias("file_no"), "*")
+
+
 def read_bounds_index(spark: SparkSession, path: str) -> DataFrame:
     """A two-column bounds index in seconds, with line positions and the whole seconds in microseconds."""
     index = read_csv_in_order(spark, path, "st double, et double")
@@ -38,16 +42,17 @@ def parse_series_lines(lines: DataFrame) -> DataFrame:
     Files with other names, and lines without six fields or a whole-number tick, are left out. A sum that is
     empty, unreadable or not finite becomes null.
     """
-    line, fields = F.col("line"), F.col("fields")
-    split = F.struct(F.split(line, ",").alias("fields"), parsing.is_plain(line).alias("plain"))
-    readings = [
-        finite(parsing.parse_reading(F.get(fields, index), F.col("plain"), "double")).alias(name)
-        for index, name in enumerate(SERIES_METRICS)
-    ]
-    tick = parsing.parse_whole_number(F.get(fields, len(SERIES_METRICS)))
+    fields, tick = F.col("fields"), F.col("tick")
+    split = parsing.computed_once(step=series_step("file_path"), fields=F.split("line", ","))
+    numbers = parsing.computed_once(
+        sums=F.transform(fields, lambda field: F.when(parsing.is_reading(field), field.cast("double"))),
+        tick=parsing.parse_exactly(F.get(fields, len(SERIES_METRICS))),
+    )
+    sums = [finite(F.get("sums", index)).alias(name) for index, name in enumerate(SERIES_METRICS)]
     return (
-        lines.select("file_path", series_step("file_path").alias("step"), F.inline(F.array(split)))
+        lines.select("file_path", split)
         .where((F.col("step") > 0) & (F.size(fields) == len(SERIES_COLUMNS)))
-        .select("file_path", "step", *readings, tick.alias("time_stamp"))
-        .where(known("time_stamp"))
+        .select("file_path", "step", numbers)
+        .where(tick.try_cast("long") == tick)
+        .select("file_path", "step", *sums, tick.try_cast("long").alias("time_stamp"))
     )

@@ -5,12 +5,15 @@ CSV files have no header, and a null is an empty field.
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracetide.functions.names import part_file_name
 from tracetide.functions.numeric import hash_bucket
+from tracetide.session import shuffle_width
 from tracetide.sources.filesystem import FileSystem
 
 _KEY_BUCKETS = 32
@@ -31,49 +34,48 @@ def write_csv_file(rows: DataFrame, path: str, order_by: Sequence[Column | str])
     return spark.read.schema(rows.schema).csv(path)
 
 
+def csv_line(columns: Sequence[str]) -> Column:
+    """Numeric columns as one line for :func:`write_named_files`."""
+    return F.concat_ws(",", *[F.expr(f"coalesce(string(`{name}`), '')") for name in columns])
+
+
 def write_named_files(
     rows: DataFrame,
     folder: str,
     name: Column,
-    order_by: Sequence[Column | str],
-    columns: Sequence[str],
-    file_format: str = "csv",
+    line: Column,
+    order_by: Sequence[str],
+    *,
+    whole_folder: bool = False,
 ) -> None:
-    """Write ``columns`` of each row to the file that ``name`` gives it, a path relative to ``folder``.
+    """Write each row's ``line`` to the file that ``name`` gives it, a path relative to ``folder``.
 
-    The files are written side by side, each by one task with a sort that can spill. Each replaces an earlier
-    file of its name in a single step; other files in the folder stay.
+    Each file replaces an earlier one of its name in a single step. Other files stay, unless the output is the
+    ``whole_folder``, which Spark then overwrites. A file can have only one writer, so the lines are formatted
+    before they are gathered: all that is left for the task of a huge file is a sort that can spill, and a copy.
     """
     spark = rows.sparkSession
     files = FileSystem(spark, folder)
     # The cost is per file rather than per byte, so Spark must not merge small partitions.
-    n_writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_name = rows.withColumn("name", name).repartition(n_writers, "name")
-    ordered = by_name.sortWithinPartitions("name", *order_by).select(*columns, "name")
-    with files.staging(folder) as staging:
-        ordered.write.option("maxRecordsPerFile", 0).partitionBy("name").format(file_format).save(staging)
-        targets = {
-            f"{staging}/{written}": f"{folder}/{unquote(written.partition('/')[0].removeprefix('name='))}"
-            for written in files.find(staging, "name=*/part-*")
-        }
-        for parent in {target.rpartition("/")[0] for target in targets.values()}:
-            files.make_folder(parent)
-        with ThreadPoolExecutor(_RENAME_THREADS) as pool:
-            list(pool.map(lambda move: files.move(*move, replace=True), targets.items()))
+    by_name = rows.select(name.alias("name"), *order_by, line.alias("text")).repartition(shuffle_width(spark), "name")
+    writer = by_name.sortWithinPartitions("name", *order_by).select("text", "name").write.partitionBy("name")
+    with nullcontext(folder) if whole_folder else files.staging(folder) as output:
+        writer.options(maxRecordsPerFile=0, partitionOverwriteMode="static").mode("overwrite").text(output)
 
+        def put_in_place(written: str) -> None:
+            subfolder = written.partition("/")[0]
+            target = f"{folder}/{unquote(subfolder.removeprefix('name='))}"
+            files.move(f"{output}/{written}", target, replace=True)
+            files.remove_empty_folder(f"{output}/{subfolder}")
 
-def write_csv_per_input_file(rows: DataFrame, folder: str, order_by: Sequence[Column | str]) -> DataFrame:
-    """Write one ordered CSV file per ``file_no``, in place of the earlier output, and return the saved rows.
+        with ThreadPoolExecutor(_RENAME_THREADS) as pool:
+            list(pool.map(put_in_place, files.find(output, "name=*/part-*")))
 
-    Each file lies in a subfolder ``file_no=N``. One task writes it, with a sort that can spill, and it holds
-    no more rows than the input file it stands for.
-    """
-    spark = rows.sparkSession
-    n_writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartition(n_writers, "file_no").sortWithinPartitions("file_no", *order_by)
-    writer = ordered.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=0)
-    writer.partitionBy("file_no").csv(folder)
-    return spark.read.schema(rows.schema).csv(folder).select(*rows.columns)
+
+def write_csv_per_input_file(rows: DataFrame, folder: str, order_by: Sequence[str]) -> None:
+    """Write a folder with one ordered CSV file per ``file_no``, named like that input file, in place of the last."""
+    line = csv_line(rows.drop("file_no").columns)
+    write_named_files(rows, folder, part_file_name("file_no"), line, order_by, whole_folder=True)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

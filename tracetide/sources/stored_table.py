@@ -64,13 +64,15 @@ class StoredTable:
         return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/data/{folder}" for folder in folders])
 
     def commit(self, rows: DataFrame, replacing: Iterable[Partition] = (), **progress: Any) -> None:
-        """Add ``rows``, retire the earlier content of the partitions in ``replacing``, and note ``progress``."""
-        latest, retired = self._latest(), set(replacing)
-        version = latest["version"] + 1
-        kept = [folder for folder in latest["folders"] if _partition_of(folder) not in retired]
-        written = self._write(rows, f"{version:08d}-{uuid4().hex}")
-        note = {"version": version, "folders": kept + written, "progress": latest["progress"] | progress}
-        self._files.publish_text(f"{self.path}/commits/{version:08d}.json", json.dumps(note))
+        """Add ``rows``, retire the earlier content of the partitions in ``replacing``, and note ``progress``.
+
+        The rows are rebalanced, which gathers a small partition into one file and splits a large one.
+        """
+        self._publish(self._labelled(rows).hint("rebalance", "partition"), set(replacing), progress)
+
+    def append(self, rows: DataFrame, **progress: Any) -> None:
+        """Add many rows without a shuffle, and note ``progress``. Each task writes a file per partition it meets."""
+        self._publish(self._labelled(rows), set(), progress)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: Any) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine`` of their rows and the changes together."""
@@ -90,12 +92,18 @@ class StoredTable:
         unused = set(self._files.find(f"{self.path}/data", "*/partition=*")) - set(self._latest()["folders"])
         return sorted(f"{self.path}/data/{folder}" for folder in unused)
 
-    def _write(self, rows: DataFrame, change: str) -> list[str]:
-        partition = F.lit(0) if self._partition is None else self._partition
-        labelled = rows.to(self.schema).withColumn("partition", partition)
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        labelled.hint("rebalance", "partition").write.partitionBy("partition").parquet(f"{self.path}/data/{change}")
-        return [f"{change}/{folder}" for folder in self._files.find(f"{self.path}/data/{change}", "partition=*")]
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self.schema).withColumn("partition", F.lit(0) if self._partition is None else self._partition)
+
+    def _publish(self, labelled: DataFrame, retired: set[Partition], progress: dict[str, Any]) -> None:
+        latest = self._latest()
+        version = latest["version"] + 1
+        change = f"{version:08d}-{uuid4().hex}"
+        labelled.write.partitionBy("partition").parquet(f"{self.path}/data/{change}")
+        folders = [folder for folder in latest["folders"] if _partition_of(folder) not in retired]
+        folders += self._files.find(f"{self.path}/data", f"{change}/partition=*")
+        note = {"version": version, "folders": folders, "progress": latest["progress"] | progress}
+        self._files.publish_text(f"{self.path}/commits/{version:08d}.json", json.dumps(note))
 
     def _latest(self) -> dict[str, Any]:
         notes = self._files.find(f"{self.path}/commits", "*.json")

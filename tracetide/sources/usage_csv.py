@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tracetide.functions import parsing
 from tracetide.functions.names import PART_NAME, decode_uri, escape_name, part_file_no, unescape_name
 from tracetide.functions.records import known
-from tracetide.schema import INTEGER_COLUMNS, RECORD_COLUMNS, TIME_COLUMNS
+from tracetide.schema import INTEGER_COLUMNS, METRICS, RECORD_COLUMNS, RECORD_SCHEMA
 from tracetide.sources.filesystem import FileSystem
 from tracetide.sources.sinks import write_named_files
 
@@ -31,7 +31,7 @@ def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, folder: str) -> str:
     """Restore a folder from a table of its lines (``file_name``, ``line_id``, ``line``); return the folder."""
-    write_named_files(lines, folder, escape_name("file_name"), ["line_id"], ["line"], file_format="text")
+    write_named_files(lines, folder, escape_name("file_name"), F.col("line"), ["line_id"])
     return folder
 
 
@@ -47,43 +47,34 @@ def read_part_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the 20 record columns to each ``line`` that is not blank.
+    """Add the 20 record columns, and the first ``reason`` to reject it if any, to each non-blank ``line``.
 
-    A missing, empty or unreadable field is null and spoils no other; surplus fields are ignored.
+    A missing, empty or unreadable field is null and spoils no other; surplus fields are ignored. Tidy lines go
+    straight to Spark's CSV parser. Only the others are taken apart and have their bad fields emptied first.
     """
-    return _parse(lines).drop("fields", "plain")
-
-
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Like :func:`parse_lines`, with the first ``reason`` to reject each line, or null for a good one."""
-    n_filled = F.size(F.array_remove("fields", ""))
-    n_read = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in RECORD_COLUMNS))
-    reason = (
-        F.when(F.size("fields") != len(RECORD_COLUMNS), "field_count")
-        .when(n_read < n_filled, "bad_number")
-        .when(~known(*TIME_COLUMNS), "missing_time")
-        .when(F.col("end_time") < F.col("start_time"), "inverted_interval")
+    line, fields, readable = F.col("line"), F.col("fields"), F.col("readable")
+    is_untidy = ~parsing.is_tidy(line, len(INTEGER_COLUMNS), len(METRICS))
+    inspected = (
+        lines.where(~parsing.is_blank(line))
+        .withColumn("fields", F.when(is_untidy, parsing.csv_fields(line)))
+        .withColumn("readable", F.transform(F.slice(fields, 1, len(RECORD_COLUMNS)), _empty_unless_readable))
     )
-    return _parse(lines).withColumn("reason", reason).drop("fields", "plain")
+    parsed = parsing.computed_once(
+        record=F.from_csv(F.coalesce(F.array_join(readable, ","), line), RECORD_SCHEMA),
+        flaw=F.when(F.array_size(fields) != len(RECORD_COLUMNS), "field_count").when(readable != fields, "bad_number"),
+    )
+    start, end = F.col("record.start_time"), F.col("record.end_time")
+    bad_interval = F.when(start.isNull() | end.isNull(), "missing_time").when(end < start, "inverted_interval")
+    return inspected.select(*lines.columns, parsed).select(
+        *lines.columns, "record.*", F.coalesce("flaw", bad_interval).alias("reason")
+    )
+
+
+def _empty_unless_readable(field: Column, index: Column) -> Column:
+    is_readable = F.when(index < len(INTEGER_COLUMNS), parsing.is_integer(field)).otherwise(parsing.is_reading(field))
+    return F.when(is_readable, field).otherwise("")
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
     file_name = unescape_name(decode_uri("_metadata.file_name"))
     return text.select(file_name.alias("file_name"), F.col("value").alias("line"))
-
-
-def _parse(lines: DataFrame) -> DataFrame:
-    line = F.col("line")
-    split = F.struct(parsing.csv_fields(line).alias("fields"), parsing.is_plain(line).alias("plain"))
-    # Filters cannot be pushed below a generator, so each line is split once however its fields are used.
-    with_fields = lines.where(~parsing.is_blank(line)).select("*", F.inline(F.array(split)))
-    fields, plain = F.col("fields"), F.col("plain")
-    return with_fields.withColumns(
-        {name: _parse_field(name, F.get(fields, index), plain) for index, name in enumerate(RECORD_COLUMNS)}
-    )
-
-
-def _parse_field(name: str, text: Column, plain: Column) -> Column:
-    if name in INTEGER_COLUMNS:
-        return parsing.parse_integer(text, plain)
-    return parsing.parse_reading(text, plain, "float")

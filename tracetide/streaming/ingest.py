@@ -7,7 +7,7 @@ from tracetide.functions.records import known
 from tracetide.functions.time import day_no
 from tracetide.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from tracetide.sources.stored_table import StoredTable
-from tracetide.sources.usage_csv import check_lines
+from tracetide.sources.usage_csv import parse_lines
 from tracetide.sources.workspace import cached
 from tracetide.streaming.base import StreamJob, lacks_batch
 
@@ -22,13 +22,13 @@ class CsvIngestStream(StreamJob):
         self.quarantine = StoredTable(spark, f"{path}/quarantine", "file_name string, line string, reason string")
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return check_lines(source).withColumn("line", F.when(known("reason"), F.col("line")))
+        return parse_lines(source).withColumn("line", F.when(known("reason"), F.col("line")))
 
     def update(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
             if lacks_batch(self.quarantine, batch_no):
                 self.quarantine.commit(batch.where(known("reason")), batch_no=batch_no)
-            self.table.commit(batch.where(~known("reason")), batch_no=batch_no)
+            self.table.append(batch.where(~known("reason")), batch_no=batch_no)
 
     def file_summary(self) -> DataFrame:
         """How many lines of each file are in either output, and its earliest accepted start."""
@@ -52,6 +52,7 @@ class DistinctRecordsStream(StreamJob):
         super().__init__(spark, path, RECORD_SCHEMA, day_no("start_time"))
 
     def update(self, batch: DataFrame, batch_no: int) -> None:
-        record = F.struct(*RECORD_COLUMNS)
-        seen = self.table.read(self.table.partitions_of(batch)).select(record.alias("seen"))
-        self.table.commit(batch.join(seen, record == F.col("seen"), "anti").distinct(), batch_no=batch_no)
+        seen = self.table.read(self.table.partitions_of(batch)).withColumn("is_new", F.lit(False))
+        both = seen.unionByName(batch.withColumn("is_new", F.lit(True)))
+        records = both.groupBy(*RECORD_COLUMNS).agg(F.every("is_new").alias("is_new"))
+        self.table.append(records.where("is_new"), batch_no=batch_no)

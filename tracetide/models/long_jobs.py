@@ -1,7 +1,7 @@
 """Telling from a job's first minutes whether it will run for long."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -36,7 +36,7 @@ def opening_examples(usage: DataFrame, opening_s: int, long_s: int) -> DataFrame
 
 
 class LongJobClassifier(SavedModel):
-    """A logistic regression on :func:`opening_examples`."""
+    """A random forest on :func:`opening_examples`."""
 
     FEATURES = ("log_records", *[f"log_{name}" for name in _READINGS])
 
@@ -49,7 +49,7 @@ class LongJobClassifier(SavedModel):
         stages = [
             cleaner,
             VectorAssembler(inputCols=features, outputCol="features"),
-            LogisticRegression(regParam=0.01, tol=1e-4),
+            RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=5, impurity="entropy", seed=0),
         ]
         return cls(Pipeline(stages=stages).fit(labelled.unionByName(prior, allowMissingColumns=True)))
 

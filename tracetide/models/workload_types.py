@@ -1,6 +1,6 @@
 """Workload types: groups of jobs that are alike in size and in their use of CPU, memory and disk."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
@@ -10,7 +10,6 @@ from tracetide.functions import all_of
 from tracetide.functions.numeric import is_positive
 from tracetide.functions.records import count_records, known
 from tracetide.models.base import SavedModel
-from tracetide.sources.workspace import cached
 
 _MEANS = {"mean_cpu": "mean_cpu_usage", "mean_memory": "canonical_memory_usage", "mean_disk": "mean_local_disk_space"}
 _DIMENSIONS = ("n_records", *_MEANS)
@@ -26,19 +25,16 @@ class WorkloadTypes(SavedModel):
     """The scaling of the logarithms of :func:`job_footprints`, and the centres of their k-means groups."""
 
     @classmethod
-    def fit(cls, footprints: DataFrame, n_types: int, n_starts: int = 2) -> "WorkloadTypes":
-        """Learn the types from at least one job, keeping the best of several seeded starts."""
+    def fit(cls, footprints: DataFrame, n_types: int) -> "WorkloadTypes":
+        """Learn the types from at least one job."""
         logarithms = ", ".join(f"ln({name}) AS log_{name}" for name in _DIMENSIONS)
         stages = [
             SQLTransformer(statement=f"SELECT *, {logarithms} FROM __THIS__"),
             VectorAssembler(inputCols=[f"log_{name}" for name in _DIMENSIONS], outputCol="point"),
             StandardScaler(inputCol="point", outputCol="features", withMean=True),
+            KMeans(k=n_types, predictionCol="cluster_no", maxIter=50, tol=0.01, seed=0),
         ]
-        scaling = Pipeline(stages=stages).fit(footprints)
-        with cached(scaling.transform(footprints).select("features")) as points:
-            means = KMeans(k=n_types, predictionCol="cluster_no", maxIter=50, tol=0.01)
-            fits = [means.setSeed(seed).fit(points) for seed in range(n_starts)]
-        return cls(PipelineModel([*scaling.stages, min(fits, key=lambda fit: fit.summary.trainingCost)]))
+        return cls(Pipeline(stages=stages).fit(footprints))
 
     def predict(self, footprints: DataFrame) -> DataFrame:
         """Add ``cluster_no``, the number of the nearest centre."""

@@ -25,6 +25,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(data_dir: str, sql: str) -> list[tuple]:
+    """The rows that DuckDB finds for SQL over a data folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result has the column names, the types and the rows of the SQL."""
     with connect(data_dir) as connection:

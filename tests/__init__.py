@@ -1,0 +1,5 @@
+"""Tests of the library. They read sample traces from the folder that TEST_DATA_DIR names."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.comparing")

@@ -7,8 +7,6 @@ import pytest
 from tests.made_up import HAND_RECORDS, delayed, hostile_tables, write_data_folder
 from tracetide.session import build_session
 
-pytest.register_assert_rewrite("tests.comparing")
-
 
 @pytest.fixture(scope="session")
 def spark():

@@ -12,7 +12,7 @@ from tracetide.functions.time import SECOND
 from tracetide.schema import METRICS, RECORD_COLUMNS, USAGE_SCHEMA
 from tracetide.sources.tables import TABLE_SCHEMAS
 
-_ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "float": pa.float32(), "double": pa.float64(), "string": pa.string()}
+_ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "float": pa.float32(), "string": pa.string()}
 BIG_JOB = 6_000_000_007
 
 
@@ -170,9 +170,9 @@ def _hostile_series_lines(chance: random.Random) -> list[dict]:
 
 def _hostile_requests(chance: random.Random) -> list[dict]:
     ranges = [(None, 3_000), (-2_000, 2_000), (85_000, 90_000), (658_000.25, 662_000), (695_000, None), (9, 9), (9, 1)]
-    requests = []
+    steps, requests = [None, 0, -5, 70, 300, 600, 2**31 - 1], []
     for no in range(50):
         from_time, to_time = (None if bound is None else round(bound * SECOND) for bound in chance.choice(ranges))
-        asked = {"job_id": chance.choice([None, BIG_JOB, 1, 404]), "step_s": chance.choice([None, 0, -5, 70, 300, 600, 2**31 - 1])}
-        requests.append(asked | {"request_id": no, "from_time": from_time, "to_time": to_time})
+        asked = {"request_id": no, "job_id": chance.choice([None, BIG_JOB, 1, 404]), "step_s": chance.choice(steps)}
+        requests.append(asked | {"from_time": from_time, "to_time": to_time})
     return requests

@@ -86,7 +86,7 @@ def test_merged_intervals_do_not_depend_on_the_slices(spark, spans, gap, slice_l
 def test_coverage_counts_every_instant(spark, spans, slice_length):
     depths = Counter((key, instant) for key, start, end in spans for instant in range(start, end))
     pieces = intervals.coverage(as_frame(spark, spans), ["key"], slice_length).collect()
-    found = [((piece.key, instant), piece.depth) for piece in pieces for instant in range(piece.start_time, piece.end_time)]
+    found = [((key, instant), depth) for key, _, start, end, depth in pieces for instant in range(start, end)]
     assert sorted(found) == sorted(depths.items())
 
 

@@ -10,9 +10,8 @@ from tests.made_up import record, to_spark
 from tracetide.operators import estimates, records, similarity
 from tracetide.operators.correlations import pairwise_correlations
 from tracetide.operators.grid import TickGrid
-from tracetide.plans import profiling, sql
-from tracetide.plans.records import sample_whole_tasks
-from tracetide.schema import METRICS
+from tracetide.plans import estimates as jobs
+from tracetide.plans.records import TASK_SIZES_SQL, sample_whole_tasks
 
 
 def assert_ranks(values, n_values, estimated, percents, slack):
@@ -31,15 +30,8 @@ def assert_ranks(values, n_values, estimated, percents, slack):
 @pytest.mark.parametrize("data", ["large_dir", "hostile_dir"])
 def test_distinct_counts_are_within_five_percent(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    exact = query(
-        data_dir,
-        f"""WITH records AS (SELECT *, {sql.period_no("start_time", 86_400)} AS own_day FROM task_usage)
-        SELECT day_no, span, count(*), count(DISTINCT job_id), count(DISTINCT job_id || '/' || task_index),
-            count(DISTINCT machine_id)
-        FROM (SELECT DISTINCT own_day AS day_no, unnest([1, 7]) AS span FROM records)
-        JOIN records ON own_day BETWEEN day_no - span + 1 AND day_no GROUP BY ALL""",
-    )
-    estimated = profiling.approx_distinct_per_day(spark, data_dir).collect()
+    exact = query(data_dir, jobs.EXACT_DISTINCT_COUNTS_SQL)
+    estimated = jobs.approx_distinct_per_day(spark, data_dir).collect()
     for estimate, truth in zip(sorted(estimated), sorted(exact), strict=True):
         assert estimate[:3] == truth[:3]
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
@@ -48,11 +40,10 @@ def test_distinct_counts_are_within_five_percent(spark, request, data):
 @pytest.mark.parametrize("data", ["large_dir", "hostile_dir", "empty_dir"])
 def test_metric_quantiles_are_within_a_thousandth_in_rank(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    rows = profiling.approx_metric_quantiles(spark, data_dir).collect()
-    assert sorted(row.metric for row in rows) == sorted(METRICS)
-    for metric, n_values, *estimated in rows:
-        [(values,)] = query(data_dir, f"SELECT list({metric}) FROM task_usage WHERE isfinite({metric})")
-        assert_ranks(values, n_values, estimated, (25, 50, 75, 90, 99), slack=0.001)
+    readings = dict(query(data_dir, jobs.FINITE_READINGS_SQL))
+    for metric, n_values, *estimated in jobs.approx_metric_quantiles(spark, data_dir).collect():
+        assert_ranks(readings.pop(metric), n_values, estimated, (25, 50, 75, 90, 99), slack=0.001)
+    assert not readings
 
 
 def test_a_metric_without_values_has_no_quantiles(spark):
@@ -63,10 +54,8 @@ def test_a_metric_without_values_has_no_quantiles(spark):
 @pytest.mark.parametrize("data", ["medium_dir", "hostile_dir"])
 def test_percentile_bands_are_within_half_a_percent_in_rank(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    readings = f"""SELECT time_stamp, list(mean_cpu_usage) FILTER (isfinite(mean_cpu_usage))
-        FROM ({sql.grid(600)}) LEFT JOIN task_usage ON {sql.ACTIVE} GROUP BY ALL"""
-    values = dict(query(data_dir, readings))
-    for tick, n_values, *estimated in profiling.approx_series_percentile_bands(spark, data_dir).collect():
+    values = dict(query(data_dir, jobs.CPU_READINGS_AT_TICKS_SQL))
+    for tick, n_values, *estimated in jobs.approx_series_percentile_bands(spark, data_dir).collect():
         assert_ranks(values.pop(tick), n_values, estimated, (50, 90, 99), slack=0.005)
     assert not values
 
@@ -89,7 +78,8 @@ def recall(rows, vectors, k):
     """The share of the rows that are true neighbours, after checking their number and their similarities."""
     ids = list(vectors)
     units = np.array([vectors[job_id] / np.linalg.norm(vectors[job_id]) for job_id in ids])
-    cosines, place, n_wanted = units @ units.T, {job_id: index for index, job_id in enumerate(ids)}, min(k, len(ids) - 1)
+    place = {job_id: index for index, job_id in enumerate(ids)}
+    cosines, n_wanted = units @ units.T, min(k, len(ids) - 1)
     np.fill_diagonal(cosines, -2)
     worst_wanted = np.sort(cosines, axis=1)[:, -n_wanted]
     assert sorted(row.job_id for row in rows) == sorted(ids * n_wanted)
@@ -100,24 +90,23 @@ def recall(rows, vectors, k):
 
 def search(spark, vectors, **options):
     units = [(job_id, (vector / np.linalg.norm(vector)).tolist()) for job_id, vector in vectors.items()]
-    return similarity.most_similar(spark.createDataFrame(units, "job_id bigint, vector array<double>"), 5, **options).collect()
+    profiles = spark.createDataFrame(units, "job_id bigint, vector array<double>")
+    return similarity.most_similar(profiles, 5, **options).collect()
 
 
 @pytest.mark.parametrize("data", ["large_dir", "hostile_dir"])
 def test_most_similar_jobs_are_found(spark, request, data):
     data_dir, vectors = request.getfixturevalue(data), {}
-    by_hour = f"""SELECT job_id, {sql.period_no("start_time", 3_600)}, sum({sql.CPU_TIME}) FROM {sql.TIMED_JOBS}
-        WHERE isfinite(mean_cpu_usage) AND mean_cpu_usage > 0 GROUP BY ALL"""
-    for job_id, hour, cpu_time in query(data_dir, by_hour):
-        vectors.setdefault(job_id, np.zeros(24))[hour % 24] += cpu_time
+    for job_id, hour, cpu_time in query(data_dir, jobs.CPU_TIME_BY_HOUR_SQL):
+        vectors.setdefault(job_id, np.zeros(24))[hour] += cpu_time
     lasting = {job_id: vector for job_id, vector in vectors.items() if np.count_nonzero(vector) >= 6}
-    assert recall(profiling.approx_similar_jobs(spark, data_dir).collect(), lasting, 5) >= 0.95
+    assert recall(jobs.approx_similar_jobs(spark, data_dir).collect(), lasting, 5) >= 0.95
 
 
 def test_full_reach_is_exact_with_many_copies_and_small_tiles(spark):
-    distinct = np.random.default_rng(6).random((200, 4))
-    vectors = dict(enumerate([*distinct, *[distinct[0] * scale for scale in range(2, 100)]]))
-    assert recall(search(spark, vectors, reach=1.0, tile_size=8), vectors, 5) == 1
+    distinct = np.random.default_rng(6).random((1_000, 4))
+    vectors = dict(enumerate([*distinct, *[distinct[0] * scale for scale in range(2, 500)]]))
+    assert recall(search(spark, vectors, reach=1.0, tile_size=32), vectors, 5) == 1
 
 
 def test_default_reach_copes_with_profiles_that_have_no_structure(spark):
@@ -130,7 +119,7 @@ def test_a_lone_job_has_no_neighbours(spark):
 
 
 def test_sample_keeps_a_tenth_of_the_tasks_whole(spark, large_dir):
-    tasks = set(query(large_dir, "SELECT job_id, task_index, count(*) FROM task_usage WHERE job_id + task_index IS NOT NULL GROUP BY ALL"))
+    tasks = set(query(large_dir, TASK_SIZES_SQL))
     chosen = set(sample_whole_tasks(spark, large_dir).collect())
     assert chosen <= tasks
     assert abs(len(chosen) - len(tasks) / 10) <= 3 + 1.5 * math.sqrt(len(tasks))

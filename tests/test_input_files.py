@@ -71,7 +71,8 @@ def test_a_raw_folder_serves_as_the_trace(spark, tmp_path, hand_dir):
     (tmp_path / "copy.csv.gz").write_bytes(gzip.compress(f"{as_line(GOOD)}\r\n".encode()))
     assert_rows(read_usage(spark, folder), read_usage(spark, hand_dir))
     strays = usage_csv.read_usage_folder(spark, folder).where("file_no IS NULL")
-    assert_rows(strays.select("file_name", "sampled_cpu_usage"), [("part-00000-of-00500 (1).csv", 0.5), ("copy.csv.gz", 0.5)])
+    expected = [("part-00000-of-00500 (1).csv", 0.5), ("copy.csv.gz", 0.5)]
+    assert_rows(strays.select("file_name", "sampled_cpu_usage"), expected)
     statuses = input_folder_inventory(spark, folder).groupBy("status").count()
     assert_rows(statuses, [("present", 3), ("missing", 497), ("stray", 2)])
 

@@ -15,7 +15,7 @@ from tracetide.operators.grid import TickGrid
 from tracetide.operators.machine_effects import machine_effects
 from tracetide.plans import sql
 from tracetide.plans.job_load import job_level_shifts, job_load_spikes
-from tracetide.plans.machines import slow_machine_effects
+from tracetide.plans.machines import CPI_READINGS_SQL, slow_machine_effects
 
 LOAD_SCHEMA = "job_id bigint, time_stamp bigint, cpu_load double"
 
@@ -86,7 +86,8 @@ def test_smoothing_equals_its_recurrence_over_a_long_history(spark, decay):
 
 def dense_slowdowns(readings):
     """Least squares on the full design matrix, with one penalty row per machine."""
-    (jobs, job_of), (machines, machine_of) = (np.unique([row[side] for row in readings], return_inverse=True) for side in (0, 1))
+    jobs, job_of = np.unique([row[0] for row in readings], return_inverse=True)
+    machines, machine_of = np.unique([row[1] for row in readings], return_inverse=True)
     design = np.block(
         [
             [np.eye(len(jobs))[job_of], np.eye(len(machines))[machine_of]],
@@ -102,8 +103,7 @@ def dense_slowdowns(readings):
 
 
 def test_machine_effects_equal_dense_least_squares(spark, data_dir):
-    usable = "job_id IS NOT NULL AND machine_id IS NOT NULL AND isfinite(cpi) AND cpi > 0"
-    readings = query(data_dir, f"SELECT job_id, machine_id, cpi FROM task_usage WHERE {usable}")
+    readings = query(data_dir, CPI_READINGS_SQL)
     assert_rows(slow_machine_effects(spark, data_dir), dense_slowdowns(readings), tolerance=1e-7)
 
 

@@ -42,6 +42,15 @@ def test_a_change_rewrites_only_its_partitions_and_spares_earlier_readers(spark,
     assert len(table.unused_folders()) == 1
 
 
+def test_compacting_keeps_the_rows_and_the_progress(spark, tmp_path):
+    writer, reader = (StoredTable(spark, str(tmp_path), "id bigint") for _ in range(2))
+    for batch_no in range(2):
+        writer.append(spark.range(4), batch_no=batch_no)
+        assert reader.progress == {"batch_no": batch_no}
+    writer.compact(writer.partitions)
+    assert (len(reader.read().inputFiles()), reader.read().count(), reader.progress) == (1, 8, {"batch_no": 1})
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id bigint")
     table.commit(spark.range(2), n=1)

@@ -129,7 +129,8 @@ def test_planted_anomalies_rank_first(spark, tmp_path):
             disk = disk * 20 if job == 4 and 200 <= tick < 203 else disk
             use = {"cpu": cpu, "canonical_memory_usage": memory, "mean_local_disk_space": disk}
             rows.append(record(300 * tick, 300 * tick + 300, job=job, machine=job, **use))
-    rows += [record(0, 900, job=0, machine=None, cpu=math.nan), record(None, 5, job=None), record(0, 300, job=9, machine=9)]
+    rows += [record(0, 900, job=0, machine=None, cpu=math.nan), record(None, 5, job=None)]
+    rows += [record(0, 300, job=9, machine=9)]
     episodes = learning.learned_usage_anomalies(spark, write_data_folder(tmp_path, task_usage=rows), n_episodes=2)
     planted = [(2, 68 * 300 * SECOND, 6), (4, 200 * 300 * SECOND, 3)]
     expected = [(kind, *episode) for kind in ("job", "machine") for episode in planted]

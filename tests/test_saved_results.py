@@ -58,7 +58,8 @@ def test_totals_and_profile_of_a_job(spark, hand_dir, tmp_path):
     jobs.job_profile_series(spark, hand_dir, job_id=1, results_dir=str(tmp_path))
     saved = {name: [line.split(",") for line in lines] for name, lines in visible_files(tmp_path).items()}
     assert [fields[:4] for fields in saved["totals/1/part-00000-of-00500.csv"]] == [["1", "3", "3", "3.5"]]
-    assert [fields[18] for fields in saved["profiles/1/300_seconds/profile.csv"]] == ["600000000", "900000000", "1200000000"]
+    ticks = [fields[18] for fields in saved["profiles/1/300_seconds/profile.csv"]]
+    assert ticks == ["600000000", "900000000", "1200000000"]
 
 
 def test_series_written_together_equal_those_written_alone(spark, hand_dir, tmp_path):

@@ -8,6 +8,7 @@ from tests.comparing import assert_matches_sql, sql_of
 from tracetide.operators import records, series
 from tracetide.operators.grid import TickGrid
 from tracetide.plans import all_jobs
+from tracetide.session import temporary_settings
 from tracetide.sources import workspace
 from tracetide.sources.tables import read_usage
 
@@ -34,12 +35,8 @@ def nothing_fits(spark, monkeypatch):
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
     }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with temporary_settings(spark, settings):
+        yield
 
 
 def test_a_series_takes_one_scan_and_one_shuffle_and_no_join(spark, small_dir, plan_of):
@@ -79,7 +76,16 @@ def test_a_large_lookup_table_lets_spark_split_a_hot_key(spark, plan_of):
 
 
 @pytest.mark.usefixtures("nothing_fits")
-@pytest.mark.parametrize("name", ["sort_records", "cpi_by_machine_load", "job_colocation_pairs", "refresh_series_after_resends"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "sort_records",
+        "dedup_usage_records",
+        "cpi_by_machine_load",
+        "job_colocation_pairs",
+        "refresh_series_after_resends",
+    ],
+)
 def test_results_stay_the_same_when_nothing_can_be_broadcast(spark, hostile_dir, name):
     assert_matches_sql(JOBS[name](spark, hostile_dir), hostile_dir, sql_of(JOBS[name]))
 

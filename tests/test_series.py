@@ -106,10 +106,8 @@ def test_repairing_the_partial_sums_of_the_files_gives_the_cluster_series(usage)
     repaired = repair(split.withColumns({"file_path": F.lit("any"), "step": F.lit(grid.step)}))
     assert split.where(F.col("time_stamp") == 1200 * SECOND).count() == 2
     assert_rows(repaired.select(*SERIES_COLUMNS), series.resource_series(usage, grid))
-    assert_rows(
-        fill_gaps(repaired, ["none", "zero", "forward"]).where("time_stamp = 1500e6").select("policy", "mean_cpu_usage"),
-        [("none", None), ("zero", 0.0), ("forward", 6.0)],
-    )
+    in_gap = fill_gaps(repaired, ["none", "zero", "forward"]).where("time_stamp = 1500e6")
+    assert_rows(in_gap.select("policy", "mean_cpu_usage"), [("none", None), ("zero", 0.0), ("forward", 6.0)])
 
 
 def test_unknown_fill_policy_is_rejected(usage):
@@ -141,7 +139,8 @@ def test_steps_need_not_divide_each_other(usage):
 
 def test_step_function_keeps_no_trace_of_a_huge_reading(spark):
     tiny, huge = 2.0**-40, 2.0**120
-    rows = [record(0, 400, cpu=tiny), record(100, 200, cpu=huge), record(300, 500, cpu=0.0), record(600, 700, cpu=math.nan)]
+    rows = [record(0, 400, cpu=tiny), record(100, 200, cpu=huge), record(300, 500, cpu=0.0)]
+    rows += [record(600, 700, cpu=math.nan)]
     pieces = series.step_function(to_spark(spark, rows), ["mean_cpu_usage"]).orderBy("valid_from").collect()
     assert [piece.mean_cpu_usage for piece in pieces] == [tiny, huge, tiny, tiny, 0.0, None, None]
     assert [piece.n_records for piece in pieces] == [1, 2, 1, 2, 1, 0, 1]

@@ -40,8 +40,9 @@ def deliver(spark, tmp_path):
     return deliver_records
 
 
-@pytest.mark.parametrize(("kind", "parameters", "sql"), ORDER_FREE_JOBS, ids=[job[0].__name__ for job in ORDER_FREE_JOBS])
-def test_shuffled_arrival_and_stops_around_commits_change_nothing(spark, tmp_path, hostile_dir, deliver, kind, parameters, sql):
+@pytest.mark.parametrize("case", ORDER_FREE_JOBS, ids=lambda case: case[0].__name__)
+def test_shuffled_arrival_and_stops_around_commits_change_nothing(spark, tmp_path, hostile_dir, deliver, case):
+    kind, parameters, sql = case
     rows, job = hostile_tables()["task_usage"], kind(spark, str(tmp_path / "job"), *parameters)
     for batch, stopping in [(rows[::2], stopping_after_commit), (rows[1::2], stopping_before_commit)]:
         source = deliver(batch)

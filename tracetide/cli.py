@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import sys
 import typing
 from collections.abc import Callable, Sequence
 
@@ -9,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tracetide.plans import all_jobs
 from tracetide.session import build_session
+from tracetide.sources.workspace import shared_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -21,6 +23,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the chosen job, then write its result or show the first rows."""
     parameters = {name: getattr(options, name) for name in options.job.__kwdefaults__ or {}}
+    if any(parameters.get(name, "") is None for name in ("results_dir", "state_dir")):
+        print(f"No folder was given, so files are saved below {shared_folder(spark)}", file=sys.stderr)
     result = options.job(spark, options.data_dir, **parameters)
     if options.output:
         result.write.parquet(options.output)

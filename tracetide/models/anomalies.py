@@ -5,16 +5,17 @@ comparable. The model then learns how these deviations normally move together. A
 out in one resource, or if its resources part ways, as when memory climbs while CPU falls.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from itertools import product
+
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracetide.functions import all_of
 from tracetide.functions.numeric import is_finite
 from tracetide.functions.records import known
-from tracetide.models.base import SavedModel
+from tracetide.models.base import SavedModel, formula_stage
 from tracetide.operators.grid import TickGrid, attach_ticks
 
 _RESOURCES = {"cpu": "mean_cpu_usage", "memory": "canonical_memory_usage", "disk": "mean_local_disk_space"}
@@ -48,24 +49,33 @@ def deviations(usage: DataFrame, grid: TickGrid, by: str, min_ticks: int = 24) -
 
 
 class UsualBehaviour(SavedModel):
-    """The covariance of :func:`deviations`, kept as a rotation and a scaling that turn them into white noise."""
+    """The mean and the covariance of :func:`deviations` at ordinary ticks."""
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> "UsualBehaviour":
-        """Learn from the examples. A unit step each way in each resource is the prior, so no variance is zero."""
-        steps = [F.when(F.col("id") % 3 == index, F.signum(F.col("id") - 2.5)).otherwise(0.0) for index in range(3)]
-        prior = examples.sparkSession.range(6, numPartitions=1).select(*steps)
-        stages = [
-            VectorAssembler(inputCols=list(_RESOURCES), outputCol="deviation"),
-            PCA(k=len(_RESOURCES), inputCol="deviation", outputCol="rotated"),
-            StandardScaler(inputCol="rotated", outputCol="whitened", withMean=True),
-        ]
-        return cls(Pipeline(stages=stages).fit(examples.select(*_RESOURCES).union(prior)))
+    def fit(cls, examples: DataFrame, n_refits: int = 2) -> "UsualBehaviour":
+        """Learn from all examples, then again without the unusual ones, so that these cannot mask each other."""
+        model = cls._from_moments(examples)
+        for _ in range(n_refits):
+            model = cls._from_moments(model.predict(examples).where(F.col("score") <= UNUSUAL_SCORE))
+        return model
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add ``score``, the squared Mahalanobis distance from usual behaviour."""
-        score = F.aggregate(vector_to_array(F.col("whitened")), F.lit(0.0), lambda total, part: total + part * part)
-        return self.stages.transform(examples).select(*examples.columns, score.alias("score"))
+        return self.stages.transform(examples)
+
+    @classmethod
+    def _from_moments(cls, examples: DataFrame) -> "UsualBehaviour":
+        pairs, width = list(product(_RESOURCES, repeat=2)), len(_RESOURCES)
+        means, covariances = examples.agg(
+            F.struct(*[F.zeroifnull(F.avg(name)).alias(name) for name in _RESOURCES]),
+            F.array(*[F.zeroifnull(F.covar_pop(*pair)) for pair in pairs]),
+        ).first()
+        precision = np.linalg.inv(np.reshape(covariances, (width, width)) + _LEAST_SPREAD**2 * np.eye(width))
+        score = " + ".join(
+            f"{weight!r}D * ({a} - {means[a]!r}D) * ({b} - {means[b]!r}D)"
+            for (a, b), weight in zip(pairs, precision.ravel().tolist())
+        )
+        return cls(PipelineModel([formula_stage(score=score)]))
 
 
 def ranked_episodes(scored: DataFrame, grid: TickGrid, n_episodes: int, threshold: float = UNUSUAL_SCORE) -> DataFrame:

@@ -28,8 +28,14 @@ class SavedModel:
         return cls(PipelineModel.load(path))
 
 
+def formula_stage(**formulas: str) -> SQLTransformer:
+    """A pipeline stage that adds a column for each SQL expression."""
+    columns = ", ".join(f"{formula} AS {name}" for name, formula in formulas.items())
+    return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+
+
 def fit_ridge(examples: DataFrame, features: Sequence[str], label: Column, penalty: float) -> PipelineModel:
-    """A ridge regression that adds ``prediction``, fitted in one pass by the normal equations.
+    """A ridge regression that adds ``prediction``, fitted without iterating, by the normal equations.
 
     One neutral example, all zeros, stands for the prior. So without any history the model predicts 0.
     """
@@ -52,8 +58,7 @@ def fit_cleaner(examples: DataFrame, names: Sequence[str]) -> tuple[SQLTransform
     for name, statistics in zip(names, summary.first()):
         low, mean, high = (f"{value or 0.0!r}D" for value in statistics)
         cleaned[f"clean_{name}"] = f"if(abs({name}) < double('inf'), least(greatest({name}, {low}), {high}), {mean})"
-    columns = ", ".join(f"{expression} AS {name}" for name, expression in cleaned.items())
-    return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"), list(cleaned)
+    return formula_stage(**cleaned), list(cleaned)
 
 
 def time_of_day() -> dict[str, Column]:

@@ -10,7 +10,7 @@ from tracetide.schema import METRICS
 
 
 class DiskIoModel(SavedModel):
-    """A linear model, which trains on every record in two passes and keeps only its coefficients."""
+    """A linear model, which trains on every record and keeps only its coefficients."""
 
     INPUTS = tuple(name for name in METRICS if "disk_io" not in name)
 

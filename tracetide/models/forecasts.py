@@ -34,8 +34,9 @@ def cluster_examples(loads: DataFrame, lead_s: int) -> DataFrame:
         "three_hour_median": F.percentile(load, 0.5).over(latest(3 * HOUR)),
         "day_mean": F.avg(load).over(latest(DAY)),
     }
+    last_known = F.last(load).over(in_time.rangeBetween(Window.unboundedPreceding, -lead))
     return (
-        loads.withColumns(levels | {"naive_load": F.last(load).over(in_time.rangeBetween(Window.unboundedPreceding, -lead))})
+        loads.withColumns(levels | {"naive_load": last_known})
         .where(known("naive_load"))
         .withColumns({name: F.coalesce(name, naive) - naive for name in levels} | time_of_day())
         .withColumnRenamed("cpu_load", "actual_load")

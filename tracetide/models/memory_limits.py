@@ -1,14 +1,13 @@
 """Daily memory limits for each job's tasks, which rarely fall short and waste little."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracetide.functions.numeric import is_positive
 from tracetide.functions.records import count_records, known
 from tracetide.functions.time import day_no
-from tracetide.models.base import SavedModel, fit_ridge
+from tracetide.models.base import SavedModel, fit_ridge, formula_stage
 
 
 def daily_peak_examples(usage: DataFrame) -> DataFrame:
@@ -46,9 +45,9 @@ class MemoryLimits(SavedModel):
         regression = fit_ridge(examples, cls.FEATURES, growth, penalty=0.01)
         errors = regression.transform(examples).agg(F.percentile_approx(growth - F.col("prediction"), coverage))
         limit = f"previous_peak * exp(prediction + {errors.first()[0] or 0.0!r}D)"
-        headroom = SQLTransformer(statement=f"SELECT *, {limit} AS memory_limit FROM __THIS__")
-        return cls(PipelineModel([*regression.stages, headroom]))
+        return cls(PipelineModel([*regression.stages, formula_stage(memory_limit=limit)]))
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Each example's peaks with its ``memory_limit``."""
-        return self.stages.transform(examples).select("job_id", "day_no", "actual_peak", "previous_peak", "memory_limit")
+        limits = self.stages.transform(examples)
+        return limits.select("job_id", "day_no", "actual_peak", "previous_peak", "memory_limit")

@@ -2,14 +2,14 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracetide.functions import all_of
 from tracetide.functions.numeric import is_positive
 from tracetide.functions.records import count_records, known
-from tracetide.models.base import SavedModel
+from tracetide.models.base import SavedModel, formula_stage
 
 _MEANS = {"mean_cpu": "mean_cpu_usage", "mean_memory": "canonical_memory_usage", "mean_disk": "mean_local_disk_space"}
 _DIMENSIONS = ("n_records", *_MEANS)
@@ -18,7 +18,8 @@ _DIMENSIONS = ("n_records", *_MEANS)
 def job_footprints(usage: DataFrame) -> DataFrame:
     """Each job's number of records with positive CPU, memory and disk readings, and their means."""
     measured = usage.where(known("job_id") & all_of(map(is_positive, _MEANS.values())))
-    return measured.groupBy("job_id").agg(count_records(), *[F.avg(metric).alias(name) for name, metric in _MEANS.items()])
+    means = [F.avg(metric).alias(name) for name, metric in _MEANS.items()]
+    return measured.groupBy("job_id").agg(count_records(), *means)
 
 
 class WorkloadTypes(SavedModel):
@@ -27,10 +28,10 @@ class WorkloadTypes(SavedModel):
     @classmethod
     def fit(cls, footprints: DataFrame, n_types: int) -> "WorkloadTypes":
         """Learn the types from at least one job."""
-        logarithms = ", ".join(f"ln({name}) AS log_{name}" for name in _DIMENSIONS)
+        logarithms = {f"log_{name}": f"ln({name})" for name in _DIMENSIONS}
         stages = [
-            SQLTransformer(statement=f"SELECT *, {logarithms} FROM __THIS__"),
-            VectorAssembler(inputCols=[f"log_{name}" for name in _DIMENSIONS], outputCol="point"),
+            formula_stage(**logarithms),
+            VectorAssembler(inputCols=list(logarithms), outputCol="point"),
             StandardScaler(inputCol="point", outputCol="features", withMean=True),
             KMeans(k=n_types, predictionCol="cluster_no", maxIter=50, tol=0.01, seed=0),
         ]

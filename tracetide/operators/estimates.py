@@ -12,6 +12,7 @@ from tracetide.operators.grid import TickGrid, attach_ticks
 from tracetide.operators.series import on_every_tick
 from tracetide.schema import METRICS, TASK_KEY
 
+_COUNTED = {"jobs": ("job_id",), "tasks": TASK_KEY, "machines": ("machine_id",)}
 # HyperLogLog with 2**14 registers: a standard error of 0.8% from about 8 KB.
 _HLL_PRECISION = 14
 # KLL sizes. With 99% confidence they keep ranks within 0.02% and 0.14%.
@@ -22,7 +23,7 @@ _SKETCHES_PER_MERGE = 1_024
 
 def daily_sketches(usage: DataFrame) -> DataFrame:
     """One row per ``day_no``, with ``n_records`` and sketches of its ``jobs``, ``tasks`` and ``machines``."""
-    counted = {"jobs": "job_id", "tasks": F.when(known(*TASK_KEY), F.xxhash64(*TASK_KEY)), "machines": "machine_id"}
+    counted = {name: F.when(known(*key), F.xxhash64(*key)) for name, key in _COUNTED.items()}
     return usage.where(known("start_time")).groupBy(day_no("start_time").alias("day_no")).agg(
         count_records(), *[F.hll_sketch_agg(key, _HLL_PRECISION).alias(name) for name, key in counted.items()]
     )
@@ -38,7 +39,7 @@ def distinct_over_spans(sketches: DataFrame, spans_days: Sequence[int]) -> DataF
     )
     spans = contributions.groupBy("day_no", "span_days").agg(
         F.sum("n_records").alias("n_records"),
-        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("jobs", "tasks", "machines")],
+        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in _COUNTED],
         (F.min("days_later") == 0).alias("day_occurs"),
     )
     return spans.where("day_occurs").drop("day_occurs")

@@ -56,7 +56,8 @@ def spikes(loads: DataFrame, min_loads: int = 24, n_sigmas: float = 3.0) -> Data
             "baseline": np.full(removed.sum(), values[~removed].mean()),
         }
 
-    return _for_each_series(loads, min_loads, outliers, "time_stamp bigint, cpu_load double, round_no int, baseline double")
+    schema = "time_stamp bigint, cpu_load double, round_no int, baseline double"
+    return _for_each_series(loads, min_loads, outliers, schema)
 
 
 def _for_each_series(

@@ -3,15 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracetide.functions.names import part_file_name
 from tracetide.functions.numeric import finite, is_finite
-from tracetide.functions.records import count_records, has_duration, known, use_over_time
+from tracetide.functions.records import count_records, duration, has_duration, known, use_over_time
 from tracetide.functions.time import SECOND, day_no, step_micros
 from tracetide.operators.grid import TickGrid
+from tracetide.operators.loads import cpu_loads
+from tracetide.operators.records import deduplicate
 from tracetide.schema import METRICS
+from tracetide.sources.workspace import lookup_table
 
 
 def folder_inventory(lines: DataFrame, n_files: int) -> DataFrame:
@@ -74,3 +77,33 @@ def sampling_loss(usage: DataFrame, steps_s: Sequence[int]) -> DataFrame:
         )
 
     return jobs.agg(F.array(*map(loss, steps, hits)).alias("losses")).select(F.inline("losses"))
+
+
+def lateness_loss(usage: DataFrame, limits_s: Sequence[int]) -> DataFrame:
+    """Per ``lateness_s``: the records that start more than that long before a start in an earlier file.
+
+    The latest start so far is a window over one row per file, which is then looked up by each record.
+    """
+    earlier_files = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
+    files = usage.groupBy("file_no").agg(F.max("start_time").alias("newest"))
+    marks = lookup_table(files.withColumn("newest", F.max("newest").over(earlier_files)))
+    cpu_time = finite("mean_cpu_usage") * duration()
+
+    def loss(limit_s: int) -> Column:
+        is_late = F.col("newest") - F.col("start_time") > limit_s * SECOND
+        return F.struct(
+            F.lit(limit_s).alias("lateness_s"),
+            count_records(),
+            F.count_if(is_late).alias("n_late_records"),
+            F.try_divide(F.zeroifnull(F.sum(F.when(is_late, cpu_time))), F.sum(cpu_time)).alias("late_cpu_share"),
+        )
+
+    losses = F.array(*map(loss, sorted(set(limits_s)))).alias("losses")
+    return usage.where(has_duration()).join(marks, "file_no").agg(losses).select(F.inline("losses"))
+
+
+def repeat_inflation(usage: DataFrame, grid: TickGrid) -> DataFrame:
+    """The cluster's CPU load at each tick as delivered and after :func:`deduplicate`, and their ratio."""
+    clean = cpu_loads(deduplicate(usage), grid).withColumnRenamed("cpu_load", "clean_load")
+    both = cpu_loads(usage, grid).join(clean, "time_stamp", "left")
+    return both.withColumn("inflation", F.try_divide("cpu_load", "clean_load"))

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracetide.functions import all_of
 from tracetide.functions.numeric import hash_bucket
 from tracetide.functions.records import bounds_in_seconds, is_active_at, known, sums
 from tracetide.functions.time import SECOND, period_no
@@ -65,21 +66,34 @@ def run_sql(usage: DataFrame, view_name: str, text: str, **parameters: object) -
     return usage.sparkSession.sql(text, args=parameters)
 
 
+def match_keys(records: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The records that agree (``semi``) or do not (``anti``) with a row of ``keys``. Null equals null."""
+    is_same = all_of(F.col(name).eqNullSafe(F.col(f"key_{name}")) for name in keys.columns)
+    return records.join(keys.toDF(*[f"key_{name}" for name in keys.columns]), is_same, how)
+
+
 def deduplicate(usage: DataFrame) -> DataFrame:
     """One whole record per job, task, machine and start, with ``n_copies`` and ``n_versions``.
 
     The record from the latest file wins, then the one that ends last, then the one with the greatest metrics.
-    Both steps are aggregates that combine before the shuffle, so any number of copies is harmless.
+    A pass over the keys alone finds the few that repeat, and only their records are compared. That is done by
+    aggregates which combine before the shuffle, so a key may have any number of copies or versions.
     """
-    versions = usage.groupBy(*RECORD_COLUMNS).agg(
-        F.max("file_no").alias("file_no"), F.count("*").alias("n_copies")
+    repeated = lookup_table(usage.groupBy(*RECORD_KEY).count().where(F.col("count") > 1).drop("count"))
+    versions = (
+        match_keys(usage, repeated, "semi")
+        .groupBy(*RECORD_COLUMNS)
+        .agg(F.max("file_no").alias("file_no"), F.count("*").alias("n_copies"))
     )
-    kept = versions.groupBy(*RECORD_KEY).agg(
-        F.max(F.struct("file_no", "end_time", *METRICS)).alias("kept"),
+    winners = versions.groupBy(*RECORD_KEY).agg(
+        F.max(F.struct("file_no", "end_time", *METRICS)).alias("winner"),
         F.sum("n_copies").alias("n_copies"),
         F.count("*").alias("n_versions"),
     )
-    return kept.select("*", "kept.*").select(*RECORD_COLUMNS, "file_no", "n_copies", "n_versions")
+    singles = match_keys(usage, repeated, "anti").selectExpr(
+        *RECORD_COLUMNS, "file_no", "1L AS n_copies", "1L AS n_versions"
+    )
+    return singles.unionByName(winners.select("*", "winner.*").drop("winner"))
 
 
 def sample_tasks(usage: DataFrame, fraction: float, seed: int = 0) -> DataFrame:

@@ -10,6 +10,7 @@ from tracetide.functions.time import micros_to_seconds, period_no
 from tracetide.operators.grid import spread_ticks
 from tracetide.operators.scans import last_known, scan
 from tracetide.schema import SERIES_COLUMNS, SERIES_METRICS
+from tracetide.sources.workspace import materialize
 
 FILL_POLICIES = ("none", "zero", "forward")
 _TICKS_PER_BLOCK = 1_024
@@ -19,8 +20,10 @@ def repair(series: DataFrame) -> DataFrame:
     """One row per ``file_path`` and tick, with ``time_s`` in seconds.
 
     Rows that share a tick are partial sums and are added up. Ticks that are missing at the file's ``step``
-    between its first and its last get a row of nulls.
+    between its first and its last get a row of nulls. The rows are needed twice, so they are checkpointed
+    rather than parsed again.
     """
+    series = materialize(series)
     spans = series.groupBy("file_path", "step").agg(
         F.min("time_stamp").alias("first"), F.max("time_stamp").alias("last")
     )
@@ -53,3 +56,31 @@ def fill_gaps(repaired: DataFrame, policies: Sequence[str]) -> DataFrame:
         .withColumns({name: F.coalesce(name, filler) for name, filler in fillers.items()})
         .select("file_path", "policy", *SERIES_COLUMNS)
     )
+
+
+def damage_report(lines: DataFrame, series: DataFrame) -> DataFrame:
+    """Per ``file_path``, what :func:`repair` would do, given the file's lines and the rows parsed from them."""
+    ticks = series.groupBy("file_path", "step", "time_stamp").count()
+    # Ticks of one phase lie a whole number of steps apart. The phase of a file's first tick is its grid.
+    phases = ticks.groupBy("file_path", "step", F.pmod("time_stamp", "step")).agg(
+        F.sum("count").alias("n_rows"),
+        F.count("*").alias("n_ticks"),
+        F.count_if(F.col("count") > 1).alias("n_split"),
+        F.min("time_stamp").alias("first"),
+        F.max("time_stamp").alias("last"),
+    )
+    n_on_grid = F.min_by("n_ticks", "first")
+    readable = phases.groupBy("file_path").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_ticks").alias("n_ticks"),
+        F.sum("n_split").alias("n_split_ticks"),
+        (period_no(F.max("last") - F.min("first"), F.min("step")) + 1 - n_on_grid).alias("n_missing_ticks"),
+        (F.sum("n_ticks") - n_on_grid).alias("n_off_grid_ticks"),
+    )
+    return (
+        lines.groupBy("file_path")
+        .count()
+        .join(readable, "file_path", "left")
+        .fillna(0)
+        .selectExpr("file_path", "count AS n_lines", "count - n_rows AS n_dropped_lines", *readable.columns[2:])
+    )

@@ -7,10 +7,10 @@ lacks any other part of the key cannot be matched and is rejected.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracetide.functions import all_of
 from tracetide.functions.records import known
-from tracetide.schema import RECORD_KEY
-from tracetide.sources.workspace import broadcast_if_small
+from tracetide.operators.records import match_keys, stack
+from tracetide.schema import RECORD_COLUMNS, RECORD_KEY
+from tracetide.sources.workspace import broadcast_if_small, materialize
 
 _PRECEDENCE = ("delivery_no", "resend_id")
 
@@ -31,16 +31,41 @@ def latest_versions(resends: DataFrame) -> DataFrame:
 
 def superseded(usage: DataFrame, latest: DataFrame) -> DataFrame:
     """The records that one of the ``latest`` resends replaces. The resends should be stored or checkpointed."""
-    return _match(usage, latest, "semi")
+    return match_keys(usage, _keys(latest), "semi")
 
 
 def overlay(usage: DataFrame, latest: DataFrame) -> DataFrame:
     """The trace with the ``latest`` resends in place. ``delivery_no`` is null for records that stayed."""
-    stayed = _match(usage, latest, "anti")
+    stayed = match_keys(usage, _keys(latest), "anti")
     return stayed.unionByName(latest.select(*usage.columns, "delivery_no"), allowMissingColumns=True)
 
 
-def _match(usage: DataFrame, latest: DataFrame, how: str) -> DataFrame:
-    resent = latest.select(*[F.col(name).alias(f"resent_{name}") for name in RECORD_KEY])
-    same_record = all_of(F.col(name).eqNullSafe(F.col(f"resent_{name}")) for name in RECORD_KEY)
-    return usage.join(broadcast_if_small(resent, resent.count()), same_record, how)
+def outcomes(usage: DataFrame, resends: DataFrame) -> DataFrame:
+    """Per ``delivery_no``, how many resends a merge would reject, find outdated, add, or apply.
+
+    One that is applied is ``unchanged`` if a record that it replaces has the same 20 fields, else ``corrected``.
+    """
+    latest = materialize(latest_versions(resends))
+    replaced = materialize(superseded(usage, latest).select(*RECORD_COLUMNS).distinct())
+    stages = {
+        "delivered": resends,
+        "matchable": resends.where(is_matchable()),
+        "latest": latest,
+        "replacing": match_keys(latest, replaced.select(*RECORD_KEY).distinct(), "semi"),
+        "equal": match_keys(latest, replaced, "semi"),
+    }
+    funnel = stack(*[rows.select("delivery_no", F.lit(stage).alias("stage")) for stage, rows in stages.items()])
+    counts = funnel.groupBy("delivery_no").agg(*[F.count_if(F.col("stage") == stage).alias(stage) for stage in stages])
+    return counts.selectExpr(
+        "delivery_no",
+        "delivered AS n_resends",
+        "delivered - matchable AS n_rejected",
+        "matchable - latest AS n_outdated",
+        "latest - replacing AS n_added",
+        "replacing - equal AS n_corrected",
+        "equal AS n_unchanged",
+    )
+
+
+def _keys(latest: DataFrame) -> DataFrame:
+    return broadcast_if_small(latest.select(*RECORD_KEY), latest.count())

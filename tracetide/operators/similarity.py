@@ -1,23 +1,29 @@
 """Jobs with similar daily patterns, found without comparing every job with every other."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tracetide.functions.numeric import hash_bucket, is_positive
 from tracetide.functions.records import duration, has_duration, known
 from tracetide.functions.time import hour_of_day
-from tracetide.sources.workspace import materialize
+from tracetide.sources.workspace import lookup_table, materialize
 
+# Smaller cells would cost more in shuffling than they save in arithmetic.
+_MIN_CELL_SIZE = 128
 # Bounds on what is broadcast, and on the block of similarities that one call holds.
 _MAX_CELLS = 32_768
 _TILE_SIZE = 2_048
-_ROUTING_BLOCK = 4_000_000
+# The floor of a job that does not have its k neighbours yet: below any cosine.
+_NO_FLOOR = -math.inf
+_MATCHES = pa.schema({"job_id": pa.int64(), "other_job_id": pa.int64(), "similarity": pa.float64()})
 
 
 def daily_profiles(usage: DataFrame, min_hours: int) -> DataFrame:
@@ -37,92 +43,94 @@ def daily_profiles(usage: DataFrame, min_hours: int) -> DataFrame:
     )
 
 
-def most_similar(profiles: DataFrame, k: int, reach: float = 0.4, tile_size: int = _TILE_SIZE) -> DataFrame:
+def most_similar(profiles: DataFrame, k: int, reach: float = 0.5, tile_size: int = _TILE_SIZE) -> DataFrame:
     """For each job, ``k`` other jobs of greatest cosine ``similarity``, as ``other_job_id``.
 
-    Space is divided into cells around sampled profiles. A job first searches its own cell, which gives the
-    radius within which anything better must lie. It then searches every other cell whose border is nearer
-    than ``reach`` times that radius. A reach of 1 is exact; the default finds about 98% of the true neighbours.
+    Space is divided into cells around sampled profiles. A job first searches its own cell. The k-th best
+    similarity there is its floor, and gives the radius within which anything better must lie. It then searches
+    every other cell whose border is nearer than ``reach`` times that radius. A reach of 1 is exact; the
+    default finds about 99% of the true neighbours.
     """
-    points = materialize(profiles)
+    points = materialize(profiles.withColumn("floor", F.lit(_NO_FLOOR)))
     # Of many jobs with one profile, k + 1 are enough to give anybody k neighbours.
     copies = Window.partitionBy(F.transform("vector", lambda value: F.round(value * 1e9).cast("long")))
     numbered = points.withColumn("copy_no", F.row_number().over(copies.orderBy("job_id")))
     indexed = materialize(numbered.where(F.col("copy_no") <= k + 1))
     centres = _sample_centres(indexed.where(F.col("copy_no") == 1))
-    members = materialize(_route(indexed.drop("copy_no"), centres))
+    members = _route(indexed.drop("copy_no"), centres, _own_cell)
 
-    nearby = materialize(_best(_search(materialize(_route(points, centres)), members, k, tile_size), k))
-    floors = nearby.groupBy("job_id").agg(F.when(F.count("*") == k, F.min("similarity")).alias("floor"))
-    visitors = materialize(_route(points.join(floors, "job_id", "left").fillna(-1.0, "floor"), centres, reach))
+    nearby = materialize(_best(_search(_route(points, centres, _own_cell), members, k, tile_size), k))
+    floors = nearby.groupBy("job_id").agg(F.when(F.count("*") == k, F.min("similarity")).alias("found"))
+    raised = points.join(floors, "job_id", "left").withColumn("floor", F.coalesce("found", "floor")).drop("found")
+    visitors = _route(raised, centres, partial(_cells_in_reach, reach=reach))
     return _best(nearby.unionByName(_search(visitors, members, k, tile_size)), k)
 
 
 def _sample_centres(points: DataFrame) -> Broadcast:
-    n_cells = min(_MAX_CELLS, math.isqrt(points.count()))
+    n_points = points.count()
+    n_cells = min(_MAX_CELLS, math.isqrt(n_points), math.ceil(n_points / _MIN_CELL_SIZE))
     sampled = points.orderBy(F.xxhash64("job_id"), "job_id").take(n_cells)
     return points.sparkSession.sparkContext.broadcast(np.array([point.vector for point in sampled]))
 
 
-def _route(points: DataFrame, centres: Broadcast, reach: float | None = None) -> DataFrame:
-    """Each point with its own ``cell``, or, given a reach, once for every other cell that it should search."""
+def _route(points: DataFrame, centres: Broadcast, choose_cells: Callable) -> DataFrame:
+    """Each point once for every ``cell`` that is chosen for it."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n_rows = max(1, _ROUTING_BLOCK // len(centres.value))
-            for block in (batch.slice(first, n_rows) for first in range(0, len(batch), n_rows)):
-                closeness = _matrix(block["vector"]) @ centres.value.T
-                rows, cells = np.arange(len(block)), closeness.argmax(axis=1)
-                if reach is not None:
-                    radii = reach * _distance(block["floor"].to_numpy())
-                    radii[block["floor"].to_numpy() == -1] = np.inf
-                    rows, cells = np.nonzero(_border_distances(closeness, centres.value) < radii[:, None])
+            n_rows = _TILE_SIZE**2 // len(centres.value)
+            for first in range(0, len(batch), n_rows):
+                block = batch.slice(first, n_rows)
+                rows, cells = choose_cells(block, centres.value)
                 yield block.take(rows).append_column("cell", pa.array(cells))
 
-    if reach is None:
-        points = points.withColumn("floor", F.lit(-1.0))
-    return points.mapInArrow(route, "job_id bigint, vector array<double>, floor double, cell bigint")
+    return materialize(points.mapInArrow(route, f"{points.schema.toDDL()}, cell bigint"))
 
 
-def _border_distances(closeness: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """From each point to the plane halfway between its own centre and each other; infinite for its own."""
+def _own_cell(points: pa.RecordBatch, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.arange(len(points)), (_matrix(points["vector"]) @ centres.T).argmax(axis=1)
+
+
+def _cells_in_reach(points: pa.RecordBatch, centres: np.ndarray, reach: float) -> tuple[np.ndarray, ...]:
+    """Another cell lies beyond the plane halfway between its centre and the point's own centre."""
+    closeness = _matrix(points["vector"]) @ centres.T
     own = closeness.argmax(axis=1)
     between_centres = np.maximum(_distance(centres[own] @ centres.T), 1e-12)
-    distances = (closeness.max(axis=1, keepdims=True) - closeness) / between_centres
-    distances[np.arange(len(own)), own] = np.inf
-    return distances
+    to_border = (closeness.max(axis=1, keepdims=True) - closeness) / between_centres
+    to_border[np.arange(len(own)), own] = np.inf
+    return np.nonzero(to_border < reach * _distance(points["floor"].to_numpy())[:, None])
 
 
 def _search(visitors: DataFrame, members: DataFrame, k: int, tile_size: int) -> DataFrame:
-    """Each visitor's ``k`` best among a cell's members that beat its floor. A crowded cell is cut into tiles."""
-
-    def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        own_ids, other_ids = asking["job_id"].to_numpy(), offered["job_id"].to_numpy()
-        rows, columns, similarity = np.empty(0, int), np.empty(0, int), np.empty((0, 0))
-        if len(own_ids) and len(other_ids):
-            similarity = _matrix(asking["vector"].combine_chunks()) @ _matrix(offered["vector"].combine_chunks()).T
-            similarity[own_ids[:, None] == other_ids] = -np.inf
-            best = np.argpartition(-similarity, min(k, len(other_ids)) - 1, axis=1)[:, :k]
-            rows, places = np.nonzero(np.take_along_axis(similarity, best, 1) > asking["floor"].to_numpy()[:, None])
-            columns = best[rows, places]
-        found = [own_ids[rows], other_ids[columns], np.minimum(similarity[rows, columns], 1.0)]
-        return pa.table(found, names=["job_id", "other_job_id", "similarity"])
-
-    def n_tiles(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias(name))
-
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+    """Compare each cell's visitors with its members. A crowded cell is cut into rows and columns of tiles."""
+    n_tiles = F.ceil(F.count("*") / tile_size)
+    n_rows = visitors.groupBy("cell").agg(n_tiles.alias("n_rows"))
+    shapes = lookup_table(n_rows.join(members.groupBy("cell").agg(n_tiles.alias("n_columns")), "cell"))
+
+    def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
         return (
-            side.join(sizes, "cell")
-            .withColumn(own, hash_bucket(own, "job_id") + 1)
-            .withColumn(other, F.explode(F.sequence(F.lit(1), other)))
-            .select(F.col("cell").alias("cell"), "row", "column", "job_id", "vector", "floor")
+            side.join(shapes, "cell")
+            .withColumn(own, hash_bucket(f"n_{own}s", "job_id") + 1)
+            .withColumn(other, F.explode(F.sequence(F.lit(1), f"n_{other}s")))
+            .groupBy("cell", "row", "column")
         )
 
-    sizes = n_tiles(visitors, "row").join(n_tiles(members, "column"), "cell")
-    tile = ["cell", "row", "column"]
-    tiles = tiled(visitors, "row", "column").groupBy(*tile).cogroup(tiled(members, "column", "row").groupBy(*tile))
-    return tiles.applyInArrow(search_tile, "job_id bigint, other_job_id bigint, similarity double")
+    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        return _search_tile(asking, offered, k) if len(asking) and len(offered) else _MATCHES.empty_table()
+
+    paired = tiles(visitors, "row", "column").cogroup(tiles(members, "column", "row"))
+    return paired.applyInArrow(search, from_arrow_schema(_MATCHES))
+
+
+def _search_tile(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
+    """Each asking job's ``k`` best among the offered ones, as far as they beat its floor."""
+    own_ids, other_ids = asking["job_id"].to_numpy(), offered["job_id"].to_numpy()
+    cosines = _matrix(asking["vector"].combine_chunks()) @ _matrix(offered["vector"].combine_chunks()).T
+    cosines[own_ids[:, None] == other_ids] = _NO_FLOOR
+    best = np.argpartition(-cosines, min(k, len(other_ids)) - 1, axis=1)[:, :k]
+    similarity = np.minimum(np.take_along_axis(cosines, best, axis=1), 1.0)
+    rows, places = np.nonzero(similarity > asking["floor"].to_numpy()[:, None])
+    return pa.table([own_ids[rows], other_ids[best[rows, places]], similarity[rows, places]], schema=_MATCHES)
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:

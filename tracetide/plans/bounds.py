@@ -139,14 +139,11 @@ MICROS_TO_SECONDS_SQL = "SELECT start_time, end_time, start_time / 1e6 AS st, en
 
 
 def seconds_to_micros(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every record's interval in seconds beside its whole seconds in microseconds, as a grid takes them."""
-    return micros_to_seconds(spark, data_dir).select(
-        "st", "et", time.seconds_to_micros("st").alias("start_us"), time.seconds_to_micros("et").alias("end_us")
-    )
+    """Show the bounds index with each file's whole seconds in microseconds, as a grid takes them."""
+    whole_seconds = {"start_us": time.seconds_to_micros("st"), "end_us": time.seconds_to_micros("et")}
+    return sort_bounds(spark, data_dir).withColumns(whole_seconds)
 
 
-SECONDS_TO_MICROS_SQL = """
-SELECT start_time / 1e6 AS st, end_time / 1e6 AS et,
-    start_time // 1000000 * 1000000 AS start_us, end_time // 1000000 * 1000000 AS end_us
-FROM task_usage
+SECONDS_TO_MICROS_SQL = f"""
+SELECT *, trunc(st)::BIGINT * 1000000 AS start_us, trunc(et)::BIGINT * 1000000 AS end_us FROM ({SORT_BOUNDS_SQL})
 """

@@ -46,7 +46,8 @@ WITH loads AS ({_LOADS})
 SELECT a.job_id, a.time_stamp, a.cpu_load,
     max(b.cpu_load) FILTER (b.time_stamp = a.time_stamp - 300000000) AS previous_load,
     count(*) AS n_hour, avg(b.cpu_load) AS mean_hour, max(b.cpu_load) AS max_hour
-FROM loads a JOIN loads b ON a.job_id = b.job_id AND b.time_stamp > a.time_stamp - 3600000000 AND b.time_stamp <= a.time_stamp
+FROM loads a JOIN loads b
+    ON a.job_id = b.job_id AND b.time_stamp > a.time_stamp - 3600000000 AND b.time_stamp <= a.time_stamp
 GROUP BY a.job_id, a.time_stamp, a.cpu_load
 """
 

@@ -117,3 +117,9 @@ FROM reachable GROUP BY job_id
 def slow_machine_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find slow machines, by separating their effect on cycles per instruction from that of their jobs."""
     return machine_effects(read_usage(spark, data_dir))
+
+
+CPI_READINGS_SQL = """
+SELECT job_id, machine_id, cpi FROM task_usage
+WHERE job_id IS NOT NULL AND machine_id IS NOT NULL AND isfinite(cpi) AND cpi > 0
+"""

@@ -1,17 +1,16 @@
-"""Jobs that describe the readings themselves, exactly or from sketches."""
+"""Jobs that describe the readings, and how far a series made from them can be trusted."""
 
 from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracetide.operators import estimates, quality, similarity
+from tracetide.operators import quality
 from tracetide.operators.correlations import pairwise_correlations
 from tracetide.operators.grid import TickGrid
 from tracetide.plans import defaults, sql
+from tracetide.plans.records import DEDUP_USAGE_RECORDS_SQL
 from tracetide.schema import METRICS
-from tracetide.sources.results import Results
-from tracetide.sources.sinks import write_table
 from tracetide.sources.tables import read_usage
 
 
@@ -43,7 +42,9 @@ METRIC_CORRELATIONS_SQL = " UNION ALL ".join(
 )
 
 
-def sampling_loss_by_step(spark: SparkSession, data_dir: str, *, steps_s: Sequence[int] = defaults.ALL_STEPS_S) -> DataFrame:
+def sampling_loss_by_step(
+    spark: SparkSession, data_dir: str, *, steps_s: Sequence[int] = defaults.ALL_STEPS_S
+) -> DataFrame:
     """Help choose a step: how many records and jobs each one misses, and how far its CPU total is off."""
     return quality.sampling_loss(read_usage(spark, data_dir), steps_s)
 
@@ -61,30 +62,35 @@ SAMPLING_LOSS_BY_STEP_SQL = " UNION ALL ".join(
 )
 
 
-def approx_distinct_per_day(
-    spark: SparkSession, data_dir: str, *, spans_days: Sequence[int] = (1, 7), results_dir: str | None = None
+def lateness_loss_by_limit(
+    spark: SparkSession, data_dir: str, *, limits_s: Sequence[int] = (0, 300, 3_600, 21_600, 86_400)
 ) -> DataFrame:
-    """Store a small sketch per day, and estimate from these the distinct jobs, tasks and machines of each span."""
-    path = Results.at(spark, results_dir, data_dir).table("daily_sketches")
-    sketches = write_table(estimates.daily_sketches(read_usage(spark, data_dir)), path)
-    return estimates.distinct_over_spans(sketches, spans_days)
+    """Help choose a lateness limit for streaming: how many records, and how much CPU time, arrive later."""
+    return quality.lateness_loss(read_usage(spark, data_dir), limits_s)
 
 
-def approx_metric_quantiles(
-    spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (25, 50, 75, 90, 99)
-) -> DataFrame:
-    """Estimate the distribution of every metric over the whole trace."""
-    return estimates.metric_quantiles(read_usage(spark, data_dir), percents)
+LATENESS_LOSS_BY_LIMIT_SQL = " UNION ALL ".join(
+    f"""SELECT {limit_s} AS lateness_s, count(*) AS n_records, count(*) FILTER (late) AS n_late_records,
+        coalesce(sum({sql.CPU_TIME}) FILTER (late), 0) / nullif(sum({sql.CPU_TIME}), 0) AS late_cpu_share
+    FROM (
+        SELECT *, (SELECT max(start_time) FROM task_usage WHERE file_no < own.file_no) - start_time > {limit_s}e6
+            AS late
+        FROM task_usage own WHERE start_time < end_time
+    )"""
+    for limit_s in (0, 300, 3_600, 21_600, 86_400)
+)
 
 
-def approx_series_percentile_bands(
-    spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (50, 90, 99), step_s: int = defaults.STEP_S
-) -> DataFrame:
-    """Estimate, tick by tick, the median and upper percentiles of CPU use across the running tasks."""
+def repeat_inflation_series(spark: SparkSession, data_dir: str, *, step_s: int = defaults.STEP_S) -> DataFrame:
+    """Show at which ticks, and by how much, repeated records inflate the cluster's CPU load."""
     usage = read_usage(spark, data_dir)
-    return estimates.cpu_percentile_bands(usage, TickGrid.covering(usage, step_s), percents)
+    return quality.repeat_inflation(usage, TickGrid.covering(usage, step_s))
 
 
-def approx_similar_jobs(spark: SparkSession, data_dir: str, *, n_similar: int = 5, min_hours: int = 6) -> DataFrame:
-    """Find, for each lasting job, the jobs whose daily CPU pattern is most like its own."""
-    return similarity.most_similar(similarity.daily_profiles(read_usage(spark, data_dir), min_hours), n_similar)
+REPEAT_INFLATION_SERIES_SQL = f"""
+SELECT *, cpu_load / nullif(clean_load, 0) AS inflation
+FROM ({sql.loads(defaults.STEP_S)}) LEFT JOIN (
+    SELECT time_stamp, sum({sql.finite("mean_cpu_usage")}) AS clean_load
+    FROM ({sql.grid(defaults.STEP_S)}) JOIN ({DEDUP_USAGE_RECORDS_SQL}) ON {sql.ACTIVE} GROUP BY ALL
+) USING (time_stamp)
+"""

@@ -145,3 +145,9 @@ def sample_whole_tasks(
     path = Results.at(spark, results_dir, data_dir).table("sample/task_usage.parquet")
     sample = write_table(records.sample_tasks(read_usage(spark, data_dir), fraction, seed), path)
     return sample.groupBy(*TASK_KEY).agg(count_records())
+
+
+TASK_SIZES_SQL = """
+SELECT job_id, task_index, count(*) AS n_records FROM task_usage
+WHERE job_id IS NOT NULL AND task_index IS NOT NULL GROUP BY ALL
+"""

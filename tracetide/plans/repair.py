@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tracetide.functions.names import escape_path
-from tracetide.operators.repair import fill_gaps, repair
+from tracetide.operators.repair import damage_report, fill_gaps, repair
 from tracetide.plans import sql
 from tracetide.schema import SERIES_COLUMNS, SERIES_METRICS
 from tracetide.sources.results import Results
@@ -24,8 +24,7 @@ def repair_series(spark: SparkSession, data_dir: str, *, results_dir: str | None
 
 
 _READINGS = ", ".join(f"{sql.finite(f'numbers[{no}]')} AS {name}" for no, name in enumerate(SERIES_METRICS, 1))
-REPAIR_SERIES_SQL = rf"""
-WITH lines AS (
+_PRESENT = rf"""lines AS (
     SELECT file_path, try_cast(regexp_extract(file_path, '^resources/[^/]+/(\d+)_ms\.csv$', 1) AS BIGINT) AS step,
         [CASE WHEN regexp_full_match(field, ' *{sql.NUMBER} *') THEN try_cast(field AS DOUBLE) END
          FOR field IN string_split(line, ',')] AS numbers
@@ -33,12 +32,33 @@ WITH lines AS (
 ), present AS (
     SELECT file_path, step, {_READINGS}, try_cast(numbers[6] AS BIGINT) AS time_stamp
     FROM lines WHERE step > 0 AND len(numbers) = 6 AND numbers[6] = floor(numbers[6]) AND time_stamp IS NOT NULL
-), ticks AS (
-    SELECT file_path, time_stamp FROM present
-    UNION SELECT file_path, unnest(range(min(time_stamp), max(time_stamp), step)) FROM present GROUP BY file_path, step
-)
+), expected AS (
+    SELECT file_path, unnest(generate_series(min(time_stamp), max(time_stamp), step)) AS time_stamp, true AS on_grid
+    FROM present GROUP BY file_path, step
+)"""
+REPAIR_SERIES_SQL = f"""
+WITH {_PRESENT}
 SELECT file_path, {sql.SUMS}, time_stamp, time_stamp / 1e6 AS time_s
-FROM ticks LEFT JOIN present USING (file_path, time_stamp) GROUP BY file_path, time_stamp
+FROM expected FULL JOIN present USING (file_path, time_stamp) GROUP BY file_path, time_stamp
+"""
+
+
+def series_damage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview a repair: each saved series file's unusable lines, and its split, missing and off-grid ticks."""
+    lines = read_series_lines(spark, data_dir)
+    return damage_report(lines, parse_series_lines(lines))
+
+
+SERIES_DAMAGE_REPORT_SQL = f"""
+WITH {_PRESENT}, ticks AS (
+    SELECT file_path, time_stamp, on_grid, count(step) AS n_rows
+    FROM expected FULL JOIN present USING (file_path, time_stamp) GROUP BY ALL
+)
+SELECT file_path, n_lines, (n_lines - coalesce(sum(n_rows), 0))::BIGINT AS n_dropped_lines,
+    count(*) FILTER (n_rows > 0) AS n_ticks, count(*) FILTER (n_rows > 1) AS n_split_ticks,
+    count(*) FILTER (n_rows = 0) AS n_missing_ticks, count(time_stamp) - count(on_grid) AS n_off_grid_ticks
+FROM (SELECT file_path, count(*) AS n_lines FROM series_lines GROUP BY ALL) LEFT JOIN ticks USING (file_path)
+GROUP BY file_path, n_lines
 """
 
 

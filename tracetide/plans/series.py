@@ -153,7 +153,8 @@ def multi_step_series(
     """Build the cluster series at several resolutions in one run, and save a file for each."""
     stacked = materialize(series.series_at_steps(read_usage(spark, data_dir), steps_s))
     name = series_path(F.lit(WHOLE_CLUSTER), F.col("step_s").cast("long") * SECOND)
-    write_named_files(stacked, Results.at(spark, results_dir, data_dir).root, name, csv_line(SERIES_COLUMNS), ["time_stamp"])
+    folder = Results.at(spark, results_dir, data_dir).root
+    write_named_files(stacked, folder, name, csv_line(SERIES_COLUMNS), ["time_stamp"])
     return stacked
 
 

@@ -1,7 +1,8 @@
 """Shared pieces of the ``*_SQL`` constants that stand beside the jobs.
 
-Each constant states in DuckDB's SQL what its job returns with default parameters. They are written the slow
-and obvious way, with inequality joins and whole-table windows, and the tests hold the jobs to them.
+A constant named after its job states in DuckDB's SQL what the job returns with default parameters; any other
+states the part that SQL can. They are written the slow and obvious way, with inequality joins and whole-table
+windows. Spark never runs them: the tests hold the jobs to them.
 """
 
 from collections.abc import Iterable

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tracetide.maintenance.corrected_trace import CorrectedTrace
 from tracetide.maintenance.job_catalog import JobCatalog
 from tracetide.maintenance.saved_series import RefreshableSeries, StagedSeries
+from tracetide.operators import resends
 from tracetide.plans import defaults, sql
+from tracetide.schema import RECORD_COLUMNS, RECORD_KEY
 from tracetide.sources.sinks import write_csv_file
 from tracetide.sources.tables import read_table, read_usage
 from tracetide.sources.workspace import fresh_folder
@@ -31,6 +33,30 @@ _MERGED = """latest AS (
 )"""
 
 
+def resend_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview a merge: what would become of each delivery's resends. Nothing is stored."""
+    return resends.outcomes(read_usage(spark, data_dir), read_table(spark, data_dir, "usage_resends"))
+
+
+_SAME = "old.{0} IS NOT DISTINCT FROM new.{0}"
+_COUNT_OUTCOME = "count(*) FILTER (outcome = '{0}') AS n_{0}"
+_OUTCOMES = ("rejected", "outdated", "added", "corrected", "unchanged")
+RESEND_OUTCOMES_SQL = f"""
+SELECT delivery_no, count(*) AS n_resends, {sql.each(_COUNT_OUTCOME, _OUTCOMES)}
+FROM (
+    SELECT delivery_no, CASE
+        WHEN job_id IS NULL OR task_index IS NULL OR start_time IS NULL THEN 'rejected'
+        WHEN row_number() OVER (
+            PARTITION BY job_id, task_index, machine_id, start_time ORDER BY delivery_no DESC, resend_id DESC
+        ) > 1 THEN 'outdated'
+        WHEN EXISTS (FROM task_usage old WHERE {sql.each(_SAME, RECORD_COLUMNS, " AND ")}) THEN 'unchanged'
+        WHEN EXISTS (FROM task_usage old WHERE {sql.each(_SAME, RECORD_KEY, " AND ")}) THEN 'corrected'
+        ELSE 'added' END AS outcome
+    FROM usage_resends new
+) GROUP BY delivery_no
+"""
+
+
 def upsert_resent_records(spark: SparkSession, data_dir: str, *, state_dir: str | None = None) -> DataFrame:
     """Store the trace and merge the corrected and late deliveries into it; return the merged records."""
     trace = CorrectedTrace(spark, state_dir or fresh_folder(spark, "corrected_trace"))

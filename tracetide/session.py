@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit the library. Any other session works too."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -24,3 +27,16 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
 def shuffle_width(spark: SparkSession) -> int:
     """The session's number of shuffle partitions. Naming it in a repartition stops Spark from merging them."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change some of the session's SQL settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

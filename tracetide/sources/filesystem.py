@@ -21,10 +21,6 @@ class FileSystem:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path(path))
 
-    def full_path(self, path: str) -> str:
-        """The absolute form of a path, with its scheme."""
-        return self._fs.makeQualified(self._path(path)).toString()
-
     def find(self, folder: str, pattern: str = "*") -> list[str]:
         """Sorted paths below ``folder`` that match a glob pattern, relative to the folder."""
         found = self._fs.globStatus(self._path(f"{folder}/{pattern}")) or []

@@ -19,6 +19,14 @@ from tracetide.sources.filesystem import FileSystem
 _KEY_BUCKETS = 32
 _RENAME_THREADS = 8
 
+# Text files stay whole. On a local disk they get no hidden checksum file, which editing them would invalidate.
+_TEXT_FILE_OPTIONS = {
+    "maxRecordsPerFile": "0",
+    "partitionOverwriteMode": "static",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def write_csv_file(rows: DataFrame, path: str, order_by: Sequence[Column | str]) -> DataFrame:
     """Write one ordered CSV file, replacing an earlier one in a single step, and return the saved rows.
@@ -28,7 +36,7 @@ def write_csv_file(rows: DataFrame, path: str, order_by: Sequence[Column | str])
     spark, folder = rows.sparkSession, path.rpartition("/")[0]
     files = FileSystem(spark, path)
     with files.staging(folder) as staging:
-        rows.repartition(1).sortWithinPartitions(*order_by).write.option("maxRecordsPerFile", 0).csv(staging)
+        rows.repartition(1).sortWithinPartitions(*order_by).write.options(**_TEXT_FILE_OPTIONS).csv(staging)
         (written,) = files.find(staging, "part-*")
         files.move(f"{staging}/{written}", path, replace=True)
     return spark.read.schema(rows.schema).csv(path)
@@ -60,7 +68,7 @@ def write_named_files(
     by_name = rows.select(name.alias("name"), *order_by, line.alias("text")).repartition(shuffle_width(spark), "name")
     writer = by_name.sortWithinPartitions("name", *order_by).select("text", "name").write.partitionBy("name")
     with nullcontext(folder) if whole_folder else files.staging(folder) as output:
-        writer.options(maxRecordsPerFile=0, partitionOverwriteMode="static").mode("overwrite").text(output)
+        writer.options(**_TEXT_FILE_OPTIONS).mode("overwrite").text(output)
 
         def put_in_place(written: str) -> None:
             subfolder = written.partition("/")[0]

@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Callable, Iterable, Sequence
-from contextlib import nullcontext
 from typing import Any
 from uuid import uuid4
 
@@ -33,6 +32,7 @@ class StoredTable:
         self.schema = StructType.fromDDL(schema)
         self._partition = partition
         self._files = FileSystem(spark, path)
+        self._note = {"version": 0, "folders": [], "progress": {}}
 
     @property
     def exists(self) -> bool:
@@ -75,10 +75,12 @@ class StoredTable:
         self._publish(self._labelled(rows), set(), progress)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: Any) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine`` of their rows and the changes together."""
-        with cached(changes) if self._partition is not None else nullcontext():
-            touched = self.partitions_of(changes)
-            self.commit(combine(self.read(touched).unionByName(changes)), touched, **progress)
+        """Rewrite the partitions that ``changes`` touch as ``combine`` of their rows and the changes together.
+
+        The changes are scanned twice, so pass plain rows and leave the aggregating to ``combine``.
+        """
+        touched = self.partitions_of(changes)
+        self.commit(combine(self.read(touched).unionByName(changes)), touched, **progress)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], **progress: Any) -> None:
         """Put ``changes`` in place of the rows with the same non-null keys, or add them."""
@@ -87,6 +89,11 @@ class StoredTable:
             others = self.read(touched).join(changes, list(keys), "anti")
             self.commit(others.unionByName(changes), touched, **progress)
 
+    def compact(self, partitions: Iterable[Partition]) -> None:
+        """Rewrite partitions that many appends have left in small files."""
+        chosen = set(partitions)
+        self.commit(self.read(chosen), chosen)
+
     def unused_folders(self) -> list[str]:
         """Folders that the current rows do not need. Nothing is removed here, since readers may still use them."""
         unused = set(self._files.find(f"{self.path}/data", "*/partition=*")) - set(self._latest()["folders"])
@@ -103,13 +110,20 @@ class StoredTable:
         folders = [folder for folder in latest["folders"] if _partition_of(folder) not in retired]
         folders += self._files.find(f"{self.path}/data", f"{change}/partition=*")
         note = {"version": version, "folders": folders, "progress": latest["progress"] | progress}
-        self._files.publish_text(f"{self.path}/commits/{version:08d}.json", json.dumps(note))
+        self._files.publish_text(self._note_path(version), json.dumps(note))
+        self._note = note
 
     def _latest(self) -> dict[str, Any]:
-        notes = self._files.find(f"{self.path}/commits", "*.json")
-        if not notes:
-            return {"version": 0, "folders": [], "progress": {}}
-        return json.loads(self._files.read_text(f"{self.path}/commits/{notes[-1]}"))
+        """The latest note. The notes are listed only if the remembered one is missing or has a successor."""
+        version = self._note["version"]
+        if version == 0 or self._files.exists(self._note_path(version + 1)):
+            names = self._files.find(f"{self.path}/commits", "*.json")
+            if names:
+                self._note = json.loads(self._files.read_text(f"{self.path}/commits/{names[-1]}"))
+        return self._note
+
+    def _note_path(self, version: int) -> str:
+        return f"{self.path}/commits/{version:08d}.json"
 
 
 def _partition_of(folder: str) -> Partition:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracetide.functions.numeric import finite, hash_bucket
-from tracetide.functions.records import count_records, extent, has_duration, known, running_days, sums, use_over_time
+from tracetide.functions.records import duration, extent, has_duration, known, running_days, sums
 from tracetide.functions.time import SECOND, day_no
 from tracetide.schema import TASK_KEY, TIME_COLUMNS, typed
 from tracetide.sources.stored_table import StoredTable
@@ -27,7 +27,7 @@ class JobCatalogStream(StreamJob):
 
     def update(self, batch: DataFrame, batch_no: int) -> None:
         if lacks_batch(self.tasks, batch_no):
-            self.tasks.merge(_per_task(batch.withColumn("n_records", F.lit(1))), _per_task, batch_no=batch_no)
+            self.tasks.merge(batch.withColumn("n_records", F.lit(1)), _per_task, batch_no=batch_no)
         touched = self.table.partitions_of(batch)
         jobs = self.tasks.read(touched).groupBy("job_id").agg(
             *sums(["n_records"]), F.count("task_index").alias("n_tasks"), *extent()
@@ -47,15 +47,16 @@ class SlidingUsageStream(StreamJob):
 
     def prepare(self, source: DataFrame) -> DataFrame:
         windowed = source.where(known("job_id") & has_duration()).withColumn("window", self.window)
-        return windowed.withColumn("window_start", F.unix_micros("window.start")).drop("window")
+        return windowed.select(
+            "job_id",
+            F.unix_micros("window.start").alias("window_start"),
+            F.lit(1).alias("n_records"),
+            (finite("mean_cpu_usage") * duration() / SECOND).alias("cpu_seconds"),
+            finite("max_mem_usage").alias("peak_memory"),
+        )
 
     def update(self, batch: DataFrame, batch_no: int) -> None:
-        additions = batch.groupBy("job_id", "window_start").agg(
-            count_records(),
-            use_over_time("mean_cpu_usage", SECOND).alias("cpu_seconds"),
-            F.max(finite("max_mem_usage")).alias("peak_memory"),
-        )
-        self.table.merge(additions, _per_window, batch_no=batch_no)
+        self.table.merge(batch, _per_window, batch_no=batch_no)
 
 
 def _per_task(rows: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ class LatestTaskStateStream(StreamJob):
         return source.where(known(*TASK_KEY) & has_duration())
 
     def update(self, batch: DataFrame, batch_no: int) -> None:
-        self.table.merge(_latest(batch), _latest, batch_no=batch_no)
+        self.table.merge(batch, _latest, batch_no=batch_no)
 
 
 class TaskSessionsStream(StreamJob):

@@ -100,7 +100,7 @@ def test_main_run_rejects_a_bad_step_before_it_writes(spark, tmp_path):
 def test_every_line_is_accepted_quarantined_or_blank(spark, hostile_dir, tmp_path):
     validate_usage_lines(spark, hostile_dir, results_dir=str(tmp_path))
     lines = dict(spark.read.parquet(f"{hostile_dir}/usage_lines.parquet").select("line_id", "line").collect())
-    accepted = spark.read.parquet(str(tmp_path / "tables/accepted_records")).collect()
-    quarantined = spark.read.parquet(str(tmp_path / "tables/quarantined_lines")).collect()
+    accepted = spark.read.parquet(str(tmp_path / "tables/checked_lines/verdict=accepted")).collect()
+    quarantined = spark.read.parquet(str(tmp_path / "tables/checked_lines/verdict=quarantined")).collect()
     assert all(row.line == lines[row.line_id] for row in quarantined)
     assert sorted(row.line_id for row in accepted + quarantined) == [no for no in sorted(lines) if lines[no].strip()]

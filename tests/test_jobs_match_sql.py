@@ -1,5 +1,7 @@
 """Every job against the SQL that stands beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql, sql_of
@@ -9,11 +11,27 @@ JOBS = all_jobs()
 WITH_SQL = [name for name, job in JOBS.items() if sql_of(job)]
 
 
-@pytest.mark.parametrize("data", ["small_dir", "hostile_dir", "empty_dir"])
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_job_returns_what_its_sql_states(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql_of(JOBS[name]))
+@pytest.fixture(scope="class")
+def comparisons(spark, request, tmp_path_factory):
+    """The selected comparisons, run a few at a time because each mostly waits for tiny stages."""
+
+    def start(name, data):
+        job, data_dir = JOBS[name], request.getfixturevalue(data)
+        saves_results = "results_dir" in (job.__kwdefaults__ or {})
+        folders = {"results_dir": str(tmp_path_factory.mktemp(name))} if saves_results else {}
+        return pool.submit(lambda: assert_matches_sql(job(spark, data_dir, **folders), data_dir, sql_of(job)))
+
+    pool = ThreadPoolExecutor(4)
+    cases = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    yield {(case["name"], case["data"]): start(**case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestAgainstSql:
+    @pytest.mark.parametrize("name", WITH_SQL)
+    @pytest.mark.parametrize("data", ["small_dir", "hostile_dir", "empty_dir"])
+    def test_job_returns_what_its_sql_states(self, comparisons, name, data):
+        comparisons[name, data].result()
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(WITH_SQL) - {"approx_metric_quantiles"}))

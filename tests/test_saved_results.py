@@ -53,6 +53,18 @@ def test_extract_has_one_ordered_file_per_input_file_and_no_stale_ones(spark, ha
     assert starts == {"extracts/2/part-00001-of-00500.csv": ["", "-4.0", "99.5", "1000.0"]}
 
 
+def test_an_extract_file_too_large_for_one_task_is_written_in_ordered_pieces(spark, tmp_path):
+    starts = [no * 37 % 100 for no in range(100)]
+    usage = [record(start_s, 500, file_no=7) for start_s in starts] + [record(0, 1)]
+    data_dir, results = write_data_folder(tmp_path / "data", task_usage=usage), tmp_path / "results"
+    jobs.job_usage_extract(spark, data_dir, job_id=1, max_rows_per_file=30, results_dir=str(results))
+    saved = visible_files(results / "extracts/1")
+    assert len(saved.pop("part-00000-of-00500.csv")) == 1
+    assert len(saved) > 1
+    assert all(name.startswith("pieces/file_no=7/") for name in saved)
+    assert [float(line.split(",")[0]) for name in sorted(saved) for line in saved[name]] == sorted(starts)
+
+
 def test_totals_and_profile_of_a_job(spark, hand_dir, tmp_path):
     jobs.job_usage_totals(spark, hand_dir, job_id=1, results_dir=str(tmp_path))
     jobs.job_profile_series(spark, hand_dir, job_id=1, results_dir=str(tmp_path))

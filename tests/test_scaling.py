@@ -1,11 +1,12 @@
 """Properties of the physical plans that decide how the jobs behave on a large cluster."""
 
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 
 from tests.comparing import assert_matches_sql, sql_of
-from tracetide.operators import records, series
+from tracetide.operators import colocation, joins, records, series
 from tracetide.operators.grid import TickGrid
 from tracetide.plans import all_jobs
 from tracetide.session import temporary_settings
@@ -27,7 +28,7 @@ def plan_of(capsys):
 @pytest.fixture
 def nothing_fits(spark, monkeypatch):
     """Settings under which the test data counts as too large to broadcast, and its hot keys as skewed."""
-    monkeypatch.setattr(workspace, "MAX_BROADCAST_VALUES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", 0)
     settings = {
         "spark.sql.shuffle.partitions": "16",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -64,13 +65,14 @@ def test_rankings_cut_each_task_s_rows_before_the_shuffle(spark, small_dir, plan
 
 def test_a_small_lookup_table_is_broadcast(spark, plan_of):
     rows = spark.range(1_000).selectExpr("id % 10 AS key")
-    assert "BroadcastHashJoin" in plan_of(rows.join(workspace.lookup_table(rows.groupBy("key").count()), "key"))
+    assert "BroadcastHashJoin" in plan_of(rows.join(joins.lookup_table(rows.groupBy("key").count()), "key"))
 
 
 @pytest.mark.usefixtures("nothing_fits")
-def test_a_large_lookup_table_lets_spark_split_a_hot_key(spark, plan_of):
+@pytest.mark.parametrize("prepare", [joins.lookup_table, partial(joins.reshuffled, key="key")])
+def test_a_join_with_a_large_aggregate_lets_spark_split_a_hot_key(spark, plan_of, prepare):
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
-    joined = rows.join(workspace.lookup_table(rows.groupBy("key").count()), "key")
+    joined = rows.join(prepare(rows.groupBy("key").count()), "key")
     assert len(joined.collect()) == 30_000
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
@@ -94,3 +96,9 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_crowd_of_jobs_with_the_same_stays_needs_one_link_each(spark):
+    crowd = spark.range(50_000).selectExpr("id AS job_id", "1L AS machine_id", "0L AS start_time", "30L AS end_time")
+    links = colocation.close_links(crowd, TickGrid(0, 30, 10), min_ticks=2, min_share=0.25)
+    assert links.groupBy("job_a").count().collect() == [(0, 49_999)]

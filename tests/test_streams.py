@@ -54,14 +54,11 @@ def test_shuffled_arrival_and_stops_around_commits_change_nothing(spark, tmp_pat
 
 def test_a_late_record_bridges_sessions_that_end_on_different_days(spark, tmp_path, deliver):
     job = TaskSessionsStream(spark, str(tmp_path / "job"), gap_s=300)
-    query = job.start(deliver([record(0, 86_300), record(200_300, 200_400, cpu=3.0)]))
-    try:
+    with job.running(deliver([record(0, 86_300), record(200_300, 200_400, cpu=3.0)])) as query:
         query.processAllAvailable()
         assert job.read().count() == 2
         deliver([record(86_600, 200_000)])
         query.processAllAvailable()
-    finally:
-        query.stop()
     assert_rows(job.read(), [(1, 0, 0, 200_400 * SECOND, 3, 3.0)])
 
 

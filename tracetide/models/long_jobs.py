@@ -12,8 +12,8 @@ from tracetide.functions.records import duration, has_duration, known
 from tracetide.functions.time import SECOND
 from tracetide.models.base import SavedModel, fit_cleaner
 from tracetide.operators.jobs import lifetimes
+from tracetide.operators.joins import lookup_table
 from tracetide.schema import METRICS
-from tracetide.sources.workspace import lookup_table
 
 # Disk I/O is left out, because a model that relied on it would fail wherever it stops being recorded.
 _READINGS = tuple(name for name in METRICS if "disk_io" not in name)

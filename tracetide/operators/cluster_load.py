@@ -8,10 +8,10 @@ from tracetide.functions.records import duration, known
 from tracetide.functions.time import DAY, HOUR, day_no, hour_of_day, period_no, period_start
 from tracetide.operators.grid import TickGrid, attach_ticks
 from tracetide.operators.intervals import merge_intervals
+from tracetide.operators.joins import broadcast_if_small
 from tracetide.operators.loads import cpu_loads
 from tracetide.operators.series import on_every_tick
 from tracetide.schema import SERIES_METRICS
-from tracetide.sources.workspace import broadcast_if_small
 
 
 def rollup(usage: DataFrame, grid: TickGrid) -> DataFrame:

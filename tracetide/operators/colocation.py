@@ -8,7 +8,8 @@ from tracetide.functions.time import HOUR, MEASUREMENT_PERIOD
 from tracetide.operators.components import connected_components
 from tracetide.operators.grid import TickGrid
 from tracetide.operators.intervals import meetings, merge_intervals
-from tracetide.sources.workspace import lookup_table, materialize
+from tracetide.operators.joins import lookup_table, reshuffled
+from tracetide.sources.workspace import materialize
 
 _PAIR = ["job_a", "job_b"]
 # A slice of this many ticks holds few distinct intervals, however many records fall into it.
@@ -26,31 +27,29 @@ def shared_time(usage: DataFrame) -> DataFrame:
 
 
 def close_links(usage: DataFrame, grid: TickGrid, min_ticks: int, min_share: float) -> DataFrame:
-    """Pairs of jobs that share a machine at ``min_ticks`` or more, and at ``min_share`` of each one's ticks.
+    """Links between jobs that share a machine at ``min_ticks`` or more, and at ``min_share`` of each one's ticks.
 
-    Records are widened to whole steps of the grid and merged, so two jobs that stay together for days make one
-    row rather than one per tick.
+    The result connects the same jobs as all such links would, but leaves out some that others imply: jobs with
+    exactly the same stays are linked to the first of them, which alone is compared with the rest. Records are
+    widened to whole steps and merged, so two jobs that stay together for days make one row, not one per tick.
     """
-    slice_length = _TICKS_PER_SLICE * grid.step
+    slice_length, min_shared = _TICKS_PER_SLICE * grid.step, min_ticks * grid.step
     stays = _stays(usage.where(grid.is_hit()).withColumns(grid.whole_steps()), slice_length)
-    anywhere = merge_intervals(stays, ["job_id"], slice_length=slice_length)
-    presence = anywhere.groupBy("job_id").agg(F.sum(duration()).alias("present"))
-    # A job with too few ticks cannot be linked, nor can two whose lengths differ too much. That rules out most.
-    lasting = lookup_table(presence.where(F.col("present") >= min_ticks * grid.step))
-    members = stays.join(lasting, "job_id").withColumn("member", F.struct("job_id", "present"))
+    jobs = _lasting_jobs(stays, min_shared, slice_length)
+    leads = F.col("job_id") == F.col("first_twin")
+    twins = jobs.where(~leads).select("first_twin", "job_id")
+
+    members = stays.join(lookup_table(jobs.where(leads).select("job_id", "present")), "job_id")
+    together = meetings(members.withColumn("member", F.struct("job_id", "present")), "machine_id", "member", grid.step)
     lengths = ["member_a.present", "member_b.present"]
-    needed = F.greatest(min_share * F.greatest(*lengths), F.lit(min_ticks * grid.step))
-    together = meetings(members, "machine_id", "member", grid.step).where(F.least(*lengths) >= needed)
-    candidates = together.withColumns(
+    needed = F.greatest(min_share * F.greatest(*lengths), F.lit(min_shared))
+    # Two jobs whose lengths differ too much cannot be linked, which rules out most meetings at once.
+    candidates = together.where(F.least(*lengths) >= needed).withColumns(
         {"job_a": F.col("member_a.job_id"), "job_b": F.col("member_b.job_id"), "needed": needed}
     )
-    return (
-        merge_intervals(candidates, _PAIR, maxima=["needed"], slice_length=slice_length)
-        .groupBy(*_PAIR)
-        .agg((F.sum(duration()) >= F.max("needed")).alias("is_linked"))
-        .where("is_linked")
-        .select(*_PAIR)
-    )
+    pairs = merge_intervals(candidates, _PAIR, maxima=["needed"], slice_length=slice_length).groupBy(*_PAIR)
+    judged = pairs.agg((F.sum(duration()) >= F.max("needed")).alias("is_linked"))
+    return judged.where("is_linked").select(*_PAIR).union(twins)
 
 
 def job_groups(links: DataFrame) -> DataFrame:
@@ -64,3 +63,15 @@ def _stays(usage: DataFrame, slice_length: int) -> DataFrame:
     """The disjoint intervals during which a job has any record on a machine."""
     keys = ["machine_id", "job_id"]
     return materialize(merge_intervals(usage.where(known(*keys)), keys, slice_length=slice_length))
+
+
+def _lasting_jobs(stays: DataFrame, min_present: int, slice_length: int) -> DataFrame:
+    """Jobs that are ``present`` on machines for long enough, each with the least job that has the same stays."""
+    anywhere = merge_intervals(stays, ["job_id"], slice_length=slice_length)
+    presence = anywhere.groupBy("job_id").agg(F.sum(duration()).alias("present"))
+    # 128 bits that do not depend on the order of the stays.
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "machine_id", "start_time", "end_time")) for seed in (1, 2)]
+    footprints = stays.groupBy("job_id").agg(F.struct(*halves).alias("footprint"))
+    jobs = materialize(presence.where(F.col("present") >= min_present).join(footprints, "job_id"))
+    firsts = jobs.groupBy("footprint").agg(F.min("job_id").alias("first_twin"))
+    return jobs.join(reshuffled(firsts, "footprint"), "footprint")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracetide.operators.joins import reshuffled
 from tracetide.sources.workspace import materialize
 
 
@@ -24,19 +25,15 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link at the least neighbour of its smaller end."""
     least = links.groupBy("node").agg(F.min("parent")).toDF("parent", "least")
-    return _join_least(links, least, "parent").select("node", F.coalesce("least", "parent").alias("parent"))
+    moved = links.join(reshuffled(least, "parent"), "parent", "left")
+    return moved.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node, and all its smaller neighbours, under the least of them."""
     least = links.groupBy("node").agg(F.min("parent").alias("least"))
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return _join_least(links, least, "node").select(child, "least").toDF("node", "parent").distinct()
-
-
-def _join_least(links: DataFrame, least: DataFrame, key: str) -> DataFrame:
-    # Spark can split the links of a hub over several tasks only if both sides come straight from a shuffle.
-    return links.join(least.hint("rebalance"), key, "left")
+    return links.join(reshuffled(least, "node"), "node").select(child, "least").toDF("node", "parent").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

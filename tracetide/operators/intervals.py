@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tracetide.functions.numeric import hash_bucket
 from tracetide.functions.records import duration, has_duration
 from tracetide.functions.time import HOUR, period_start
+from tracetide.operators.joins import lookup_table
 from tracetide.session import shuffle_width
-from tracetide.sources.workspace import lookup_table
 
 _ARRIVALS_PER_LANE = 256
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tracetide.functions.numeric import is_positive
 from tracetide.functions.records import known
-from tracetide.sources.workspace import broadcast_if_small, lookup_table, materialize
+from tracetide.operators.joins import broadcast_if_small, lookup_table, reshuffled
+from tracetide.sources.workspace import materialize
 
 
 def machine_effects(usage: DataFrame, tolerance: float = 1e-7, max_passes: int = 1_000) -> DataFrame:
@@ -86,9 +87,8 @@ def _with_product(state: DataFrame, cells: DataFrame, n_machines: int) -> DataFr
         .groupBy("job_id")
         .agg(F.expr("sum(share * trial) AS job_mean"))
     )
-    # Spark splits the cells of a huge job over several tasks only if both sides come straight from a shuffle.
     explained = (
-        cells.join(job_means.hint("rebalance"), "job_id")
+        cells.join(reshuffled(job_means, "job_id"), "job_id")
         .groupBy("machine_id")
         .agg(F.expr("sum(n) AS weight"), F.expr("sum(n * job_mean) AS by_jobs"))
     )

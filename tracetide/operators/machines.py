@@ -7,9 +7,9 @@ from tracetide.functions.numeric import finite
 from tracetide.functions.records import duration, extent, known
 from tracetide.operators.grid import TickGrid, attach_ticks
 from tracetide.operators.intervals import coverage
+from tracetide.operators.joins import lookup_table
 from tracetide.operators.loads import cpu_loads
 from tracetide.operators.scans import group_sum, lower_median
-from tracetide.sources.workspace import lookup_table
 
 
 def peak_concurrency(usage: DataFrame) -> DataFrame:

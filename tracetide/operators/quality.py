@@ -11,10 +11,10 @@ from tracetide.functions.numeric import finite, is_finite
 from tracetide.functions.records import count_records, duration, has_duration, known, use_over_time
 from tracetide.functions.time import SECOND, day_no, step_micros
 from tracetide.operators.grid import TickGrid
+from tracetide.operators.joins import lookup_table
 from tracetide.operators.loads import cpu_loads
 from tracetide.operators.records import deduplicate
 from tracetide.schema import METRICS
-from tracetide.sources.workspace import lookup_table
 
 
 def folder_inventory(lines: DataFrame, n_files: int) -> DataFrame:

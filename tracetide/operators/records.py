@@ -9,9 +9,9 @@ from tracetide.functions import all_of
 from tracetide.functions.numeric import hash_bucket
 from tracetide.functions.records import bounds_in_seconds, is_active_at, known, sums
 from tracetide.functions.time import SECOND, period_no
+from tracetide.operators.joins import lookup_table
 from tracetide.operators.scans import running_sum, scan
 from tracetide.schema import ID_COLUMNS, METRICS, RECORD_COLUMNS, RECORD_KEY, SERIES_METRICS, TASK_KEY
-from tracetide.sources.workspace import lookup_table
 
 _BEFORE_ALL_BLOCKS = -(2**63)
 _SAMPLE_LOTS = 1_000_000

@@ -7,8 +7,8 @@ from tracetide.functions.records import extent, has_duration, is_active_at, meet
 from tracetide.functions.time import MEASUREMENT_PERIOD, SECOND, next_border_no, period_start
 from tracetide.operators.grid import horizon, spread_ticks
 from tracetide.operators.intervals import attach_periods
+from tracetide.operators.joins import lookup_table
 from tracetide.schema import SERIES_COLUMNS, SERIES_METRICS, TIME_COLUMNS
-from tracetide.sources.workspace import lookup_table
 
 _RANGE = ("first_tick", "tick_limit")
 

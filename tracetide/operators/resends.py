@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracetide.functions.records import known
+from tracetide.operators.joins import broadcast_if_small
 from tracetide.operators.records import match_keys, stack
 from tracetide.schema import RECORD_COLUMNS, RECORD_KEY
-from tracetide.sources.workspace import broadcast_if_small, materialize
+from tracetide.sources.workspace import materialize
 
 _PRECEDENCE = ("delivery_no", "resend_id")
 

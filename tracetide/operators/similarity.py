@@ -14,7 +14,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tracetide.functions.numeric import hash_bucket, is_positive
 from tracetide.functions.records import duration, has_duration, known
 from tracetide.functions.time import hour_of_day
-from tracetide.sources.workspace import lookup_table, materialize
+from tracetide.operators.joins import lookup_table
+from tracetide.sources.workspace import materialize
 
 # Smaller cells would cost more in shuffling than they save in arithmetic.
 _MIN_CELL_SIZE = 128

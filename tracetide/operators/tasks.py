@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tracetide.functions.records import duration, extent, has_duration, known
 from tracetide.functions.time import HOUR, period_no
 from tracetide.operators.intervals import coverage, merge_intervals
+from tracetide.operators.joins import lookup_table
 from tracetide.operators.scans import lower_median, previous, running_sum, scan
 from tracetide.schema import ID_COLUMNS, TASK_KEY
-from tracetide.sources.workspace import lookup_table, materialize
+from tracetide.sources.workspace import materialize
 
 
 def runs(usage: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from tracetide.functions.numeric import finite, is_finite, magnitude_block, powe
 from tracetide.functions.records import count_records, duration, extent, has_duration, known, sums, use_over_time
 from tracetide.functions.time import DAY, HOUR, SECOND, day_no, period_no
 from tracetide.operators.intervals import attach_periods, merge_intervals
+from tracetide.operators.joins import lookup_table
 from tracetide.operators.scans import following, group_sum, running_sum, scan
 from tracetide.schema import TASK_KEY
-from tracetide.sources.workspace import lookup_table, materialize
+from tracetide.sources.workspace import materialize
 
 
 def resource_hours(usage: DataFrame) -> DataFrame:

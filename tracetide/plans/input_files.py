@@ -14,7 +14,7 @@ from tracetide.sources import usage_csv
 from tracetide.sources.results import Results
 from tracetide.sources.sinks import write_csv_file, write_table
 from tracetide.sources.tables import input_folder, read_usage_lines
-from tracetide.sources.workspace import cached, fresh_folder, materialize
+from tracetide.sources.workspace import fresh_folder, materialize
 
 
 def series_from_folder(
@@ -83,14 +83,20 @@ GROUP BY file_name, file_no
 
 
 def validate_usage_lines(spark: SparkSession, data_dir: str, *, results_dir: str | None = None) -> DataFrame:
-    """Save the good input lines as a typed table and quarantine the rest; return the rejected lines' reasons."""
-    results, is_rejected = Results.at(spark, results_dir, data_dir), known("reason")
-    checked = usage_csv.parse_lines(read_usage_lines(spark, data_dir))
-    with cached(checked.withColumn("line", F.when(is_rejected, F.col("line")))) as lines:
-        accepted = lines.where(~is_rejected).select(*RECORD_COLUMNS, "file_name", "line_id")
-        rejected = lines.where(is_rejected).select("line_id", "file_name", "reason", "line")
-        write_table(accepted, results.table("accepted_records"))
-        return write_table(rejected, results.table("quarantined_lines")).drop("line")
+    """Save the good input lines as a typed table and quarantine the rest; return the rejected lines' reasons.
+
+    One pass writes both tables, as the folders ``verdict=accepted`` and ``verdict=quarantined``. Only the
+    quarantine keeps the original text.
+    """
+    is_rejected = known("reason")
+    checked = usage_csv.parse_lines(read_usage_lines(spark, data_dir)).withColumns(
+        {
+            "line": F.when(is_rejected, F.col("line")),
+            "verdict": F.when(is_rejected, "quarantined").otherwise("accepted"),
+        }
+    )
+    saved = write_table(checked, Results.at(spark, results_dir, data_dir).table("checked_lines"), ["verdict"])
+    return saved.where(F.col("verdict") == "quarantined").select("line_id", "file_name", "reason")
 
 
 VALIDATE_USAGE_LINES_SQL = f"SELECT line_id, file_name, reason FROM ({sql.CHECKED_LINES}) WHERE reason IS NOT NULL"

@@ -8,18 +8,23 @@ from tracetide.plans import defaults, sql
 from tracetide.plans.records import SORT_RECORDS_SQL
 from tracetide.sources.results import Results
 from tracetide.sources.saved_results import read_csv_per_input_file
-from tracetide.sources.sinks import write_csv_file, write_csv_per_input_file, write_table
+from tracetide.sources.sinks import write_csv_file, write_csv_per_input_file, write_extract, write_table
 from tracetide.sources.tables import read_usage
 from tracetide.sources.workspace import materialize
 
 
 def job_usage_extract(
-    spark: SparkSession, data_dir: str, *, job_id: int = defaults.JOB_ID, results_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    job_id: int = defaults.JOB_ID,
+    max_rows_per_file: int = 20_000_000,
+    results_dir: str | None = None,
 ) -> DataFrame:
     """Save one job's records, one time-ordered file per input file; return them with their rank in the file."""
     own = records.of_job(read_usage(spark, data_dir), job_id)
     folder = Results.at(spark, results_dir, data_dir).job_folder(job_id, "extracts")
-    write_csv_per_input_file(records.with_times_in_seconds(own), folder, ["st", "task_index"])
+    write_extract(records.with_times_in_seconds(own), folder, ["st", "task_index"], max_rows_per_file)
     return records.with_times_in_seconds(records.with_start_rank(own), "start_rank")
 
 

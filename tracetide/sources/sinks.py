@@ -86,9 +86,25 @@ def write_csv_per_input_file(rows: DataFrame, folder: str, order_by: Sequence[st
     write_named_files(rows, folder, part_file_name("file_no"), line, order_by, whole_folder=True)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_extract(rows: DataFrame, folder: str, order_by: Sequence[str], max_rows_per_file: int) -> None:
+    """Like :func:`write_csv_per_input_file`, for rows of which one input file may hold too many for one task.
+
+    A file with more than ``max_rows_per_file`` is sorted and written by many tasks instead, as pieces under
+    ``pieces/file_no=N`` that follow each other in the order of their names.
+    """
+    sizes = rows.groupBy("file_no").count()
+    oversized = dict(sizes.where(F.col("count") > max_rows_per_file).collect())
+    is_oversized = F.col("file_no").isin(list(oversized))
+    write_csv_per_input_file(rows.where(~is_oversized), folder, order_by)
+    if oversized:
+        n_pieces = max(shuffle_width(rows.sparkSession), sum(oversized.values()) // max_rows_per_file + 1)
+        pieces = rows.where(is_oversized).repartitionByRange(n_pieces, "file_no", *order_by)
+        pieces.sortWithinPartitions("file_no", *order_by).write.partitionBy("file_no").csv(f"{folder}/pieces")
+
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of the earlier one, and return the saved rows."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -99,9 +115,7 @@ def write_by_key(rows: DataFrame, path: str, key: str, order_by: Sequence[str])
     folders and sorted within each file, so a fetch opens one folder and skips row groups by their statistics.
     """
     bucketed = rows.withColumn("bucket", _bucket(F.col(key))).hint("rebalance", "bucket")
-    writer = bucketed.sortWithinPartitions("bucket", key, *order_by).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path)
-    return rows.sparkSession.read.schema(bucketed.schema).parquet(path).drop("bucket")
+    return write_table(bucketed.sortWithinPartitions("bucket", key, *order_by), path, ["bucket"]).drop("bucket")
 
 
 def fetch_by_key(spark: SparkSession, path: str, key: str, value: int | None) -> DataFrame:

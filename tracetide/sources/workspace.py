@@ -8,9 +8,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-# About 100 MB as a hash table of fixed-width values.
-MAX_BROADCAST_VALUES = 4_000_000
-
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of the shared folder. Only a local session may leave the setting out."""
@@ -29,21 +26,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Prepare the smaller side of a join, whose columns must be of fixed width: checkpoint it and count it.
-
-    If it proves small it is broadcast, and the other side is not shuffled at all. If not, both sides reach the
-    join straight from a shuffle, which is the only shape in which Spark splits a hot key over several tasks.
-    """
-    rows = materialize(rows)
-    return broadcast_if_small(rows, rows.count())
-
-
-def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
-    """Mark a table with a proven bound on its rows for broadcast if that is safe, else for a shuffle."""
-    return rows.hint("broadcast" if max_rows * len(rows.columns) <= MAX_BROADCAST_VALUES else "merge")
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a block of work. Parts that get lost are computed again."""

@@ -1,15 +1,19 @@
 """What the jobs leave in a results folder."""
 
+import pytest
+from pyspark.errors import PySparkException
+
 from tests.comparing import assert_rows
 from tests.made_up import HAND_RECORDS, record, write_data_folder
 from tracetide.cli import build_parser, run
 from tracetide.plans import bounds, jobs, records, repair, series
-from tracetide.sources.sinks import fetch_by_key
+from tracetide.sources.sinks import fetch_by_key, write_table
 
 
 def visible_files(folder):
-    files = [path for path in folder.rglob("*") if path.is_file() and path.name[0] not in "._"]
-    return {str(path.relative_to(folder)): path.read_text().splitlines() for path in files}
+    names = [path.relative_to(folder) for path in folder.rglob("*") if path.is_file()]
+    shown = [name for name in names if all(part[0] not in "._" for part in name.parts)]
+    return {str(name): (folder / name).read_text().splitlines() for name in shown}
 
 
 def test_series_is_one_ordered_file_that_a_rerun_replaces(spark, hand_dir, tmp_path):
@@ -29,6 +33,18 @@ def test_series_is_one_ordered_file_that_a_rerun_replaces(spark, hand_dir, tmp_p
     }
 
 
+def test_a_rerun_replaces_a_table_only_if_it_succeeds_and_deletes_nothing(spark, hand_dir, empty_dir, tmp_path):
+    catalog = tmp_path / "tables/job_catalog"
+    jobs.job_catalog(spark, hand_dir, results_dir=str(tmp_path))
+    with pytest.raises(PySparkException):
+        write_table(spark.range(9).selectExpr("1 div (id - 8) AS job_id"), str(catalog))
+    assert spark.read.parquet(str(catalog)).count() == 2
+
+    assert jobs.job_catalog(spark, empty_dir, results_dir=str(tmp_path)).count() == 0
+    (earlier,) = (tmp_path / "tables/_earlier").iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 2
+
+
 def test_bounds_files(spark, tmp_path):
     late = [record(300, 400, job=2, file_no=3), record(None, 50, job=2, file_no=4)]
     data_dir, results = write_data_folder(tmp_path / "data", task_usage=HAND_RECORDS + late), tmp_path / "results"
@@ -51,6 +67,7 @@ def test_extract_has_one_ordered_file_per_input_file_and_no_stale_ones(spark, ha
     jobs.job_usage_extract(spark, data_dir, job_id=2, results_dir=str(results))
     starts = {name: [line.split(",")[0] for line in lines] for name, lines in visible_files(results).items()}
     assert starts == {"extracts/2/part-00001-of-00500.csv": ["", "-4.0", "99.5", "1000.0"]}
+    assert not list(results.rglob("_staging*"))
 
 
 def test_an_extract_file_too_large_for_one_task_is_written_in_ordered_pieces(spark, tmp_path):

@@ -16,7 +16,7 @@ from tracetide.sources.workspace import shared_folder
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line, and run the job in a session of its own."""
     options = build_parser().parse_args(arguments)
-    with build_session(options.local_cores) as spark:
+    with build_session(options.local_cores, dict(setting.split("=", 1) for setting in options.conf)) as spark:
         run(spark, options)
 
 
@@ -44,6 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="write the result as Parquet to this new folder")
         command.add_argument("--show", type=int, default=20, help="rows to print when there is no --output")
         command.add_argument("--local-cores", type=int, help="run on this machine, with so many threads")
+        command.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
         _add_parameters(command, job)
     return parser
 

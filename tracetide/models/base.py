@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracetide.functions.numeric import finite
 from tracetide.functions.time import DAY
+from tracetide.sources.filesystem import FileSystem
 
 
 class SavedModel:
@@ -20,7 +21,8 @@ class SavedModel:
 
     def save(self, path: str) -> None:
         """Save the model in place of an earlier one."""
-        self.stages.write().overwrite().save(path)
+        with FileSystem(SparkSession.active(), path).replacing(path) as draft:
+            self.stages.save(draft)
 
     @classmethod
     def load(cls, path: str):

@@ -45,6 +45,16 @@ def with_start_rank(usage: DataFrame) -> DataFrame:
     return usage.join(ranks, same_start).drop("file", "start")
 
 
+def in_time_order(usage: DataFrame) -> DataFrame:
+    """Records in the form of an extract with their ``start_rank``, sorted by file and start.
+
+    Ties keep the order of the input, which also lets the sort spread any number of equal records over tasks.
+    """
+    ranked = with_start_rank(usage.withColumn("position", F.monotonically_increasing_id()))
+    ordered = ranked.orderBy("file_no", "start_rank", "position")
+    return with_times_in_seconds(ordered, "start_rank")
+
+
 def resource_sums(usage: DataFrame) -> DataFrame:
     """One row with the sums of the series metrics, each null without values."""
     return usage.agg(*sums(SERIES_METRICS))

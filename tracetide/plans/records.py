@@ -35,8 +35,7 @@ FROM task_usage
 
 def sort_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order all records by input file and start, with each record's rank within its file."""
-    ranked = records.with_times_in_seconds(records.with_start_rank(read_usage(spark, data_dir)), "start_rank")
-    return ranked.orderBy("file_no", "start_rank", *TASK_KEY)
+    return records.in_time_order(read_usage(spark, data_dir))
 
 
 SORT_RECORDS_SQL = f"""

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+import posixpath
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -31,12 +33,8 @@ class FileSystem:
         """Make a folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path(path))
 
-    def remove_empty_folder(self, path: str) -> None:
-        """Remove a folder that the caller has made and emptied. It is an error if anything is in it."""
-        self._fs.delete(self._path(path), False)
-
     def move(self, source: str, target: str, *, replace: bool = False) -> None:
-        """Rename a file or folder. An existing target is an error unless it is to be replaced."""
+        """Rename a file or folder. An existing target is an error, unless it is a file to ``replace``."""
         source_path, target_path = self._path(source), self._path(target)
         if not self._fs.exists(target_path):
             self._fs.mkdirs(target_path.getParent())
@@ -60,7 +58,7 @@ class FileSystem:
 
     def publish_text(self, path: str, text: str) -> None:
         """Make a new short text file that appears whole or not at all."""
-        draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+        draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid4().hex}")
         stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())
@@ -71,8 +69,22 @@ class FileSystem:
     @contextmanager
     def staging(self, parent: str) -> Iterator[str]:
         """A new hidden folder name under ``parent``; whatever is left there afterwards is removed."""
-        folder = f"{parent}/_staging-{uuid4().hex}"
+        folder = posixpath.join(parent, f"_staging-{uuid4().hex}")
         try:
             yield folder
         finally:
             self._fs.delete(self._path(folder), True)
+
+    @contextmanager
+    def replacing(self, folder: str) -> Iterator[str]:
+        """A path to write to, which takes the place of ``folder`` once the block has succeeded.
+
+        An earlier folder stays readable until then, and is afterwards kept under ``_earlier`` beside the new one.
+        """
+        parent, name = posixpath.split(folder.rstrip("/"))
+        with self.staging(parent) as staging:
+            yield f"{staging}/{name}"
+            if self.exists(folder):
+                label = f"{name}-{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid4().hex[:8]}"
+                self.move(folder, posixpath.join(parent, "_earlier", label))
+            self.move(f"{staging}/{name}", folder)

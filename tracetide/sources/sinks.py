@@ -1,11 +1,12 @@
 """Writers for results: named text files for people and scripts, Parquet for everything that grows.
 
-CSV files have no header, and a null is an empty field.
+CSV files have no header, and a null is an empty field. Output is written to the side and then renamed into
+place, so a rerun replaces the earlier output only once it has succeeded.
 """
 
+import posixpath
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import nullcontext
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,13 +17,13 @@ from tracetide.functions.numeric import hash_bucket
 from tracetide.session import shuffle_width
 from tracetide.sources.filesystem import FileSystem
 
+MAX_ROWS_PER_FILE = 20_000_000
 _KEY_BUCKETS = 32
 _RENAME_THREADS = 8
 
 # Text files stay whole. On a local disk they get no hidden checksum file, which editing them would invalidate.
 _TEXT_FILE_OPTIONS = {
     "maxRecordsPerFile": "0",
-    "partitionOverwriteMode": "static",
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
@@ -33,7 +34,7 @@ def write_csv_file(rows: DataFrame, path: str, order_by: Sequence[Column | str])
 
     One task writes the file, so this is for results with one row per tick or per input file.
     """
-    spark, folder = rows.sparkSession, path.rpartition("/")[0]
+    spark, folder = rows.sparkSession, posixpath.dirname(path)
     files = FileSystem(spark, path)
     with files.staging(folder) as staging:
         rows.repartition(1).sortWithinPartitions(*order_by).write.options(**_TEXT_FILE_OPTIONS).csv(staging)
@@ -47,64 +48,51 @@ def csv_line(columns: Sequence[str]) -> Column:
     return F.concat_ws(",", *[F.expr(f"coalesce(string(`{name}`), '')") for name in columns])
 
 
-def write_named_files(
-    rows: DataFrame,
-    folder: str,
-    name: Column,
-    line: Column,
-    order_by: Sequence[str],
-    *,
-    whole_folder: bool = False,
-) -> None:
+def write_named_files(rows: DataFrame, folder: str, name: Column, line: Column, order_by: Sequence[str]) -> None:
     """Write each row's ``line`` to the file that ``name`` gives it, a path relative to ``folder``.
 
-    Each file replaces an earlier one of its name in a single step. Other files stay, unless the output is the
-    ``whole_folder``, which Spark then overwrites. A file can have only one writer, so the lines are formatted
-    before they are gathered: all that is left for the task of a huge file is a sort that can spill, and a copy.
+    Each file replaces an earlier one of its name; other files stay. A file can have only one writer, so the
+    lines are formatted before they are gathered: all that is left for its task is a sort that can spill.
     """
     spark = rows.sparkSession
     files = FileSystem(spark, folder)
     # The cost is per file rather than per byte, so Spark must not merge small partitions.
     by_name = rows.select(name.alias("name"), *order_by, line.alias("text")).repartition(shuffle_width(spark), "name")
-    writer = by_name.sortWithinPartitions("name", *order_by).select("text", "name").write.partitionBy("name")
-    with nullcontext(folder) if whole_folder else files.staging(folder) as output:
-        writer.options(**_TEXT_FILE_OPTIONS).mode("overwrite").text(output)
+    ordered = by_name.sortWithinPartitions("name", *order_by).select("text", "name")
+    with files.staging(folder) as staging, ThreadPoolExecutor(_RENAME_THREADS) as pool:
 
         def put_in_place(written: str) -> None:
-            subfolder = written.partition("/")[0]
-            target = f"{folder}/{unquote(subfolder.removeprefix('name='))}"
-            files.move(f"{output}/{written}", target, replace=True)
-            files.remove_empty_folder(f"{output}/{subfolder}")
-
-        with ThreadPoolExecutor(_RENAME_THREADS) as pool:
-            list(pool.map(put_in_place, files.find(output, "name=*/part-*")))
-
+            target = unquote(posixpath.dirname(written).removeprefix("name="))
+            files.move(f"{staging}/{written}", f"{folder}/{target}", replace=True)
 
-def write_csv_per_input_file(rows: DataFrame, folder: str, order_by: Sequence[str]) -> None:
-    """Write a folder with one ordered CSV file per ``file_no``, named like that input file, in place of the last."""
-    line = csv_line(rows.drop("file_no").columns)
-    write_named_files(rows, folder, part_file_name("file_no"), line, order_by, whole_folder=True)
+        ordered.write.options(**_TEXT_FILE_OPTIONS).partitionBy("name").text(staging)
+        list(pool.map(put_in_place, files.find(staging, "name=*/part-*")))
 
 
-def write_extract(rows: DataFrame, folder: str, order_by: Sequence[str], max_rows_per_file: int) -> None:
-    """Like :func:`write_csv_per_input_file`, for rows of which one input file may hold too many for one task.
+def write_csv_per_input_file(
+    rows: DataFrame, folder: str, order_by: Sequence[str], max_rows_per_file: int = MAX_ROWS_PER_FILE
+) -> None:
+    """Write a folder with one ordered CSV file per ``file_no``, named like that input file, in place of the last.
 
-    A file with more than ``max_rows_per_file`` is sorted and written by many tasks instead, as pieces under
-    ``pieces/file_no=N`` that follow each other in the order of their names.
+    A file with more than ``max_rows_per_file`` is too much for one task. It is sorted and written by many
+    instead, as pieces under ``pieces/file_no=N`` that follow each other in the order of their names.
     """
-    sizes = rows.groupBy("file_no").count()
-    oversized = dict(sizes.where(F.col("count") > max_rows_per_file).collect())
+    spark = rows.sparkSession
+    oversized = dict(rows.groupBy("file_no").count().where(F.col("count") > max_rows_per_file).collect())
     is_oversized = F.col("file_no").isin(list(oversized))
-    write_csv_per_input_file(rows.where(~is_oversized), folder, order_by)
-    if oversized:
-        n_pieces = max(shuffle_width(rows.sparkSession), sum(oversized.values()) // max_rows_per_file + 1)
-        pieces = rows.where(is_oversized).repartitionByRange(n_pieces, "file_no", *order_by)
-        pieces.sortWithinPartitions("file_no", *order_by).write.partitionBy("file_no").csv(f"{folder}/pieces")
+    with FileSystem(spark, folder).replacing(folder) as draft:
+        line = csv_line(rows.drop("file_no").columns)
+        write_named_files(rows.where(~is_oversized), draft, part_file_name("file_no"), line, order_by)
+        if oversized:
+            n_pieces = max(shuffle_width(spark), sum(oversized.values()) // max_rows_per_file + 1)
+            pieces = rows.where(is_oversized).repartitionByRange(n_pieces, "file_no", *order_by)
+            pieces.sortWithinPartitions("file_no", *order_by).write.partitionBy("file_no").csv(f"{draft}/pieces")
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of the earlier one, and return the saved rows."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    with FileSystem(rows.sparkSession, path).replacing(path) as draft:
+        rows.write.partitionBy(*partition_by).parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -57,6 +57,14 @@ def test_bounds_files(spark, tmp_path):
     assert saved["two_columns.csv"] == ["300.0,400.0", "600.0,1500.0", "1200.0,1500.0", "1800.0,2100.0"]
 
 
+def test_a_series_can_take_its_grid_from_the_saved_index(spark, hand_dir, empty_dir, tmp_path):
+    bounds.part_time_bounds(spark, hand_dir, results_dir=str(tmp_path))
+    index_file = str(tmp_path / "bounds/all.csv")
+    from_index = series.cluster_usage_series(spark, hand_dir, index_file=index_file, results_dir=str(tmp_path))
+    assert_rows(from_index, series.cluster_usage_series(spark, hand_dir))
+    assert series.cluster_usage_series(spark, empty_dir, index_file=index_file).count() == 3
+
+
 def test_extract_has_one_ordered_file_per_input_file_and_no_stale_ones(spark, hand_dir, tmp_path):
     results = tmp_path / "results"
     jobs.job_usage_extract(spark, hand_dir, job_id=2, results_dir=str(results))

@@ -92,3 +92,10 @@ def test_a_replay_into_the_same_folder_doubles_nothing(spark, hand_dir, tmp_path
     for _ in range(2):
         index = streams.stream_bounds_index(spark, hand_dir, files_per_batch=2, state_dir=str(tmp_path))
         assert_matches_sql(index, hand_dir, streams.STREAM_BOUNDS_INDEX_SQL)
+
+
+def test_a_job_refuses_to_resume_with_other_settings(spark, tmp_path, deliver):
+    source = deliver(HAND_RECORDS)
+    TaskSessionsStream(spark, str(tmp_path / "job"), gap_s=300).catch_up(source)
+    with pytest.raises(ValueError, match="was begun with"):
+        TaskSessionsStream(spark, str(tmp_path / "job"), gap_s=60).catch_up(source)

@@ -8,6 +8,7 @@ from tracetide.functions.records import known
 from tracetide.functions.time import step_micros
 from tracetide.maintenance.usage_table import UsageTable
 from tracetide.operators import bounds, quality, series
+from tracetide.operators.grid import TickGrid
 from tracetide.plans import defaults, sql
 from tracetide.schema import RECORD_COLUMNS
 from tracetide.sources import usage_csv
@@ -29,7 +30,7 @@ def series_from_folder(
     series_file = results.series_file(step_micros(step_s), job_id)
     records = materialize(series.condense(usage_csv.read_part_files(spark, input_dir), job_id))
     index = write_csv_file(bounds.bounds_index(bounds.file_bounds(records)), results.bounds_file(), ["row_pos"])
-    grid = bounds.grid_of_index(index, step_s)
+    grid = TickGrid.covering(bounds.bounds_of_index(index), step_s)
     return write_csv_file(series.resource_series(records, grid), series_file, ["time_stamp"])
 
 

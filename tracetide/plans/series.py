@@ -10,23 +10,31 @@ from tracetide.functions.records import known
 from tracetide.functions.time import SECOND
 from tracetide.maintenance.indexed_trace import IndexedTrace
 from tracetide.operators import jobs, records, requests, series
-from tracetide.operators.bounds import file_bounds
+from tracetide.operators.bounds import bounds_of_index, file_bounds
 from tracetide.operators.grid import TickGrid
 from tracetide.plans import defaults, sql
 from tracetide.plans.bounds import JOIN_TICKS_TO_PARTS_SQL
 from tracetide.schema import SERIES_COLUMNS, SERIES_SCHEMA
 from tracetide.sources.results import WHOLE_CLUSTER, Results
-from tracetide.sources.saved_results import read_csv_in_order
+from tracetide.sources.saved_results import read_csv_in_order, read_numbered_index
 from tracetide.sources.sinks import csv_line, write_by_key, write_csv_file, write_named_files, write_table
 from tracetide.sources.tables import read_table, read_usage
 from tracetide.sources.workspace import fresh_folder, materialize
 
 
 def cluster_usage_series(
-    spark: SparkSession, data_dir: str, *, step_s: int = defaults.STEP_S, results_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    step_s: int = defaults.STEP_S,
+    index_file: str | None = None,
+    results_dir: str | None = None,
 ) -> DataFrame:
-    """Build and save the regular time series of the whole cluster's CPU, memory and disk use."""
-    return job_usage_series(spark, data_dir, job_id=None, step_s=step_s, results_dir=results_dir)
+    """Build and save the regular time series of the whole cluster's CPU, memory and disk use.
+
+    Given the ``index_file`` that ``part_time_bounds`` saved, the grid comes from there and the trace is read once.
+    """
+    return job_usage_series(spark, data_dir, job_id=None, step_s=step_s, index_file=index_file, results_dir=results_dir)
 
 
 CLUSTER_USAGE_SERIES_SQL = sql.series(defaults.STEP_S)
@@ -38,11 +46,12 @@ def job_usage_series(
     *,
     job_id: int | None = defaults.JOB_ID,
     step_s: int = defaults.STEP_S,
+    index_file: str | None = None,
     results_dir: str | None = None,
 ) -> DataFrame:
     """Build and save one job's series. It uses the whole trace's grid, so different jobs' series line up."""
     usage = read_usage(spark, data_dir)
-    grid = TickGrid.covering(usage, step_s)
+    grid = TickGrid.covering(bounds_of_index(read_numbered_index(spark, index_file)) if index_file else usage, step_s)
     path = Results.at(spark, results_dir, data_dir).series_file(grid.step, job_id)
     return write_csv_file(series.resource_series(records.of_job(usage, job_id), grid), path, ["time_stamp"])
 

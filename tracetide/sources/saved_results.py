@@ -8,6 +8,7 @@ from tracetide.functions.names import decode_uri, part_file_no, series_step
 from tracetide.functions.numeric import finite
 from tracetide.functions.time import seconds_to_micros
 from tracetide.schema import SERIES_COLUMNS, SERIES_METRICS
+from tracetide.sources.workspace import materialize
 
 
 def read_csv_in_order(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -23,6 +24,13 @@ def read_csv_per_input_file(spark: SparkSession, folder: str, schema: str) -> Da
     return spark.read.schema(schema).csv(folder).select(part_file_no("_metadata.file_name").alias("file_no"), "*")
 
 
+def read_numbered_index(spark: SparkSession, path: str) -> DataFrame:
+    """The bounds index as the jobs save it, with each file's number and position. Any other content is an error."""
+    index = spark.read.schema("file_no int, st double, et double, row_pos bigint").csv(path, mode="FAILFAST")
+    # Reading it whole, here and now, makes Spark check every field rather than only those that a query uses.
+    return materialize(index)
+
+
 def read_bounds_index(spark: SparkSession, path: str) -> DataFrame:
     """A two-column bounds index in seconds, with line positions and the whole seconds in microseconds."""
     index = read_csv_in_order(spark, path, "st double, et double")

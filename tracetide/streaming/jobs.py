@@ -15,14 +15,15 @@ class JobCatalogStream(StreamJob):
     """Each job's records, exact number of tasks, and running days.
 
     Counting tasks exactly means remembering them. They are rows of :attr:`tasks` rather than a set per job, so
-    a job may have any number. Both tables are hashed by job into ``n_buckets``, which must not change later.
+    a job may have any number. Both tables are hashed by job into ``n_buckets``; a batch rewrites those it touches.
     """
 
     input_columns = (*TASK_KEY, *TIME_COLUMNS)
 
     def __init__(self, spark: SparkSession, path: str, n_buckets: int = 8):
         bucket = hash_bucket(n_buckets, "job_id")
-        super().__init__(spark, path, "job_id bigint, n_records bigint, n_tasks bigint, running_days double", bucket)
+        schema = "job_id bigint, n_records bigint, n_tasks bigint, running_days double"
+        super().__init__(spark, path, schema, bucket, n_buckets=n_buckets)
         self.tasks = StoredTable(spark, f"{path}/tasks", typed((*self.input_columns, "n_records"), "bigint"), bucket)
 
     def update(self, batch: DataFrame, batch_no: int) -> None:
@@ -42,7 +43,7 @@ class SlidingUsageStream(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, window_s: int, slide_s: int):
         schema = "job_id bigint, window_start bigint, n_records bigint, cpu_seconds double, peak_memory float"
-        super().__init__(spark, path, schema, day_no("window_start"))
+        super().__init__(spark, path, schema, day_no("window_start"), window_s=window_s, slide_s=slide_s)
         self.window = F.window(F.timestamp_micros("start_time"), f"{window_s} seconds", f"{slide_s} seconds")
 
     def prepare(self, source: DataFrame) -> DataFrame:

@@ -14,13 +14,13 @@ _READINGS = ("mean_cpu_usage", "canonical_memory_usage")
 
 
 class LatestTaskStateStream(StreamJob):
-    """Where each task last ran and what it used. Tasks are hashed into ``n_buckets``, which must not change."""
+    """Where each task last ran and what it used. A batch rewrites those of ``n_buckets`` that hold its tasks."""
 
     input_columns = (*TASK_KEY, *TIME_COLUMNS, "machine_id", *_READINGS)
 
     def __init__(self, spark: SparkSession, path: str, n_buckets: int = 8):
         schema = f"{typed((*TASK_KEY, *TIME_COLUMNS, 'machine_id'), 'bigint')}, {typed(_READINGS, 'float')}"
-        super().__init__(spark, path, schema, hash_bucket(n_buckets, *TASK_KEY))
+        super().__init__(spark, path, schema, hash_bucket(n_buckets, *TASK_KEY), n_buckets=n_buckets)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source.where(known(*TASK_KEY) & has_duration())
@@ -40,7 +40,7 @@ class TaskSessionsStream(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, gap_s: int):
         schema = f"{typed((*TASK_KEY, *TIME_COLUMNS, 'n_records'), 'bigint')}, peak_cpu float"
-        super().__init__(spark, path, schema, day_no("end_time"))
+        super().__init__(spark, path, schema, day_no("end_time"), gap_s=gap_s)
         self.gap = gap_s * SECOND
 
     def prepare(self, source: DataFrame) -> DataFrame:

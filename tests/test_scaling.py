@@ -92,6 +92,17 @@ def test_results_stay_the_same_when_nothing_can_be_broadcast(spark, hostile_dir,
     assert_matches_sql(JOBS[name](spark, hostile_dir), hostile_dir, sql_of(JOBS[name]))
 
 
+@pytest.mark.parametrize("name", ["task_runs", "job_resource_hours"])
+def test_results_survive_the_loss_of_everything_that_executors_hold(spark, hostile_dir, name):
+    result = JOBS[name](spark, hostile_dir)
+    result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+        blocks.unpersist(True)
+    assert_matches_sql(result, hostile_dir, sql_of(JOBS[name]))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tracetide.functions.records import known
 from tracetide.operators.bounds import file_bounds
 from tracetide.schema import TIME_COLUMNS, USAGE_SCHEMA
+from tracetide.session import temporary_settings
 from tracetide.sources.stored_table import StoredTable
 
 
@@ -20,9 +21,12 @@ class IndexedTrace:
 
     def store(self, usage: DataFrame) -> None:
         """Store and index the trace, unless that has been done."""
-        if not self.table.exists:
-            bounds = file_bounds(usage).where(known(*TIME_COLUMNS)).select("file_no", *TIME_COLUMNS)
-            self.table.commit(usage, bounds_index=sorted(map(list, bounds.collect())))
+        if self.table.exists:
+            return
+        index = file_bounds(usage).where(known(*TIME_COLUMNS)).select("file_no", *TIME_COLUMNS).collect()
+        # The cost is per file as much as per byte, so Spark must not merge small partitions.
+        with temporary_settings(usage.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            self.table.commit(usage, bounds_index=sorted(map(list, index)))
 
     def read_range(self, start: int, stop: int) -> DataFrame:
         """The records of the files whose bounds meet a range in microseconds. No other file is even listed."""

@@ -8,7 +8,6 @@ out in one resource, or if its resources part ways, as when memory climbs while
 from itertools import product
 
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,7 +74,7 @@ class UsualBehaviour(SavedModel):
             f"{weight!r}D * ({a} - {means[a]!r}D) * ({b} - {means[b]!r}D)"
             for (a, b), weight in zip(pairs, precision.ravel().tolist())
         )
-        return cls(PipelineModel([formula_stage(score=score)]))
+        return cls(formula_stage(score=score))
 
 
 def ranked_episodes(scored: DataFrame, grid: TickGrid, n_episodes: int, threshold: float = UNUSUAL_SCORE) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +16,8 @@ from tracetide.sources.filesystem import FileSystem
 class SavedModel:
     """A fitted MLlib pipeline that holds everything the model has learned."""
 
-    def __init__(self, stages: PipelineModel):
-        self.stages = stages
+    def __init__(self, *stages: Transformer):
+        self.stages = PipelineModel(list(stages))
 
     def save(self, path: str) -> None:
         """Save the model in place of an earlier one."""
@@ -27,7 +27,7 @@ class SavedModel:
     @classmethod
     def load(cls, path: str):
         """A model saved earlier, ready to be applied."""
-        return cls(PipelineModel.load(path))
+        return cls(*PipelineModel.load(path).stages)
 
 
 def formula_stage(**formulas: str) -> SQLTransformer:
@@ -36,18 +36,18 @@ def formula_stage(**formulas: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
 
 
-def fit_ridge(examples: DataFrame, features: Sequence[str], label: Column, penalty: float) -> PipelineModel:
-    """A ridge regression that adds ``prediction``, fitted without iterating, by the normal equations.
+def fit_ridge(examples: DataFrame, features: Sequence[str], label: Column, penalty: float) -> SQLTransformer:
+    """A stage that adds ``prediction``, from a ridge regression fitted in one pass by the normal equations.
 
-    One neutral example, all zeros, stands for the prior. So without any history the model predicts 0.
+    One neutral example, all zeros, stands for the prior, so without any history the model predicts 0. The
+    fitted line is kept as a formula, which Spark evaluates in generated code without building vectors.
     """
     labelled = examples.select(*features, label.alias("label"))
     prior = examples.sparkSession.range(1, numPartitions=1).select(*[F.lit(0.0)] * len(labelled.columns))
-    stages = [
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-        LinearRegression(regParam=penalty, solver="normal"),
-    ]
-    return Pipeline(stages=stages).fit(labelled.union(prior))
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled.union(prior))
+    line = GeneralizedLinearRegression(family="gaussian", regParam=penalty).fit(vectors)
+    terms = [f"{weight!r}D * {name}" for name, weight in zip(features, line.coefficients.toArray().tolist())]
+    return formula_stage(prediction=" + ".join([f"{line.intercept!r}D", *terms]))
 
 
 def fit_cleaner(examples: DataFrame, names: Sequence[str]) -> tuple[SQLTransformer, list[str]]:

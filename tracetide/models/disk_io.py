@@ -1,6 +1,5 @@
 """Disk I/O time estimated from a record's other metrics, for the stretches in which it was not recorded."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ class DiskIoModel(SavedModel):
         measured = usage.where(is_finite("mean_disk_io_time"))
         cleaner, features = fit_cleaner(measured, cls.INPUTS)
         regression = fit_ridge(cleaner.transform(measured), features, finite("mean_disk_io_time"), penalty=1e-6)
-        return cls(PipelineModel([cleaner, *regression.stages]))
+        return cls(cleaner, regression)
 
     def predict(self, usage: DataFrame) -> DataFrame:
         """Add ``predicted_io``, which is finite and not negative whatever the inputs are."""

@@ -51,7 +51,7 @@ class LongJobClassifier(SavedModel):
             VectorAssembler(inputCols=features, outputCol="features"),
             RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=5, impurity="entropy", seed=0),
         ]
-        return cls(Pipeline(stages=stages).fit(labelled.unionByName(prior, allowMissingColumns=True)))
+        return cls(*Pipeline(stages=stages).fit(labelled.unionByName(prior, allowMissingColumns=True)).stages)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Each job with ``long_score``, its estimated chance of being long."""

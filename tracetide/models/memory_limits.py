@@ -1,6 +1,5 @@
 """Daily memory limits for each job's tasks, which rarely fall short and waste little."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +44,7 @@ class MemoryLimits(SavedModel):
         regression = fit_ridge(examples, cls.FEATURES, growth, penalty=0.01)
         errors = regression.transform(examples).agg(F.percentile_approx(growth - F.col("prediction"), coverage))
         limit = f"previous_peak * exp(prediction + {errors.first()[0] or 0.0!r}D)"
-        return cls(PipelineModel([*regression.stages, formula_stage(memory_limit=limit)]))
+        return cls(regression, formula_stage(memory_limit=limit))
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Each example's peaks with its ``memory_limit``."""

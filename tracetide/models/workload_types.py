@@ -35,7 +35,7 @@ class WorkloadTypes(SavedModel):
             StandardScaler(inputCol="point", outputCol="features", withMean=True),
             KMeans(k=n_types, predictionCol="cluster_no", maxIter=50, tol=0.01, seed=0),
         ]
-        return cls(Pipeline(stages=stages).fit(footprints))
+        return cls(*Pipeline(stages=stages).fit(footprints).stages)
 
     def predict(self, footprints: DataFrame) -> DataFrame:
         """Add ``cluster_no``, the number of the nearest centre."""

@@ -77,6 +77,11 @@ def test_a_raw_folder_serves_as_the_trace(spark, tmp_path, hand_dir):
     assert_rows(statuses, [("present", 3), ("missing", 497), ("stray", 2)])
 
 
+def test_stray_files_are_not_even_opened(spark, tmp_path):
+    (tmp_path / "broken.csv.gz").write_text("not an archive")
+    assert usage_csv.read_part_files(spark, write_input_folder(tmp_path, HAND_RECORDS)).count() == len(HAND_RECORDS)
+
+
 def test_a_folder_without_a_trace_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_usage(spark, str(tmp_path))

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide how the jobs behave on a large cluster."""
 
 from functools import partial
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +10,7 @@ from tests.comparing import assert_matches_sql, sql_of
 from tracetide.operators import colocation, joins, records, series
 from tracetide.operators.grid import TickGrid
 from tracetide.plans import all_jobs
+from tracetide.schema import SERIES_METRICS
 from tracetide.session import temporary_settings
 from tracetide.sources import workspace
 from tracetide.sources.tables import read_usage
@@ -40,15 +42,23 @@ def nothing_fits(spark, monkeypatch):
         yield
 
 
-def test_a_series_takes_one_scan_and_one_shuffle_and_no_join(spark, small_dir, plan_of):
+def test_a_series_takes_one_scan_and_no_join_and_shuffles_only_partial_sums(spark, small_dir, plan_of):
     usage = read_usage(spark, small_dir)
     plan = plan_of(series.resource_series(usage, TickGrid.covering(usage, 600)))
-    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
-    assert "partial_sum" in plan
+    shuffled = [below for line, below in pairwise(plan.splitlines()) if "Exchange" in line]
+    assert (plan.count("FileScan"), len(shuffled)) == (1, 2)
+    assert all("partial_sum" in step for step in shuffled)
     assert "Join" not in plan
     assert "Python" not in plan
 
 
+def test_a_million_records_over_a_hundred_thousand_ticks_are_not_expanded_one_by_one(spark):
+    readings = [f"1.0F AS {name}" for name in SERIES_METRICS]
+    usage = spark.range(1_000_000).selectExpr("id % 10 AS start_time", "1000000L AS end_time", *readings)
+    loads = series.resource_series(usage, TickGrid(0, 1_000_000, 10)).groupBy("mean_cpu_usage").count()
+    assert dict(loads.collect()) == {100_000.0: 1, 1_000_000.0: 99_999}
+
+
 def test_job_and_time_filters_reach_the_scan_of_only_the_needed_columns(spark, small_dir, plan_of):
     own = records.of_job(read_usage(spark, small_dir), 7)
     plan = plan_of(series.resource_series(own, TickGrid.between(1, 2, 1)), "formatted")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracetide.functions.numeric import finite
-from tracetide.functions.records import duration, known
+from tracetide.functions.numeric import finite, is_finite
+from tracetide.functions.records import duration, known, sums
 from tracetide.functions.time import DAY, HOUR, day_no, hour_of_day, period_no, period_start
-from tracetide.operators.grid import TickGrid, attach_ticks
+from tracetide.operators.grid import TickGrid, attach_ticks, sum_by_tick_range
 from tracetide.operators.intervals import merge_intervals
 from tracetide.operators.joins import broadcast_if_small
 from tracetide.operators.loads import cpu_loads
@@ -66,9 +66,9 @@ def peak_contributors(usage: DataFrame, grid: TickGrid, n_jobs: int) -> DataFram
 
 def gap_report(usage: DataFrame, grid: TickGrid) -> DataFrame:
     """Each maximal run of ticks at which no active record has a finite value of a series ``metric``."""
-    counts = attach_ticks(usage, grid).groupBy("time_stamp").agg(
-        *[F.count(finite(name)).alias(name) for name in SERIES_METRICS]
-    )
+    flags = usage.withColumns({name: is_finite(name).cast("int") for name in SERIES_METRICS})
+    ranges = sum_by_tick_range(flags, grid, SERIES_METRICS)
+    counts = attach_ticks(ranges, grid).groupBy("time_stamp").agg(*sums(SERIES_METRICS))
     tick = F.col("time_stamp")
     missing = (
         on_every_tick(counts, grid, SERIES_METRICS)

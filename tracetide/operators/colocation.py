@@ -33,6 +33,8 @@ def close_links(usage: DataFrame, grid: TickGrid, min_ticks: int, min_share: flo
     exactly the same stays are linked to the first of them, which alone is compared with the rest. Records are
     widened to whole steps and merged, so two jobs that stay together for days make one row, not one per tick.
     """
+    if not 0 <= min_share <= 1:
+        raise ValueError(f"the share must lie between 0 and 1, not {min_share!r}")
     slice_length, min_shared = _TICKS_PER_SLICE * grid.step, min_ticks * grid.step
     stays = _stays(usage.where(grid.is_hit()).withColumns(grid.whole_steps()), slice_length)
     jobs = _lasting_jobs(stays, min_shared, slice_length)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracetide.functions import as_column
-from tracetide.functions.records import bounds_in_seconds, extent, meets_range
+from tracetide.functions.records import bounds_in_seconds, extent, meets_range, sums
 from tracetide.functions.time import SECOND, cut_to_second, period_no, step_micros
 from tracetide.session import shuffle_width
 
@@ -117,6 +117,17 @@ def attach_ticks(records: DataFrame, grid: TickGrid) -> DataFrame:
     return records.where(grid.is_hit()).withColumn("time_stamp", F.explode(ticks))
 
 
+def sum_by_tick_range(
+    records: DataFrame, grid: TickGrid, measures: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add up the records that cover the same ticks, so that ranges rather than records get expanded.
+
+    The grid bounds the number of ranges. Long records and fine steps then cost no more as the trace grows.
+    """
+    widened = records.where(grid.is_hit()).withColumns(grid.whole_steps())
+    return widened.groupBy(*keys, "start_time", "end_time").agg(*sums(measures))
+
+
 def spread_ticks(ranges: DataFrame, first: Column, limit: Column, step: Column) -> DataFrame:
     """Each row once for every ``time_stamp`` from ``first`` to before ``limit``.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tracetide.functions.numeric import is_finite
 from tracetide.functions.records import known
-from tracetide.operators.grid import TickGrid, attach_ticks
+from tracetide.operators.grid import TickGrid, attach_ticks, sum_by_tick_range
 
 
 def cpu_loads(usage: DataFrame, grid: TickGrid, by: str | None = None) -> DataFrame:
@@ -17,4 +17,6 @@ def cpu_loads(usage: DataFrame, grid: TickGrid, by: str | None = None) -> DataFr
     """
     keys = [by] if by else []
     readings = usage.where(is_finite("mean_cpu_usage") & known("mean_cpu_usage", *keys))
+    if not keys:
+        readings = sum_by_tick_range(readings, grid, ["mean_cpu_usage"])
     return attach_ticks(readings, grid).groupBy(*keys, "time_stamp").agg(F.sum("mean_cpu_usage").alias("cpu_load"))

@@ -2,7 +2,7 @@
 
 A series is sampled: at each tick it sums the full values of the records that are active then, and a record
 between two ticks counts nowhere. A sum without values is null, never zero, and a NaN reading makes it NaN.
-Sums are combined before the shuffle, so each task sends at most one row per series and tick.
+Only partial sums are shuffled, never records.
 """
 
 import math
@@ -17,7 +17,7 @@ from tracetide.functions.numeric import exact_parts, finite, is_positive
 from tracetide.functions.records import count_records, extent, has_duration, known, sums
 from tracetide.functions.time import MEASUREMENT_PERIOD, SECOND, next_border_no, period_no, step_micros
 from tracetide.operators.bounds import files_at_ticks
-from tracetide.operators.grid import TickGrid, attach_ticks, tick_from
+from tracetide.operators.grid import TickGrid, attach_ticks, sum_by_tick_range, tick_from
 from tracetide.operators.intervals import attach_periods
 from tracetide.operators.scans import following, running_sum, scan
 from tracetide.schema import SERIES_COLUMNS, SERIES_METRICS, TASK_KEY, TIME_COLUMNS
@@ -33,8 +33,9 @@ def sums_at_ticks(
     ``frame`` lists keys and ticks that get a row even if nothing is active.
     """
     records = usage.select(*keys, *TIME_COLUMNS, *SERIES_METRICS, F.lit(1).alias("n_records"))
-    if grid.step < MEASUREMENT_PERIOD and not usage.isStreaming:
-        records = _by_tick_range(records, grid, keys)
+    # With many keys and about one tick per record there is little to add up, and a stream can aggregate only once.
+    if (not keys or grid.step < MEASUREMENT_PERIOD) and not usage.isStreaming:
+        records = sum_by_tick_range(records, grid, _MEASURES, keys)
     return _add_up(attach_ticks(records, grid), keys, frame)
 
 
@@ -69,7 +70,7 @@ def series_at_steps(usage: DataFrame, steps_s: Sequence[int]) -> DataFrame:
     """The whole trace's series at each of several steps, named in ``step_s``, from one pass over the metrics."""
     steps = sorted({step_micros(step_s) for step_s in steps_s})
     grid = TickGrid.covering(usage, math.gcd(*steps) // SECOND)
-    ranges = _by_tick_range(usage.withColumn("n_records", F.lit(1)), grid, ())
+    ranges = sum_by_tick_range(usage.withColumn("n_records", F.lit(1)), grid, _MEASURES)
     step, each_step = F.col("step"), F.explode(F.lit(steps).cast("array<bigint>"))
     first = tick_from("start_time", grid.start, step)
     active = (
@@ -156,12 +157,6 @@ def _reading_sizes(records: DataFrame, metrics: Sequence[str]) -> Sequence:
     return records.agg(*ranges).first()
 
 
-def _by_tick_range(records: DataFrame, grid: TickGrid, keys: Sequence[str]) -> DataFrame:
-    """Add up records that cover the same ticks, so that a fine step expands ranges rather than records."""
-    widened = records.where(grid.is_hit()).withColumns(grid.whole_steps())
-    return widened.groupBy(*keys, *TIME_COLUMNS).agg(*sums(_MEASURES))
-
-
 def _add_up(active: DataFrame, keys: Sequence[str], frame: DataFrame | None) -> DataFrame:
     """Sum by key and tick. The frame joins in as rows without values, which saves an outer join."""
     rows = active.select(*keys, "time_stamp", *_MEASURES)

@@ -62,6 +62,16 @@ def test_a_late_record_bridges_sessions_that_end_on_different_days(spark, tmp_pa
     assert_rows(job.read(), [(1, 0, 0, 200_400 * SECOND, 3, 3.0)])
 
 
+@pytest.mark.parametrize("kind", [JobCatalogStream, LatestTaskStateStream])
+def test_rows_of_finished_work_are_not_rewritten(spark, tmp_path, deliver, kind):
+    job = kind(spark, str(tmp_path / "job"))
+    job.catch_up(deliver([record(0, 300, job=1), record(90_000, 90_300, job=2)]))
+    files_of_first_day = job.table.read([0]).inputFiles()
+    job.catch_up(deliver([record(180_000, 180_300, job=2)]))
+    assert (job.table.partitions, job.read().count()) == ({0, 2}, 2)
+    assert job.table.read([0]).inputFiles() == files_of_first_day
+
+
 def test_closed_ticks_are_final_and_late_records_are_set_aside_once(spark, tmp_path, deliver):
     job = ClosingSeriesStream(spark, str(tmp_path / "job"), TickGrid.endless(0, 600), lateness_s=600)
     job.catch_up(deliver([record(0, 600), record(1_800, 1_900)]))

@@ -1,0 +1,35 @@
+"""Tables with one row per job or task, of which only the recently active ones ever change."""
+
+from collections.abc import Callable, Sequence
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+
+from tracetide.functions.time import day_no
+from tracetide.operators.joins import lookup_table
+from tracetide.operators.records import match_keys
+from tracetide.sources.stored_table import StoredTable
+
+
+def last_active_day() -> Column:
+    """The partition of such a row. Hashing the key instead would put active rows into every partition."""
+    return day_no("end_time")
+
+
+def merge_by_key(
+    table: StoredTable,
+    changes: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+    **progress: Any,
+) -> None:
+    """Replace each changed key's row by ``combine`` of that row and its changes, which may move it to a later day.
+
+    A scan of the key columns finds the days that hold a changed key. Only those are rewritten, so the rows of
+    jobs and tasks that ended long ago stay where they are.
+    """
+    touched = set()
+    if table.exists:
+        changed_keys = lookup_table(changes.select(*keys).distinct())
+        touched = table.partitions_of(match_keys(table.read(), changed_keys, "semi"))
+    table.commit(combine(table.read(touched).unionByName(changes)), touched, **progress)

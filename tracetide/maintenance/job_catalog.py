@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracetide.functions.records import extent, running_days, sums
+from tracetide.maintenance.by_activity import last_active_day, merge_by_key
 from tracetide.operators.jobs import lifetimes
 from tracetide.sources.stored_table import StoredTable
 
@@ -14,7 +15,7 @@ class JobCatalog:
     """One row per job. The files counted so far are noted with each commit, so none is counted twice."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, _SCHEMA)
+        self.table = StoredTable(spark, path, _SCHEMA, last_active_day())
 
     @property
     def n_merges(self) -> int:
@@ -29,7 +30,8 @@ class JobCatalog:
             merge_no = self.n_merges + 1
             records = usage.where(f"file_no IN ({', '.join(map(str, new_files))})")
             additions = lifetimes(records).withColumns(dict.fromkeys(("first_merge", "last_merge"), F.lit(merge_no)))
-            self.table.merge(additions, _combine, files=sorted(counted.union(new_files)), n_merges=merge_no)
+            files = sorted(counted.union(new_files))
+            merge_by_key(self.table, additions, ["job_id"], _combine, files=files, n_merges=merge_no)
         return new_files
 
     def read(self, since: int = 0) -> DataFrame:

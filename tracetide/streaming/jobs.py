@@ -3,37 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracetide.functions.numeric import finite, hash_bucket
+from tracetide.functions.numeric import finite
 from tracetide.functions.records import duration, extent, has_duration, known, running_days, sums
 from tracetide.functions.time import SECOND, day_no
+from tracetide.maintenance.by_activity import last_active_day, merge_by_key
+from tracetide.operators.joins import broadcast_if_small
+from tracetide.operators.records import match_keys
 from tracetide.schema import TASK_KEY, TIME_COLUMNS, typed
 from tracetide.sources.stored_table import StoredTable
+from tracetide.sources.workspace import materialize
 from tracetide.streaming.base import StreamJob, lacks_batch
 
+_COUNTS = ("n_records", "n_tasks")
+
 
 class JobCatalogStream(StreamJob):
     """Each job's records, exact number of tasks, and running days.
 
     Counting tasks exactly means remembering them. They are rows of :attr:`tasks` rather than a set per job, so
-    a job may have any number. Both tables are hashed by job into ``n_buckets``; a batch rewrites those it touches.
+    a job may have any number. Each batch appends the tasks that it is the first to bring.
     """
 
     input_columns = (*TASK_KEY, *TIME_COLUMNS)
 
-    def __init__(self, spark: SparkSession, path: str, n_buckets: int = 8):
-        bucket = hash_bucket(n_buckets, "job_id")
-        schema = "job_id bigint, n_records bigint, n_tasks bigint, running_days double"
-        super().__init__(spark, path, schema, bucket, n_buckets=n_buckets)
-        self.tasks = StoredTable(spark, f"{path}/tasks", typed((*self.input_columns, "n_records"), "bigint"), bucket)
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, typed(("job_id", *_COUNTS, *TIME_COLUMNS), "bigint"), last_active_day())
+        self.tasks = StoredTable(spark, f"{path}/tasks", typed((*TASK_KEY, "batch_no"), "bigint"))
 
     def update(self, batch: DataFrame, batch_no: int) -> None:
         if lacks_batch(self.tasks, batch_no):
-            self.tasks.merge(batch.withColumn("n_records", F.lit(1)), _per_task, batch_no=batch_no)
-        touched = self.table.partitions_of(batch)
-        jobs = self.tasks.read(touched).groupBy("job_id").agg(
-            *sums(["n_records"]), F.count("task_index").alias("n_tasks"), *extent()
-        )
-        self.table.commit(jobs.select("*", running_days()), touched, batch_no=batch_no)
+            self.tasks.commit(self._new_tasks(batch).withColumn("batch_no", F.lit(batch_no)), batch_no=batch_no)
+        records = batch.select("job_id", F.lit(1).alias("n_records"), F.lit(0).alias("n_tasks"), *TIME_COLUMNS)
+        tasks = self.tasks.read().where(F.col("batch_no") == batch_no).select("job_id", F.lit(1).alias("n_tasks"))
+        additions = records.unionByName(tasks, allowMissingColumns=True)
+        merge_by_key(self.table, additions, ["job_id"], _per_job, batch_no=batch_no)
+
+    def read(self) -> DataFrame:
+        return self.table.read().select("job_id", *_COUNTS, running_days())
+
+    def _new_tasks(self, batch: DataFrame) -> DataFrame:
+        """The stored tasks are narrowed to the batch's own first, so that they need not be shuffled."""
+        arrived = materialize(batch.where(known("task_index")).select(*TASK_KEY).distinct())
+        familiar = match_keys(self.tasks.read(), broadcast_if_small(arrived, arrived.count()), "semi")
+        return match_keys(arrived, familiar.select(*TASK_KEY), "anti")
 
 
 class SlidingUsageStream(StreamJob):
@@ -60,8 +72,8 @@ class SlidingUsageStream(StreamJob):
         self.table.merge(batch, _per_window, batch_no=batch_no)
 
 
-def _per_task(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*TASK_KEY).agg(*extent(), *sums(["n_records"]))
+def _per_job(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("job_id").agg(*sums(_COUNTS), *extent())
 
 
 def _per_window(rows: DataFrame) -> DataFrame:

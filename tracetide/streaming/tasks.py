@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracetide.functions.numeric import finite, hash_bucket
+from tracetide.functions.numeric import finite
 from tracetide.functions.records import has_duration, known
 from tracetide.functions.time import SECOND, day_no
+from tracetide.maintenance.by_activity import last_active_day, merge_by_key
 from tracetide.operators.intervals import merge_intervals
 from tracetide.schema import TASK_KEY, TIME_COLUMNS, typed
 from tracetide.streaming.base import StreamJob
@@ -14,19 +15,19 @@ _READINGS = ("mean_cpu_usage", "canonical_memory_usage")
 
 
 class LatestTaskStateStream(StreamJob):
-    """Where each task last ran and what it used. A batch rewrites those of ``n_buckets`` that hold its tasks."""
+    """Where each task last ran and what it used."""
 
     input_columns = (*TASK_KEY, *TIME_COLUMNS, "machine_id", *_READINGS)
 
-    def __init__(self, spark: SparkSession, path: str, n_buckets: int = 8):
+    def __init__(self, spark: SparkSession, path: str):
         schema = f"{typed((*TASK_KEY, *TIME_COLUMNS, 'machine_id'), 'bigint')}, {typed(_READINGS, 'float')}"
-        super().__init__(spark, path, schema, hash_bucket(n_buckets, *TASK_KEY), n_buckets=n_buckets)
+        super().__init__(spark, path, schema, last_active_day())
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source.where(known(*TASK_KEY) & has_duration())
 
     def update(self, batch: DataFrame, batch_no: int) -> None:
-        self.table.merge(batch, _latest, batch_no=batch_no)
+        merge_by_key(self.table, batch, TASK_KEY, _latest, batch_no=batch_no)
 
 
 class TaskSessionsStream(StreamJob):

@@ -17,7 +17,8 @@ from tracetide.functions.numeric import hash_bucket
 from tracetide.session import shuffle_width
 from tracetide.sources.filesystem import FileSystem
 
-MAX_ROWS_PER_FILE = 20_000_000
+# About 750 MB of text, which one task sorts and writes in well under a minute.
+MAX_ROWS_PER_FILE = 5_000_000
 _KEY_BUCKETS = 32
 _RENAME_THREADS = 8
 

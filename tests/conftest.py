@@ -13,7 +13,6 @@ def spark():
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session(local_cores=8, settings=settings)

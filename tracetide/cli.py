@@ -4,7 +4,7 @@ import argparse
 import inspect
 import sys
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -13,9 +13,9 @@ from tracetide.session import build_session
 from tracetide.sources.workspace import shared_folder
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Parse the command line, and run the job in a session of its own."""
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Parse the command line, and run one of ``jobs``, by default those on traces, in a session of its own."""
+    options = build_parser(jobs).parse_args(arguments)
     with build_session(options.local_cores, dict(setting.split("=", 1) for setting in options.conf)) as spark:
         run(spark, options)
 
@@ -32,11 +32,11 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(options.show, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A parser with one command per job, whose options are the job's keyword parameters."""
     parser = argparse.ArgumentParser(prog="tracetide", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)

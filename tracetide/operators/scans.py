@@ -103,6 +103,14 @@ def scan(
     )
 
 
+def sorted_scan(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **outputs: Running) -> DataFrame:
+    """A :func:`scan` for an order with no natural blocks: they are the ranges of a distributed sort.
+
+    Finding the ranges reads the rows once more, so they should be cheap to compute.
+    """
+    return scan(rows.repartitionByRange(*keys, *order), keys, order, F.spark_partition_id(), **outputs)
+
+
 def lower_median(histogram: DataFrame, keys: Sequence[str], value: str, **outputs: Running) -> DataFrame:
     """The row of each group that holds its exact median, the lower middle one for an even count.
 

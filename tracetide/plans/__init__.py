@@ -8,13 +8,18 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by its name, grouped by module."""
-    modules = [importlib.import_module(found.name) for found in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    return jobs_in(*[importlib.import_module(found.name) for found in pkgutil.iter_modules(__path__, f"{__name__}.")])
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that some modules define, by name."""
     return {
         name: function
         for module in modules

@@ -9,8 +9,10 @@ from tests.comparing import assert_rows
 from tests.made_up import HAND_RECORDS, as_line, record, to_spark, write_input_folder
 from tracetide.plans.input_files import input_folder_inventory, series_from_folder, validate_usage_lines
 from tracetide.plans.series import job_usage_series
+from tracetide.session import child_session
 from tracetide.sources import usage_csv
-from tracetide.sources.tables import read_usage
+from tracetide.sources.filesystem import FileSystem
+from tracetide.sources.tables import read_usage, read_usage_lines
 
 GOOD = record(600, 900, job=7, cpu=0.5)
 
@@ -55,11 +57,16 @@ def test_the_first_reason_that_applies_is_given(spark):
     assert parse(spark, [*expected, "", " \t "], "job_id", "reason") == expected
 
 
-def test_any_file_name_survives_a_round_trip_and_stays_in_its_folder(spark, tmp_path):
+@pytest.mark.parametrize("arrow_can_write", [True, False])
+@pytest.mark.parametrize("write", [usage_csv.write_lines, usage_csv.write_download])
+def test_any_file_name_survives_a_round_trip_within_its_folder(spark, tmp_path, monkeypatch, write, arrow_can_write):
+    if not arrow_can_write:
+        monkeypatch.setattr(FileSystem, "uri", lambda files, path: f"unknown://{path}")
     names = ["part-00001-of-00500.csv", "a b+c%20.txt", "_SUCCESS", ".hidden", "../escape", "x.gz", "ż:*", "hex~41", ""]
+    names += ["_hidden.gz", "twice.gz.gz"]
     lines = [{"line_id": -no, "file_name": name, "line": f" line {no}"} for name in names for no in range(3)]
     folder = tmp_path / "input"
-    usage_csv.write_lines(to_spark(spark, lines, "line_id bigint, file_name string, line string"), str(folder))
+    write(to_spark(spark, lines, "line_id bigint, file_name string, line string"), str(folder))
     assert_rows(usage_csv.read_lines(spark, str(folder)), [(line["file_name"], line["line"]) for line in lines])
     assert (folder / names[0]).read_text() == " line 2\n line 1\n line 0\n"
     assert list(tmp_path.iterdir()) == [folder]
@@ -105,7 +112,14 @@ def test_main_run_rejects_a_bad_step_before_it_writes(spark, tmp_path):
 def test_every_line_is_accepted_quarantined_or_blank(spark, hostile_dir, tmp_path):
     validate_usage_lines(spark, hostile_dir, results_dir=str(tmp_path))
     lines = dict(spark.read.parquet(f"{hostile_dir}/usage_lines.parquet").select("line_id", "line").collect())
-    accepted = spark.read.parquet(str(tmp_path / "tables/checked_lines/verdict=accepted")).collect()
-    quarantined = spark.read.parquet(str(tmp_path / "tables/checked_lines/verdict=quarantined")).collect()
+    accepted = spark.read.parquet(str(tmp_path / "tables/checked_lines/v000001/verdict=accepted")).collect()
+    quarantined = spark.read.parquet(str(tmp_path / "tables/checked_lines/v000001/verdict=quarantined")).collect()
     assert all(row.line == lines[row.line_id] for row in quarantined)
     assert sorted(row.line_id for row in accepted + quarantined) == [no for no in sorted(lines) if lines[no].strip()]
+
+
+def test_a_raw_line_s_id_is_its_number_in_the_file_however_that_is_split(spark, tmp_path):
+    for name in ("a", "b"):
+        (tmp_path / name).write_text("".join(f"{name}{number}\n" for number in range(1, 301)))
+    lines = read_usage_lines(child_session(spark, {"spark.sql.files.maxPartitionBytes": 200}), str(tmp_path))
+    assert_rows(lines, [(number, name, f"{name}{number}") for name in "ab" for number in range(1, 301)])

@@ -1,13 +1,19 @@
 """What the jobs leave in a results folder."""
 
+from unittest import mock
+
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.comparing import assert_rows
 from tests.made_up import HAND_RECORDS, record, write_data_folder
+from tests.metering import metered
+from tests.stopping import Stopped
 from tracetide.cli import build_parser, run
 from tracetide.plans import bounds, jobs, records, repair, series
-from tracetide.sources.sinks import fetch_by_key, write_table
+from tracetide.sources.filesystem import FileSystem
+from tracetide.sources.saved_results import read_extract
+from tracetide.sources.sinks import fetch_by_key, read_saved_table, write_table
 
 
 def visible_files(folder):
@@ -35,14 +41,28 @@ def test_series_is_one_ordered_file_that_a_rerun_replaces(spark, hand_dir, tmp_p
 
 def test_a_rerun_replaces_a_table_only_if_it_succeeds_and_deletes_nothing(spark, hand_dir, empty_dir, tmp_path):
     catalog = tmp_path / "tables/job_catalog"
-    jobs.job_catalog(spark, hand_dir, results_dir=str(tmp_path))
+    first = jobs.job_catalog(spark, hand_dir, results_dir=str(tmp_path))
     with pytest.raises(PySparkException):
         write_table(spark.range(9).selectExpr("1 div (id - 8) AS job_id"), str(catalog))
-    assert spark.read.parquet(str(catalog)).count() == 2
+    assert read_saved_table(spark, str(catalog)).count() == 2
 
     assert jobs.job_catalog(spark, empty_dir, results_dir=str(tmp_path)).count() == 0
-    (earlier,) = (tmp_path / "tables/_earlier").iterdir()
-    assert spark.read.parquet(str(earlier)).count() == 2
+    assert (first.count(), read_saved_table(spark, str(catalog)).count()) == (2, 0)
+
+
+def test_a_stop_in_mid_swap_is_made_good_by_the_next_reader(spark, hand_dir, tmp_path):
+    move, folder = FileSystem.move, str(tmp_path / "extracts/1")
+
+    def stop_before_the_last_move(files, source, target, **options):
+        if target == folder:
+            raise Stopped
+        move(files, source, target, **options)
+
+    data_dir = write_data_folder(tmp_path / "data", task_usage=[record(0, 1)])
+    jobs.job_usage_extract(spark, data_dir, job_id=1, results_dir=str(tmp_path))
+    with pytest.raises(Stopped), mock.patch.object(FileSystem, "move", stop_before_the_last_move):
+        jobs.job_usage_extract(spark, hand_dir, job_id=1, results_dir=str(tmp_path))
+    assert read_extract(spark, folder).count() == 3
 
 
 def test_bounds_files(spark, tmp_path):
@@ -64,6 +84,11 @@ def test_a_series_can_take_its_grid_from_the_saved_index(spark, hand_dir, empty_
     assert_rows(from_index, series.cluster_usage_series(spark, hand_dir))
     assert series.cluster_usage_series(spark, empty_dir, index_file=index_file).count() == 3
 
+    (bare := tmp_path / "bare.csv").write_text("0.0,700.5\n6.0E2,1801.0\n")
+    assert series.cluster_usage_series(spark, hand_dir, index_file=str(bare)).count() == 4
+    read_back = bounds.scan_bounds_index(spark, empty_dir, index_file=str(bare))
+    assert_rows(read_back, [(0, 0.0, 700.5, 0, 700_000_000), (1, 600.0, 1801.0, 600_000_000, 1_801_000_000)])
+
 
 def test_extract_has_one_ordered_file_per_input_file_and_no_stale_ones(spark, hand_dir, tmp_path):
     results = tmp_path / "results"
@@ -78,16 +103,16 @@ def test_extract_has_one_ordered_file_per_input_file_and_no_stale_ones(spark, ha
     assert not list(results.rglob("_staging*"))
 
 
-def test_an_extract_file_too_large_for_one_task_is_written_in_ordered_pieces(spark, tmp_path):
-    starts = [no * 37 % 100 for no in range(100)]
-    usage = [record(start_s, 500, file_no=7) for start_s in starts] + [record(0, 1)]
+def test_a_skewed_extract_is_one_ordered_file_from_one_scan_and_several_tasks(spark, tmp_path):
+    starts = [no * 37 % 1_000 for no in range(1_000)]
+    usage = [record(start_s, 5_000, file_no=7) for start_s in starts] + [record(0, 1)] + [record(0, 1, job=0)] * 20_000
     data_dir, results = write_data_folder(tmp_path / "data", task_usage=usage), tmp_path / "results"
-    jobs.job_usage_extract(spark, data_dir, job_id=1, max_rows_per_file=30, results_dir=str(results))
+    with metered(spark, tmp_path) as work:
+        jobs.job_usage_extract(spark, data_dir, job_id=1, results_dir=str(results)).collect()
     saved = visible_files(results / "extracts/1")
-    assert len(saved.pop("part-00000-of-00500.csv")) == 1
-    assert len(saved) > 1
-    assert all(name.startswith("pieces/file_no=7/") for name in saved)
-    assert [float(line.split(",")[0]) for name in sorted(saved) for line in saved[name]] == sorted(starts)
+    assert sorted(saved) == ["part-00000-of-00500.csv", "part-00007-of-00500.csv"]
+    assert [float(line.split(",")[0]) for line in saved["part-00007-of-00500.csv"]] == sorted(starts)
+    assert len(usage) <= work.n_scanned < 2 * len(usage)
 
 
 def test_totals_and_profile_of_a_job(spark, hand_dir, tmp_path):
@@ -122,7 +147,7 @@ def test_requests_are_stored_or_rejected_with_a_reason(spark, tmp_path):
     series.requested_series_batch(spark, data_dir, results_dir=data_dir)
     fetched = fetch_by_key(spark, f"{data_dir}/tables/requested_series", "request_id", 0)
     assert_rows(fetched.drop("request_id"), series.cluster_usage_series(spark, data_dir))
-    rejected = spark.read.parquet(f"{data_dir}/tables/rejected_requests").select("request_id", "reason")
+    rejected = read_saved_table(spark, f"{data_dir}/tables/rejected_requests").select("request_id", "reason")
     assert_rows(rejected, [(1, "missing_step"), (2, "step_not_positive"), (3, "no_ticks")])
 
 
@@ -143,6 +168,14 @@ def test_repair_writes_beside_the_damaged_files(spark, tmp_path):
     }
 
 
+def test_tasks_name_the_repaired_files_and_the_folder_is_published_once(spark, tmp_path):
+    lines = [{"line_id": job, "file_path": f"resources/{job}/60_ms.csv", "line": "1,1,1,1,1,0"} for job in range(200)]
+    data_dir = write_data_folder(tmp_path / "data", series_lines=lines)
+    with mock.patch.object(FileSystem, "move", autospec=True, side_effect=FileSystem.move) as move:
+        repair.repair_series(spark, data_dir, results_dir=str(tmp_path / "résultats 100%"))
+    assert (len(visible_files(tmp_path / "résultats 100%")), move.call_count) == (200, 2)
+
+
 def test_a_sample_is_a_data_folder(spark, hand_dir, tmp_path):
     records.sample_whole_tasks(spark, hand_dir, fraction=1.0, results_dir=str(tmp_path))
     assert_rows(jobs.agg_by_job(spark, str(tmp_path / "tables/sample")), jobs.agg_by_job(spark, hand_dir))

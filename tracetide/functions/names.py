@@ -49,16 +49,22 @@ def escape_name(name: Column | str) -> Column:
     return F.when(is_plain, name).otherwise(F.concat(F.lit(_ESCAPE_PREFIX), F.hex(name)))
 
 
+def escape_compressed_name(name: Column) -> Column:
+    """Like :func:`escape_name`, but a final ``.gz`` stays outside, for a file that really is compressed."""
+    stem = F.left(name, F.length(name) - len(".gz"))
+    return F.when(name.endswith(".gz"), F.concat(escape_name(stem), F.lit(".gz"))).otherwise(escape_name(name))
+
+
 def escape_path(path: Column | str) -> Column:
     """A relative path taken from data, escaped so that it cannot leave its folder."""
     return F.array_join(F.transform(F.split(path, "/"), escape_name), "/")
 
 
 def unescape_name(name: Column) -> Column:
-    """Undo :func:`escape_name`."""
-    original = F.unhex(F.substr(name, F.lit(len(_ESCAPE_PREFIX) + 1))).cast("string")
-    is_escaped = name.startswith(_ESCAPE_PREFIX) & name.rlike(rf"\A{_ESCAPE_PREFIX}([0-9A-F]{{2}})*\z")
-    return F.when(is_escaped, original).otherwise(name)
+    """Undo :func:`escape_name` or :func:`escape_compressed_name`."""
+    escaped = rf"\A{_ESCAPE_PREFIX}((?:[0-9A-F]{{2}})*)((?:\.gz)?)\z"
+    original = F.concat(F.unhex(F.regexp_extract(name, escaped, 1)).cast("string"), F.regexp_extract(name, escaped, 2))
+    return F.when(name.startswith(_ESCAPE_PREFIX) & name.rlike(escaped), original).otherwise(name)
 
 
 def decode_uri(text: Column | str) -> Column:

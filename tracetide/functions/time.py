@@ -32,6 +32,11 @@ def seconds_to_micros(seconds: Column | str) -> Column:
     return as_column(seconds).cast("long") * SECOND
 
 
+def nearest_micros(seconds: Column | str) -> Column:
+    """Undo :func:`micros_to_seconds`; null for a value that is no time."""
+    return F.rint(as_column(seconds) * SECOND).try_cast("long")
+
+
 def cut_to_second(micros: Column | str) -> Column:
     """An instant without its fraction of a second, cut toward zero."""
     micros = as_column(micros)

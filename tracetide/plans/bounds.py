@@ -52,12 +52,15 @@ GROUP BY file_no
 """
 
 
-def scan_bounds_index(spark: SparkSession, data_dir: str, *, results_dir: str | None = None) -> DataFrame:
-    """Save the index in its bare two-column form and read it back, with positions and microsecond bounds."""
-    path = Results.at(spark, results_dir, data_dir).bounds_file("two_columns")
-    complete = bounds.file_bounds(read_usage(spark, data_dir)).where(known(*TIME_COLUMNS))
-    write_csv_file(complete.select(*bounds_in_seconds()), path, ["st", "et"])
-    return read_bounds_index(spark, path)
+def scan_bounds_index(
+    spark: SparkSession, data_dir: str, *, index_file: str | None = None, results_dir: str | None = None
+) -> DataFrame:
+    """Read a two-column index, with positions and microsecond bounds. Without a file, save the trace's first."""
+    if index_file is None:
+        index_file = Results.at(spark, results_dir, data_dir).bounds_file("two_columns")
+        complete = bounds.file_bounds(read_usage(spark, data_dir)).where(known(*TIME_COLUMNS))
+        write_csv_file(complete.select(*bounds_in_seconds()), index_file, ["st", "et"])
+    return read_bounds_index(spark, index_file)
 
 
 SCAN_BOUNDS_INDEX_SQL = f"""

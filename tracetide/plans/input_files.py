@@ -43,6 +43,7 @@ def csv_folder_to_series(
     results_dir: str | None = None,
 ) -> DataFrame:
     """Turn the raw input files into a saved bounds index and a saved series."""
+    step_micros(step_s)
     results = Results.at(spark, results_dir, f"{data_dir}/usage_lines")
     return series_from_folder(spark, input_folder(spark, data_dir), results.root, step_s, job_id)
 

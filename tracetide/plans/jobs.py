@@ -8,7 +8,7 @@ from tracetide.plans import defaults, sql
 from tracetide.plans.records import SORT_RECORDS_SQL
 from tracetide.sources.results import Results
 from tracetide.sources.saved_results import read_csv_per_input_file
-from tracetide.sources.sinks import MAX_ROWS_PER_FILE, write_csv_file, write_csv_per_input_file, write_table
+from tracetide.sources.sinks import write_csv_file, write_csv_per_input_file, write_table
 from tracetide.sources.tables import read_usage
 from tracetide.sources.workspace import materialize
 
@@ -18,13 +18,12 @@ def job_usage_extract(
     data_dir: str,
     *,
     job_id: int = defaults.JOB_ID,
-    max_rows_per_file: int = MAX_ROWS_PER_FILE,
     results_dir: str | None = None,
 ) -> DataFrame:
     """Save one job's records, one time-ordered file per input file; return them with their rank in the file."""
-    own = records.of_job(read_usage(spark, data_dir), job_id)
+    own = materialize(records.of_job(read_usage(spark, data_dir), job_id))
     folder = Results.at(spark, results_dir, data_dir).job_folder(job_id, "extracts")
-    write_csv_per_input_file(records.with_times_in_seconds(own), folder, ["st", "task_index"], max_rows_per_file)
+    write_csv_per_input_file(records.with_times_in_seconds(own), folder, ["st", "task_index"])
     return records.with_times_in_seconds(records.with_start_rank(own), "start_rank")
 
 
@@ -106,7 +105,7 @@ def sink_per_part_csv(spark: SparkSession, data_dir: str, *, results_dir: str |
     """Save a table of contents for each input file, listing its jobs in order; return what was saved."""
     folder = Results.at(spark, results_dir, data_dir).table("file_contents")
     write_csv_per_input_file(materialize(agg_job_counts(spark, data_dir)), folder, ["job_id"])
-    return read_csv_per_input_file(spark, folder, "job_id bigint, n_records bigint")
+    return materialize(read_csv_per_input_file(spark, folder, "job_id bigint, n_records bigint").drop("file_name"))
 
 
 SINK_PER_PART_CSV_SQL = AGG_JOB_COUNTS_SQL

@@ -10,7 +10,7 @@ from tracetide.plans import sql
 from tracetide.schema import SERIES_COLUMNS, SERIES_METRICS
 from tracetide.sources.results import Results
 from tracetide.sources.saved_results import parse_series_lines
-from tracetide.sources.sinks import csv_line, write_named_files
+from tracetide.sources.sinks import write_csv_folder
 from tracetide.sources.tables import read_series_lines
 from tracetide.sources.workspace import materialize
 
@@ -19,7 +19,7 @@ def repair_series(spark: SparkSession, data_dir: str, *, results_dir: str | None
     """Clear NaN, add up split ticks and restore missing ones; save each series sorted, with a time column."""
     repaired = materialize(repair(parse_series_lines(read_series_lines(spark, data_dir))).drop("step"))
     folder = Results.at(spark, results_dir, data_dir).repaired_folder()
-    write_named_files(repaired, folder, escape_path("file_path"), csv_line([*SERIES_COLUMNS, "time_s"]), ["time_stamp"])
+    write_csv_folder(repaired, folder, escape_path("file_path"), [*SERIES_COLUMNS, "time_s"], ["time_stamp"])
     return repaired
 
 

@@ -9,15 +9,17 @@ from tracetide.functions.names import series_path
 from tracetide.functions.records import known
 from tracetide.functions.time import SECOND
 from tracetide.maintenance.indexed_trace import IndexedTrace
+from tracetide.maintenance.intake import listing_stamp
 from tracetide.operators import jobs, records, requests, series
 from tracetide.operators.bounds import bounds_of_index, file_bounds
 from tracetide.operators.grid import TickGrid
 from tracetide.plans import defaults, sql
 from tracetide.plans.bounds import JOIN_TICKS_TO_PARTS_SQL
 from tracetide.schema import SERIES_COLUMNS, SERIES_SCHEMA
+from tracetide.sources.named_files import csv_line, write_named_files
 from tracetide.sources.results import WHOLE_CLUSTER, Results
-from tracetide.sources.saved_results import read_csv_in_order, read_numbered_index
-from tracetide.sources.sinks import csv_line, write_by_key, write_csv_file, write_named_files, write_table
+from tracetide.sources.saved_results import read_any_index, read_csv_in_order
+from tracetide.sources.sinks import write_by_key, write_csv_file, write_table
 from tracetide.sources.tables import read_table, read_usage
 from tracetide.sources.workspace import fresh_folder, materialize
 
@@ -32,7 +34,7 @@ def cluster_usage_series(
 ) -> DataFrame:
     """Build and save the regular time series of the whole cluster's CPU, memory and disk use.
 
-    Given the ``index_file`` that ``part_time_bounds`` saved, the grid comes from there and the trace is read once.
+    Given an ``index_file``, with file numbers or of two columns, the grid comes from there and the trace is read once.
     """
     return job_usage_series(spark, data_dir, job_id=None, step_s=step_s, index_file=index_file, results_dir=results_dir)
 
@@ -51,7 +53,7 @@ def job_usage_series(
 ) -> DataFrame:
     """Build and save one job's series. It uses the whole trace's grid, so different jobs' series line up."""
     usage = read_usage(spark, data_dir)
-    grid = TickGrid.covering(bounds_of_index(read_numbered_index(spark, index_file)) if index_file else usage, step_s)
+    grid = TickGrid.covering(bounds_of_index(read_any_index(spark, index_file)) if index_file else usage, step_s)
     path = Results.at(spark, results_dir, data_dir).series_file(grid.step, job_id)
     return write_csv_file(series.resource_series(records.of_job(usage, job_id), grid), path, ["time_stamp"])
 
@@ -198,11 +200,13 @@ def time_range_series(
 ) -> DataFrame:
     """Zoom into a time range at a fine step, reading only the stored files that meet it.
 
-    The first run stores and indexes the trace; later runs with the same ``state_dir`` only read.
+    The first run stores and indexes the trace. Later runs with the same ``state_dir`` read the input again only
+    if its listing has changed, and then add its new files.
     """
     grid = TickGrid.between(from_s, to_s, step_s)
     trace = IndexedTrace(spark, state_dir or fresh_folder(spark, "indexed_trace"))
-    trace.store(read_usage(spark, data_dir))
+    usage = read_usage(spark, data_dir)
+    trace.store(usage, listing_stamp(usage))
     return series.resource_series(trace.read_range(grid.start, grid.stop), grid)
 
 

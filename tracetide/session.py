@@ -1,7 +1,6 @@
 """A Spark session with the settings that suit the library. Any other session works too."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -31,14 +30,10 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Change some of the session's SQL settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def child_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session like this one but for some SQL settings. The given session, and its queries, are not affected."""
+    child = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    for name, value in {**inherited, **settings}.items():
+        child.conf.set(name, value)
+    return child

@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_VERSION_DIGITS = 6
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``. It handles names and short notes, never records."""
@@ -18,11 +20,16 @@ class FileSystem:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = self._hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(self._conf)
+        self._claimed = set()
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The full address of a path, for clients other than Hadoop's."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def find(self, folder: str, pattern: str = "*") -> list[str]:
         """Sorted paths below ``folder`` that match a glob pattern, relative to the folder."""
         found = self._fs.globStatus(self._path(f"{folder}/{pattern}")) or []
@@ -66,14 +73,47 @@ class FileSystem:
             stream.close()
         self.move(draft, path)
 
+    def claim(self, parent: str, prefix: str) -> str:
+        """A folder name under ``parent`` that nobody has used. Only below such names can anything be discarded."""
+        folder = posixpath.join(parent, f"{prefix}-{uuid4().hex}")
+        self._claimed.add(folder)
+        return folder
+
+    def owns(self, path: str) -> bool:
+        """Whether this object has claimed a folder, or the folder above it."""
+        return not self._claimed.isdisjoint([path, posixpath.dirname(path)])
+
+    def discard(self, path: str) -> None:
+        """Remove a folder that this object owns."""
+        if not self.owns(path):
+            raise PermissionError(f"{path} was not made in this run")
+        self._fs.delete(self._path(path), True)
+
     @contextmanager
     def staging(self, parent: str) -> Iterator[str]:
         """A new hidden folder name under ``parent``; whatever is left there afterwards is removed."""
-        folder = posixpath.join(parent, f"_staging-{uuid4().hex}")
+        folder = self.claim(parent, "_staging")
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.discard(folder)
+
+    def versions(self, folder: str) -> list[str]:
+        """The paths of the numbered versions in a folder, oldest first."""
+        return [f"{folder}/{name}" for name in self.find(folder, "v" + "[0-9]" * _VERSION_DIGITS)]
+
+    def latest_version(self, folder: str) -> str:
+        """The path of the latest version, or of the folder itself if it has none."""
+        return (self.versions(folder) or [folder])[-1]
+
+    @contextmanager
+    def new_version(self, folder: str) -> Iterator[tuple[str, str]]:
+        """A path to write to, and the next version's, which it gets by one rename once the block has succeeded."""
+        number = max((int(path[-_VERSION_DIGITS:]) for path in self.versions(folder)), default=0) + 1
+        version = f"{folder}/v{number:0{_VERSION_DIGITS}d}"
+        with self.staging(folder) as draft:
+            yield draft, version
+            self.move(draft, version)
 
     @contextmanager
     def replacing(self, folder: str) -> Iterator[str]:
@@ -81,10 +121,18 @@ class FileSystem:
 
         An earlier folder stays readable until then, and is afterwards kept under ``_earlier`` beside the new one.
         """
-        parent, name = posixpath.split(folder.rstrip("/"))
+        parent, name = posixpath.split(self.settled(folder).rstrip("/"))
         with self.staging(parent) as staging:
             yield f"{staging}/{name}"
+            self.move(f"{staging}/{name}", posixpath.join(parent, f"_next-{name}"))
+        self.settled(folder)
+
+    def settled(self, folder: str) -> str:
+        """The folder, after swapping in a complete replacement that is waiting, as one is after a stop in mid-swap."""
+        parent, name = posixpath.split(folder.rstrip("/"))
+        if self.exists(waiting := posixpath.join(parent, f"_next-{name}")):
             if self.exists(folder):
                 label = f"{name}-{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid4().hex[:8]}"
                 self.move(folder, posixpath.join(parent, "_earlier", label))
-            self.move(f"{staging}/{name}", folder)
+            self.move(waiting, folder)
+        return folder

@@ -6,26 +6,37 @@ from pyspark.sql import functions as F
 from tracetide.functions import parsing
 from tracetide.functions.names import decode_uri, part_file_no, series_step
 from tracetide.functions.numeric import finite
-from tracetide.functions.time import seconds_to_micros
-from tracetide.schema import SERIES_COLUMNS, SERIES_METRICS
+from tracetide.functions.time import nearest_micros, seconds_to_micros
+from tracetide.schema import ID_COLUMNS, METRICS, SERIES_COLUMNS, SERIES_METRICS, TIME_COLUMNS, typed
+from tracetide.sources.filesystem import FileSystem
 from tracetide.sources.workspace import materialize
 
 
 def read_csv_in_order(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """One short CSV file, such as an index or a series, with each line's position from 0 as ``row_pos``."""
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    rows = spark.read.schema(schema).csv(path).withColumn("place", place)
+    rows = spark.read.schema(schema).csv(path, mode="FAILFAST").withColumn("place", place)
     row_pos = F.row_number().over(Window.orderBy("place")).cast("long") - 1
     return rows.select(row_pos.alias("row_pos"), "*").drop("place")
 
 
 def read_csv_per_input_file(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """A folder of CSV files that are named like input files, such as an extract, with ``file_no`` first."""
-    return spark.read.schema(schema).csv(folder).select(part_file_no("_metadata.file_name").alias("file_no"), "*")
+    """A folder of CSV files that are named like input files, with ``file_no`` first and ``file_name`` last."""
+    rows, name = spark.read.schema(schema).csv(FileSystem(spark, folder).settled(folder)), F.col("_metadata.file_name")
+    return rows.select(part_file_no(name).alias("file_no"), "*", decode_uri(name).alias("file_name"))
 
 
-def read_numbered_index(spark: SparkSession, path: str) -> DataFrame:
-    """The bounds index as the jobs save it, with each file's number and position. Any other content is an error."""
+def read_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The records in a job's saved folder, their times back in microseconds, with ``file_no`` and ``file_name``."""
+    schema = f"{typed(TIME_COLUMNS, 'double')}, {typed(ID_COLUMNS, 'bigint')}, {typed(METRICS, 'float')}"
+    in_seconds = read_csv_per_input_file(spark, folder, schema)
+    return in_seconds.withColumns({name: nearest_micros(name) for name in TIME_COLUMNS})
+
+
+def read_any_index(spark: SparkSession, path: str) -> DataFrame:
+    """A bounds index with file numbers, as the jobs save it, or one of two columns. Any other content is an error."""
+    if all(row.value.count(",") == 1 for row in spark.read.text(path).take(1)):
+        return read_bounds_index(spark, path)
     index = spark.read.schema("file_no int, st double, et double, row_pos bigint").csv(path, mode="FAILFAST")
     # Reading it whole, here and now, makes Spark check every field rather than only those that a query uses.
     return materialize(index)
@@ -33,7 +44,7 @@ def read_numbered_index(spark: SparkSession, path: str) -> DataFrame:
 
 def read_bounds_index(spark: SparkSession, path: str) -> DataFrame:
     """A two-column bounds index in seconds, with line positions and the whole seconds in microseconds."""
-    index = read_csv_in_order(spark, path, "st double, et double")
+    index = materialize(read_csv_in_order(spark, path, "st double, et double"))
     return index.withColumns({"start_us": seconds_to_micros("st"), "end_us": seconds_to_micros("et")})
 
 

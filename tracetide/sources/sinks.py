@@ -4,10 +4,9 @@ CSV files have no header, and a null is an empty field. Output is written to the
 place, so a rerun replaces the earlier output only once it has succeeded.
 """
 
+import json
 import posixpath
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,103 +15,78 @@ from tracetide.functions.names import part_file_name
 from tracetide.functions.numeric import hash_bucket
 from tracetide.session import shuffle_width
 from tracetide.sources.filesystem import FileSystem
+from tracetide.sources.named_files import TEXT_FILE_OPTIONS, csv_line, write_named_files
+from tracetide.sources.workspace import materialize
 
-# About 750 MB of text, which one task sorts and writes in well under a minute.
-MAX_ROWS_PER_FILE = 5_000_000
-_KEY_BUCKETS = 32
-_RENAME_THREADS = 8
+_UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Text files stay whole. On a local disk they get no hidden checksum file, which editing them would invalidate.
-_TEXT_FILE_OPTIONS = {
-    "maxRecordsPerFile": "0",
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
 
-
-def write_csv_file(rows: DataFrame, path: str, order_by: Sequence[Column | str]) -> DataFrame:
-    """Write one ordered CSV file, replacing an earlier one in a single step, and return the saved rows.
+def write_csv_file(
+    rows: DataFrame, path: str, order_by: Sequence[Column | str], columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Write one ordered CSV file, replacing an earlier one in a single step, and return a copy of the saved rows.
 
     One task writes the file, so this is for results with one row per tick or per input file.
     """
     spark, folder = rows.sparkSession, posixpath.dirname(path)
     files = FileSystem(spark, path)
     with files.staging(folder) as staging:
-        rows.repartition(1).sortWithinPartitions(*order_by).write.options(**_TEXT_FILE_OPTIONS).csv(staging)
+        ordered = rows.repartition(1).sortWithinPartitions(*order_by).select(*columns)
+        ordered.write.options(**TEXT_FILE_OPTIONS, **_UNTRIMMED).csv(staging)
         (written,) = files.find(staging, "part-*")
         files.move(f"{staging}/{written}", path, replace=True)
-    return spark.read.schema(rows.schema).csv(path)
-
-
-def csv_line(columns: Sequence[str]) -> Column:
-    """Numeric columns as one line for :func:`write_named_files`."""
-    return F.concat_ws(",", *[F.expr(f"coalesce(string(`{name}`), '')") for name in columns])
-
-
-def write_named_files(rows: DataFrame, folder: str, name: Column, line: Column, order_by: Sequence[str]) -> None:
-    """Write each row's ``line`` to the file that ``name`` gives it, a path relative to ``folder``.
-
-    Each file replaces an earlier one of its name; other files stay. A file can have only one writer, so the
-    lines are formatted before they are gathered: all that is left for its task is a sort that can spill.
-    """
-    spark = rows.sparkSession
-    files = FileSystem(spark, folder)
-    # The cost is per file rather than per byte, so Spark must not merge small partitions.
-    by_name = rows.select(name.alias("name"), *order_by, line.alias("text")).repartition(shuffle_width(spark), "name")
-    ordered = by_name.sortWithinPartitions("name", *order_by).select("text", "name")
-    with files.staging(folder) as staging, ThreadPoolExecutor(_RENAME_THREADS) as pool:
+    return materialize(spark.read.schema(ordered.schema).csv(path))
 
-        def put_in_place(written: str) -> None:
-            target = unquote(posixpath.dirname(written).removeprefix("name="))
-            files.move(f"{staging}/{written}", f"{folder}/{target}", replace=True)
 
-        ordered.write.options(**_TEXT_FILE_OPTIONS).partitionBy("name").text(staging)
-        list(pool.map(put_in_place, files.find(staging, "name=*/part-*")))
-
-
-def write_csv_per_input_file(
-    rows: DataFrame, folder: str, order_by: Sequence[str], max_rows_per_file: int = MAX_ROWS_PER_FILE
+def write_csv_folder(
+    rows: DataFrame, folder: str, name: Column, columns: Sequence[str], order_by: Sequence[str]
 ) -> None:
-    """Write a folder with one ordered CSV file per ``file_no``, named like that input file, in place of the last.
+    """Write a folder with one ordered CSV file per ``name``, in place of the last, from checkpointed rows."""
+    with FileSystem(rows.sparkSession, folder).replacing(folder) as draft:
+        write_named_files(rows, draft, name, csv_line(columns), order_by)
 
-    A file with more than ``max_rows_per_file`` is too much for one task. It is sorted and written by many
-    instead, as pieces under ``pieces/file_no=N`` that follow each other in the order of their names.
-    """
-    spark = rows.sparkSession
-    oversized = dict(rows.groupBy("file_no").count().where(F.col("count") > max_rows_per_file).collect())
-    is_oversized = F.col("file_no").isin(list(oversized))
-    with FileSystem(spark, folder).replacing(folder) as draft:
-        line = csv_line(rows.drop("file_no").columns)
-        write_named_files(rows.where(~is_oversized), draft, part_file_name("file_no"), line, order_by)
-        if oversized:
-            n_pieces = max(shuffle_width(spark), sum(oversized.values()) // max_rows_per_file + 1)
-            pieces = rows.where(is_oversized).repartitionByRange(n_pieces, "file_no", *order_by)
-            pieces.sortWithinPartitions("file_no", *order_by).write.partitionBy("file_no").csv(f"{draft}/pieces")
+
+def write_csv_per_input_file(rows: DataFrame, folder: str, order_by: Sequence[str]) -> None:
+    """Like :func:`write_csv_folder`, with one file per ``file_no`` that is named like that input file."""
+    write_csv_folder(rows, folder, part_file_name("file_no"), rows.drop("file_no").columns, order_by)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a Parquet table in place of the earlier one, and return the saved rows."""
-    with FileSystem(rows.sparkSession, path).replacing(path) as draft:
+    """Write the next version of a Parquet table, and return the saved rows, which later versions leave readable."""
+    with FileSystem(rows.sparkSession, path).new_version(path) as (draft, version):
         rows.write.partitionBy(*partition_by).parquet(draft)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(version)
+
+
+def read_saved_table(spark: SparkSession, path: str) -> DataFrame:
+    """The latest version of a table made by :func:`write_table`."""
+    return spark.read.parquet(FileSystem(spark, path).latest_version(path))
 
 
 def write_by_key(rows: DataFrame, path: str, key: str, order_by: Sequence[str]) -> DataFrame:
-    """Write a Parquet table for :func:`fetch_by_key` in place of the earlier one; return the saved rows.
+    """Write the next version of a Parquet table for :func:`fetch_by_key`; return the saved rows.
 
-    A folder per key would mean millions of tiny files. Instead keys are hashed into a fixed number of
-    folders and sorted within each file, so a fetch opens one folder and skips row groups by their statistics.
+    A folder per key would mean millions of tiny files. Instead keys are hashed into as many folders as the
+    session has shuffle partitions, and sorted within each file. A fetch opens one folder and skips row groups
+    by their statistics. The number of folders is saved with the table.
     """
-    bucketed = rows.withColumn("bucket", _bucket(F.col(key))).hint("rebalance", "bucket")
-    return write_table(bucketed.sortWithinPartitions("bucket", key, *order_by), path, ["bucket"]).drop("bucket")
+    spark, n_buckets = rows.sparkSession, shuffle_width(rows.sparkSession)
+    bucketed = rows.withColumn("bucket", _bucket(n_buckets, F.col(key))).hint("rebalance", "bucket")
+    files = FileSystem(spark, path)
+    with files.new_version(path) as (draft, version):
+        bucketed.sortWithinPartitions("bucket", key, *order_by).write.partitionBy("bucket").parquet(draft)
+        files.publish_text(f"{draft}/_layout.json", json.dumps([n_buckets, bucketed.schema.toDDL()]))
+    return spark.read.schema(bucketed.schema).parquet(version).drop("bucket")
 
 
 def fetch_by_key(spark: SparkSession, path: str, key: str, value: int | None) -> DataFrame:
     """The rows of one key from a table made by :func:`write_by_key`."""
-    wanted = F.lit(value).cast("long")
-    table = spark.read.parquet(path)
-    return table.where((F.col("bucket") == _bucket(wanted)) & F.col(key).eqNullSafe(wanted)).drop("bucket")
+    files, wanted = FileSystem(spark, path), F.lit(value).cast("long")
+    version = files.latest_version(path)
+    n_buckets, schema = json.loads(files.read_text(f"{version}/_layout.json"))
+    table = spark.read.schema(schema).parquet(version)
+    return table.where((F.col("bucket") == _bucket(n_buckets, wanted)) & F.col(key).eqNullSafe(wanted)).drop("bucket")
 
 
-def _bucket(key: Column) -> Column:
-    return hash_bucket(_KEY_BUCKETS, key.cast("long")).cast("int")
+def _bucket(n_buckets: int, key: Column) -> Column:
+    return hash_bucket(n_buckets, key.cast("long")).cast("int")

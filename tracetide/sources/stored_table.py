@@ -1,9 +1,9 @@
 """A Parquet table that can be changed in part, and whose changes appear all at once or not at all."""
 
 import json
+import posixpath
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from tracetide.sources.workspace import cached
 
 Partition = int | None
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+KEPT_VERSIONS_SETTING = "spark.tracetide.keptVersions"
 
 
 class StoredTable:
@@ -24,15 +25,21 @@ class StoredTable:
     caller's ``progress``, such as the last batch applied, which therefore cannot disagree with the rows.
 
     ``partition`` gives each row a whole number, such as its day; a change rewrites only the partitions it
-    touches. A table has one writer at a time.
+    touches. Each file is sorted by ``order``. A table has one writer at a time.
+
+    A writer removes what it has itself written and replaced, once ``spark.tracetide.keptVersions`` further changes
+    have passed, 32 by default. That bounds the storage of a long run. What earlier runs left is only listed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition: Column | None = None, order: Sequence[str] = ()
+    ):
         self.spark, self.path = spark, path
         self.schema = StructType.fromDDL(schema)
-        self._partition = partition
+        self._partition, self._order = partition, order
         self._files = FileSystem(spark, path)
         self._note = {"version": 0, "folders": [], "progress": {}}
+        self._retired: list[list[str]] = []
 
     @property
     def exists(self) -> bool:
@@ -70,9 +77,9 @@ class StoredTable:
         """
         self._publish(self._labelled(rows).hint("rebalance", "partition"), set(replacing), progress)
 
-    def append(self, rows: DataFrame, **progress: Any) -> None:
-        """Add many rows without a shuffle, and note ``progress``. Each task writes a file per partition it meets."""
-        self._publish(self._labelled(rows), set(), progress)
+    def append(self, rows: DataFrame, replacing: Iterable[Partition] = (), **progress: Any) -> None:
+        """Like :meth:`commit` for many rows, without a shuffle. Each task writes a file per partition it meets."""
+        self._publish(self._labelled(rows), set(replacing), progress)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: Any) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine`` of their rows and the changes together.
@@ -95,7 +102,7 @@ class StoredTable:
         self.commit(self.read(chosen), chosen)
 
     def unused_folders(self) -> list[str]:
-        """Folders that the current rows do not need. Nothing is removed here, since readers may still use them."""
+        """Folders that the current rows do not need, and that may be cleared once no reader uses them."""
         unused = set(self._files.find(f"{self.path}/data", "*/partition=*")) - set(self._latest()["folders"])
         return sorted(f"{self.path}/data/{folder}" for folder in unused)
 
@@ -105,13 +112,20 @@ class StoredTable:
     def _publish(self, labelled: DataFrame, retired: set[Partition], progress: dict[str, Any]) -> None:
         latest = self._latest()
         version = latest["version"] + 1
-        change = f"{version:08d}-{uuid4().hex}"
-        labelled.write.partitionBy("partition").parquet(f"{self.path}/data/{change}")
+        change = self._files.claim(f"{self.path}/data", f"{version:08d}")
+        labelled.sortWithinPartitions("partition", *self._order).write.partitionBy("partition").parquet(change)
         folders = [folder for folder in latest["folders"] if _partition_of(folder) not in retired]
-        folders += self._files.find(f"{self.path}/data", f"{change}/partition=*")
+        folders += self._files.find(f"{self.path}/data", f"{posixpath.basename(change)}/partition=*")
         note = {"version": version, "folders": folders, "progress": latest["progress"] | progress}
         self._files.publish_text(self._note_path(version), json.dumps(note))
         self._note = note
+        self._retire({*latest["folders"]} - {*folders})
+
+    def _retire(self, folders: Iterable[str]) -> None:
+        self._retired.append([f"{self.path}/data/{folder}" for folder in folders])
+        while len(self._retired) > int(self.spark.conf.get(KEPT_VERSIONS_SETTING, "32")):
+            for folder in filter(self._files.owns, self._retired.pop(0)):
+                self._files.discard(folder)
 
     def _latest(self) -> dict[str, Any]:
         """The latest note. The notes are listed only if the remembered one is missing or has a successor."""

@@ -1,16 +1,16 @@
 """The inputs in a data folder.
 
 A data folder holds Parquet tables named ``TABLE.parquet``. It may instead be the raw thing itself: a folder
-of input files serves as ``task_usage`` and ``usage_lines``, and a results folder as ``series_lines``.
+of input files serves as ``task_usage`` and ``usage_lines``, a job's extract as ``task_usage``, and a results
+folder as ``series_lines``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tracetide.schema import RESEND_SCHEMA, USAGE_SCHEMA
+from tracetide.schema import RECORD_COLUMNS, RESEND_SCHEMA, USAGE_SCHEMA
 from tracetide.sources import usage_csv
 from tracetide.sources.filesystem import FileSystem
-from tracetide.sources.saved_results import read_series_folder
+from tracetide.sources.saved_results import read_extract, read_series_folder
 from tracetide.sources.workspace import fresh_folder
 
 TABLE_SCHEMAS = {
@@ -23,8 +23,9 @@ TABLE_SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the Parquet tables, read with its fixed schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One of the Parquet tables, read with its fixed schema; its latest version if a job has saved it."""
+    path = f"{data_dir}/{name}.parquet"
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(FileSystem(spark, path).latest_version(path))
 
 
 def read_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,14 +34,16 @@ def read_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         return read_table(spark, data_dir, "task_usage")
     if not FileSystem(spark, data_dir).find(data_dir, "part-*-of-*.csv"):
         raise FileNotFoundError(f"{data_dir} holds neither task_usage.parquet nor input files")
+    if usage_csv.holds_seconds(spark, data_dir):
+        return read_extract(spark, data_dir).where("file_no IS NOT NULL").select(*RECORD_COLUMNS, "file_no")
     return usage_csv.read_part_files(spark, data_dir)
 
 
 def read_usage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unparsed lines of the input files, with their ``file_name`` and a unique ``line_id``."""
+    """The unparsed lines of the input files, with their ``file_name`` and a ``line_id`` that orders each file's."""
     if _has_table(spark, data_dir, "usage_lines"):
         return read_table(spark, data_dir, "usage_lines")
-    return usage_csv.read_lines(spark, data_dir).select(F.monotonically_increasing_id().alias("line_id"), "*")
+    return usage_csv.read_numbered_lines(spark, data_dir)
 
 
 def read_series_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +53,11 @@ def read_series_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_series_folder(spark, data_dir)
 
 
-def input_folder(spark: SparkSession, data_dir: str) -> str:
+def input_folder(spark: SparkSession, data_dir: str, *, as_download: bool = False) -> str:
     """The folder of raw input files, restored into the shared folder first if it is kept as a table."""
     if _has_table(spark, data_dir, "usage_lines"):
-        return usage_csv.write_lines(read_table(spark, data_dir, "usage_lines"), fresh_folder(spark, "input"))
+        write = usage_csv.write_download if as_download else usage_csv.write_lines
+        return write(read_table(spark, data_dir, "usage_lines"), fresh_folder(spark, "input"))
     return data_dir
 
 

@@ -1,16 +1,28 @@
 """The raw input folder: headerless CSV files with one usage record per line."""
 
 import re
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracetide.functions import parsing
-from tracetide.functions.names import PART_NAME, decode_uri, escape_name, part_file_no, unescape_name
+from tracetide.functions.names import (
+    PART_NAME,
+    decode_uri,
+    escape_compressed_name,
+    escape_name,
+    part_file_no,
+    unescape_name,
+)
 from tracetide.functions.records import known
+from tracetide.operators.joins import lookup_table
 from tracetide.schema import INTEGER_COLUMNS, METRICS, RECORD_COLUMNS, RECORD_SCHEMA
 from tracetide.sources.filesystem import FileSystem
-from tracetide.sources.sinks import write_named_files
+from tracetide.sources.named_files import write_named_files
+
+_LINES_TO_TELL_FORM = 100
 
 
 def list_part_files(spark: SparkSession, folder: str) -> dict[str, int]:
@@ -19,11 +31,36 @@ def list_part_files(spark: SparkSession, folder: str) -> dict[str, int]:
     return {match[0]: int(match[1]) for match in matches if match}
 
 
+def name_table(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """A folder's listing as a table of ``file_name``."""
+    return spark.createDataFrame(pa.table({"file_name": pa.array(list(names), pa.string())}))
+
+
+def files_left_out(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``file_name`` of everything in a folder that :func:`read_matching_files` skips, hidden files included."""
+    listed, stored_name = name_table(spark, FileSystem(spark, folder).find(folder)), F.col("file_name")
+    name = unescape_name(stored_name)
+    return listed.where(stored_name.rlike(r"\A[._]") | ~_matches(name, pattern)).select(name.alias("file_name"))
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``line`` of every file in a folder, with its ``file_name``. Filters on the name skip whole files."""
     return _named_lines(spark.read.text(folder))
 
 
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`read_lines`, with each line's number within its file, from 1, as ``line_id``.
+
+    A first pass counts the lines of each split of a file, so that no file has to be numbered by one task.
+    """
+    split = F.struct(F.xxhash64("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("byte"))
+    lines = _named_lines(spark.read.text(folder), split.alias("split"), F.monotonically_increasing_id().alias("row"))
+    sizes = lines.groupBy("split").agg(F.count("*").alias("n_lines"), F.max("row").alias("last_row"))
+    last_line = F.sum("n_lines").over(Window.partitionBy("split.file").orderBy("split.byte"))
+    shifts = lookup_table(sizes.select("split", (last_line - F.col("last_row")).alias("shift")))
+    return lines.join(shifts, "split").selectExpr("row + shift AS line_id", "file_name", "line")
+
+
 def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Like :func:`read_lines`, as a stream of the files that arrive in the folder."""
     return _named_lines(spark.readStream.text(folder))
@@ -35,6 +72,16 @@ def write_lines(lines: DataFrame, folder: str) -> str:
     return folder
 
 
+def write_download(lines: DataFrame, folder: str) -> str:
+    """Like :func:`write_lines`, as a half unpacked download: even-numbered input files are still compressed.
+
+    Any other file is compressed too if its name says so.
+    """
+    suffix = F.when(part_file_no("file_name") % 2 == 0, ".gz").otherwise("")
+    write_named_files(lines, folder, escape_compressed_name(F.concat("file_name", suffix)), F.col("line"), ["line_id"])
+    return folder
+
+
 def read_usage_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all files in a folder, with ``file_name`` and ``file_no``, which is null for strays."""
     numbered = read_lines(spark, folder).withColumn("file_no", part_file_no("file_name"))
@@ -46,6 +93,18 @@ def read_part_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_usage_folder(spark, folder).where(known("file_no")).drop("file_name")
 
 
+def read_matching_files(spark: SparkSession, folder: str, pattern: str = PART_NAME) -> DataFrame:
+    """Like :func:`read_usage_folder`, opening only the files whose whole names match a regular expression."""
+    return read_usage_folder(spark, folder).where(_matches(F.col("file_name"), pattern))
+
+
+def holds_seconds(spark: SparkSession, folder: str) -> bool:
+    """Whether the first lines of a folder's input files give their times as an extract does, and none as a trace."""
+    lines = read_lines(spark, folder).where(_matches(F.col("file_name"), PART_NAME))
+    times = {time for row in lines.take(_LINES_TO_TELL_FORM) for time in row.line.split(",")[:2]} - {""}
+    return bool(times) and all(re.fullmatch(r"-?[0-9]+\.[0-9]+([eE][+-]?[0-9]+)?", time) for time in times)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the 20 record columns, and the first ``reason`` to reject it if any, to each non-blank ``line``.
 
@@ -75,6 +134,10 @@ def _empty_unless_readable(field: Column, index: Column) -> Column:
     return F.when(is_readable, field).otherwise("")
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
+def _matches(name: Column, pattern: str) -> Column:
+    return name.rlike(rf"\A(?:{pattern})\z")
+
+
+def _named_lines(text: DataFrame, *more: Column) -> DataFrame:
     file_name = unescape_name(decode_uri("_metadata.file_name"))
-    return text.select(file_name.alias("file_name"), F.col("value").alias("line"))
+    return text.select(file_name.alias("file_name"), F.col("value").alias("line"), *more)

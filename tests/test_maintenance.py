@@ -13,12 +13,14 @@ from tracetide.functions.time import SECOND
 from tracetide.maintenance.corrected_trace import CorrectedTrace
 from tracetide.maintenance.indexed_trace import IndexedTrace
 from tracetide.maintenance.job_catalog import JobCatalog
+from tracetide.maintenance.keyed_table import KeyedTable
 from tracetide.maintenance.saved_series import RefreshableSeries, StagedSeries
 from tracetide.maintenance.usage_table import UsageTable
 from tracetide.operators.grid import TickGrid
 from tracetide.operators.series import resource_series
 from tracetide.schema import RESEND_SCHEMA
-from tracetide.sources.stored_table import StoredTable
+from tracetide.session import child_session
+from tracetide.sources.stored_table import KEPT_VERSIONS_SETTING, StoredTable
 
 DAY_S = 86_400
 
@@ -51,6 +53,26 @@ def test_compacting_keeps_the_rows_and_the_progress(spark, tmp_path):
     assert (len(reader.read().inputFiles()), reader.read().count(), reader.progress) == (1, 8, {"batch_no": 1})
 
 
+def test_a_writer_clears_its_own_old_versions_and_nobody_else_s(spark, tmp_path):
+    StoredTable(spark, str(tmp_path), "id bigint").commit(spark.range(1))
+    table = StoredTable(child_session(spark, {KEPT_VERSIONS_SETTING: 1}), str(tmp_path), "id bigint")
+    for n_rows in range(2, 6):
+        table.commit(spark.range(n_rows), table.partitions)
+    assert [spark.read.parquet(folder).count() for folder in table.unused_folders()] == [1, 4]
+    assert table.read().count() == 5
+
+
+def test_a_keyed_table_hides_replaced_rows_and_sheds_them_in_time(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key bigint, n bigint", F.lit(0), ["key"])
+    n_stored = []
+    for n_keys in (4, 2, 2):
+        changes = spark.range(n_keys).selectExpr("nullif(id, 0) AS key", "1L AS n")
+        table.revise(changes, ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+        n_stored.append((table.read().count(), StoredTable.read(table).count()))
+    assert n_stored == [(4, 4), (4, 8), (4, 4)]
+    assert_rows(table.read(), [(None, 3), (1, 3), (2, 1), (3, 1)])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id bigint")
     table.commit(spark.range(2), n=1)
@@ -71,7 +93,7 @@ def test_loading_a_file_again_replaces_its_records_and_no_others(spark, tmp_path
     assert table.table.partitions == {0, 3}
 
 
-def test_deliveries_can_stop_midway_and_be_replayed_in_any_order(spark, tmp_path):
+def test_deliveries_can_stop_midway_and_be_replayed_in_any_order(spark, tmp_path, capsys):
     trace = CorrectedTrace(spark, str(tmp_path))
     trace.load(to_spark(spark, [record(0, 300, machine=None)] * 2 + [record(0, 300)]))
     first = resends(spark, 1, record(0, 300, machine=None, cpu=2.0), record(0, 300, job=None))
@@ -81,7 +103,7 @@ def test_deliveries_can_stop_midway_and_be_replayed_in_any_order(spark, tmp_path
         return trace.read().select("machine_id", "mean_cpu_usage", "delivery_no")
 
     trace.merge(first)
-    with pytest.raises(Stopped), stopping_before_commit(trace.resent):
+    with pytest.raises(Stopped), stopping_before_commit(trace.table):
         trace.merge(second)
     assert_rows(current(), [(None, 2.0, 1), (10, 1.0, None)])
     for delivery in (second, first):
@@ -89,6 +111,12 @@ def test_deliveries_can_stop_midway_and_be_replayed_in_any_order(spark, tmp_path
         assert_rows(current(), [(None, None, 2), (10, 1.0, None)])
     assert trace.quarantine.read().count() == 1
 
+    files = trace.read().inputFiles()
+    trace.merge(second)
+    assert trace.read().inputFiles() == files
+    trace.read().explain()
+    assert "Join" not in capsys.readouterr().out
+
 
 def test_refresh_can_clear_nan_and_leaves_other_days_alone(spark, tmp_path):
     usage = to_spark(spark, [record(0, 2 * DAY_S, cpu=math.nan), record(2 * DAY_S, 3 * DAY_S)])
@@ -101,6 +129,15 @@ def test_refresh_can_clear_nan_and_leaves_other_days_alone(spark, tmp_path):
     assert series.table.read([2]).inputFiles() == untouched_files
 
 
+def test_refresh_takes_back_what_an_overruled_resend_had_added(spark, tmp_path):
+    usage, series = to_spark(spark, [record(0, 300), record(600, 900)]), RefreshableSeries(spark, str(tmp_path))
+    longer, shorter = resends(spark, 1, record(0, 900, cpu=2.0)), resends(spark, 2, record(0, 300, cpu=4.0))
+    series.build(usage, 300)
+    series.refresh(usage, longer)
+    series.refresh(usage, longer.union(shorter))
+    assert_rows(series.read().select("mean_cpu_usage", "touched"), [(4.0, True), (None, False), (1.0, False)])
+
+
 def test_staged_series_skips_finished_stages_and_never_counts_half_a_stage(spark, tmp_path):
     usage = to_spark(spark, HAND_RECORDS)
     staged = StagedSeries(spark, str(tmp_path), step_s=300, files_per_stage=1)

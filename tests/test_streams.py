@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up import HAND_RECORDS, hostile_tables, record, write_input_folder, write_parquet
+from tests.metering import metered
 from tests.stopping import stopping_after_commit, stopping_before_commit
 from tracetide.functions.time import SECOND
 from tracetide.operators.grid import TickGrid
@@ -72,6 +73,22 @@ def test_rows_of_finished_work_are_not_rewritten(spark, tmp_path, deliver, kind)
     assert job.table.read([0]).inputFiles() == files_of_first_day
 
 
+@pytest.mark.parametrize("case", ORDER_FREE_JOBS[2:], ids=lambda case: case[0].__name__)
+def test_a_few_late_records_shuffle_and_write_only_a_few_rows(spark, tmp_path, deliver, case):
+    kind, parameters, _ = case
+    job = kind(spark, str(tmp_path / "job"), *parameters)
+    job.catch_up(deliver([record(20 * no, 20 * no + 300, job=no) for no in range(10_000)]))
+    source = deliver([record(100, 900, job=5), record(199_000, 200_900, job=9_990)])
+    with metered(spark, tmp_path) as work:
+        job.catch_up(source)
+    assert work.n_shuffled < 200 and 0 < work.n_written < 20
+
+
+def test_a_stream_leaves_the_caller_s_session_alone(spark, hand_dir, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"{setting} was set"))
+    assert streams.stream_bounds_index(spark, hand_dir).count() == 3
+
+
 def test_closed_ticks_are_final_and_late_records_are_set_aside_once(spark, tmp_path, deliver):
     job = ClosingSeriesStream(spark, str(tmp_path / "job"), TickGrid.endless(0, 600), lateness_s=600)
     job.catch_up(deliver([record(0, 600), record(1_800, 1_900)]))

@@ -3,39 +3,51 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracetide.functions.records import known
 from tracetide.functions.time import day_no
-from tracetide.operators.resends import is_matchable, latest_versions, overlay
+from tracetide.maintenance.intake import new_receipts, of_files
+from tracetide.operators.resends import is_matchable, latest_versions, not_superseded
 from tracetide.schema import RESEND_SCHEMA, USAGE_SCHEMA
 from tracetide.sources.stored_table import StoredTable
+from tracetide.sources.workspace import materialize
 
 
 class CorrectedTrace:
-    """The first load, and beside it the latest resend of every resent record, both split by day.
+    """The current version of every record, split by day. Resends are folded in, so reading is a plain scan.
 
-    Corrections are few but scattered over all days. Keeping them apart means that a delivery costs in
-    proportion to the resends instead of rewriting the trace; :meth:`read` lays them over the first load.
+    A resent record keeps the numbers of its delivery and its resend, so that only a later one can replace it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.first_load = StoredTable(spark, f"{path}/first_load", USAGE_SCHEMA, day_no("start_time"))
-        self.resent = StoredTable(spark, f"{path}/resent", RESEND_SCHEMA, day_no("start_time"))
+        schema = f"{USAGE_SCHEMA}, delivery_no int, resend_id bigint"
+        self.table = StoredTable(spark, f"{path}/records", schema, day_no("start_time"))
         self.quarantine = StoredTable(spark, f"{path}/quarantine", RESEND_SCHEMA, F.col("delivery_no"))
 
     def load(self, usage: DataFrame) -> None:
-        """Store the trace as first delivered, unless that has been done."""
-        if not self.first_load.exists:
-            self.first_load.append(usage)
+        """Add the input files that are new, but for records that a resend has replaced already."""
+        taken = self.table.progress.get("receipts", {})
+        if new := new_receipts(usage, taken, self.table.path):
+            records = not_superseded(of_files(usage, new), self.table.read().where(known("resend_id")))
+            first_versions = records.withColumns(dict.fromkeys(("delivery_no", "resend_id"), F.lit(None).cast("int")))
+            self.table.append(first_versions, receipts=taken | new)
 
     def merge(self, resends: DataFrame) -> None:
         """Merge deliveries in ``delivery_no`` order, one commit each, and quarantine unmatchable resends.
 
-        A stored resend yields only to a later one, so replaying any delivery changes nothing.
+        Only the days on which a resend wins are rewritten, so replaying a delivery leaves the trace untouched.
         """
         self.quarantine.upsert(resends.where(~is_matchable()), ["resend_id"])
         for (delivery_no,) in sorted(resends.select("delivery_no").distinct().collect()):
-            delivery = resends.where((F.col("delivery_no") == delivery_no) & is_matchable())
-            self.resent.merge(delivery, latest_versions)
+            self._fold_in(resends.where(F.col("delivery_no") == delivery_no))
 
     def read(self) -> DataFrame:
         """The current version of every record, with the ``delivery_no`` that brought it if it was resent."""
-        return overlay(self.first_load.read(), self.resent.read())
+        return self.table.read().drop("resend_id")
+
+    def _fold_in(self, delivery: DataFrame) -> None:
+        resent = self.table.read().where(known("resend_id"))
+        # Of two copies of one resend, the stored one compares as the greater.
+        rivals = resent.withColumn("is_stored", F.lit(True)).unionByName(delivery.withColumn("is_stored", F.lit(False)))
+        winners = materialize(latest_versions(rivals).where("NOT is_stored").drop("is_stored"))
+        if days := self.table.partitions_of(winners):
+            self.table.append(not_superseded(self.table.read(days), winners).unionByName(winners), days)

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracetide.functions.numeric import hash_bucket
 from tracetide.functions.records import known
+from tracetide.maintenance.intake import Receipts, new_receipts, of_files
 from tracetide.operators.bounds import file_bounds
-from tracetide.schema import TIME_COLUMNS, USAGE_SCHEMA
-from tracetide.session import temporary_settings
+from tracetide.schema import RECORD_KEY, TIME_COLUMNS, USAGE_SCHEMA
+from tracetide.session import shuffle_width
 from tracetide.sources.stored_table import StoredTable
 
+_ROWS_PER_TASK = 4_000_000
+
 
 class IndexedTrace:
     """One partition per input file. The index has one entry per file and is committed with the records.
@@ -19,16 +23,26 @@ class IndexedTrace:
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path, USAGE_SCHEMA, F.col("file_no"))
 
-    def store(self, usage: DataFrame) -> None:
-        """Store and index the trace, unless that has been done."""
-        if self.table.exists:
+    def store(self, usage: DataFrame, stamp: int | None = None) -> None:
+        """Store and index the input files that are new. Input with the ``stamp`` of the last call is not read."""
+        progress = self.table.progress
+        if stamp is not None and stamp == progress.get("stamp"):
             return
-        index = file_bounds(usage).where(known(*TIME_COLUMNS)).select("file_no", *TIME_COLUMNS).collect()
-        # The cost is per file as much as per byte, so Spark must not merge small partitions.
-        with temporary_settings(usage.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-            self.table.commit(usage, bounds_index=sorted(map(list, index)))
+        taken = progress.get("receipts", {})
+        new = new_receipts(usage, taken, self.table.path)
+        records = of_files(usage, new)
+        bounds = file_bounds(records).where(known(*TIME_COLUMNS)).select("file_no", *TIME_COLUMNS).collect()
+        index = sorted([*progress.get("bounds_index", []), *map(list, bounds)])
+        self.table.append(_dealt_by_file(records, new), bounds_index=index, receipts=taken | new, stamp=stamp)
 
     def read_range(self, start: int, stop: int) -> DataFrame:
         """The records of the files whose bounds meet a range in microseconds. No other file is even listed."""
         index = self.table.progress["bounds_index"]
         return self.table.read(file_no for file_no, first, last in index if first < stop and last > start)
+
+
+def _dealt_by_file(records: DataFrame, receipts: Receipts) -> DataFrame:
+    """A small input file in one task, and a large one spread over as many as its count of rows calls for."""
+    sizes = [f"{file}:{n_rows // _ROWS_PER_TASK + 1}" for file, (n_rows, _) in receipts.items()]
+    n_tasks = F.str_to_map(F.lit(",".join(sizes)))[F.col("file_no").cast("string")].cast("int")
+    return records.repartition(shuffle_width(records.sparkSession), "file_no", hash_bucket(n_tasks, *RECORD_KEY))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracetide.functions.records import extent, running_days, sums
-from tracetide.maintenance.by_activity import last_active_day, merge_by_key
+from tracetide.functions.time import day_no
+from tracetide.maintenance.intake import of_files
+from tracetide.maintenance.keyed_table import KeyedTable
 from tracetide.operators.jobs import lifetimes
-from tracetide.sources.stored_table import StoredTable
 
 _SCHEMA = "job_id bigint, n_records bigint, start_time bigint, end_time bigint, first_merge int, last_merge int"
 
@@ -15,7 +16,7 @@ class JobCatalog:
     """One row per job. The files counted so far are noted with each commit, so none is counted twice."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, _SCHEMA, last_active_day())
+        self.table = KeyedTable(spark, path, _SCHEMA, day_no("end_time"), ["job_id"])
 
     @property
     def n_merges(self) -> int:
@@ -28,10 +29,10 @@ class JobCatalog:
         new_files = sorted({file_no for (file_no,) in usage.select("file_no").distinct().collect()} - counted)
         if new_files:
             merge_no = self.n_merges + 1
-            records = usage.where(f"file_no IN ({', '.join(map(str, new_files))})")
+            records = of_files(usage, new_files)
             additions = lifetimes(records).withColumns(dict.fromkeys(("first_merge", "last_merge"), F.lit(merge_no)))
             files = sorted(counted.union(new_files))
-            merge_by_key(self.table, additions, ["job_id"], _combine, files=files, n_merges=merge_no)
+            self.table.revise(additions, ["job_id"], _combine, files=files, n_merges=merge_no)
         return new_files
 
     def read(self, since: int = 0) -> DataFrame:

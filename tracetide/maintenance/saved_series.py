@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracetide.functions.records import meets_range, sums
-from tracetide.functions.time import day_no, period_no, step_micros
+from tracetide.functions.time import SECOND, day_no, step_micros
+from tracetide.maintenance.intake import of_files, receipts_of
 from tracetide.operators.grid import TickGrid, attach_ticks
-from tracetide.operators.resends import latest_versions, overlay, superseded
+from tracetide.operators.joins import broadcast_if_small
+from tracetide.operators.resends import latest_versions, not_superseded, superseded
 from tracetide.operators.series import on_every_tick, resource_series, sums_at_ticks
-from tracetide.schema import SERIES_COLUMNS, SERIES_METRICS, SERIES_SCHEMA, TIME_COLUMNS
+from tracetide.schema import RECORD_KEY, SERIES_COLUMNS, SERIES_METRICS, SERIES_SCHEMA, TIME_COLUMNS
 from tracetide.sources.stored_table import StoredTable
 from tracetide.sources.workspace import materialize
 
@@ -22,27 +24,37 @@ class RefreshableSeries:
         self.table = StoredTable(spark, path, f"{SERIES_SCHEMA}, touched boolean", day_no("time_stamp"))
 
     def build(self, usage: DataFrame, step_s: int) -> None:
-        """Save the series of the trace as first delivered, unless that has been done. This fixes the grid."""
-        grid = _grid_for(self.table, usage, step_s)
-        if not self.table.exists:
-            self.table.commit(resource_series(usage, grid).withColumn("touched", F.lit(False)), grid=asdict(grid))
+        """Save the series of the trace as first delivered, unless it is saved already for these very input files."""
+        grid, receipts = _grid_for(self.table, usage, step_s), receipts_of(usage)
+        if receipts != self.table.progress.get("receipts"):
+            series = resource_series(usage, grid).withColumn("touched", F.lit(False))
+            self.table.commit(series, self.table.partitions, grid=asdict(grid), receipts=receipts)
 
     def refresh(self, usage: DataFrame, resends: DataFrame) -> None:
         """Revise the ticks at which a replaced record or its resend is active, given all resends so far.
 
-        These ticks are summed afresh. Adding differences would not be repeatable, and could neither take a
-        NaN out of a sum nor turn the sum null.
+        These ticks are summed afresh, as are those that a resend had touched before a later one overruled it.
+        Adding differences would not be repeatable, and could neither take a NaN out of a sum nor turn it null.
+        Only the records that are active at one of the ticks are compared with the resends.
         """
         grid = TickGrid(**self.table.progress["grid"])
         latest = materialize(latest_versions(resends))
         changed = superseded(usage, latest).select(*TIME_COLUMNS).union(latest.select(*TIME_COLUMNS))
-        touched = materialize(attach_ticks(changed, grid).select("time_stamp").distinct())
-        first, last = touched.agg(F.min("time_stamp"), F.max("time_stamp")).first()
+        now = attach_ticks(changed, grid).select("time_stamp", F.lit(True).alias("touched"))
+        before = self.read().where("touched").select("time_stamp", F.lit(False))
+        ticks = materialize(now.union(before).groupBy("time_stamp").agg(F.max("touched").alias("touched")))
+        first, last = ticks.agg(F.min("time_stamp"), F.max("time_stamp")).first()
         if first is None:
             return
-        nearby = overlay(usage.where(meets_range(first, last + 1)), latest)
-        revised = sums_at_ticks(nearby, grid, frame=touched).join(touched, "time_stamp", "semi")
-        self.table.upsert(revised.select(*SERIES_COLUMNS, F.lit(True).alias("touched")), ["time_stamp"])
+
+        def at_ticks(records: DataFrame) -> DataFrame:
+            active = attach_ticks(records.where(meets_range(first, last + 1)), grid)
+            wanted = active.join(broadcast_if_small(ticks, grid.n_ticks), "time_stamp", "semi")
+            return wanted.select(*RECORD_KEY, *SERIES_COLUMNS)
+
+        rows = not_superseded(at_ticks(usage), latest).union(at_ticks(latest))
+        per_tick = rows.unionByName(ticks, allowMissingColumns=True).groupBy("time_stamp")
+        self.table.upsert(per_tick.agg(*sums(SERIES_METRICS), F.max("touched").alias("touched")), ["time_stamp"])
 
     def read(self) -> DataFrame:
         """The series as it stands."""
@@ -52,32 +64,34 @@ class RefreshableSeries:
 class StagedSeries:
     """A cluster series computed a group of input files at a time.
 
-    A stage's partial sums and the note that it is finished are one commit, so a restart neither counts half
-    a stage nor repeats a whole one.
+    A stage's partial sums and the receipts of its files are one commit, so a restart neither counts half a
+    stage nor repeats a whole one. A stage whose files have changed since is done again. Stages sum over a grid
+    without an end, so later records leave them valid; only a first tick out of step with theirs does not.
     """
 
     def __init__(self, spark: SparkSession, path: str, step_s: int, files_per_stage: int = 100):
-        self.table = StoredTable(spark, path, f"{SERIES_SCHEMA}, n_records bigint")
+        self.table = StoredTable(spark, path, f"{SERIES_SCHEMA}, n_records bigint, stage int", F.col("stage"))
         self.step_s, self.files_per_stage = step_s, files_per_stage
 
     def run(self, usage: DataFrame, max_stages: int | None = None) -> list[int]:
         """Work through the unfinished stages in order, stopping after ``max_stages``; return those done now."""
-        grid = _grid_for(self.table, usage, self.step_s)
-        progress = self.table.progress
+        grid, progress = _grid_for(self.table, usage, self.step_s), self.table.progress
         if progress.get("files_per_stage", self.files_per_stage) != self.files_per_stage:
             raise ValueError(f"{self.table.path} was begun with {progress['files_per_stage']} files per stage")
-        finished = progress.get("finished", [])
-        stages = usage.select(period_no("file_no", self.files_per_stage)).distinct().collect()
-        pending = sorted({stage for (stage,) in stages} - set(finished))
+        offered = {file: [*receipt, grid.start % grid.step] for file, receipt in receipts_of(usage).items()}
+        taken = progress.get("receipts", {})
+        pending = sorted({self._stage_of(file) for file in offered | taken if offered.get(file) != taken.get(file)})
         done_now = pending[:max_stages]
         for n_done, stage in enumerate(done_now, start=1):
-            first_file = stage * self.files_per_stage
-            records = usage.where(F.col("file_no").between(first_file, first_file + self.files_per_stage - 1))
+            own = {file: receipt for file, receipt in offered.items() if self._stage_of(file) == stage}
+            taken = {file: receipt for file, receipt in taken.items() if self._stage_of(file) != stage} | own
+            partial_sums = sums_at_ticks(of_files(usage, own), TickGrid.endless(grid.start // SECOND, self.step_s))
             self.table.commit(
-                sums_at_ticks(records, grid),
+                partial_sums.withColumn("stage", F.lit(stage)),
+                [stage],
                 grid=asdict(grid),
                 files_per_stage=self.files_per_stage,
-                finished=finished + pending[:n_done],
+                receipts=taken,
                 pending=pending[n_done:],
             )
         return done_now
@@ -86,19 +100,19 @@ class StagedSeries:
         """The whole series with ``n_records``, one row per tick. It is an error while stages are pending."""
         progress = self.table.progress
         if not progress:
-            return self.table.read()
+            return self.table.read().drop("stage")
         if progress["pending"]:
             raise RuntimeError(f"stages {progress['pending']} of {self.table.path} are not finished")
         per_tick = self.table.read().groupBy("time_stamp").agg(*sums([*SERIES_METRICS, "n_records"]))
         series = on_every_tick(per_tick, TickGrid(**progress["grid"]), ["n_records"])
         return series.select(*SERIES_COLUMNS, "n_records")
 
+    def _stage_of(self, file: str) -> int:
+        return int(file) // self.files_per_stage
+
 
 def _grid_for(table: StoredTable, usage: DataFrame, step_s: int) -> TickGrid:
-    """The grid that a table was begun with, or the trace's grid for a new table."""
-    if not table.exists:
-        return TickGrid.covering(usage, step_s)
-    grid = TickGrid(**table.progress["grid"])
-    if grid.step != step_micros(step_s):
-        raise ValueError(f"{table.path} was begun with a step of {grid.step} microseconds")
-    return grid
+    """The trace's grid, which must have the step that the table was begun with."""
+    if table.exists and (step := table.progress["grid"]["step"]) != step_micros(step_s):
+        raise ValueError(f"{table.path} was begun with a step of {step} microseconds")
+    return TickGrid.covering(usage, step_s)

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from tracetide.sources.workspace import materialize
 
 # About 100 MB as a hash table of fixed-width values.
 MAX_BROADCAST_VALUES = 4_000_000
+# The 64-bit words of a Bloom filter. With twenty million keys, it lets about one other row in fifteen through.
+_FILTER_WORDS = 2_000_000
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -30,4 +33,20 @@ def reshuffled(per_key: DataFrame, key: str) -> DataFrame:
 
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
     """Mark a table with a proven bound on its rows for broadcast if that is safe, else for a shuffle."""
-    return rows.hint("broadcast" if max_rows * len(rows.columns) <= MAX_BROADCAST_VALUES else "merge")
+    return rows.hint("broadcast" if max_rows * _n_values(rows.schema) <= MAX_BROADCAST_VALUES else "merge")
+
+
+def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, most rows that agree with no row of ``keys``, whose columns must have their types.
+
+    What is broadcast is a Bloom filter of bounded size, so there may be any number of keys. Null equals null.
+    """
+    code = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod({code} >> 18, {_FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({code} >> {shift}) & 63))" for shift in (0, 6, 12)))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+
+
+def _n_values(kind: DataType) -> int:
+    return sum(_n_values(field.dataType) for field in kind) if isinstance(kind, StructType) else 1

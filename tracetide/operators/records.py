@@ -9,7 +9,7 @@ from tracetide.functions import all_of
 from tracetide.functions.numeric import hash_bucket
 from tracetide.functions.records import bounds_in_seconds, is_active_at, known, sums
 from tracetide.functions.time import SECOND, period_no
-from tracetide.operators.joins import lookup_table
+from tracetide.operators.joins import lookup_table, sifted
 from tracetide.operators.scans import running_sum, scan
 from tracetide.schema import ID_COLUMNS, METRICS, RECORD_COLUMNS, RECORD_KEY, SERIES_METRICS, TASK_KEY
 
@@ -82,6 +82,17 @@ def match_keys(records: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return records.join(keys.toDF(*[f"key_{name}" for name in keys.columns]), is_same, how)
 
 
+def look_up(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that agree with a row of the checkpointed ``keys``. Hardly any others are shuffled.
+
+    The range of the first key column reaches the scan, which skips the row groups outside it.
+    """
+    lead = F.col(keys.columns[0])
+    least, greatest, has_null = keys.agg(F.min(lead), F.max(lead), F.bool_or(lead.isNull())).first()
+    in_range = stored.where(lead.between(least, greatest) | (lead.isNull() & F.lit(bool(has_null))))
+    return match_keys(sifted(in_range, keys), keys, "semi")
+
+
 def deduplicate(usage: DataFrame) -> DataFrame:
     """One whole record per job, task, machine and start, with ``n_copies`` and ``n_versions``.
 

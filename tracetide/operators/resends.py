@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tracetide.functions.records import known
 from tracetide.operators.joins import broadcast_if_small
-from tracetide.operators.records import match_keys, stack
+from tracetide.operators.records import look_up, match_keys, stack
 from tracetide.schema import RECORD_COLUMNS, RECORD_KEY
 from tracetide.sources.workspace import materialize
 
@@ -32,13 +32,12 @@ def latest_versions(resends: DataFrame) -> DataFrame:
 
 def superseded(usage: DataFrame, latest: DataFrame) -> DataFrame:
     """The records that one of the ``latest`` resends replaces. The resends should be stored or checkpointed."""
-    return match_keys(usage, _keys(latest), "semi")
+    return look_up(usage, latest.select(*RECORD_KEY))
 
 
-def overlay(usage: DataFrame, latest: DataFrame) -> DataFrame:
-    """The trace with the ``latest`` resends in place. ``delivery_no`` is null for records that stayed."""
-    stayed = match_keys(usage, _keys(latest), "anti")
-    return stayed.unionByName(latest.select(*usage.columns, "delivery_no"), allowMissingColumns=True)
+def not_superseded(usage: DataFrame, latest: DataFrame) -> DataFrame:
+    """The other records, which stay."""
+    return match_keys(usage, broadcast_if_small(latest.select(*RECORD_KEY), latest.count()), "anti")
 
 
 def outcomes(usage: DataFrame, resends: DataFrame) -> DataFrame:
@@ -66,7 +65,3 @@ def outcomes(usage: DataFrame, resends: DataFrame) -> DataFrame:
         "replacing - equal AS n_corrected",
         "equal AS n_unchanged",
     )
-
-
-def _keys(latest: DataFrame) -> DataFrame:
-    return broadcast_if_small(latest.select(*RECORD_KEY), latest.count())

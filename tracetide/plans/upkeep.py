@@ -1,7 +1,8 @@
 """Jobs that keep stored tables current.
 
 Each keeps its tables under ``state_dir``, and can be run again on the same folder after a stop or when more
-has arrived. Without a folder it starts afresh in the shared folder.
+has arrived. A result that holds the records themselves takes in new input files, and refuses changed ones with a
+``ChangedInputError``. Without a folder a job starts afresh in the shared folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession

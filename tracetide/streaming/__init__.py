@@ -2,5 +2,5 @@
 
 Records can be days late and must still count, so no watermark could ever release Spark's state. Jobs whose
 state is small by nature, one row per tick or per file, keep it in Spark's state store. Jobs whose state grows
-with the trace keep it in their stored table, and each batch rewrites only the partitions that it touches.
+with the trace keep it in their stored table, and each batch looks up and writes only the rows that it changes.
 """

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tracetide.functions.records import known
 from tracetide.functions.time import day_no
+from tracetide.operators.records import look_up, match_keys
 from tracetide.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from tracetide.sources.stored_table import StoredTable
 from tracetide.sources.usage_csv import parse_lines
-from tracetide.sources.workspace import cached
+from tracetide.sources.workspace import cached, materialize
 from tracetide.streaming.base import StreamJob, lacks_batch
 
 
@@ -43,7 +44,7 @@ class CsvIngestStream(StreamJob):
 class DistinctRecordsStream(StreamJob):
     """Appends each record in the batch that first brings it. Null equals null, and NaN equals NaN.
 
-    A repeat starts when its original does, so a batch is compared only with the stored days of its own starts.
+    A repeat starts when its original does, so a batch is looked up only within the range of its own starts.
     """
 
     input_columns = RECORD_COLUMNS
@@ -52,7 +53,6 @@ class DistinctRecordsStream(StreamJob):
         super().__init__(spark, path, RECORD_SCHEMA, day_no("start_time"))
 
     def update(self, batch: DataFrame, batch_no: int) -> None:
-        seen = self.table.read(self.table.partitions_of(batch)).withColumn("is_new", F.lit(False))
-        both = seen.unionByName(batch.withColumn("is_new", F.lit(True)))
-        records = both.groupBy(*RECORD_COLUMNS).agg(F.every("is_new").alias("is_new"))
-        self.table.append(records.where("is_new"), batch_no=batch_no)
+        arrived = materialize(batch.to(self.table.schema).distinct())
+        seen = look_up(self.table.read(self.table.partitions_of(arrived)), arrived)
+        self.table.commit(match_keys(arrived, seen, "anti"), batch_no=batch_no)

@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from tracetide.functions.numeric import finite
 from tracetide.functions.records import duration, extent, has_duration, known, running_days, sums
 from tracetide.functions.time import SECOND, day_no
-from tracetide.maintenance.by_activity import last_active_day, merge_by_key
-from tracetide.operators.joins import broadcast_if_small
-from tracetide.operators.records import match_keys
+from tracetide.operators.records import look_up, match_keys
 from tracetide.schema import TASK_KEY, TIME_COLUMNS, typed
 from tracetide.sources.stored_table import StoredTable
 from tracetide.sources.workspace import materialize
@@ -25,10 +23,11 @@ class JobCatalogStream(StreamJob):
     """
 
     input_columns = (*TASK_KEY, *TIME_COLUMNS)
+    row_key = ("job_id",)
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, typed(("job_id", *_COUNTS, *TIME_COLUMNS), "bigint"), last_active_day())
-        self.tasks = StoredTable(spark, f"{path}/tasks", typed((*TASK_KEY, "batch_no"), "bigint"))
+        super().__init__(spark, path, typed(("job_id", *_COUNTS, *TIME_COLUMNS), "bigint"), day_no("end_time"))
+        self.tasks = StoredTable(spark, f"{path}/tasks", typed((*TASK_KEY, "batch_no"), "bigint"), order=TASK_KEY)
 
     def update(self, batch: DataFrame, batch_no: int) -> None:
         if lacks_batch(self.tasks, batch_no):
@@ -36,22 +35,22 @@ class JobCatalogStream(StreamJob):
         records = batch.select("job_id", F.lit(1).alias("n_records"), F.lit(0).alias("n_tasks"), *TIME_COLUMNS)
         tasks = self.tasks.read().where(F.col("batch_no") == batch_no).select("job_id", F.lit(1).alias("n_tasks"))
         additions = records.unionByName(tasks, allowMissingColumns=True)
-        merge_by_key(self.table, additions, ["job_id"], _per_job, batch_no=batch_no)
+        self.table.revise(additions, self.row_key, _per_job, batch_no=batch_no)
 
     def read(self) -> DataFrame:
         return self.table.read().select("job_id", *_COUNTS, running_days())
 
     def _new_tasks(self, batch: DataFrame) -> DataFrame:
-        """The stored tasks are narrowed to the batch's own first, so that they need not be shuffled."""
-        arrived = materialize(batch.where(known("task_index")).select(*TASK_KEY).distinct())
-        familiar = match_keys(self.tasks.read(), broadcast_if_small(arrived, arrived.count()), "semi")
-        return match_keys(arrived, familiar.select(*TASK_KEY), "anti")
+        tasks = batch.where(known("task_index")).select(*[F.col(name).cast("long") for name in TASK_KEY])
+        arrived = materialize(tasks.distinct())
+        return match_keys(arrived, look_up(self.tasks.read(), arrived).select(*TASK_KEY), "anti")
 
 
 class SlidingUsageStream(StreamJob):
     """Each job's records, CPU seconds and peak memory in sliding windows, by the records' starts."""
 
     input_columns = ("job_id", *TIME_COLUMNS, "mean_cpu_usage", "max_mem_usage")
+    row_key = ("window_start", "job_id")
 
     def __init__(self, spark: SparkSession, path: str, window_s: int, slide_s: int):
         schema = "job_id bigint, window_start bigint, n_records bigint, cpu_seconds double, peak_memory float"
@@ -69,7 +68,7 @@ class SlidingUsageStream(StreamJob):
         )
 
     def update(self, batch: DataFrame, batch_no: int) -> None:
-        self.table.merge(batch, _per_window, batch_no=batch_no)
+        self.table.revise(batch, self.row_key, _per_window, self.table.partitions_of(batch), batch_no=batch_no)
 
 
 def _per_job(rows: DataFrame) -> DataFrame:

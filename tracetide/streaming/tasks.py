@@ -1,12 +1,13 @@
 """Tables about tasks, kept current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracetide.functions.numeric import finite
 from tracetide.functions.records import has_duration, known
 from tracetide.functions.time import SECOND, day_no
-from tracetide.maintenance.by_activity import last_active_day, merge_by_key
 from tracetide.operators.intervals import merge_intervals
 from tracetide.schema import TASK_KEY, TIME_COLUMNS, typed
 from tracetide.streaming.base import StreamJob
@@ -18,26 +19,28 @@ class LatestTaskStateStream(StreamJob):
     """Where each task last ran and what it used."""
 
     input_columns = (*TASK_KEY, *TIME_COLUMNS, "machine_id", *_READINGS)
+    row_key = TASK_KEY
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{typed((*TASK_KEY, *TIME_COLUMNS, 'machine_id'), 'bigint')}, {typed(_READINGS, 'float')}"
-        super().__init__(spark, path, schema, last_active_day())
+        super().__init__(spark, path, schema, day_no("end_time"))
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source.where(known(*TASK_KEY) & has_duration())
 
     def update(self, batch: DataFrame, batch_no: int) -> None:
-        merge_by_key(self.table, batch, TASK_KEY, _latest, batch_no=batch_no)
+        self.table.revise(batch, TASK_KEY, _latest, batch_no=batch_no)
 
 
 class TaskSessionsStream(StreamJob):
     """Each task's sessions: its records joined wherever they lie at most ``gap_s`` apart.
 
-    Sessions are stored by the day they end. A batch merges its records with the sessions of the days that it
-    can reach and replaces those days whole, so two sessions that a late record bridges leave no stale row.
+    Sessions are stored by the day they end. A batch merges its records with its own tasks' sessions on the days
+    that it can reach. Only sessions that change are written, and two that a late record bridges are both retired.
     """
 
     input_columns = (*TASK_KEY, *TIME_COLUMNS, "mean_cpu_usage")
+    row_key = (*TASK_KEY, "start_time")
 
     def __init__(self, spark: SparkSession, path: str, gap_s: int):
         schema = f"{typed((*TASK_KEY, *TIME_COLUMNS, 'n_records'), 'bigint')}, peak_cpu float"
@@ -52,9 +55,8 @@ class TaskSessionsStream(StreamJob):
     def update(self, batch: DataFrame, batch_no: int) -> None:
         (first_day,) = batch.agg(day_no(F.min("start_time") - self.gap)).first()
         reachable = {day for day in self.table.partitions if first_day is not None and day >= first_day}
-        pieces = self.table.read(reachable).unionByName(batch)
-        sessions = merge_intervals(pieces, TASK_KEY, self.gap, sums=["n_records"], maxima=["peak_cpu"])
-        self.table.commit(sessions, reachable, batch_no=batch_no)
+        merged = partial(merge_intervals, keys=TASK_KEY, gap=self.gap, sums=["n_records"], maxima=["peak_cpu"])
+        self.table.revise(batch, TASK_KEY, merged, reachable, batch_no=batch_no)
 
     def read(self) -> DataFrame:
         return self.table.read().withColumnsRenamed({"start_time": "session_start", "end_time": "session_end"})

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows, query
 from tests.made_up import record, to_spark, write_data_folder
 from tracetide.functions.time import DAY, HOUR, SECOND
+from tracetide.models.anomalies import deviations
+from tracetide.models.base import NoHistoryWarning
 from tracetide.models.disk_io import DiskIoModel
 from tracetide.models.forecasts import ClusterLoadForecast, JobLoadForecast, cluster_examples, job_examples
 from tracetide.models.long_jobs import LongJobClassifier, opening_examples
@@ -131,8 +133,41 @@ def test_planted_anomalies_rank_first(spark, tmp_path):
             rows.append(record(300 * tick, 300 * tick + 300, job=job, machine=job, **use))
     rows += [record(0, 900, job=0, machine=None, cpu=math.nan), record(None, 5, job=None)]
     rows += [record(0, 300, job=9, machine=9)]
-    episodes = learning.learned_usage_anomalies(spark, write_data_folder(tmp_path, task_usage=rows), n_episodes=2)
+    episodes = learning.learned_usage_anomalies(spark, write_data_folder(tmp_path, task_usage=rows))
+    episodes = episodes.where("episode_rank <= 2")
     planted = [(2, 68 * 300 * SECOND, 6), (4, 200 * 300 * SECOND, 3)]
     expected = [(kind, *episode) for kind in ("job", "machine") for episode in planted]
     assert_rows(episodes.select("kind", "series_id", "first_tick", "n_ticks"), expected)
     assert_rows(episodes.where("series_id = 4").select("leading_resource"), [("disk",)] * 2)
+
+
+def test_every_episode_is_ranked_even_of_a_short_job_and_a_missing_reading_is_none(spark, tmp_path):
+    def steady(job, n_ticks, odd_tick, **odd):
+        return [
+            record(300 * tick, 300 * tick + 300, job=job, machine=None, **(odd if tick == odd_tick else {}))
+            for tick in range(n_ticks)
+        ]
+
+    rows = [row for job in range(150) for row in steady(job, 60, job % 60, mean_cpu_usage=10.0 + job)]
+    rows += steady(150, 5, 2, mean_cpu_usage=50.0) + steady(151, 60, 9, mean_local_disk_space=None)
+    episodes = learning.learned_usage_anomalies(spark, write_data_folder(tmp_path, task_usage=rows))
+    ranked = episodes.orderBy(F.desc("severity")).collect()
+    assert [episode.episode_rank for episode in ranked] == list(range(1, 152))
+    assert sorted(episode.series_id for episode in ranked) == list(range(151))
+
+
+def test_a_missing_reading_affects_only_its_own_resource(spark):
+    rows = [record(0, 600), record(0, 300, task=1), record(300, 600, task=1, mean_local_disk_space=None)]
+    rows += [record(600, 900, cpu=2.0, mean_local_disk_space=math.nan)]
+    found = deviations(to_spark(spark, rows), TickGrid.between(0, 900, 300), "job_id").select("cpu", "memory", "disk")
+    assert_rows(found, [(0.0, 0.0, 0.0), (0.0, 0.0, 0.0), (0.0, 0.0, None)])
+
+
+def test_models_without_history_say_so(spark):
+    usage = to_spark(spark, [record(0, 300)])
+    with pytest.warns(NoHistoryWarning):
+        assert DiskIoModel.fit(usage.limit(0)).predict(usage).first().predicted_io == 0
+    assert DiskIoModel.fit(usage).predict(usage).first().predicted_io == 1
+    examples = opening_examples(usage, 300, 3_600)
+    with pytest.warns(NoHistoryWarning):
+        assert LongJobClassifier.fit(examples).predict(examples).first().long_score == 1 / 3

@@ -5,46 +5,61 @@ comparable. The model then learns how these deviations normally move together. A
 out in one resource, or if its resources part ways, as when memory climbs while CPU falls.
 """
 
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracetide.functions import all_of
-from tracetide.functions.numeric import is_finite
+from tracetide.functions.numeric import finite, magnitude_block
 from tracetide.functions.records import known
 from tracetide.models.base import SavedModel, formula_stage
 from tracetide.operators.grid import TickGrid, attach_ticks
+from tracetide.operators.scans import running_sum, scan
+from tracetide.sources.workspace import materialize
 
 _RESOURCES = {"cpu": "mean_cpu_usage", "memory": "canonical_memory_usage", "disk": "mean_local_disk_space"}
 # Idle ticks count as this share of a series' mean, and no series counts as steadier than this spread.
 _IDLE_SHARE = 0.1
 _LEAST_SPREAD = 0.05
+# The spread of all series weighs in each one's own like this many ticks.
+_POOLED_TICKS = 12
 # The 99.9th percentile of the chi-squared distribution with three degrees of freedom.
 UNUSUAL_SCORE = 16.27
 
 
-def deviations(usage: DataFrame, grid: TickGrid, by: str, min_ticks: int = 24) -> DataFrame:
-    """For each lasting job or machine, as ``series_id``: how far each resource is from its usual at each tick.
+def deviations(usage: DataFrame, grid: TickGrid, by: str) -> DataFrame:
+    """For each job or machine, as ``series_id``: how far each resource is from its usual at each tick.
 
-    A series has at most one row per tick, so its statistics can be taken in a window.
+    A resource without a finite reading at a tick is null there, which leaves the others as they are. A short
+    series is measured mostly by the spread of all series, and a long one by its own. A series has at most one
+    row per tick, so its statistics can be taken in a window.
     """
-    complete = usage.where(known(by) & all_of(map(is_finite, _RESOURCES.values())))
-    series = attach_ticks(complete, grid).groupBy(F.col(by).alias("series_id"), "time_stamp").agg(
-        *[F.greatest(F.sum(metric), F.lit(0.0)).alias(name) for name, metric in _RESOURCES.items()]
+    series = attach_ticks(usage.where(known(by)), grid).groupBy(F.col(by).alias("series_id"), "time_stamp").agg(
+        *[_filled_sum(metric).alias(name) for name, metric in _RESOURCES.items()]
     )
     own = Window.partitionBy("series_id")
     resources = {name: F.col(name) for name in _RESOURCES}
-    relative = {name: F.zeroifnull(F.try_divide(use, F.avg(use).over(own))) for name, use in resources.items()}
-    return (
-        series.withColumn("n_ticks", F.count("*").over(own))
-        .where(F.col("n_ticks") >= min_ticks)
-        .withColumns({name: F.ln(share + _IDLE_SHARE) for name, share in relative.items()})
+    relative = {name: F.coalesce(F.try_divide(use, F.avg(use).over(own)), use) for name, use in resources.items()}
+    gaps = materialize(
+        series.withColumns({name: F.ln(share + _IDLE_SHARE) for name, share in relative.items()})
         .withColumns({name: level - F.median(level).over(own) for name, level in resources.items()})
-        .withColumns({name: gap / (F.avg(F.abs(gap)).over(own) + _LEAST_SPREAD) for name, gap in resources.items()})
-        .drop("n_ticks")
+        .withColumns({f"total_{name}": F.sum(F.abs(gap)).over(own) for name, gap in resources.items()})
+        .withColumns({f"n_{name}": F.count(gap).over(own) for name, gap in resources.items()})
     )
+    pooled = gaps.agg(*[F.zeroifnull(F.avg(F.abs(name))).alias(name) for name in _RESOURCES]).first()
+
+    def spread(name: str) -> Column:
+        return (F.col(f"total_{name}") + _POOLED_TICKS * pooled[name]) / (F.col(f"n_{name}") + _POOLED_TICKS)
+
+    scaled = [(gap / (spread(name) + _LEAST_SPREAD)).alias(name) for name, gap in resources.items()]
+    return gaps.select("series_id", "time_stamp", *scaled)
+
+
+def _filled_sum(metric: str) -> Column:
+    """A record that lacks the reading counts as the mean of the others, so that it causes no dip."""
+    total = F.avg(finite(metric)) * F.count("*")
+    return F.when(total < 0, 0.0).otherwise(total)
 
 
 class UsualBehaviour(SavedModel):
@@ -59,7 +74,7 @@ class UsualBehaviour(SavedModel):
         return model
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        """Add ``score``, the squared Mahalanobis distance from usual behaviour."""
+        """Add ``score``, the squared Mahalanobis distance from usual behaviour in the resources that are known."""
         return self.stages.transform(examples)
 
     @classmethod
@@ -69,16 +84,23 @@ class UsualBehaviour(SavedModel):
             F.struct(*[F.zeroifnull(F.avg(name)).alias(name) for name in _RESOURCES]),
             F.array(*[F.zeroifnull(F.covar_pop(*pair)) for pair in pairs]),
         ).first()
-        precision = np.linalg.inv(np.reshape(covariances, (width, width)) + _LEAST_SPREAD**2 * np.eye(width))
-        score = " + ".join(
-            f"{weight!r}D * ({a} - {means[a]!r}D) * ({b} - {means[b]!r}D)"
-            for (a, b), weight in zip(pairs, precision.ravel().tolist())
-        )
-        return cls(formula_stage(score=score))
-
-
-def ranked_episodes(scored: DataFrame, grid: TickGrid, n_episodes: int, threshold: float = UNUSUAL_SCORE) -> DataFrame:
-    """The ``n_episodes`` most severe runs of consecutive ticks that score above ``threshold``.
+        # Covariances over different ticks need not fit together, which shows as a negative variance.
+        variances, axes = np.linalg.eigh(np.reshape(covariances, (width, width)))
+        covariance = axes * (np.maximum(variances, 0) + _LEAST_SPREAD**2) @ axes.T
+        distances = []
+        for chosen in (some for size in range(width, 0, -1) for some in combinations(range(width), size)):
+            names = [list(_RESOURCES)[place] for place in chosen]
+            weights = np.linalg.inv(covariance[np.ix_(chosen, chosen)]).ravel().tolist()
+            terms = (
+                f"{weight!r}D * ({a} - {means[a]!r}D) * ({b} - {means[b]!r}D)"
+                for (a, b), weight in zip(product(names, repeat=2), weights)
+            )
+            distances.append(" + ".join(terms))
+        return cls(formula_stage(score=f"coalesce({', '.join(distances)}, 0D)"))
+
+
+def ranked_episodes(scored: DataFrame, grid: TickGrid, threshold: float = UNUSUAL_SCORE) -> DataFrame:
+    """Every run of consecutive ticks that score above ``threshold``, ranked from the most severe.
 
     ``severity`` adds up the excess over the threshold. The deviations are those at the ``peak_tick``, and
     ``leading_resource`` names the largest of them.
@@ -91,10 +113,13 @@ def ranked_episodes(scored: DataFrame, grid: TickGrid, n_episodes: int, threshol
         F.sum(F.col("score") - threshold).alias("severity"),
         F.max(F.struct("score", "time_stamp", *_RESOURCES)).alias("peak"),
     )
-    worst_first, peak = [F.desc("severity"), "series_id", "first_tick"], F.col("peak")
+    mildness, peak = -F.col("severity"), F.col("peak")
+    ranked = scan(
+        episodes, [], [mildness, "series_id", "first_tick"], magnitude_block(mildness), place=running_sum(F.lit(1))
+    )
     leading = F.greatest(*[F.struct(F.abs(peak[name]), F.lit(name).alias("name")) for name in _RESOURCES])
-    return episodes.orderBy(*worst_first).limit(n_episodes).select(
-        F.row_number().over(Window.orderBy(*worst_first)).alias("episode_rank"),
+    return ranked.select(
+        F.col("place").alias("episode_rank"),
         "series_id",
         "first_tick",
         "last_tick",

@@ -1,5 +1,6 @@
 """What the models share."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel, Transformer
@@ -13,6 +14,10 @@ from tracetide.functions.time import DAY
 from tracetide.sources.filesystem import FileSystem
 
 
+class NoHistoryWarning(UserWarning):
+    """There were too few examples to learn from, so a model predicts a constant."""
+
+
 class SavedModel:
     """A fitted MLlib pipeline that holds everything the model has learned."""
 
@@ -27,7 +32,7 @@ class SavedModel:
     @classmethod
     def load(cls, path: str):
         """A model saved earlier, ready to be applied."""
-        return cls(*PipelineModel.load(path).stages)
+        return cls(*PipelineModel.load(FileSystem(SparkSession.active(), path).settled(path)).stages)
 
 
 def formula_stage(**formulas: str) -> SQLTransformer:
@@ -39,12 +44,14 @@ def formula_stage(**formulas: str) -> SQLTransformer:
 def fit_ridge(examples: DataFrame, features: Sequence[str], label: Column, penalty: float) -> SQLTransformer:
     """A stage that adds ``prediction``, from a ridge regression fitted in one pass by the normal equations.
 
-    One neutral example, all zeros, stands for the prior, so without any history the model predicts 0. The
-    fitted line is kept as a formula, which Spark evaluates in generated code without building vectors.
+    The fitted line is kept as a formula, which Spark evaluates in generated code without building vectors.
+    Without any example the stage predicts 0, and a :class:`NoHistoryWarning` says so.
     """
     labelled = examples.select(*features, label.alias("label"))
-    prior = examples.sparkSession.range(1, numPartitions=1).select(*[F.lit(0.0)] * len(labelled.columns))
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled.union(prior))
+    if labelled.isEmpty():
+        warnings.warn("there are no examples to learn from; the regression predicts 0", NoHistoryWarning, stacklevel=2)
+        return formula_stage(prediction="0D")
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
     line = GeneralizedLinearRegression(family="gaussian", regParam=penalty).fit(vectors)
     terms = [f"{weight!r}D * {name}" for name, weight in zip(features, line.coefficients.toArray().tolist())]
     return formula_stage(prediction=" + ".join([f"{line.intercept!r}D", *terms]))

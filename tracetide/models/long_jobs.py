@@ -1,5 +1,7 @@
 """Telling from a job's first minutes whether it will run for long."""
 
+import warnings
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -9,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tracetide.functions.numeric import finite
 from tracetide.functions.records import duration, has_duration, known
-from tracetide.functions.time import SECOND
-from tracetide.models.base import SavedModel, fit_cleaner
+from tracetide.functions.time import SECOND, period_no
+from tracetide.models.base import NoHistoryWarning, SavedModel, fit_cleaner, formula_stage
 from tracetide.operators.jobs import lifetimes
 from tracetide.operators.joins import lookup_table
 from tracetide.schema import METRICS
@@ -20,16 +22,27 @@ _READINGS = tuple(name for name in METRICS if "disk_io" not in name)
 _SMALLEST_READING = 1e-5
 
 
-def opening_examples(usage: DataFrame, opening_s: int, long_s: int) -> DataFrame:
-    """Per job: its ``first_start``, whether it ``is_long``, and features of its first ``opening_s`` seconds."""
-    records = usage.where(known("job_id") & has_duration())
+def opening_records(usage: DataFrame, opening_s: int, long_s: int) -> DataFrame:
+    """The records of each job's first ``opening_s`` seconds, with its ``first_start`` and whether it ``is_long``.
+
+    An opening lies within two periods of its own length. With the period in the join's key, a large job's
+    records are spread over as many keys as it has periods.
+    """
+    records, length = usage.where(known("job_id") & has_duration()), opening_s * SECOND
+    period = period_no("start_time", length)
     jobs = lifetimes(records).select(
-        "job_id", F.col("start_time").alias("first_start"), (duration() > long_s * SECOND).alias("is_long")
-    )
-    opening = records.join(lookup_table(jobs), "job_id").where(
-        F.col("start_time") - F.col("first_start") < opening_s * SECOND
+        "job_id",
+        F.explode(F.array(period, period + 1)).alias("period"),
+        F.col("start_time").alias("first_start"),
+        (duration() > long_s * SECOND).alias("is_long"),
     )
-    return opening.groupBy("job_id", "first_start", "is_long").agg(
+    nearby = records.withColumn("period", period).join(lookup_table(jobs), ["job_id", "period"])
+    return nearby.where(F.col("start_time") - F.col("first_start") < length)
+
+
+def opening_examples(usage: DataFrame, opening_s: int, long_s: int) -> DataFrame:
+    """Per job: its ``first_start``, whether it ``is_long``, and features of its :func:`opening_records`."""
+    return opening_records(usage, opening_s, long_s).groupBy("job_id", "first_start", "is_long").agg(
         F.ln(F.count("*")).alias("log_records"),
         *[F.ln(F.avg(finite(name)) + _SMALLEST_READING).alias(f"log_{name}") for name in _READINGS],
     )
@@ -42,18 +55,23 @@ class LongJobClassifier(SavedModel):
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "LongJobClassifier":
-        """Learn from the examples. One average job of each kind is the prior, in case a kind never occurs."""
+        """Learn from the examples. Unless both kinds occur, warn and score all by the smoothed share of long jobs."""
+        n_long, n_jobs = examples.agg(F.count_if("is_long"), F.count("*")).first()
+        if not 0 < n_long < n_jobs:
+            warnings.warn("long and short jobs do not both occur; all get one score", NoHistoryWarning, stacklevel=2)
+            return cls(formula_stage(long_score=f"{(n_long + 1) / (n_jobs + 2)!r}D"))
         cleaner, features = fit_cleaner(examples, cls.FEATURES)
-        prior = examples.sparkSession.range(2, numPartitions=1).toDF("label")
         labelled = examples.withColumn("label", F.col("is_long").cast("long"))
         stages = [
             cleaner,
             VectorAssembler(inputCols=features, outputCol="features"),
             RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=5, impurity="entropy", seed=0),
         ]
-        return cls(*Pipeline(stages=stages).fit(labelled.unionByName(prior, allowMissingColumns=True)).stages)
+        return cls(*Pipeline(stages=stages).fit(labelled).stages)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Each job with ``long_score``, its estimated chance of being long."""
-        score = vector_to_array(F.col("probability"))[1].alias("long_score")
-        return self.stages.transform(examples).select("job_id", "first_start", "is_long", score)
+        scored = self.stages.transform(examples)
+        if "probability" in scored.columns:
+            scored = scored.withColumn("long_score", vector_to_array(F.col("probability"))[1])
+        return scored.select("job_id", "first_start", "is_long", "long_score")

@@ -167,11 +167,10 @@ def learned_usage_anomalies(
     spark: SparkSession,
     data_dir: str,
     *,
-    n_episodes: int = 100,
     step_s: int = defaults.MEASUREMENT_STEP_S,
     results_dir: str | None = None,
 ) -> DataFrame:
-    """Learn how CPU, memory and disk usually move together, and rank the oddest episodes of jobs and of machines."""
+    """Learn how CPU, memory and disk usually move together, and rank all odd episodes of jobs and of machines."""
     usage, results = read_usage(spark, data_dir), Results.at(spark, results_dir, data_dir)
     grid = TickGrid.covering(usage, step_s)
 
@@ -179,6 +178,6 @@ def learned_usage_anomalies(
         examples = materialize(deviations(usage, grid, f"{kind}_id"))
         model = UsualBehaviour.fit(examples)
         model.save(results.model(f"usual_{kind}_behaviour"))
-        return ranked_episodes(model.predict(examples), grid, n_episodes).select(F.lit(kind).alias("kind"), "*")
+        return ranked_episodes(model.predict(examples), grid).select(F.lit(kind).alias("kind"), "*")
 
     return stack(episodes("job"), episodes("machine"))

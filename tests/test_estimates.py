@@ -103,15 +103,20 @@ def test_most_similar_jobs_are_found(spark, request, data):
     assert recall(jobs.approx_similar_jobs(spark, data_dir).collect(), lasting, 5) >= 0.95
 
 
-def test_full_reach_is_exact_with_many_copies_and_small_tiles(spark):
+def test_searching_until_nothing_improves_finds_all_with_many_copies_and_small_tiles(spark):
     distinct = np.random.default_rng(6).random((1_000, 4))
     vectors = dict(enumerate([*distinct, *[distinct[0] * scale for scale in range(2, 500)]]))
-    assert recall(search(spark, vectors, reach=1.0, tile_size=32), vectors, 5) == 1
+    assert recall(search(spark, vectors, tolerance=0, tile_size=32), vectors, 5) == 1
 
 
-def test_default_reach_copes_with_profiles_that_have_no_structure(spark):
-    vectors = dict(enumerate(np.random.default_rng(7).random((2_000, 24))))
-    assert recall(search(spark, vectors), vectors, 5) >= 0.95
+def test_profiles_without_structure_cost_about_the_same_each_however_many_they_are(spark):
+    per_job = []
+    for n_jobs in (2_000, 8_000):
+        vectors = dict(enumerate(np.random.default_rng(7).random((n_jobs, 24))))
+        n_compared = spark.sparkContext.accumulator(0)
+        assert recall(search(spark, vectors, n_compared=n_compared), vectors, 5) >= 0.95
+        per_job.append(n_compared.value / n_jobs)
+    assert per_job[1] < 1.7 * per_job[0]
 
 
 def test_a_lone_job_has_no_neighbours(spark):

@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide how the jobs behave on a large cluster."""
 
+import random
 from functools import partial
 from itertools import pairwise
 from types import SimpleNamespace
@@ -7,11 +8,14 @@ from types import SimpleNamespace
 import pytest
 
 from tests.comparing import assert_matches_sql, sql_of
+from tests.made_up import record, write_data_folder
+from tests.metering import metered
+from tracetide.models.long_jobs import opening_records
 from tracetide.operators import colocation, joins, records, series
 from tracetide.operators.grid import TickGrid
 from tracetide.plans import all_jobs
 from tracetide.schema import SERIES_METRICS
-from tracetide.session import temporary_settings
+from tracetide.session import child_session
 from tracetide.sources import workspace
 from tracetide.sources.tables import read_usage
 
@@ -29,7 +33,7 @@ def plan_of(capsys):
 
 @pytest.fixture
 def nothing_fits(spark, monkeypatch):
-    """Settings under which the test data counts as too large to broadcast, and its hot keys as skewed."""
+    """A session in which the test data counts as too large to broadcast, and its hot keys as skewed."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", 0)
     settings = {
         "spark.sql.shuffle.partitions": "16",
@@ -38,8 +42,7 @@ def nothing_fits(spark, monkeypatch):
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
     }
-    with temporary_settings(spark, settings):
-        yield
+    return child_session(spark, settings)
 
 
 def test_a_series_takes_one_scan_and_no_join_and_shuffles_only_partial_sums(spark, small_dir, plan_of):
@@ -78,16 +81,14 @@ def test_a_small_lookup_table_is_broadcast(spark, plan_of):
     assert "BroadcastHashJoin" in plan_of(rows.join(joins.lookup_table(rows.groupBy("key").count()), "key"))
 
 
-@pytest.mark.usefixtures("nothing_fits")
 @pytest.mark.parametrize("prepare", [joins.lookup_table, partial(joins.reshuffled, key="key")])
-def test_a_join_with_a_large_aggregate_lets_spark_split_a_hot_key(spark, plan_of, prepare):
-    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
+def test_a_join_with_a_large_aggregate_lets_spark_split_a_hot_key(nothing_fits, plan_of, prepare):
+    rows = nothing_fits.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
     joined = rows.join(prepare(rows.groupBy("key").count()), "key")
     assert len(joined.collect()) == 30_000
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
-@pytest.mark.usefixtures("nothing_fits")
 @pytest.mark.parametrize(
     "name",
     [
@@ -98,8 +99,8 @@ def test_a_join_with_a_large_aggregate_lets_spark_split_a_hot_key(spark, plan_of
         "refresh_series_after_resends",
     ],
 )
-def test_results_stay_the_same_when_nothing_can_be_broadcast(spark, hostile_dir, name):
-    assert_matches_sql(JOBS[name](spark, hostile_dir), hostile_dir, sql_of(JOBS[name]))
+def test_results_stay_the_same_when_nothing_can_be_broadcast(nothing_fits, hostile_dir, name):
+    assert_matches_sql(JOBS[name](nothing_fits, hostile_dir), hostile_dir, sql_of(JOBS[name]))
 
 
 @pytest.mark.parametrize("name", ["task_runs", "job_resource_hours"])
@@ -123,3 +124,36 @@ def test_a_crowd_of_jobs_with_the_same_stays_needs_one_link_each(spark):
     crowd = spark.range(50_000).selectExpr("id AS job_id", "1L AS machine_id", "0L AS start_time", "30L AS end_time")
     links = colocation.close_links(crowd, TickGrid(0, 30, 10), min_ticks=2, min_share=0.25)
     assert links.groupBy("job_a").count().collect() == [(0, 49_999)]
+
+
+def test_nearly_identical_jobs_need_few_links_and_little_work(spark, tmp_path):
+    times = ["id % 40 + 900 * (id div 2000) AS start_time", "1000 + id div 40 % 50 + 900 * (id div 2000) AS end_time"]
+    two_crowds = spark.range(4_000).selectExpr("id AS job_id", "1L AS machine_id", *times)
+    with metered(spark, tmp_path) as work:
+        links = colocation.close_links(two_crowds, TickGrid(0, 2_000, 1), min_ticks=2, min_share=0.25)
+        assert links.count() < 5 * 4_000
+        groups = colocation.job_groups(links).select("component_id", "component_size").distinct()
+        assert sorted(groups.collect()) == [(0, 2_000), (2_000, 2_000)]
+    assert work.n_shuffled < 250 * 4_000
+
+
+def test_crowds_change_no_group(spark, tmp_path):
+    chance, rows = random.Random(3), []
+    for crowd in range(30):
+        places = [(chance.randrange(9), chance.randrange(150), chance.choice([2, 5, 9, 20, 45])) for _ in range(2)]
+        for job in range(100 * crowd, 100 * crowd + chance.choice([1, 1, 3, 25])):
+            for machine, start, length in places:
+                first, last = start + chance.randrange(3), start + length + chance.randrange(6)
+                rows.append(record(600 * first, 600 * last, job=job, machine=machine))
+    data_dir, job = write_data_folder(tmp_path, task_usage=rows), JOBS["colocation_components"]
+    assert_matches_sql(job(spark, data_dir), data_dir, sql_of(job))
+
+
+def test_a_job_with_a_third_of_the_records_is_spread_when_openings_are_found(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", 0)
+    session = child_session(spark, {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.enabled": "false"})
+    times = ["id * 10000000 AS start_time", "id * 10000000 + 5 AS end_time"]
+    usage = session.range(30_000).selectExpr("if(id % 3 = 0, 0, id div 30) AS job_id", *times)
+    with metered(spark, tmp_path) as work:
+        opening_records(usage, 300, 3_600).collect()
+    assert work.most_in_a_task < 30_000 / 8

@@ -1,17 +1,21 @@
 """Which jobs share machines with each other."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracetide.functions.records import duration, known
-from tracetide.functions.time import HOUR, MEASUREMENT_PERIOD
+from tracetide.functions.numeric import power_of_two_floor
+from tracetide.functions.records import duration, has_duration, known
+from tracetide.functions.time import HOUR, MEASUREMENT_PERIOD, period_no
 from tracetide.operators.components import connected_components
-from tracetide.operators.grid import TickGrid
-from tracetide.operators.intervals import meetings, merge_intervals
-from tracetide.operators.joins import lookup_table, reshuffled
+from tracetide.operators.grid import TickGrid, tick_from
+from tracetide.operators.intervals import attach_periods, meetings, merge_intervals
+from tracetide.operators.joins import lookup_table
+from tracetide.operators.records import stack
 from tracetide.sources.workspace import materialize
 
-_PAIR = ["job_a", "job_b"]
+_PAIR = ["member_a", "member_b"]
 # A slice of this many ticks holds few distinct intervals, however many records fall into it.
 _TICKS_PER_SLICE = 64
 
@@ -26,32 +30,34 @@ def shared_time(usage: DataFrame) -> DataFrame:
     )
 
 
-def close_links(usage: DataFrame, grid: TickGrid, min_ticks: int, min_share: float) -> DataFrame:
+def close_links(usage: DataFrame, grid: TickGrid, min_ticks: int, min_share: float, crowd_size: int = 16) -> DataFrame:
     """Links between jobs that share a machine at ``min_ticks`` or more, and at ``min_share`` of each one's ticks.
 
-    The result connects the same jobs as all such links would, but leaves out some that others imply: jobs with
-    exactly the same stays are linked to the first of them, which alone is compared with the rest. Records are
-    widened to whole steps and merged, so two jobs that stay together for days make one row, not one per tick.
+    The result connects exactly the jobs that all such links would, but leaves out many that others imply:
+
+    1. Where ``crowd_size`` or more jobs have like stays, each is compared with the first of them alone. Those
+       found to be linked form crowds, and pairs within a crowd are never formed.
+    2. Crowds and single jobs are compared, if their lengths are near enough. For two single jobs that decides it.
+    3. A crowd meets others for at least as long as any of its jobs does. So only where a crowd passes the test as
+       a whole are its jobs compared.
+
+    Records are widened to whole steps and merged, so two jobs that stay together for days make one row.
     """
     if not 0 <= min_share <= 1:
         raise ValueError(f"the share must lie between 0 and 1, not {min_share!r}")
-    slice_length, min_shared = _TICKS_PER_SLICE * grid.step, min_ticks * grid.step
+    slice_length = _TICKS_PER_SLICE * grid.step
     stays = _stays(usage.where(grid.is_hit()).withColumns(grid.whole_steps()), slice_length)
-    jobs = _lasting_jobs(stays, min_shared, slice_length)
-    leads = F.col("job_id") == F.col("first_twin")
-    twins = jobs.where(~leads).select("first_twin", "job_id")
-
-    members = stays.join(lookup_table(jobs.where(leads).select("job_id", "present")), "job_id")
-    together = meetings(members.withColumn("member", F.struct("job_id", "present")), "machine_id", "member", grid.step)
-    lengths = ["member_a.present", "member_b.present"]
-    needed = F.greatest(min_share * F.greatest(*lengths), F.lit(min_shared))
-    # Two jobs whose lengths differ too much cannot be linked, which rules out most meetings at once.
-    candidates = together.where(F.least(*lengths) >= needed).withColumns(
-        {"job_a": F.col("member_a.job_id"), "job_b": F.col("member_b.job_id"), "needed": needed}
-    )
-    pairs = merge_intervals(candidates, _PAIR, maxima=["needed"], slice_length=slice_length).groupBy(*_PAIR)
-    judged = pairs.agg((F.sum(duration()) >= F.max("needed")).alias("is_linked"))
-    return judged.where("is_linked").select(*_PAIR).union(twins)
+    members = materialize(_with_member(stays, min_ticks * grid.step, min_share, slice_length))
+
+    certain = materialize(_as_links(_long_enough(_meetings_with_firsts(members, grid, crowd_size), slice_length)))
+    if certain.isEmpty():
+        return _as_links(_compared(members, grid))
+    teamed = materialize(_with_team(members, certain))
+    team_stays = merge_intervals(teamed, ["machine_id", "team"], slice_length=slice_length)
+    passed = materialize(_compared(materialize(team_stays.withColumnRenamed("team", "member")), grid))
+    has_crowd = F.col("member_a.is_crowd") | F.col("member_b.is_crowd")
+    within_passed = _long_enough(_meetings_across(passed.where(has_crowd), teamed, slice_length), slice_length)
+    return stack(certain, _as_links(passed.where(~has_crowd)), _as_links(within_passed))
 
 
 def job_groups(links: DataFrame) -> DataFrame:
@@ -67,13 +73,92 @@ def _stays(usage: DataFrame, slice_length: int) -> DataFrame:
     return materialize(merge_intervals(usage.where(known(*keys)), keys, slice_length=slice_length))
 
 
-def _lasting_jobs(stays: DataFrame, min_present: int, slice_length: int) -> DataFrame:
-    """Jobs that are ``present`` on machines for long enough, each with the least job that has the same stays."""
+def _with_member(stays: DataFrame, min_shared: int, min_share: float, slice_length: int) -> DataFrame:
+    """The stays of jobs that last long enough, each with what decides its job's links as ``member``.
+
+    Jobs whose lengths lie more than one class apart cannot be linked.
+    """
     anywhere = merge_intervals(stays, ["job_id"], slice_length=slice_length)
     presence = anywhere.groupBy("job_id").agg(F.sum(duration()).alias("present"))
-    # 128 bits that do not depend on the order of the stays.
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "machine_id", "start_time", "end_time")) for seed in (1, 2)]
-    footprints = stays.groupBy("job_id").agg(F.struct(*halves).alias("footprint"))
-    jobs = materialize(presence.where(F.col("present") >= min_present).join(footprints, "job_id"))
-    firsts = jobs.groupBy("footprint").agg(F.min("job_id").alias("first_twin"))
-    return jobs.join(reshuffled(firsts, "footprint"), "footprint")
+    class_width = math.log(1.01 / min_share) if min_share else math.inf
+    member = F.struct(
+        "job_id",
+        F.floor(F.ln("present") / class_width).alias("length_class"),
+        "present",
+        F.greatest(min_share * F.col("present"), F.lit(min_shared)).alias("needed"),
+        F.lit(False).alias("is_crowd"),
+    )
+    lasting = lookup_table(presence.where(F.col("present") >= min_shared))
+    return stays.join(lasting, "job_id").select("machine_id", "start_time", "end_time", member.alias("member"))
+
+
+def _with_team(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Add a ``team``: the member itself, or one that stands for all of its crowd and class at their most lenient."""
+    crowds = lookup_table(connected_components(links, "job_a", "job_b"))
+    placed = members.join(crowds, F.col("member.job_id") == F.col("node"), "left")
+    classed = placed.withColumn("length_class", F.col("member.length_class"))
+    limits = classed.where(known("component")).groupBy("component", "length_class").agg(
+        F.max("member.present").alias("present"), F.min("member.needed").alias("needed")
+    )
+    crowd = F.expr("struct(component AS job_id, length_class, present, needed, true AS is_crowd)")
+    team = F.when(known("component"), crowd).otherwise(F.col("member"))
+    limited = classed.join(lookup_table(limits), ["component", "length_class"], "left")
+    return limited.select(*members.columns, team.alias("team"))
+
+
+def _in_bands(members: DataFrame) -> DataFrame:
+    """Each stay in two bands, so that those of the same or of neighbouring length classes share one."""
+    return members.withColumn("band", F.explode(F.expr("array(member.length_class, member.length_class + 1)")))
+
+
+def _meetings_with_firsts(members: DataFrame, grid: TickGrid, crowd_size: int) -> DataFrame:
+    """Stays are alike if they fill the same aligned block of ticks, of a size between a quarter and all of them."""
+    size, n_ticks = F.col("size"), power_of_two_floor(period_no(duration(), grid.step))
+    sizes = F.array(n_ticks * grid.step, F.shiftright(n_ticks, 1) * grid.step)
+    sized = _in_bands(members).withColumn("size", F.explode(F.array_remove(sizes, 0)))
+    first, last = tick_from("start_time", grid.start, size), F.col("end_time") - size
+    blocks = sized.withColumn("block", F.explode(F.when(first <= last, F.sequence(first, last, size))))
+    cell = ["machine_id", "band", "size", "block"]
+    firsts = blocks.groupBy(*cell).agg(F.min(_stay()).alias("a"), F.count("*").alias("n"))
+    crowded = lookup_table(firsts.where(F.col("n") >= crowd_size))
+    return _overlaps(blocks.select(*cell, _stay().alias("b")).join(crowded, cell).where("a != b"))
+
+
+def _compared(members: DataFrame, grid: TickGrid) -> DataFrame:
+    """The pairs of members, not of one crowd, that meet for long enough. The band is part of the join's key."""
+    placed = _in_bands(members).withColumn("place", F.struct("machine_id", "band"))
+    together = meetings(placed, "place", "member", grid.step).where(
+        "place.band = greatest(member_a.length_class, member_b.length_class) AND member_a.job_id != member_b.job_id"
+    )
+    return _long_enough(together, _TICKS_PER_SLICE * grid.step)
+
+
+def _meetings_across(team_pairs: DataFrame, teamed: DataFrame, slice_length: int) -> DataFrame:
+    slices = attach_periods(teamed, slice_length).select("machine_id", "period", "team", _stay())
+    left, right = (slices.toDF("machine_id", "period", f"member_{side}", side) for side in "ab")
+    return _overlaps(team_pairs.join(left, "member_a").join(right, ["machine_id", "period", "member_b"]))
+
+
+def _stay() -> Column:
+    return F.struct("member", "start_time", "end_time")
+
+
+def _overlaps(stay_pairs: DataFrame) -> DataFrame:
+    return stay_pairs.selectExpr(
+        "a.member AS member_a",
+        "b.member AS member_b",
+        "greatest(a.start_time, b.start_time) AS start_time",
+        "least(a.end_time, b.end_time) AS end_time",
+    ).where(has_duration())
+
+
+def _long_enough(together: DataFrame, slice_length: int) -> DataFrame:
+    """The pairs whose meetings, on whichever machines, cover as much time as both need."""
+    needed = F.greatest("member_a.needed", "member_b.needed")
+    possible = together.where(F.least("member_a.present", "member_b.present") >= needed)
+    pairs = merge_intervals(possible, _PAIR, slice_length=slice_length).groupBy(*_PAIR)
+    return pairs.agg(F.sum(duration()).alias("shared")).where(F.col("shared") >= needed).drop("shared")
+
+
+def _as_links(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("member_a.job_id AS job_a", "member_b.job_id AS job_b")

@@ -1,30 +1,33 @@
-"""Jobs with similar daily patterns, found without comparing every job with every other."""
+"""Jobs with similar daily patterns, found without comparing every job with every other.
 
-import math
-from collections.abc import Callable, Iterator
-from functools import partial
+The search is nearest-neighbour descent (Dong, Charikar and Li, "Efficient k-nearest neighbor graph construction for
+generic similarity measures", 2011): two neighbours of one job are likely to be neighbours of each other.
+"""
+
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from tracetide.functions.numeric import hash_bucket, is_positive
+from tracetide.functions.numeric import is_positive
 from tracetide.functions.records import duration, has_duration, known
 from tracetide.functions.time import hour_of_day
-from tracetide.operators.joins import lookup_table
+from tracetide.operators.scans import running_sum, sorted_scan
+from tracetide.session import shuffle_width
 from tracetide.sources.workspace import materialize
 
-# Smaller cells would cost more in shuffling than they save in arithmetic.
-_MIN_CELL_SIZE = 128
-# Bounds on what is broadcast, and on the block of similarities that one call holds.
-_MAX_CELLS = 32_768
-_TILE_SIZE = 2_048
-# The floor of a job that does not have its k neighbours yet: below any cosine.
-_NO_FLOOR = -math.inf
-_MATCHES = pa.schema({"job_id": pa.int64(), "other_job_id": pa.int64(), "similarity": pa.float64()})
+_N_CURVES = 4
+_CURVE_BITS = 8
+# The floor of a job that does not have all its neighbours yet: below any cosine.
+_NO_FLOOR = -2.0
+# A rise in similarity that rounding cannot explain.
+_LEAST_GAIN = 1e-12
+_GROUPS_AT_ONCE = 1_024
+_MATCHES = "job_id bigint, other_job_id bigint, similarity double"
 
 
 def daily_profiles(usage: DataFrame, min_hours: int) -> DataFrame:
@@ -44,105 +47,109 @@ def daily_profiles(usage: DataFrame, min_hours: int) -> DataFrame:
     )
 
 
-def most_similar(profiles: DataFrame, k: int, reach: float = 0.5, tile_size: int = _TILE_SIZE) -> DataFrame:
-    """For each job, ``k`` other jobs of greatest cosine ``similarity``, as ``other_job_id``.
-
-    Space is divided into cells around sampled profiles. A job first searches its own cell. The k-th best
-    similarity there is its floor, and gives the radius within which anything better must lie. It then searches
-    every other cell whose border is nearer than ``reach`` times that radius. A reach of 1 is exact; the
-    default finds about 99% of the true neighbours.
+def most_similar(
+    profiles: DataFrame,
+    k: int,
+    *,
+    tile_size: int = 128,
+    breadth: int = 20,
+    tolerance: float = 0.02,
+    n_compared: Accumulator | None = None,
+) -> DataFrame:
+    """For each job, ``k`` other jobs of nearly greatest cosine ``similarity``, as ``other_job_id``.
+
+    Jobs are first sorted along a few space-filling curves, and compared within tiles of about ``tile_size``. Each
+    keeps its best ``breadth``. Then every job's neighbours are compared with each other, again and again, until a
+    pass improves at most the share ``tolerance`` of the result. A pass costs the same for each job, however many
+    jobs there are. ``n_compared`` is raised by the number of cosines taken.
     """
-    points = materialize(profiles.withColumn("floor", F.lit(_NO_FLOOR)))
-    # Of many jobs with one profile, k + 1 are enough to give anybody k neighbours.
-    copies = Window.partitionBy(F.transform("vector", lambda value: F.round(value * 1e9).cast("long")))
-    numbered = points.withColumn("copy_no", F.row_number().over(copies.orderBy("job_id")))
-    indexed = materialize(numbered.where(F.col("copy_no") <= k + 1))
-    centres = _sample_centres(indexed.where(F.col("copy_no") == 1))
-    members = _route(indexed.drop("copy_no"), centres, _own_cell)
-
-    nearby = materialize(_best(_search(_route(points, centres, _own_cell), members, k, tile_size), k))
-    floors = nearby.groupBy("job_id").agg(F.when(F.count("*") == k, F.min("similarity")).alias("found"))
-    raised = points.join(floors, "job_id", "left").withColumn("floor", F.coalesce("found", "floor")).drop("found")
-    visitors = _route(raised, centres, partial(_cells_in_reach, reach=reach))
-    return _best(nearby.unionByName(_search(visitors, members, k, tile_size)), k)
-
-
-def _sample_centres(points: DataFrame) -> Broadcast:
-    n_points = points.count()
-    n_cells = min(_MAX_CELLS, math.isqrt(n_points), math.ceil(n_points / _MIN_CELL_SIZE))
-    sampled = points.orderBy(F.xxhash64("job_id"), "job_id").take(n_cells)
-    return points.sparkSession.sparkContext.broadcast(np.array([point.vector for point in sampled]))
-
-
-def _route(points: DataFrame, centres: Broadcast, choose_cells: Callable) -> DataFrame:
-    """Each point once for every ``cell`` that is chosen for it."""
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    points, breadth = materialize(profiles), max(breadth, 2 * k)
+    found = _within_tiles(points, max(tile_size, breadth + 1), breadth, n_compared)
+    graph = materialize(_best(found.withColumn("is_new", F.lit(True)), breadth))
+    while (graph.where(F.col("place") <= k).agg(F.avg(F.col("is_new").cast("int"))).first()[0] or 0) > tolerance:
+        found = _among_neighbours(graph, points, breadth, n_compared).withColumn("is_new", F.lit(True))
+        graph = materialize(_best(graph.drop("place").withColumn("is_new", F.lit(False)).unionByName(found), breadth))
+    return graph.where(F.col("place") <= k).drop("place", "is_new")
+
+
+def _within_tiles(points: DataFrame, tile_size: int, breadth: int, n_compared: Accumulator | None) -> DataFrame:
+    means = points.select(F.posexplode("vector")).groupBy("pos").agg(F.round(F.avg("col"), 6))
+    centre, n_tiles = np.array([mean for _, mean in sorted(means.collect())]), points.count() // tile_size
+
+    @F.arrow_udf("array<binary>")
+    def positions(vectors: pa.Array) -> pa.Array:
+        curves = [_z_order(_matrix(vectors) - centre, seed) for seed in range(_N_CURVES)]
+        return pa.array(zip(*curves), pa.list_(pa.binary()))
+
+    placed = points.select("*", F.posexplode(positions("vector")).alias("curve", "position"))
+    numbered = sorted_scan(placed, ["curve"], ["position", "job_id"], number=running_sum(F.lit(1)))
+    # The last tile takes in the remainder, so that no job is left with too few others.
+    tile = F.least(F.floor((F.col("number") - 1) / tile_size), F.lit(n_tiles - 1))
+    members = numbered.withColumns({"group": F.struct("curve", tile), "floor": F.lit(_NO_FLOOR), "is_new": F.lit(True)})
+    return _compare_within_groups(members, breadth, n_compared)
+
+
+def _among_neighbours(graph: DataFrame, points: DataFrame, breadth: int, n_compared: Accumulator | None) -> DataFrame:
+    """A job's group holds its neighbours, and the closest ``breadth`` of the jobs that have it as theirs."""
+    inward = _best(graph.select("other_job_id", "job_id", "similarity", "is_new").toDF(*graph.columns[:4]), breadth)
+    members = graph.union(inward).selectExpr("job_id AS group", "other_job_id AS job_id", "is_new")
+    floors = graph.where(F.col("place") == breadth).selectExpr("job_id", "similarity AS floor")
+    described = materialize(points.join(floors, "job_id", "left").fillna({"floor": _NO_FLOOR}))
+    return _compare_within_groups(members.join(described, "job_id"), breadth, n_compared)
+
+
+def _compare_within_groups(members: DataFrame, breadth: int, n_compared: Accumulator | None) -> DataFrame:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n_rows = _TILE_SIZE**2 // len(centres.value)
-            for first in range(0, len(batch), n_rows):
-                block = batch.slice(first, n_rows)
-                rows, cells = choose_cells(block, centres.value)
-                yield block.take(rows).append_column("cell", pa.array(cells))
-
-    return materialize(points.mapInArrow(route, f"{points.schema.toDDL()}, cell bigint"))
-
+            for first in range(0, len(batch), _GROUPS_AT_ONCE):
+                counts, *found = zip(*_compare(batch["members"][first : first + _GROUPS_AT_ONCE], breadth))
+                if n_compared is not None:
+                    n_compared.add(sum(counts))
+                matches = pa.table(list(map(np.concatenate, found)), ["job_id", "other_job_id", "similarity"])
+                distinct = matches.group_by(["job_id", "other_job_id"]).aggregate([("similarity", "max")])
+                yield from distinct.rename_columns({"similarity_max": "similarity"}).to_batches()
 
-def _own_cell(points: pa.RecordBatch, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.arange(len(points)), (_matrix(points["vector"]) @ centres.T).argmax(axis=1)
+    # The work is far more than the rows suggest, so the width is named to keep Spark from merging partitions.
+    groups = members.repartition(shuffle_width(members.sparkSession), "group").groupBy("group")
+    listed = groups.agg(F.collect_list(F.struct("job_id", "vector", "floor", "is_new")).alias("members"))
+    return listed.select("members").mapInArrow(compare, _MATCHES)
 
 
-def _cells_in_reach(points: pa.RecordBatch, centres: np.ndarray, reach: float) -> tuple[np.ndarray, ...]:
-    """Another cell lies beyond the plane halfway between its centre and the point's own centre."""
-    closeness = _matrix(points["vector"]) @ centres.T
-    own = closeness.argmax(axis=1)
-    between_centres = np.maximum(_distance(centres[own] @ centres.T), 1e-12)
-    to_border = (closeness.max(axis=1, keepdims=True) - closeness) / between_centres
-    to_border[np.arange(len(own)), own] = np.inf
-    return np.nonzero(to_border < reach * _distance(points["floor"].to_numpy())[:, None])
+def _compare(groups: pa.ListArray, breadth: int) -> Iterable[tuple]:
+    """For each group: the cosines taken, and the jobs, other jobs and similarities that beat the job's floor.
 
-
-def _search(visitors: DataFrame, members: DataFrame, k: int, tile_size: int) -> DataFrame:
-    """Compare each cell's visitors with its members. A crowded cell is cut into rows and columns of tiles."""
-    n_tiles = F.ceil(F.count("*") / tile_size)
-    n_rows = visitors.groupBy("cell").agg(n_tiles.alias("n_rows"))
-    shapes = lookup_table(n_rows.join(members.groupBy("cell").agg(n_tiles.alias("n_columns")), "cell"))
-
-    def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
-        return (
-            side.join(shapes, "cell")
-            .withColumn(own, hash_bucket(f"n_{own}s", "job_id") + 1)
-            .withColumn(other, F.explode(F.sequence(F.lit(1), f"n_{other}s")))
-            .groupBy("cell", "row", "column")
-        )
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_tile(asking, offered, k) if len(asking) and len(offered) else _MATCHES.empty_table()
-
-    paired = tiles(visitors, "row", "column").cogroup(tiles(members, "column", "row"))
-    return paired.applyInArrow(search, from_arrow_schema(_MATCHES))
-
-
-def _search_tile(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
-    """Each asking job's ``k`` best among the offered ones, as far as they beat its floor."""
-    own_ids, other_ids = asking["job_id"].to_numpy(), offered["job_id"].to_numpy()
-    cosines = _matrix(asking["vector"].combine_chunks()) @ _matrix(offered["vector"].combine_chunks()).T
-    cosines[own_ids[:, None] == other_ids] = _NO_FLOOR
-    best = np.argpartition(-cosines, min(k, len(other_ids)) - 1, axis=1)[:, :k]
-    similarity = np.minimum(np.take_along_axis(cosines, best, axis=1), 1.0)
-    rows, places = np.nonzero(similarity > asking["floor"].to_numpy()[:, None])
-    return pa.table([own_ids[rows], other_ids[best[rows, places]], similarity[rows, places]], schema=_MATCHES)
+    Two members that are both old have met in an earlier pass.
+    """
+    members, offsets = groups.flatten(), groups.offsets.to_numpy()
+    ids, floors, is_new = (np.array(members.field(name)) for name in ("job_id", "floor", "is_new"))
+    vectors = _matrix(members.field("vector"))
+    for start, stop in pairwise(offsets - offsets[0]):
+        new_first = start + np.argsort(~is_new[start:stop], kind="stable")
+        rows = new_first[np.unique(ids[new_first], return_index=True)[1]]
+        taken = np.minimum(vectors[rows[is_new[rows]]] @ vectors[rows].T, 1.0)
+        cosines = np.full((len(rows), len(rows)), _NO_FLOOR)
+        cosines[is_new[rows]], cosines[:, is_new[rows]] = taken, taken.T
+        np.fill_diagonal(cosines, _NO_FLOOR)
+        best = np.argsort(-cosines, axis=1, kind="stable")[:, :breadth]
+        own, places = np.nonzero(np.take_along_axis(cosines, best, axis=1) > floors[rows, None] + _LEAST_GAIN)
+        yield taken.size, ids[rows[own]], ids[rows[best[own, places]]], cosines[own, best[own, places]]
+
+
+def _best(candidates: DataFrame, breadth: int) -> DataFrame:
+    distinct = candidates.groupBy("job_id", "other_job_id").agg(
+        F.max("similarity").alias("similarity"), F.every("is_new").alias("is_new")
+    )
+    place = F.row_number().over(Window.partitionBy("job_id").orderBy(F.desc("similarity"), "other_job_id"))
+    return distinct.withColumn("place", place).where(F.col("place") <= breadth)
 
 
-def _best(candidates: DataFrame, k: int) -> DataFrame:
-    closest_first = Window.partitionBy("job_id").orderBy(F.desc("similarity"), "other_job_id")
-    return candidates.withColumn("place", F.row_number().over(closest_first)).where(F.col("place") <= k).drop("place")
+def _z_order(offsets: np.ndarray, seed: int) -> list[bytes]:
+    """Each point's place on a randomly turned Z-order curve: its coordinates' first bits, then their second bits."""
+    rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(offsets.shape[1],) * 2))
+    coordinates = np.clip((offsets @ rotation + 1) * 2 ** (_CURVE_BITS - 1), 0, 2**_CURVE_BITS - 1).astype(np.uint8)
+    planes = np.unpackbits(coordinates[:, None, :], axis=1)
+    return [row.tobytes() for row in np.packbits(planes.reshape(len(offsets), -1), axis=1)]
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
-
-def _distance(similarity: np.ndarray) -> np.ndarray:
-    """The distance between two unit vectors with that cosine."""
-    return np.sqrt(np.maximum(2 - 2 * similarity, 0))

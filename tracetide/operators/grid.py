@@ -55,6 +55,12 @@ class TickGrid:
         """A grid without a last tick, for streams."""
         return cls(from_s * SECOND, _END_OF_TIME, step_micros(step_s))
 
+    def within(self, from_s: int | None, to_s: int | None) -> "TickGrid":
+        """The ticks of this grid from one second to before another. None leaves that end as it is."""
+        earliest = self.start if from_s is None else max(self.start, from_s * SECOND)
+        stop = self.stop if to_s is None else min(self.stop, to_s * SECOND)
+        return TickGrid(earliest + (self.start - earliest) % self.step, stop, self.step)
+
     @property
     def n_ticks(self) -> int:
         """The number of ticks, and so the most rows that any one series can have."""

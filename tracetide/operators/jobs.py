@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tracetide.functions.records import count_records, duration, extent, known, running_days, sums
 from tracetide.operators.grid import TickGrid, attach_ticks
+from tracetide.operators.series import on_every_tick
 from tracetide.schema import METRICS, TIME_COLUMNS
 
 
@@ -23,6 +24,13 @@ def profiles(usage: DataFrame, grid: TickGrid) -> DataFrame:
     return per_tick.select(*per_tick.columns[1:], "time_stamp")
 
 
+def gapless_profile(own: DataFrame, grid: TickGrid, job_id: int) -> DataFrame:
+    """The profile of one job's records with a row for every tick; counts are 0 where nothing is active."""
+    profile = profiles(own, grid)
+    filled = on_every_tick(profile, grid, ["n_task_index", "n_machine_id"])
+    return filled.withColumn("job_id", F.lit(job_id).cast("long")).select(*profile.columns)
+
+
 def job_ids(usage: DataFrame) -> DataFrame:
     """Every job once, however many files hold it."""
     return usage.select("job_id").distinct()

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tracetide.functions.numeric import finite
 from tracetide.functions.records import duration, extent, known
+from tracetide.functions.time import day_no
 from tracetide.operators.grid import TickGrid, attach_ticks
 from tracetide.operators.intervals import coverage
 from tracetide.operators.joins import lookup_table
 from tracetide.operators.loads import cpu_loads
 from tracetide.operators.scans import group_sum, lower_median
+from tracetide.schema import ID_COLUMNS, TASK_KEY
 
 
 def peak_concurrency(usage: DataFrame) -> DataFrame:
@@ -83,3 +85,26 @@ def cpi_by_load(usage: DataFrame, grid: TickGrid, bands_per_unit: int) -> DataFr
         F.col("cpi").alias("median_cpi"),
         F.try_divide("mai_total", "n_mai").alias("mean_mai"),
     )
+
+
+def overcommit_headroom(usage: DataFrame, grid: TickGrid) -> DataFrame:
+    """Per machine, day and ``resource``: the sum of its tasks' own peaks, the peak of their total, and the ratio.
+
+    Both peaks come from one aggregate over the tasks' loads, grouped by task and by tick at once.
+    """
+    loads = attach_ticks(usage.where(known(*ID_COLUMNS)), grid).groupBy(*ID_COLUMNS, "time_stamp").agg(
+        F.sum(finite("mean_cpu_usage")).alias("cpu"), F.sum(finite("canonical_memory_usage")).alias("memory")
+    )
+    by_resource = loads.unpivot([*ID_COLUMNS, "time_stamp"], ["cpu", "memory"], "resource", "load").where(known("load"))
+    cell, is_task = ["machine_id", "day_no", "resource"], F.col("time_stamp").isNull()
+    parts = (
+        by_resource.withColumn("day_no", day_no("time_stamp"))
+        .groupingSets([[*cell, *TASK_KEY], [*cell, "time_stamp"]], *cell, *TASK_KEY, "time_stamp")
+        .agg(F.max("load").alias("peak"), F.sum("load").alias("total"))
+    )
+    peaks = parts.groupBy(*cell).agg(
+        F.count_if(is_task).alias("n_tasks"),
+        F.sum(F.when(is_task, F.col("peak"))).alias("sum_of_peaks"),
+        F.max(F.when(~is_task, F.col("total"))).alias("joint_peak"),
+    )
+    return peaks.withColumn("overcommit_factor", F.try_divide("sum_of_peaks", "joint_peak"))

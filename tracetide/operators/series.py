@@ -83,7 +83,7 @@ def series_at_steps(usage: DataFrame, steps_s: Sequence[int]) -> DataFrame:
     return series.select(period_no(step, SECOND).cast("int").alias("step_s"), *SERIES_COLUMNS)
 
 
-def condense(usage: DataFrame, job_id: int | None = None) -> DataFrame:
+def condense(usage: DataFrame, job_id: int | None = None, file: str = "file_no") -> DataFrame:
     """Shrink a trace to rows that give the same file bounds and the same series at every step.
 
     Ticks fall on whole seconds, so records of one file that start and end within the same seconds can be
@@ -93,8 +93,8 @@ def condense(usage: DataFrame, job_id: int | None = None) -> DataFrame:
         is_own = F.col("job_id") == job_id
         usage = usage.withColumns({name: F.when(is_own, F.col(name)) for name in SERIES_METRICS})
     seconds = [next_border_no(name, SECOND) for name in TIME_COLUMNS]
-    condensed = usage.groupBy("file_no", *seconds).agg(*extent(), *sums(SERIES_METRICS))
-    return condensed.select("file_no", *TIME_COLUMNS, *SERIES_METRICS)
+    condensed = usage.groupBy(file, *seconds).agg(*extent(), *sums(SERIES_METRICS))
+    return condensed.select(file, *TIME_COLUMNS, *SERIES_METRICS)
 
 
 def time_weighted_series(usage: DataFrame, grid: TickGrid) -> DataFrame:

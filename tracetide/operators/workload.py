@@ -155,3 +155,26 @@ def _timed(usage: DataFrame) -> DataFrame:
 
 def _hours(rate: Column | str) -> Column:
     return F.coalesce(use_over_time(rate, HOUR), F.lit(0.0))
+
+
+def survival_curve(usage: DataFrame, margin: int) -> DataFrame:
+    """The Kaplan-Meier estimate of the share of jobs that run longer than each observed ``duration_s``.
+
+    A job that begins less than ``margin`` after the trace is left out, since its age is unknown. One that ends less
+    than ``margin`` before the trace is censored: it was at risk for that long, but was not seen to finish.
+    """
+    jobs = materialize(usage.where(known("job_id") & has_duration()).groupBy("job_id").agg(*extent()))
+    begins, ends = (F.lit(instant).cast("long") for instant in jobs.agg(*extent()).first())
+    is_censored = ends - F.col("end_time") < margin
+    by_duration = jobs.where(F.col("start_time") - begins >= margin).groupBy(
+        period_no(duration(), SECOND).alias("duration_s")
+    )
+    counts = by_duration.agg(F.count_if(~is_censored).alias("n_finished"), F.count_if(is_censored).alias("n_censored"))
+    seconds, n_finished, n_at_risk = F.col("duration_s"), F.col("n_finished"), F.col("n_at_risk")
+    n_jobs = n_finished + F.col("n_censored")
+    at_risk = scan(counts, [], [-seconds], magnitude_block(-seconds), n_at_risk=running_sum(n_jobs))
+    # Decimals add up without rounding, so the curve cannot rise where two blocks of the scan meet.
+    log_factor = F.when(n_finished < n_at_risk, F.log1p(-n_finished / n_at_risk)).otherwise(0).cast("decimal(24, 20)")
+    curve = scan(at_risk, [], [seconds], magnitude_block(seconds), log_survival=running_sum(log_factor))
+    survival = F.when(n_finished < n_at_risk, F.exp("log_survival")).otherwise(0.0)
+    return curve.select("duration_s", "n_at_risk", "n_finished", "n_censored", survival.alias("survival"))

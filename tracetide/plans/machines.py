@@ -123,3 +123,32 @@ CPI_READINGS_SQL = """
 SELECT job_id, machine_id, cpi FROM task_usage
 WHERE job_id IS NOT NULL AND machine_id IS NOT NULL AND isfinite(cpi) AND cpi > 0
 """
+
+
+def machine_overcommit_headroom(
+    spark: SparkSession, data_dir: str, *, step_s: int = defaults.MEASUREMENT_STEP_S
+) -> DataFrame:
+    """Show how far each machine can be overcommitted: per day, its tasks' own peaks against their joint peak."""
+    usage = read_usage(spark, data_dir)
+    return machines.overcommit_headroom(usage, TickGrid.covering(usage, step_s))
+
+
+MACHINE_OVERCOMMIT_HEADROOM_SQL = f"""
+WITH loads AS (
+    SELECT machine_id, {sql.period_no("time_stamp", 86_400)} AS day_no, resource, job_id, task_index, time_stamp,
+        sum(reading) AS task_load
+    FROM (
+        SELECT *, unnest(['cpu', 'memory']) AS resource, unnest([mean_cpu_usage, canonical_memory_usage]) AS reading
+        FROM ({sql.grid(defaults.MEASUREMENT_STEP_S)}) JOIN task_usage ON {sql.ACTIVE}
+    ) WHERE isfinite(reading) AND job_id IS NOT NULL AND task_index IS NOT NULL AND machine_id IS NOT NULL GROUP BY ALL
+), own AS (
+    SELECT machine_id, day_no, resource, count(*) AS n_tasks, sum(peak) AS sum_of_peaks
+    FROM (SELECT machine_id, day_no, resource, job_id, task_index, max(task_load) AS peak FROM loads GROUP BY ALL)
+    GROUP BY ALL
+), joint AS (
+    SELECT machine_id, day_no, resource, max(total) AS joint_peak
+    FROM (SELECT machine_id, day_no, resource, time_stamp, sum(task_load) AS total FROM loads GROUP BY ALL) GROUP BY ALL
+)
+SELECT *, sum_of_peaks / nullif(joint_peak, 0) AS overcommit_factor
+FROM own JOIN joint USING (machine_id, day_no, resource)
+"""

@@ -133,3 +133,22 @@ SELECT job_id, n_bursts, period_us, count(*) FILTER (abs(gap - period_us) <= per
     5 * n_regular >= 4 * (n_bursts - 1) AS is_periodic
 FROM periods JOIN bursts USING (job_id) GROUP BY job_id, n_bursts, period_us
 """
+
+
+def job_survival_curve(spark: SparkSession, data_dir: str, *, margin_s: int = 300) -> DataFrame:
+    """Estimate how long jobs run, allowing for those that the end of the trace cuts off."""
+    return workload.survival_curve(read_usage(spark, data_dir), margin_s * SECOND)
+
+
+JOB_SURVIVAL_CURVE_SQL = f"""
+WITH jobs AS (
+    SELECT (max(end_time) - min(start_time)) // 1000000 AS duration_s,
+        max(max(end_time)) OVER () - max(end_time) < 300e6 AS censored
+    FROM {sql.TIMED_JOBS} GROUP BY job_id QUALIFY min(start_time) - min(min(start_time)) OVER () >= 300e6
+), counts AS (
+    SELECT duration_s, (sum(count(*)) OVER (ORDER BY duration_s DESC))::BIGINT AS n_at_risk,
+        count(*) FILTER (NOT censored) AS n_finished, count(*) FILTER (censored) AS n_censored
+    FROM jobs GROUP BY duration_s
+)
+SELECT *, product(1 - n_finished / n_at_risk) OVER (ORDER BY duration_s) AS survival FROM counts
+"""

@@ -12,7 +12,7 @@ from tracetide.llm.encoding import tokenizer_file
 from tracetide.llm.token_counts import EDITS_TYPE, apply_edits, count_tokens
 
 WORD_BPE, BYTE_BPE = tokenizer_file("word_bpe_49k.json"), tokenizer_file("byte_bpe_50k.json")
-FRAGMENTS = [" ", " ", "  ", "\n", "\u00a0", "the", "ing", "'", "s", "ll", "7", ".", "é", "\u0301", "😀", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\u00a0's7.,é×\u0301😀", "  ", "the", "ing", "ll", "<|endoftext|>"]
 
 
 def counter(path):

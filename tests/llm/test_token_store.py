@@ -35,7 +35,8 @@ def assert_encodes_like_the_tokenizer(encoder, path, texts):
 
 @pytest.mark.parametrize("path", [WORD_BPE, BYTE_BPE])
 def test_encoding_by_pieces_changes_no_id_even_when_the_memo_overflows(path):
-    chance, alphabet = random.Random(0), [*"ab'sT1.é語Σ \n\t\r\x0b\x1c\x85\xa0\u0301\u2003\u2028\u3000\u1680’", " ", " "]
+    chance = random.Random(0)
+    alphabet = [*"ab'sT1.,!é×語Σ \n\t\r\x0b\x1c\x85\xa0\u0301\u2003\u2028\u3000\u1680’", " ", " "]
     encoder = Encoder(path, memo_bytes=2_000)
     assert_encodes_like_the_tokenizer(encoder, path, ODD_TEXTS[1:-1])
     for _ in range(3):

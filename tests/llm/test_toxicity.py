@@ -17,7 +17,7 @@ def terms_in(text):
 
 @pytest.mark.parametrize(
     "disguised",
-    ["SlimeAss!!", "5l1m3455", "s1imeass", "$l!me@$$", "ѕlіmеаѕѕ", "ｓｌｉｍｅａｓｓ", "slime\u200bass", "slimeass$$$"],
+    ["SlimeAss!!", "511m3455", "$l!me@$$", "ѕlіmеаѕѕ", "ｓｌｉｍｅａｓｓ", "slime\u200bass", "slimeass$$$"],
 )
 def test_disguises_are_folded(disguised):
     assert terms_in(f"you {disguised}, you") == ["slimeass"]

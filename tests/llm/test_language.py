@@ -30,6 +30,11 @@ def test_new_texts_are_named_whatever_their_case_and_as_wholes(spark, model):
     assert all(4_000 < len(content) <= 4_096 for content in model.dictionaries.values())
 
 
+def test_a_few_words_are_enough(spark, model):
+    found = verdicts(model, spark, [prose(seed, 4, "bb") for seed in range(600, 700)])
+    assert found.count(("bb", False)) >= 98
+
+
 def test_a_narrow_margin_is_rejected_but_still_named(spark, model):
     twins = LanguageIdentifier({"aa": model.dictionaries["aa"], "ab": model.dictionaries["aa"]})
     assert verdicts(twins, spark, [prose(500, 40)]) == [("aa", True)]

@@ -22,6 +22,8 @@ _MAX_MODEL_BYTES = 128 << 20
 _MAX_WORD_BYTES = 1024
 # A long text would soon refer to itself rather than to the dictionary, so it is compressed in stretches.
 _STRETCH_BYTES = 2048
+# Zstandard stores what hardly shrinks as it is, which would tie all languages on a short text. Padding shrinks.
+_PADDING = b" " * 64
 
 
 @dataclass
@@ -76,7 +78,7 @@ class LanguageIdentifier:
         words = Words.split(pc.utf8_lower(texts), ALPHABETIC)
         plain = pc.binary_join(as_lists(words.values, words.bounds), " ").cast(pa.binary())
         sizes = np.zeros((len(texts), len(self._compressors)), np.int64)
-        for row, text in enumerate(plain.to_pylist()):
+        for row, text in enumerate(b" " + bare + _PADDING for bare in plain.to_pylist()):
             stretches = [text[start : start + _STRETCH_BYTES] for start in range(0, len(text), _STRETCH_BYTES)]
             sizes[row] = [sum(map(len, map(compressor.compress, stretches))) for compressor in self._compressors]
         return sizes

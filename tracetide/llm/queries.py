@@ -20,7 +20,7 @@ from tracetide.llm.simhash import near_duplicate_groups
 from tracetide.llm.tables import in_fold, read_corpus_table
 from tracetide.llm.token_store import TokenStore
 from tracetide.llm.toxicity import Lexicon
-from tracetide.operators.joins import lookup_table
+from tracetide.operators.joins import lookup_table, sifted
 from tracetide.sources.workspace import fresh_folder, staged
 
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
@@ -160,8 +160,9 @@ def nearest_vectors(
 
 
 def _labelled(rows: DataFrame, data_dir: str, label: str, held_out: Column) -> DataFrame:
+    """The training rows with their label. Even labels too many to broadcast shuffle few unlabelled rows."""
     labels = read_corpus_table(rows.sparkSession, data_dir, "labels").where(~held_out & F.col(label).isNotNull())
-    return rows.join(lookup_table(labels.select("doc_id", label)), "doc_id")
+    return sifted(rows, labels.select("doc_id")).join(lookup_table(labels.select("doc_id", label)), "doc_id")
 
 
 def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:

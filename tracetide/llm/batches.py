@@ -45,11 +45,11 @@ def per_text(function: Callable[..., Sequence], fields: str, *columns: Column) -
     return F.arrow_udf(apply, spark_type).asNondeterministic()(whole_text(), *columns)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in slices of whole texts, so that working arrays stay small however long the texts are."""
     for batch in batches:
         batch = batch.set_column(batch.schema.get_field_index("text"), "text", batch["text"].cast(pa.string()))
-        for start, stop in portions(pc.binary_length(batch["text"]).to_numpy(), _SLICE_BYTES):
+        for start, stop in portions(pc.binary_length(batch["text"]).to_numpy(), n_bytes):
             yield batch.slice(start, stop - start)
 
 

@@ -13,9 +13,12 @@ from tracetide.llm.arrays import as_lists, as_strings, bounds_of, flat_lists, fl
 
 _MEMO_BYTES = 32 << 20
 _PIECES_PER_CALL = 256
-# Every kind of neighbour that tokenizers treat in their own way, around every kind of white space.
-_PROBE_WORDS = ("The", "end.", "it's", "'s", "42", "?!", "é", "\u0301", "語", "\u00a0")
-_PROBES = ["".join(parts) for parts in product(_PROBE_WORDS, (*string.whitespace, "  ", "\n\n", "\r\n"), _PROBE_WORDS)]
+# Every kind of neighbour that tokenizers treat in their own way, around every kind of white space and punctuation.
+_PROBE_WORDS = ("The", "end.", "it's", "s", "'s", "42", "?!", "é", "\u0301", "語", "\u00a0")
+_PROBES = [
+    *map("".join, product(_PROBE_WORDS, (*string.whitespace, "  ", "\n\n", "\r\n"), _PROBE_WORDS)),
+    *map("".join, product(["The"], string.punctuation, _PROBE_WORDS)),
+]
 # The last byte but one of the white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
@@ -28,9 +31,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, encoding each distinct piece once.
 
-    A piece ends where white space begins, since no pre-token reaches across that border. The tokenizer is probed
-    for this: if line breaks can join a token only spaces are used, and if spaces can, texts stay whole. The ids
-    of pieces that recur are remembered, up to a fixed number of bytes. The file is read only where this is made.
+    A piece ends where white space begins or punctuation follows a letter, since no pre-token reaches across such
+    a border. The tokenizer is probed for this, and gets fewer kinds of border if it fails, down to whole texts. The
+    ids of pieces that recur are remembered, up to a fixed number of bytes. The file is read only where this is made.
     """
 
     def __init__(self, path: str, memo_bytes: int = _MEMO_BYTES):
@@ -40,7 +43,9 @@ class Encoder:
         self._memo_bytes = memo_bytes
         self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
         self._uses = np.zeros(0, np.int32)
-        self._breaks = next(filter(self._keeps_ids, (string.whitespace, " ")), "")
+        in_added_tokens = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        kinds = (string.whitespace + string.punctuation, string.whitespace, " ")
+        self._breaks = next(filter(self._keeps_ids, (set(kind) - set(in_added_tokens) for kind in kinds)), set())
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds of each text's."""
@@ -83,20 +88,24 @@ class Encoder:
             lengths += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
         return as_lists(np.array(ids, np.uint32), bounds_of(lengths))
 
-    def _keeps_ids(self, breaks: str) -> bool:
+    def _keeps_ids(self, breaks: set[str]) -> bool:
         pieces, _ = _cut_before(breaks, pa.array(_PROBES))
         whole = [token for text in _PROBES for token in self._tokenizer.encode(text, add_special_tokens=False).ids]
         return self._encode_each(pieces.to_pylist()).flatten().to_pylist() == whole
 
 
-def _cut_before(breaks: str, texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut before each of the ``breaks`` that follows a character which is certain not to be white space."""
+def _cut_before(breaks: set[str], texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """Cut before the ``breaks``: white space after what is certain to be none, and punctuation after A to Z."""
     data, text_bounds = flat_strings(texts)
-    places = np.flatnonzero(data[1:] <= ord(" ")) + 1
+    places = np.flatnonzero(_is_among(data[1:], breaks)) + 1
     last = data[places - 1]
-    may_be_wide_space = (last >= 0x80) & np.isin(data[places - 2], _WIDE_SPACE_BYTES)
+    may_be_space = (last <= ord(" ")) | (last >= 0x80) & np.isin(data[places - 2], _WIDE_SPACE_BYTES)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[places] = np.isin(data[places], list(breaks.encode())) & (last > ord(" ")) & ~may_be_wide_space
+    is_cut[places] = np.where(data[places] <= ord(" "), ~may_be_space, _is_among(last, set(string.ascii_letters)))
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     return as_strings(data, cuts), np.searchsorted(cuts, text_bounds)
+
+
+def _is_among(data: np.ndarray, chars: set[str]) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(bytes(chr(byte) in chars for byte in range(256))), bool)

@@ -34,6 +34,8 @@ _CHUNK_SCHEMA = (
 )
 _PIECE_SCHEMA = "doc_id long, start long, n_tokens long, piece_start long, ids binary"
 _ID_TYPE = np.dtype("<u4")
+# Bytes of text. Each call of the encoder goes through all that it remembers, so few large calls are cheaper.
+_ENCODED_AT_ONCE = 6 << 20
 # The planes are compressed already. Small row groups keep a reader's batch of wide rows small.
 _CHUNK_FILE_OPTIONS = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.block.size": 16 << 20}
 
@@ -138,7 +140,7 @@ class TokenStore:
 
 
 def _encoded(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[tuple[int, np.ndarray]]:
-    for part in text_slices(batches):
+    for part in text_slices(batches, _ENCODED_AT_ONCE):
         ids, bounds = encoder.encode(part["text"])
         ended = np.insert(ids, bounds[1:], end_id)
         yield from zip(part["doc_id"].to_pylist(), np.split(ended, bounds[1:-1] + np.arange(1, len(part))))

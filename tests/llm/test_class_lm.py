@@ -80,7 +80,11 @@ def test_pair_counts_stay_whole_when_memory_runs_over(monkeypatch):
     parts = zip(np.split(units, 20), np.split(partners, 20), np.ones((20, 30), int))
     rows = [row for batch in summed_pairs(parts) for row in batch.to_pylist()]
     assert [row["unit"] for row in rows] == list(range(12))
-    found = {(row["unit"], partner): count for row in rows for partner, count in zip(row["partners"], row["counts"])}
+    found = {
+        (row["unit"], partner): count
+        for row in rows
+        for partner, count in zip(np.frombuffer(row["partners"], np.int32), np.frombuffer(row["counts"], np.int64))
+    }
     assert found == Counter(zip(units, partners))
 
 

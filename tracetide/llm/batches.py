@@ -51,6 +51,9 @@ def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = _SLICE_BYTES)
         batch = batch.set_column(batch.schema.get_field_index("text"), "text", batch["text"].cast(pa.string()))
         for start, stop in portions(pc.binary_length(batch["text"]).to_numpy(), n_bytes):
             yield batch.slice(start, stop - start)
+        # A worker outlives its tasks, and its allocators would otherwise each keep the most that any task needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:

@@ -5,20 +5,22 @@ those of Martin, Liermann and Ney, "Algorithms for bigram and trigram word clust
 are numbered units. Unit 0 is the border between texts, and has class 0 to itself.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracetide.llm.arrays import as_lists, flat_lists, owners_of, portions, run_bounds
+from tracetide.llm.arrays import as_strings, flat_strings, owners_of, portions, run_bounds
 from tracetide.sources.workspace import staged
 
-PAIR_SCHEMA = "unit int, partners array<int>, counts array<long>"
-_PAIRS_IN_MEMORY = 1 << 20
+# Partners and counts are packed 32-bit and 64-bit integers, which Spark moves without looking at each.
+PAIR_SCHEMA = "unit int, partners binary, counts binary"
+_PAIRS_IN_MEMORY = 1 << 19
 _TASKS_PER_MERGE = 256
 _MAX_EXCHANGE_TASKS = 64
+_SHARES_OF_MOVES = (1, 1 / 2, 1 / 4, 1 / 16, 1 / 64, 0)
 
 
 def summed_pairs(parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -66,38 +68,38 @@ def exchange_clustering(neighbours: DataFrame, n_units: int, n_classes: int, max
     """The class of each unit, after at most ``max_passes`` over a :func:`neighbour_table`.
 
     In a pass, tasks find for each unit the class whose exchange raises the likelihood most. Moves made at once
-    can spoil each other, so they are checked together, and only the better half is tried if they fail. The
-    likelihood therefore never falls. Ties go to the lower class.
+    can spoil each other, so several shares of them are tried, from all down to the single best, and the share that
+    gives the highest likelihood is kept. The likelihood therefore rises in every pass. Ties go to the lower class.
     """
     classes = np.concatenate([[0], np.arange(n_units - 1) % (n_classes - 1) + 1])
-    bigrams = class_bigrams(neighbours, classes, n_classes)
+    (bigrams,) = class_bigrams(neighbours, [classes], n_classes)
     for _ in range(max_passes):
         moves = _best_moves(neighbours, classes, bigrams)
-        while len(moves):
-            moved = classes.copy()
-            moved[moves[:, 0]] = moves[:, 1]
-            moved_bigrams = class_bigrams(neighbours, moved, n_classes)
-            if log_likelihood(moved_bigrams) > log_likelihood(bigrams):
-                break
-            moves = moves[: len(moves) // 2]
         if not len(moves):
             break
-        classes, bigrams = moved, moved_bigrams
+        trials = [classes.copy() for _ in _SHARES_OF_MOVES]
+        for trial, share in zip(trials, _SHARES_OF_MOVES):
+            units, targets = moves[: max(int(share * len(moves)), 1)].T
+            trial[units] = targets
+        outcomes = zip(trials, class_bigrams(neighbours, trials, n_classes))
+        classes, bigrams = max(outcomes, key=lambda outcome: log_likelihood(outcome[1]))
     return classes
 
 
-def class_bigrams(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    """How often each class follows each class."""
+def class_bigrams(neighbours: DataFrame, assignments: Sequence[np.ndarray], n_classes: int) -> np.ndarray:
+    """How often each class follows each class, under each of several assignments of the units."""
+    shape = (len(assignments), n_classes, n_classes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bigrams = np.zeros((n_classes, n_classes))
-        for unit, after, _, n_loops in _profiles(batches, classes, n_classes):
-            bigrams[classes[unit]] += after
-            bigrams[classes[unit], classes[unit]] += n_loops
-        yield pa.record_batch({"bigrams": [bigrams.tobytes()]})
+        totals = np.zeros((len(assignments), n_classes**2))
+        for pairs in _flat_pairs(batches):
+            units, successors, counts = (column[pairs[1] < len(assignments[0])] for column in pairs)
+            for total, classes in zip(totals, assignments):
+                total += np.bincount(classes[units] * n_classes + classes[successors], counts, len(total))
+        yield pa.record_batch({"totals": [totals.tobytes()]})
 
-    per_task = [np.frombuffer(row.bigrams) for row in neighbours.mapInArrow(count, "bigrams binary").collect()]
-    return sum(per_task, np.zeros(n_classes**2)).reshape(n_classes, n_classes)
+    per_task = neighbours.mapInArrow(count, "totals binary").collect()
+    return sum((np.frombuffer(row.totals).reshape(shape) for row in per_task), np.zeros(shape))
 
 
 def log_likelihood(bigrams: np.ndarray) -> float:
@@ -147,7 +149,7 @@ def _profiles(batches: Iterable[pa.RecordBatch], classes: np.ndarray, n_classes:
     """Each unit, how often other units of each class come after and before it, and how often it follows itself."""
     columns = np.concatenate([classes, classes + n_classes])
     for batch in batches:
-        (partners, bounds), (counts, _) = flat_lists(batch["partners"]), flat_lists(batch["counts"])
+        bounds, partners, counts = _unpacked(batch)
         for unit, start, stop in zip(batch["unit"].to_pylist(), bounds, bounds[1:]):
             sides = np.bincount(columns[partners[start:stop]], counts[start:stop], 2 * n_classes).reshape(2, -1)
             n_loops = counts[start:stop][partners[start:stop] == unit].sum()
@@ -157,17 +159,23 @@ def _profiles(batches: Iterable[pa.RecordBatch], classes: np.ndarray, n_classes:
 
 def _flat_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     for batch in batches:
-        for start, stop in portions(batch["partners"].value_lengths().to_numpy(), _PAIRS_IN_MEMORY):
+        for start, stop in portions(np.diff(_unpacked(batch)[0]), _PAIRS_IN_MEMORY):
             rows = batch.slice(start, stop - start)
-            partners, bounds = flat_lists(rows["partners"])
-            yield rows["unit"].to_numpy()[owners_of(bounds)], partners, flat_lists(rows["counts"])[0]
+            bounds, partners, counts = _unpacked(rows)
+            yield rows["unit"].to_numpy()[owners_of(bounds)], partners, counts
+
+
+def _unpacked(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bounds of the rows, and their partners and counts end to end."""
+    (partners, bounds), (counts, _) = flat_strings(rows["partners"]), flat_strings(rows["counts"])
+    return bounds // 4, partners.view(np.int32), counts.view(np.int64)
 
 
 def _pair_rows(codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    units, partners = (codes >> 32).astype(np.int32), codes.astype(np.int32)
-    bounds = run_bounds(units)
-    columns = {"unit": units[bounds[:-1]], "partners": as_lists(partners, bounds), "counts": as_lists(counts, bounds)}
-    return pa.record_batch(columns)
+    units = (codes >> 32).astype(np.int32)
+    bounds, columns = run_bounds(units), {"partners": codes.astype(np.int32), "counts": counts}
+    packed = {name: as_strings(values, bounds * values.itemsize).view(pa.binary()) for name, values in columns.items()}
+    return pa.record_batch({"unit": units[bounds[:-1]], **packed})
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:

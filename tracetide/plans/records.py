@@ -8,17 +8,19 @@ from tracetide.operators import records
 from tracetide.operators.grid import TickGrid, attach_ticks
 from tracetide.plans import defaults, sql
 from tracetide.schema import INTEGER_COLUMNS, METRICS, SERIES_METRICS, TASK_KEY
+from tracetide.session import child_session
 from tracetide.sources.results import Results
 from tracetide.sources.sinks import write_table
 from tracetide.sources.tables import read_usage
 
 _INSTANT = defaults.INSTANT_S * SECOND
+_SUMS = ", ".join(f"sum({name}) AS {name}" for name in SERIES_METRICS)
 
 RESOURCES_AT_INSTANT = f"""
 WITH active AS (SELECT * FROM usage WHERE start_time <= :instant AND end_time > :instant)
-SELECT 'all' AS scope, {sql.SUMS}, CAST(:instant AS BIGINT) AS time_stamp FROM active
+SELECT 'all' AS scope, {_SUMS}, CAST(:instant AS BIGINT) AS time_stamp FROM active
 UNION ALL
-SELECT 'job', {sql.SUMS}, CAST(:instant AS BIGINT) FROM active WHERE job_id = :job_id
+SELECT 'job', {_SUMS}, CAST(:instant AS BIGINT) FROM active WHERE job_id = :job_id
 """
 
 
@@ -95,8 +97,12 @@ def sql_over_view(
     instant_s: int = defaults.INSTANT_S,
     job_id: int = defaults.JOB_ID,
 ) -> DataFrame:
-    """Answer SQL text over the trace. The text may use ``:instant``, in microseconds, and ``:job_id``."""
-    return records.run_sql(read_usage(spark, data_dir), view_name, text, instant=instant_s * SECOND, job_id=job_id)
+    """Answer SQL text over the trace. The text may use ``:instant``, in microseconds, and ``:job_id``.
+
+    The view lives in a session of its own, so calls at the same time cannot replace each other's.
+    """
+    usage = read_usage(child_session(spark, {}), data_dir)
+    return records.run_sql(usage, view_name, text, instant=instant_s * SECOND, job_id=job_id)
 
 
 SQL_OVER_VIEW_SQL = f"""

@@ -47,6 +47,13 @@ def test_a_contradicted_index_rules_out_no_file(series_by_index, index):
     assert series_by_index(index, step_s=600) == [(600, 0.75, 1), (1_200, 6.0, 1)]
 
 
+def test_a_file_without_records_keeps_its_line_in_the_index(spark, tmp_path):
+    folder = write_input_folder(tmp_path / "input", [record(0, 1.5), record(7, None, file_no=2)])
+    (tmp_path / "input/part-00001-of-00500.csv").touch()
+    assert indexed_folder_series(spark, folder, results_dir=str(tmp_path)).count() == 1
+    assert (tmp_path / "bounds/by_name.csv").read_text() == "0.0,1.5\n,\n7.0,\n"
+
+
 def test_a_bad_step_is_rejected_first(spark):
     with pytest.raises(ValueError, match="positive whole number"):
         indexed_folder_series(spark, "nowhere", step_s=0.5)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # For each file's number, as text, its count of rows and their checksum.
@@ -33,7 +33,7 @@ def of_files(usage: DataFrame, files: Iterable[str | int]) -> DataFrame:
     return usage.where(f"file_no IN ({numbers})" if numbers else "false")
 
 
-def listing_stamp(usage: DataFrame) -> int | None:
-    """A checksum of the names, sizes and times of the files behind a DataFrame. None of them is opened."""
-    listing = usage.sparkSession.read.format("binaryFile").load(usage.inputFiles())
+def listing_stamp(spark: SparkSession, folder: str) -> int | None:
+    """A checksum of the names, sizes and times of the files below a folder. None of them is opened."""
+    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

@@ -205,8 +205,9 @@ def time_range_series(
     """
     grid = TickGrid.between(from_s, to_s, step_s)
     trace = IndexedTrace(spark, state_dir or fresh_folder(spark, "indexed_trace"))
-    usage = read_usage(spark, data_dir)
-    trace.store(usage, listing_stamp(usage))
+    # The stamp is taken first, so a file that arrives in between makes the next run look again.
+    stamp = listing_stamp(spark, data_dir)
+    trace.store(read_usage(spark, data_dir), stamp)
     return series.resource_series(trace.read_range(grid.start, grid.stop), grid)
 
 

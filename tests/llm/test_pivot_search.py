@@ -32,6 +32,7 @@ CASES = {
     "tied": dict(enumerate(np.random.default_rng(1).integers(-2, 3, (300, 3)).tolist())),
     "one_third_copies": clustered(200) | dict.fromkeys(range(200, 300), [50] * 16),
     "odd": {0: [], 1: [0, 0], 2: [3], 3: [1, 2, 3], 4: [2**62, 1], 10: [-(2**62), 1], 20: [2**53 + 1], -10: [-1, -1]},
+    "finer_than_a_float": {number: [10**9 * (number % 2) + number % 7, number % 5] for number in range(120)},
     "alone": {0: [1, 2]},
 }
 

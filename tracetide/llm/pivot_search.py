@@ -20,8 +20,8 @@ from tracetide.llm.arrays import as_lists, flat_lists
 from tracetide.sources.workspace import staged
 
 _LEAST_SCORE, _GREATEST_SCORE = -(2**63), 2**63 - 1
-# Far more than the relative rounding error of a squared distance, so that a limit is never too low.
-_SLACK = 1e-10
+# Several times the relative error that 32-bit pivot distances can leave in a limit, so that it is never too low.
+_SLACK = 1e-6
 _HIT_SCHEMA = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
 _TILE = ("cell", "block", "query_group")
 
@@ -131,12 +131,15 @@ class Block:
 
     def __init__(self, rows: pa.Table):
         self._ids, self._norms = rows["vec_id"].to_numpy(), rows["norm"].to_numpy()
-        self._vectors, self._distances = _matrix(rows["vector"]), _matrix(rows["distances"]).T.copy()
+        self._vectors = _matrix(rows["vector"])
+        self._distances = np.ascontiguousarray(_matrix(rows["distances"]).T, np.float32)
+        self._gaps = np.empty_like(self._distances)
         self.n_scored = 0
 
     def best(self, query: dict, k: int) -> list[tuple[int, int]]:
         """The ids and scores of the best ``k`` rows at or above the query's ``floor``."""
-        least_distances = np.abs(self._distances - np.array(query["distances"])[:, None]).max(axis=0)
+        np.subtract(self._distances, np.array(query["distances"], np.float32)[:, None], out=self._gaps)
+        least_distances = np.abs(self._gaps, out=self._gaps).max(axis=0).astype(np.float64)
         limits = _score_limits(self._norms, query["norm"], least_distances, max(query["distances"]))
         floor, vector = query["floor"], np.array(query["vector"][: self._vectors.shape[1]], np.int64)
         waiting = np.flatnonzero((limits >= floor) & (self._ids != query["vec_id"]))
@@ -154,9 +157,9 @@ class Block:
 
     def _scores(self, rows: np.ndarray, vector: np.ndarray, norm: float) -> np.ndarray:
         self.n_scored += len(rows)
-        candidates = self._vectors[rows, : len(vector)]
+        candidates = self._vectors.take(rows, axis=0)[:, : len(vector)]
         if norm * self._norms[rows].max() < _GREATEST_SCORE / 2:
-            return candidates @ vector
+            return np.einsum("ij,j->i", candidates, vector)
         unbounded = candidates.astype(object) @ vector.astype(object)
         return np.clip(unbounded, _LEAST_SCORE, _GREATEST_SCORE).astype(np.int64)
 

@@ -4,7 +4,8 @@ A token's probability is that of its class after the classes before it, times th
 Tokens are runs without ASCII white space, with A-Z lower-cased, and then one end token per text.
 
 The vocabulary grows with the corpus, so it stays a table. Its head is broadcast. Any other word finds its class
-by its ending and its exact count by a join, which has no hot key of the training texts left in it.
+by its ending and its exact count by a join. The frequent training words thus stay out of that join, and it has
+the shape in which Spark splits a word that is frequent only in the scored texts.
 """
 
 from collections.abc import Iterator

@@ -92,7 +92,7 @@ class TokenStore:
                 row = (shard, offset, len(ids), sum(map(len, planes)), plane_bits, planes, entries)
                 yield pa.record_batch([[value] for value in row], schema=schema)
 
-        # Ranges can end between the texts of one id, so an id that many rows share is split too.
+        # Ranges can end between texts of one id that begin differently, so an id that many share is split too.
         shards = documents.select("doc_id", whole_text()).repartitionByRange("doc_id", F.left("text", F.lit(32)))
         chunks = shards.sortWithinPartitions("doc_id", "text").mapInArrow(write_shard, _CHUNK_SCHEMA)
         chunks.write.options(**_CHUNK_FILE_OPTIONS).parquet(f"{path}/chunks")

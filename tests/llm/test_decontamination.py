@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_rows
-from tests.llm.corpora import CLASHING, ODD_ROWS, documents, prose, with_clashes, words_of
+from tests.llm.corpora import CLASHING, ODD_ROWS, documents, with_clashes, words_of
 from tracetide.llm import decontamination
 from tracetide.llm.decontamination import WindowSet, drop_contaminated, find_contamination
 from tracetide.llm.words import ALPHANUMERIC, Words

@@ -12,14 +12,19 @@ _VERSION_DIGITS = 6
 
 
 class FileSystem:
-    """The Hadoop file system that holds ``location``. It handles names and short notes, never records."""
+    """The Hadoop file system that holds ``location``. It handles names and short notes, never records.
 
-    def __init__(self, spark: SparkSession, location: str):
+    Notes that are ``editable`` get no hidden checksum file on a local disk, which editing them would invalidate.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, *, editable: bool = False):
         self._gateway = spark.sparkContext._gateway
         self._hadoop = self._gateway.jvm.org.apache.hadoop
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = self._hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(self._conf)
+        if editable and self._fs.getUri().getScheme() == "file":
+            self._fs = self._hadoop.fs.FileSystem.getLocal(self._conf).getRawFileSystem()
         self._claimed = set()
 
     def exists(self, path: str) -> bool:

@@ -11,7 +11,7 @@ from tests.comparing import assert_matches_sql, sql_of
 from tests.made_up import record, write_data_folder
 from tests.metering import metered
 from tracetide.models.long_jobs import opening_records
-from tracetide.operators import colocation, joins, records, series
+from tracetide.operators import colocation, joins, machines, records, requests, series
 from tracetide.operators.grid import TickGrid
 from tracetide.plans import all_jobs
 from tracetide.schema import SERIES_METRICS
@@ -35,6 +35,7 @@ def plan_of(capsys):
 def nothing_fits(spark, monkeypatch):
     """A session in which the test data counts as too large to broadcast, and its hot keys as skewed."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", 0)
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_SALT", 2)
     settings = {
         "spark.sql.shuffle.partitions": "16",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -45,6 +46,14 @@ def nothing_fits(spark, monkeypatch):
     return child_session(spark, settings)
 
 
+@pytest.fixture
+def unaided(spark, monkeypatch):
+    """A session in which Spark splits no hot key by itself, and a few hundred rows make a key hot."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", 100)
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_SALT", 200)
+    return child_session(spark, {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.enabled": "false"})
+
+
 def test_a_series_takes_one_scan_and_no_join_and_shuffles_only_partial_sums(spark, small_dir, plan_of):
     usage = read_usage(spark, small_dir)
     plan = plan_of(series.resource_series(usage, TickGrid.covering(usage, 600)))
@@ -97,6 +106,7 @@ def test_a_join_with_a_large_aggregate_lets_spark_split_a_hot_key(nothing_fits,
         "cpi_by_machine_load",
         "job_colocation_pairs",
         "refresh_series_after_resends",
+        "requested_series_batch",
     ],
 )
 def test_results_stay_the_same_when_nothing_can_be_broadcast(nothing_fits, hostile_dir, name):
@@ -157,3 +167,22 @@ def test_a_job_with_a_third_of_the_records_is_spread_when_openings_are_found(spa
     with metered(spark, tmp_path) as work:
         opening_records(usage, 300, 3_600).collect()
     assert work.most_in_a_task < 30_000 / 8
+
+
+def test_a_machine_with_a_third_of_the_records_at_one_tick_is_spread(unaided, tmp_path):
+    ids = ["if(id % 3 = 0, -1, id div 30) AS machine_id", "1L AS job_id", "id AS task_index"]
+    readings = ["0.0F AS mean_cpu_usage", "2.0F AS cpi", "1.0F AS mai"]
+    usage = unaided.range(30_000).selectExpr("0L AS start_time", "5L AS end_time", *ids, *readings)
+    with metered(unaided, tmp_path) as work:
+        assert machines.cpi_by_load(usage, TickGrid(0, 10, 10), 10).collect() == [(0, 30_000, 2.0, 2.0, 1.0)]
+    assert work.most_in_a_task < 30_000 / 6
+
+
+def test_requests_for_the_same_instant_are_spread(unaided, tmp_path):
+    readings = [f"2.0F AS {name}" for name in SERIES_METRICS]
+    usage = unaided.range(1).selectExpr("id AS job_id", "0L AS start_time", "5L AS end_time", *readings)
+    wanted = ["bigint(NULL) AS job_id", "1 AS step_s", "0L AS from_time", "1L AS to_time"]
+    checked = requests.check_requests(unaided.range(30_000).selectExpr("id AS request_id", *wanted), usage)
+    with metered(unaided, tmp_path) as work:
+        assert requests.serve_requests(checked, usage).groupBy("mean_cpu_usage").count().collect() == [(2.0, 30_000)]
+    assert work.most_in_a_task < 30_000 / 6

@@ -1,13 +1,18 @@
 """Ways to prepare one side of a join so that neither its size nor a hot key on the other side can hurt."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from tracetide.functions.numeric import hash_bucket
 from tracetide.sources.workspace import materialize
 
 # About 100 MB as a hash table of fixed-width values.
 MAX_BROADCAST_VALUES = 4_000_000
+# A key with more rows than this is split over several tasks.
+MAX_ROWS_PER_SALT = 1_000_000
 # The 64-bit words of a Bloom filter. With twenty million keys, it lets about one other row in fifteen through.
 _FILTER_WORDS = 2_000_000
 
@@ -22,6 +27,28 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(rows, rows.count())
 
 
+def lookup_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a table of fixed-width columns: by broadcast if its count proves it small, else by :func:`salted_join`."""
+    per_key = materialize(per_key)
+    if _is_small(per_key, per_key.count()):
+        return rows.join(F.broadcast(per_key), list(keys), how)
+    return salted_join(rows, per_key, keys, how)
+
+
+def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join that splits the hot keys of ``rows`` itself, whatever the session's settings.
+
+    The keys are counted first, which takes one more pass over ``rows``. A hot key's rows are dealt out by a hash
+    over as many salts as its count calls for, and its row of ``per_key`` is copied to each. Others have one salt.
+    """
+    keys, n_salts = list(keys), F.coalesce("_n_salts", F.lit(1))
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / MAX_ROWS_PER_SALT).alias("_n_salts"))
+    hot = lookup_table(sizes.where(n_salts > 1))
+    dealt = rows.join(hot, keys, "left").withColumn("_salt", hash_bucket(n_salts, *rows.columns))
+    copied = per_key.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_n_salts", "_salt")
+
+
 def reshuffled(per_key: DataFrame, key: str) -> DataFrame:
     """Prepare an aggregate for a join on its own key, more cheaply than :func:`lookup_table` does.
 
@@ -33,7 +60,7 @@ def reshuffled(per_key: DataFrame, key: str) -> DataFrame:
 
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
     """Mark a table with a proven bound on its rows for broadcast if that is safe, else for a shuffle."""
-    return rows.hint("broadcast" if max_rows * _n_values(rows.schema) <= MAX_BROADCAST_VALUES else "merge")
+    return rows.hint("broadcast" if _is_small(rows, max_rows) else "merge")
 
 
 def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -48,5 +75,9 @@ def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
 
 
+def _is_small(rows: DataFrame, max_rows: int) -> bool:
+    return max_rows * _n_values(rows.schema) <= MAX_BROADCAST_VALUES
+
+
 def _n_values(kind: DataType) -> int:
     return sum(_n_values(field.dataType) for field in kind) if isinstance(kind, StructType) else 1

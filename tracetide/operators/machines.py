@@ -8,7 +8,7 @@ from tracetide.functions.records import duration, extent, known
 from tracetide.functions.time import day_no
 from tracetide.operators.grid import TickGrid, attach_ticks
 from tracetide.operators.intervals import coverage
-from tracetide.operators.joins import lookup_table
+from tracetide.operators.joins import lookup_join
 from tracetide.operators.loads import cpu_loads
 from tracetide.operators.scans import group_sum, lower_median
 from tracetide.schema import ID_COLUMNS, TASK_KEY
@@ -62,11 +62,11 @@ def overload_episodes(usage: DataFrame, grid: TickGrid, threshold: float, min_ti
 def cpi_by_load(usage: DataFrame, grid: TickGrid, bands_per_unit: int) -> DataFrame:
     """Cycles and memory accesses per instruction, by the band of load on the machine at the same tick."""
     load_band = F.floor(F.col("cpu_load") * bands_per_unit).alias("load_band")
-    bands = lookup_table(cpu_loads(usage, grid, "machine_id").select("machine_id", "time_stamp", load_band))
+    cell = ["machine_id", "time_stamp"]
+    bands = cpu_loads(usage, grid, "machine_id").select(*cell, load_band)
     readings = usage.withColumns({"cpi": finite("cpi"), "mai": finite("mai")}).where(known("cpi"))
     histogram = (
-        attach_ticks(readings, grid)
-        .join(bands, ["machine_id", "time_stamp"])
+        lookup_join(attach_ticks(readings, grid).select(*cell, *TASK_KEY, "cpi", "mai"), bands, cell)
         .groupBy("load_band", "cpi")
         .agg(F.count("*").alias("count"), F.sum("mai").alias("mai_sum"), F.count("mai").alias("mai_count"))
     )

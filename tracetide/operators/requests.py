@@ -7,7 +7,7 @@ from tracetide.functions.records import extent, has_duration, is_active_at, meet
 from tracetide.functions.time import MEASUREMENT_PERIOD, SECOND, next_border_no, period_start
 from tracetide.operators.grid import horizon, spread_ticks
 from tracetide.operators.intervals import attach_periods
-from tracetide.operators.joins import lookup_table
+from tracetide.operators.joins import lookup_table, salted_join
 from tracetide.schema import SERIES_COLUMNS, SERIES_METRICS, TIME_COLUMNS
 
 _RANGE = ("first_tick", "tick_limit")
@@ -33,13 +33,13 @@ def serve_requests(checked: DataFrame, usage: DataFrame) -> DataFrame:
 
     Each distinct pair of a job and an instant is answered once, however many requests ask for it. Records are
     added up by interval first, and meet only the instants in their own few minutes, which also spreads the
-    cluster and any huge job over many tasks.
+    cluster and any huge job over many tasks. So are the requests spread that ask for the same instant.
     """
     accepted = checked.where(F.col("reason").isNull()).select("request_id", "job_id", "step_s", *_RANGE)
     step = F.col("step_s").cast("long") * SECOND
     asked = spread_ticks(accepted, *map(F.col, _RANGE), step).select("request_id", _scope(), "time_stamp")
     instants = asked.select("scope", "time_stamp").distinct()
-    # Spark sizes the ticks by the small table they came from, and would broadcast them but for the hints.
+    # Spark sizes the ticks by the small table they came from, and would broadcast them but for the hint.
     probes = instants.withColumn("period", period_start("time_stamp", MEASUREMENT_PERIOD)).hint("merge")
     answers = (
         attach_periods(_wanted_intervals(accepted, usage), MEASUREMENT_PERIOD)
@@ -48,7 +48,7 @@ def serve_requests(checked: DataFrame, usage: DataFrame) -> DataFrame:
         .groupBy("scope", "time_stamp")
         .agg(*sums(SERIES_METRICS))
     )
-    served = asked.join(answers.hint("merge"), ["scope", "time_stamp"], "left")
+    served = salted_join(asked, answers, ["scope", "time_stamp"], "left")
     return served.select("request_id", *SERIES_COLUMNS)
 
 

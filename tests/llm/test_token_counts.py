@@ -46,7 +46,7 @@ def test_two_generations_of_random_edits_on_saved_trees(spark, tmp_path, path, l
     assert_rows([(row.doc_id, row.text, row.n_tokens_before, row.n_tokens) for row in edited], expected)
     for row in edited:
         assert row.token_tree.chars[1] == len(row.text)
-        for heap in row.token_tree:
+        for heap in (row.token_tree.chars, row.token_tree.tokens):
             assert all(heap[node] == heap[2 * node] + heap[2 * node + 1] for node in range(1, len(heap) // 2))
 
 
@@ -55,12 +55,26 @@ def test_only_the_surroundings_of_an_edit_are_encoded_again(spark):
     counted = count_tokens(documents(spark, [(1, text)]), BYTE_BPE)
     # The first half is overwritten for the test. It keeps its old count only if it is not read again.
     garbled = counted.withColumn("text", F.overlay("text", F.lit("#" * 100_000), 1))
+    tree = F.col("token_tree").withField("stamp", F.lit(count_tokens(garbled, BYTE_BPE).first().token_tree.stamp))
     edits = F.expr("array(struct(200000, 3, ' new words'))")
-    (row,) = apply_edits(garbled, BYTE_BPE, edits, F.col("token_tree")).collect()
+    (row,) = apply_edits(garbled, BYTE_BPE, edits, tree).collect()
     assert row.n_tokens == counter(BYTE_BPE)(text[:200_000] + " new words" + text[200_003:])
     assert 0 < row.n_reencoded < 300
 
 
+@pytest.mark.parametrize(("path", "change"), [(BYTE_BPE, F.upper), (WORD_BPE, F.col)])
+def test_a_tree_of_another_text_of_equal_length_or_another_tokenizer_is_not_trusted(spark, path, change):
+    counted = count_tokens(documents(spark, [(1, prose(0, 500))]), BYTE_BPE)
+    changed = counted.withColumns({"text": change("text"), "stale": F.col("n_tokens")})
+    (row,) = apply_edits(changed, path, F.lit(None), F.col("token_tree")).collect()
+    assert row.n_tokens == counter(path)(row.text) != row.stale
+
+
+def test_an_edited_tree_is_stamped_for_the_edited_text(spark):
+    edited = apply_edits(documents(spark, [(1, "one two")]), BYTE_BPE, F.expr("array(struct(0, 3, 'three'))"))
+    assert edited.first().token_tree.stamp == count_tokens(edited, BYTE_BPE).first().token_tree.stamp
+
+
 def test_odd_rows_are_counted(spark):
     counted, count = count_tokens(with_clashes(documents(spark, ODD_ROWS)), BYTE_BPE), counter(BYTE_BPE)
     assert_rows(counted.select("doc_id", "text", "n_tokens"), [(*row, count(row[1])) for row in ODD_ROWS])

@@ -8,10 +8,12 @@ character sums. Only those are encoded again, and the sums on their paths to the
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from tracetide.llm.arrays import bounds_of, flat_strings, owners_of, run_bounds
 from tracetide.llm.batches import per_text, shared, spare_name, with_fields
 from tracetide.llm.encoding import Encoder
 
-TREE_TYPE = "struct<chars: array<int>, tokens: array<int>>"
+TREE_TYPE = "struct<chars: array<int>, tokens: array<int>, stamp: long>"
 EDITS_TYPE = "array<struct<position: long, n_deleted: long, inserted: string>>"
 
 Leaf = tuple[int, int]
@@ -41,8 +43,8 @@ def apply_edits(
     the text. A null list, edit or position changes nothing, and other nulls mean none. An unedited null text
     stays null. ``n_reencoded`` counts the characters that the edits made it encode.
 
-    ``tree`` is the ``token_tree`` that an earlier call made for this text with this tokenizer. Where it is not
-    given, null, or for a text of another length, it is built first. Nothing is shuffled.
+    ``tree`` is the ``token_tree`` that an earlier call made. Its ``stamp`` is a hash of the text and the tokenizer's
+    file. Where the tree is not given, null, or for another text or tokenizer, it is built first. Nothing is shuffled.
     """
     name = spare_name()
     counted = _counted(documents, tokenizer_path, edits, F.lit(None) if tree is None else tree, leaf_bytes)
@@ -127,10 +129,14 @@ def _counted(documents: DataFrame, tokenizer_path: str, edits: Column, tree: Col
     if leaf_bytes < 1:
         raise ValueError("leaf_bytes must be positive")
     encoder = shared(documents.sparkSession, Encoder(tokenizer_path))
+    seed = xxhash.xxh64_intdigest(Path(tokenizer_path).read_bytes())
+
+    def stamp(text: str) -> int:
+        return xxhash.xxh64_intdigest(text.encode(), seed) >> 1
 
     def count(texts: pa.StringArray, edit_lists: pa.ListArray, saved: pa.StructArray) -> tuple:
         originals = texts.to_pylist()
-        trees = [_restored(sums, len(text)) for sums, text in zip(saved.to_pylist(), originals)]
+        trees = [_restored(sums, stamp(text)) for sums, text in zip(saved.to_pylist(), originals)]
         missing = np.flatnonzero([tree is None for tree in trees])
         for row, leaves in zip(missing, _leaves(encoder(), texts.take(missing), leaf_bytes)):
             trees[row] = SegmentTree.over(leaves)
@@ -142,15 +148,17 @@ def _counted(documents: DataFrame, tokenizer_path: str, edits: Column, tree: Col
             for span in own:
                 tree.refill(tree.leaf_at(span.start), next(recounted))
         n_reencoded = [sum(span.stop - span.start for span in own) for own in spans]
-        return edited, [tree.tokens[1] for tree in trees], list(map(vars, trees)), before, n_reencoded
+        stamps = [stamp(old if new is None else new) for old, new in zip(originals, edited)]
+        stamped = [vars(tree) | {"stamp": own} for tree, own in zip(trees, stamps)]
+        return edited, [tree.tokens[1] for tree in trees], stamped, before, n_reencoded
 
     fields = f"text string, n_tokens long, token_tree {TREE_TYPE}, n_tokens_before long, n_reencoded long"
     return per_text(count, fields, edits.cast(EDITS_TYPE), tree.cast(TREE_TYPE))
 
 
-def _restored(sums: dict | None, n_chars: int) -> SegmentTree | None:
-    fits = sums and sums["chars"] and sums["tokens"] and sums["chars"][1:2] == [n_chars]
-    return SegmentTree(**sums) if fits else None
+def _restored(sums: dict | None, stamp: int) -> SegmentTree | None:
+    fits = sums and sums["chars"] and sums["tokens"] and sums["stamp"] == stamp
+    return SegmentTree(sums["chars"], sums["tokens"]) if fits else None
 
 
 def _edit(text: str, tree: SegmentTree, edits: list[dict | None] | None) -> tuple[str | None, list[slice]]:

@@ -13,11 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracetide.llm.arrays import as_lists, bounds_of, flat_strings, owners_of, tally_pairs
 from tracetide.llm.batches import per_text, shared, text_slices, whole_text
+from tracetide.llm.model_files import read_model, write_model
 from tracetide.llm.word_classes import PAIR_SCHEMA, exchange_clustering, neighbour_table, summed_pairs
 from tracetide.llm.words import Words, count_words
 from tracetide.sources.workspace import staged
@@ -29,6 +30,7 @@ _MAX_TRANSITIONS = 1 << 24
 _LEAST_COUNT_TO_CLUSTER = 20
 # How many observations each distinct follower of a history adds to the weight of the shorter history.
 _BACKOFF_STRENGTH = 8
+_MODEL_ARRAYS = ("classes", "transitions", "class_tokens", "class_types")
 
 
 @dataclass(frozen=True)
@@ -103,6 +105,20 @@ class ClassModel:
         class_types[0] = min(class_tokens[0], 1)
         return cls(vocabulary, units, classes, _interpolated(ngrams), class_tokens, class_types)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ClassModel":
+        """The model that :meth:`save` wrote. Its vocabulary stays in that folder."""
+        saved = read_model(spark, path, cls)
+        head = pa.array(saved["words"], pa.string()), np.array(saved["counts"], np.int64)
+        units = Units(*head, saved["n_single"], saved["n_pools"])
+        return cls(saved["vocabulary"], units, **{name: np.array(saved[name]) for name in _MODEL_ARRAYS})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model, with its whole vocabulary, to a new folder."""
+        units = vars(self.units) | {"words": self.units.words.to_pylist()}
+        arrays = {name: getattr(self, name) for name in _MODEL_ARRAYS}
+        write_model(spark, path, type(self), units | arrays, vocabulary=self.vocabulary)
+
     def score(self, documents: DataFrame) -> DataFrame:
         """One row per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 

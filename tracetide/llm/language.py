@@ -7,12 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracetide.functions.numeric import hash_bucket
 from tracetide.llm.arrays import as_lists
 from tracetide.llm.batches import per_text, shared, whole_text, with_fields
+from tracetide.llm.model_files import read_model, write_model
 from tracetide.llm.words import ALPHABETIC, Words, count_words
 from tracetide.operators.joins import lookup_table
 from tracetide.sources.workspace import staged
@@ -59,6 +60,16 @@ class LanguageIdentifier:
         contents = dict(_commonest_words(counts, dictionary_bytes).collect())
         return cls({language: contents.get(number, "").encode() for number, language in enumerate(languages)})
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageIdentifier":
+        """The identifier that :meth:`save` wrote."""
+        return cls({language: words.encode() for language, words in read_model(spark, path, cls)["dictionaries"]})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the dictionaries, in their order, to a new folder."""
+        dictionaries = [(language, words.decode()) for language, words in self.dictionaries.items()]
+        write_model(spark, path, type(self), {"dictionaries": dictionaries})
+
     def identify(self, documents: DataFrame, min_margin: float = 0.005) -> DataFrame:
         """Add ``lang_pred``, its ``score``, and whether the document is ``rejected``.
 

@@ -12,11 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracetide.functions.numeric import hash_bucket, is_finite
 from tracetide.llm.arrays import as_lists, flat_lists
+from tracetide.llm.model_files import read_model, write_model
 from tracetide.sources.workspace import staged
 
 _LEAST_SCORE, _GREATEST_SCORE = -(2**63), 2**63 - 1
@@ -66,11 +67,17 @@ class PivotIndex:
         sample = _usable(vectors).orderBy(F.xxhash64("vec_id"), "vector").limit(sample_size).toArrow()
         pivots = _farthest_first(_matrix(sample["vector"]).astype(np.float64), n_pivots)
         table = staged(_measured(vectors, pivots), "pivot-table")
-        distances = [F.col("distances")[pivot] for pivot in range(len(pivots))]
-        extremes = [F.array(*map(extreme, distances)) for extreme in (F.min, F.max)]
-        summary = table.groupBy("cell").agg(F.count("*"), F.max("norm"), *extremes).collect()
-        cells = {cell: Cell(size, norm, np.array(low), np.array(high)) for cell, size, norm, low, high in summary}
-        return cls(table, pivots, cells)
+        return cls(table, pivots, _cells(table, len(pivots)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PivotIndex":
+        """The index that :meth:`save` wrote. Its table stays in that folder."""
+        saved = read_model(spark, path, cls)
+        return cls(saved["table"], np.array(saved["pivots"]), _cells(saved["table"], len(saved["pivots"])))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the pivots and the table to a new folder."""
+        write_model(spark, path, type(self), {"pivots": self.pivots}, table=self.table)
 
     def search(self, queries: DataFrame, k: int, *, block_rows: int = 8192) -> DataFrame:
         """For each query, the ``k`` candidates of other ids that score highest, or all if there are fewer.
@@ -198,6 +205,13 @@ def _measured(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     return distinct.withColumn("measured", measure("vector")).select("vec_id", "vector", "measured.*")
 
 
+def _cells(table: DataFrame, n_pivots: int) -> dict[int, Cell]:
+    distances = [F.col("distances")[pivot] for pivot in range(n_pivots)]
+    extremes = [F.array(*map(extreme, distances)) for extreme in (F.min, F.max)]
+    summary = table.groupBy("cell").agg(F.count("*"), F.max("norm"), *extremes).collect()
+    return {cell: Cell(size, norm, np.array(low), np.array(high)) for cell, size, norm, low, high in summary}
+
+
 def _farthest_first(points: np.ndarray, n_pivots: int) -> np.ndarray:
     """Distinct points, each as far as can be from those chosen before; the origin if there are none."""
     if not len(points):

@@ -5,15 +5,16 @@ own covariance captures that (Friedman, "Regularized discriminant analysis", 198
 """
 
 import string
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracetide.llm.arrays import as_lists, flat_strings, owners_of
 from tracetide.llm.batches import per_text, with_fields
+from tracetide.llm.model_files import read_model, write_model
 from tracetide.llm.words import Words
 
 # The kinds of character whose shares are measured. All other bytes are of kind 0.
@@ -98,6 +99,19 @@ class QualityClassifier:
             classes.append(Gaussian(mean, np.linalg.inv(np.linalg.cholesky(shrunk)), log_prior))
         return cls(*classes)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityClassifier":
+        """The classifier that :meth:`save` wrote. One that was fitted on other statistics is refused."""
+        saved = read_model(spark, path, cls)
+        if tuple(saved["statistics"]) != STATISTICS:
+            raise ValueError(f"{path} was fitted on other statistics: {saved['statistics']}")
+        classes = [{name: np.array(value) for name, value in saved[side].items()} for side in ("poor", "good")]
+        return cls(*[Gaussian(**values) for values in classes])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write both classes, with their factors, to a new folder."""
+        write_model(spark, path, type(self), {"statistics": STATISTICS, **asdict(self)})
+
     def probability(self, points: np.ndarray) -> np.ndarray:
         """The posterior probability of label 1 for each row of statistics."""
         return np.exp(-np.logaddexp(0, self.poor.log_density(points) - self.good.log_density(points)))

@@ -1,14 +1,18 @@
 """Runnable jobs that apply each operator to the whole of a corpus folder, and report on every row.
 
 Jobs that learn keep one fold of the documents out of training and mark it ``held_out``, so that their results
-show how they do on new text. A constant ``JOB_NAME_SQL`` states a job's result for DuckDB, where SQL can.
+show how they do on new text. They write what they learned to a new ``save_dir``, if one is given. Given such a
+folder as ``model_dir``, they apply it and learn nothing, so the corpus needs no labels.
+
+A constant ``JOB_NAME_SQL`` states a job's result for DuckDB, where SQL can.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracetide.llm.batches import Model
 from tracetide.llm.class_lm import ClassModel
 from tracetide.llm.decontamination import find_contamination
 from tracetide.llm.encoding import tokenizer_file
@@ -18,6 +22,7 @@ from tracetide.llm.pivot_search import PivotIndex, quantize
 from tracetide.llm.quality import QualityClassifier, with_statistics
 from tracetide.llm.simhash import near_duplicate_groups
 from tracetide.llm.tables import in_fold, read_corpus_table
+from tracetide.llm.token_counts import count_tokens
 from tracetide.llm.token_store import TokenStore
 from tracetide.llm.toxicity import Lexicon
 from tracetide.operators.joins import lookup_table, sifted
@@ -79,10 +84,22 @@ def benchmark_contamination(spark: SparkSession, data_dir: str, *, window: int =
     )
 
 
-def language_model_scores(spark: SparkSession, data_dir: str, *, order: int = 3, n_classes: int = 32) -> DataFrame:
+def language_model_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    order: int = 3,
+    n_classes: int = 32,
+    model_dir: str | None = None,
+    save_dir: str | None = None,
+) -> DataFrame:
     """Score every document with a class-based n-gram model, beside an add-one unigram model."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(7, 2)
-    model = ClassModel.fit(documents.where(~held_out), order=order, n_classes=n_classes)
+
+    def fit() -> ClassModel:
+        return ClassModel.fit(documents.where(~held_out), order=order, n_classes=n_classes)
+
+    model = _model(spark, ClassModel, fit, model_dir, save_dir)
     return model.score(documents).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -101,18 +118,40 @@ def simhash_groups(spark: SparkSession, data_dir: str, *, shingle_words: int = 3
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.3) -> DataFrame:
+def quality_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = 0.3,
+    model_dir: str | None = None,
+    save_dir: str | None = None,
+) -> DataFrame:
     """Score every document for quality with a regularised quadratic discriminant."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(5, 0)
     described = staged(with_statistics(documents).select("doc_id", "statistics"), "statistics")
-    model = QualityClassifier.fit(_labelled(described, data_dir, "quality", held_out), "quality")
+
+    def fit() -> QualityClassifier:
+        return QualityClassifier.fit(_labelled(described, data_dir, "quality", held_out), "quality")
+
+    model = _model(spark, QualityClassifier, fit, model_dir, save_dir)
     return _predictions(model.score(described), held_out, threshold)
 
 
-def language_predictions(spark: SparkSession, data_dir: str, *, min_margin: float = 0.005) -> DataFrame:
+def language_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_margin: float = 0.005,
+    model_dir: str | None = None,
+    save_dir: str | None = None,
+) -> DataFrame:
     """Name every document's language by compression, and mark those too close to call as rejected."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(4, 2)
-    identified = LanguageIdentifier.fit(documents.where(~held_out)).identify(documents, min_margin)
+
+    def fit() -> LanguageIdentifier:
+        return LanguageIdentifier.fit(documents.where(~held_out))
+
+    identified = _model(spark, LanguageIdentifier, fit, model_dir, save_dir).identify(documents, min_margin)
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
@@ -132,10 +171,28 @@ def source_mix(
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "n_copies")
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.5) -> DataFrame:
+def document_token_counts(spark: SparkSession, data_dir: str, *, tokenizer_path: str | None = None) -> DataFrame:
+    """Count every document's tokens, with the tree that keeps the count current through later edits."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    counted = count_tokens(documents, tokenizer_path or tokenizer_file(TOKENIZER))
+    return counted.select("doc_id", "n_tokens", "token_tree")
+
+
+def toxicity_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = 0.5,
+    model_dir: str | None = None,
+    save_dir: str | None = None,
+) -> DataFrame:
     """Score every document for toxicity with a weighted lexicon learned from the labels."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(5, 0)
-    lexicon = Lexicon.fit(_labelled(documents, data_dir, "toxic", held_out), "toxic")
+
+    def fit() -> Lexicon:
+        return Lexicon.fit(_labelled(documents, data_dir, "toxic", held_out), "toxic")
+
+    lexicon = _model(spark, Lexicon, fit, model_dir, save_dir)
     return _predictions(lexicon.score(documents), held_out, threshold)
 
 
@@ -152,11 +209,29 @@ FROM scores QUALIFY rank <= 5
 
 
 def nearest_vectors(
-    spark: SparkSession, data_dir: str, *, k: int = 5, query_every: int = 50, scale: float = 256.0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 5,
+    query_every: int = 50,
+    scale: float = 256.0,
+    model_dir: str | None = None,
+    save_dir: str | None = None,
 ) -> DataFrame:
     """Find the exact highest inner products among all embeddings, for each id divisible by ``query_every``."""
     vectors = quantize(read_corpus_table(spark, data_dir, "embeddings"), scale)
-    return PivotIndex.build(vectors).search(vectors.where(F.col("vec_id") % query_every == 0), k)
+    index = _model(spark, PivotIndex, lambda: PivotIndex.build(vectors), model_dir, save_dir)
+    return index.search(vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def _model(
+    spark: SparkSession, kind: type[Model], fit: Callable[[], Model], model_dir: str | None, save_dir: str | None
+) -> Model:
+    """The model in ``model_dir``, or else a newly fitted one; either is saved if there is a ``save_dir``."""
+    model = kind.load(spark, model_dir) if model_dir else fit()
+    if save_dir:
+        model.save(spark, save_dir)
+    return model
 
 
 def _labelled(rows: DataFrame, data_dir: str, label: str, held_out: Column) -> DataFrame:

@@ -3,17 +3,18 @@
 import re
 import unicodedata
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracetide.llm.batches import per_text, shared, with_fields
+from tracetide.llm.model_files import read_model, write_model
 from tracetide.llm.words import count_words
 from tracetide.sources.workspace import staged
 
@@ -142,6 +143,16 @@ class Lexicon:
         intercept, slope = _calibrate(folded, [with_weights("without_clean"), with_weights("without_toxic")])
         return replace(with_weights("weight"), intercept=intercept, slope=slope)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Lexicon":
+        """The lexicon that :meth:`save` wrote."""
+        saved = read_model(spark, path, cls)
+        return cls(**saved | {"exceptions": tuple(saved["exceptions"])})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the lexicon to a new folder, as JSON in which terms and exceptions can be edited by hand."""
+        write_model(spark, path, type(self), asdict(self))
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Add each text's ``score`` from 0 to 1, its ``n_matches``, and its distinct ``terms``, sorted.
 

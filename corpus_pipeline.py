@@ -3,10 +3,13 @@
 Each stage takes ``(spark, docs, sf_dir)``: a session, what the stage before it kept, and the corpus folder. All but
 the last return rows with the columns that they were given. Nulls, repeats and empty tables are treated as the
 operators in :mod:`tracetide.llm` describe.
+
+From the command line: ``spark-submit corpus_pipeline.py run CORPUS --store-dir TOKENS --work-dir WORK``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracetide.cli import main
 from tracetide.llm.decontamination import drop_contaminated
 from tracetide.llm.encoding import tokenizer_file
 from tracetide.llm.language import LanguageIdentifier
@@ -15,7 +18,9 @@ from tracetide.llm.queries import END_ID, MAX_EPOCHS, MIX_BUDGET, SOURCE_WEIGHTS
 from tracetide.llm.simhash import drop_near_duplicates
 from tracetide.llm.tables import read_corpus_table
 from tracetide.llm.token_store import TokenStore
-from tracetide.sources.workspace import fresh_folder, staged
+from tracetide.maintenance.intake import listing_stamp
+from tracetide.sources.filesystem import FileSystem
+from tracetide.sources.workspace import fresh_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +58,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents. Each reads the Parquet that the one before it wrote."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, *, store_dir: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each reads the Parquet that the one before it wrote.
+
+    With a ``work_dir``, a run that was stopped goes on after the last stage that it finished, unless an input file
+    has been added, removed or changed since. The token ids are always written anew, to a new ``store_dir``.
+    """
+    folder = f"{work_dir}/{_input_stamp(spark, sf_dir)}" if work_dir else fresh_folder(spark, "pipeline")
+    docs, files = read_corpus_table(spark, sf_dir, "documents"), FileSystem(spark, folder)
     *selecting, (_, store) = STAGES
     for name, stage in selecting:
-        docs = staged(stage(spark, docs, sf_dir), name)
+        if not files.exists(note := f"{folder}/{name}.done"):
+            output = files.claim(folder, name)
+            stage(spark, docs, sf_dir).write.parquet(output)
+            files.publish_text(note, output.rpartition("/")[2])
+        docs = spark.read.schema(docs.schema).parquet(f"{folder}/{files.read_text(note)}")
     return store(spark, docs, sf_dir, store_dir=store_dir)
+
+
+def _input_stamp(spark: SparkSession, sf_dir: str) -> str:
+    stamps = [listing_stamp(spark, f"{sf_dir}/{table}.parquet") or 0 for table in ("documents", "benchmark")]
+    return "-".join(f"{stamp % 2**64:016x}" for stamp in stamps)
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

@@ -2,6 +2,7 @@
 
 import duckdb
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
 from tests.comparing import assert_rows, sql_of
@@ -58,3 +59,29 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert [row.doc_id for row in manifest.orderBy("start").collect()] == kept["source_mixing"]
     reopened = TokenStore(spark, str(tmp_path / "store"))
     assert_rows(reopened.manifest(), corpus_pipeline.store_token_ids(spark, docs, folder))
+
+
+def test_a_stopped_pipeline_goes_on_unless_its_input_changed(spark, tmp_path, monkeypatch):
+    calls, failing = [], {"second"}
+
+    def stage_named(name, dropped_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(name)
+            return docs.where(f"doc_id <> {dropped_id} AND assert_true({name not in failing}) IS NULL")
+
+        return name, stage
+
+    def stored_ids():
+        calls.clear()
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, folder, work_dir=f"{tmp_path}/work").collect())
+
+    stages = [stage_named("first", 1), stage_named("second", 2), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    rows = [document_row((doc_id, prose(doc_id, 5))) for doc_id in range(5)]
+    folder = write_corpus(tmp_path, documents=rows[:4])
+    with pytest.raises(SparkRuntimeException):
+        stored_ids()
+    failing.clear()
+    assert (stored_ids(), calls) == ([0, 3], ["second"])
+    write_corpus(tmp_path, documents=rows)
+    assert (stored_ids(), calls) == ([0, 3, 4], ["first", "second"])

@@ -47,8 +47,11 @@ def test_odd_rows(unmerged, size):
     assert_rows(found, [(doc_id, signed(value), least) for doc_id, value, least in slow_components(ODD_ROWS, size)])
 
 
+@pytest.mark.parametrize("narrow", [False, True])
 @pytest.mark.parametrize("max_distance", [1, 3, 6])
-def test_every_spread_of_differing_bits_links_up_to_the_limit_and_no_further(unmerged, max_distance):
+def test_every_spread_of_differing_bits_links_just_up_to_the_limit(unmerged, monkeypatch, max_distance, narrow):
+    if narrow:
+        monkeypatch.setattr(simhash, "_MAX_SLICES", 0)
     chance, values = random.Random(max_distance), []
     for n_bits in (max_distance, max_distance + 1):
         spreads = [[8 * byte + chance.randrange(8) for byte in chosen] for chosen in combinations(range(8), n_bits)]
@@ -66,6 +69,28 @@ def test_crowds_and_chains_stay_whole_over_many_tiles_and_tasks(unmerged):
     assert_links(unmerged, crowd + chain + [centre] * 200, 3, slice_rows=40, links_per_task=500)
 
 
+def near_copies(n_copies, n_flips):
+    chance = random.Random(1)
+    centre = chance.getrandbits(64)
+    return [centre ^ sum(1 << bit for bit in chance.sample(range(0, 64, 2), n_flips)) for _ in range(n_copies)]
+
+
+def test_a_crowd_stays_whole_where_only_some_of_its_shards_are_narrowed(unmerged):
+    assert_links(unmerged, near_copies(700, 5) + near_copies(30, 4), 3, slice_rows=3)
+
+
+def test_narrowing_spares_most_of_the_pairs_in_a_crowd(spark, monkeypatch):
+    crowd = spark.createDataFrame([(signed(value),) for value in set(near_copies(20_000, 5))], "fingerprint long")
+
+    def n_meetings():
+        tiles = simhash._tiled(crowd, 3, slice_rows=8).groupBy("mask", "shared_bytes", "tile").count()
+        return tiles.selectExpr("sum(count * (count - 1) / 2)").first()[0]
+
+    narrowed = n_meetings()
+    monkeypatch.setattr(simhash, "_MAX_SLICES", 20_000)
+    assert narrowed < n_meetings() / 4
+
+
 def assert_links(spark, values, max_distance, **limits):
     prints = spark.createDataFrame([(signed(value),) for value in values], "fingerprint long")
     groups = slow_groups(values, max_distance)
@@ -74,7 +99,7 @@ def assert_links(spark, values, max_distance, **limits):
 
 
 def test_no_tile_holds_a_crowd(spark):
-    tiled = simhash._tiled(simhash._sharded(spark.range(3_000).toDF("fingerprint"), 3), slice_rows=100)
+    tiled = simhash._tiled(spark.range(3_000).toDF("fingerprint"), 3, slice_rows=100)
     assert max(row["count"] for row in tiled.groupBy("mask", "shared_bytes", "tile").count().collect()) < 300
 
 

@@ -7,11 +7,12 @@ shares, keeps the pairs that reach that minimum, and verifies their distance.
 One such list holds 1/256 of the corpus, so the index is sharded. A pair that reaches the minimum has at least
 half of it within one half of the fingerprint. A shard is the intersection of that many lists of one half: three,
 for a distance of 3, which makes eight entries per fingerprint and 134 million shards. The other positions are
-indexed and tallied within the shard. No pair is lost, at any size.
+indexed and tallied within the shard. A shard that a crowd of near copies fills is intersected with further lists,
+up to the whole minimum, which leaves only ``d`` bytes to vary. No pair is lost, at any size.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations, repeat
 
 import numpy as np
@@ -32,6 +33,8 @@ from tracetide.sources.workspace import materialize, staged
 _N_BYTES = 8
 _HASH_SEED = 42
 _PAIRS_AT_ONCE = 250_000
+# With more slices than this, tiling a shard would copy its entries about as often as narrowing it does.
+_MAX_SLICES = 8
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
 _TILE = ("mask", "shared_bytes", "tile")
 _LINK_SCHEMA = "node long, least long"
@@ -90,8 +93,9 @@ def linked_fingerprints(
     """Each ``fingerprint`` that has a link, with the least that it can reach as its ``group``.
 
     Copies enter the index once. A shard of more than ``slice_rows`` is cut into slices, and every two slices
-    meet in a tile of their own, so a crowd of near copies is spread over many tasks. Tasks pass on only a
-    spanning forest of the links they verify, and these forests are merged ``links_per_task`` at a time.
+    meet in a tile of their own, so a crowd of near copies is spread over many tasks. A shard of many slices is
+    first split into narrower ones. Tasks pass on only a spanning forest of the links they verify, and these
+    forests are merged ``links_per_task`` at a time.
     """
     if not 0 <= max_distance <= _N_BYTES - 2:
         raise ValueError(f"max_distance must be from 0 to {_N_BYTES - 2}")
@@ -109,7 +113,7 @@ def linked_fingerprints(
             yield _spanning_forest(*[column.to_numpy() for column in pa.concat_batches(held).columns])
 
     distinct = staged(prints.select("fingerprint").distinct(), "distinct-fingerprints")
-    tiled = _tiled(_sharded(distinct, max_distance), slice_rows).repartition(*_TILE).sortWithinPartitions(*_TILE)
+    tiled = _tiled(distinct, max_distance, slice_rows).repartition(*_TILE).sortWithinPartitions(*_TILE)
     links = materialize(tiled.mapInArrow(link, _LINK_SCHEMA))
     n_tasks = links.count() // links_per_task + 1
     merged = links.repartition(n_tasks).mapInArrow(merge, _LINK_SCHEMA)
@@ -122,19 +126,36 @@ def _with_group(prints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _sharded(distinct: DataFrame, max_distance: int) -> DataFrame:
-    """An entry for each of a fingerprint's shards: a ``mask`` of positions, and the ``shared_bytes`` under it."""
+    """An entry for each of a fingerprint's shards, with the ``mask`` of that shard's positions."""
     half, n_fixed = _N_BYTES // 2, math.ceil((_N_BYTES - max_distance) / 2)
     choices = [*combinations(range(half), n_fixed), *combinations(range(half, _N_BYTES), n_fixed)]
+    return distinct.withColumn("mask", F.explode(_masks(choices)))
+
+
+def _narrowed(entries: DataFrame, max_distance: int) -> DataFrame:
+    """The entries under every mask that extends their own to as many positions as a link must share."""
+    full, mask = _masks(combinations(range(_N_BYTES), _N_BYTES - max_distance)), F.col("mask")
+    extended = F.explode(F.filter(full, lambda wider: wider.bitwiseAND(mask) == mask))
+    return entries.select("fingerprint", extended.alias("mask")).distinct()
+
+
+def _masks(choices: Iterable[tuple[int, ...]]) -> Column:
     masks = [bytes(0xFF * (position in chosen) for position in range(_N_BYTES)) for chosen in choices]
-    literals = [F.lit(int.from_bytes(mask, "little", signed=True)).cast("long") for mask in masks]
-    entries = distinct.withColumn("mask", F.explode(F.array(*literals)))
-    return entries.withColumn("shared_bytes", F.expr("fingerprint & mask"))
+    return F.array(*[F.lit(int.from_bytes(mask, "little", signed=True)).cast("long") for mask in masks])
 
 
-def _tiled(entries: DataFrame, slice_rows: int) -> DataFrame:
+def _sliced(entries: DataFrame, slice_rows: int) -> DataFrame:
+    """Add the ``shared_bytes`` under each entry's mask, and the ``n_slices`` of the shard that these two name."""
+    entries = entries.withColumn("shared_bytes", F.expr("fingerprint & mask"))
     sizes = entries.groupBy("mask", "shared_bytes").agg(F.ceil(F.count("*") / slice_rows).alias("n_slices"))
     sliced = entries.join(lookup_table(sizes.where("n_slices > 1")), ["mask", "shared_bytes"], "left")
-    n_slices = F.coalesce("n_slices", F.lit(1))
+    return sliced.fillna({"n_slices": 1})
+
+
+def _tiled(distinct: DataFrame, max_distance: int, slice_rows: int) -> DataFrame:
+    wide, n_slices = _sliced(_sharded(distinct, max_distance), slice_rows), F.col("n_slices")
+    crowds = staged(_narrowed(wide.where(n_slices > _MAX_SLICES), max_distance), "crowded-shards")
+    sliced = wide.where(n_slices <= _MAX_SLICES).unionByName(_sliced(crowds, slice_rows))
     own, other = hash_bucket(n_slices, "fingerprint"), F.col("other")
     meetings = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), n_slices - 1)))
     tile = (F.least(own, other) * n_slices + F.greatest(own, other)).alias("tile")
@@ -146,22 +167,27 @@ def _verified_pairs(
     tiles: np.ndarray, masks: np.ndarray, values: np.ndarray, max_distance: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The linked fingerprints of each tile, found by tallying the posting lists that they share."""
-    lefts, rights = [], []
+    n_lacking, postings = _N_BYTES - max_distance - _n_bits(masks) // 8, []
     for shift in range(0, 8 * _N_BYTES, 8):
-        rows = np.flatnonzero(masks >> shift & 0xFF == 0)
-        lists = tiles[rows] << 8 | values[rows] >> shift & 0xFF
-        order = np.argsort(lists, kind="stable")
-        rows, lists, following = rows[order], lists[order], np.arange(1, len(rows) + 1)
-        n_later = np.searchsorted(lists, lists, side="right") - following
-        lefts.append(np.repeat(rows, n_later))
-        rights.append(rows[ranges(following, n_later)])
-    left, right, n_shared = tally_pairs(np.concatenate(lefts), np.concatenate(rights))
-    is_candidate = n_shared + _n_bits(masks)[left] // 8 >= _N_BYTES - max_distance
-    left, right = values[left[is_candidate]], values[right[is_candidate]]
+        rows = np.flatnonzero((n_lacking > 0) & (masks >> shift & 0xFF == 0))
+        postings.append(_listed_together(rows, tiles[rows] << 8 | values[rows] >> shift & 0xFF))
+    left, right, n_shared = tally_pairs(*np.hstack(postings))
+    tallied = np.stack([left, right])[:, n_shared >= n_lacking[left]]
+    # The lists that make up a narrowed shard reach the minimum by themselves.
+    rows = np.flatnonzero(n_lacking == 0)
+    left, right = values[np.hstack([tallied, _listed_together(rows, tiles[rows])])]
     is_link = _n_bits(left ^ right) <= max_distance
     return left[is_link], right[is_link]
 
 
+def _listed_together(rows: np.ndarray, lists: np.ndarray) -> np.ndarray:
+    """The pairs of rows that are in the same list, as an array of the earlier and an array of the later ones."""
+    order = np.argsort(lists, kind="stable")
+    rows, lists, following = rows[order], lists[order], np.arange(1, len(rows) + 1)
+    n_later = np.searchsorted(lists, lists, side="right") - following
+    return np.stack([np.repeat(rows, n_later), rows[ranges(following, n_later)]])
+
+
 def _spanning_forest(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """Links from each node straight to the least node of its component: as connected, but fewer than the nodes."""
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)

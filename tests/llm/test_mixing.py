@@ -67,6 +67,15 @@ def test_odd_rows_and_sources(unmerged):
     assert_rows(mixed, with_clashes(documents(unmerged, ODD_ROWS * 2)))
 
 
+def test_a_plan_of_some_columns_is_the_same_and_does_not_read_the_texts_again(spark):
+    rows = with_clashes(documents(spark, ODD_ROWS))
+    mix = Mix(cyclic_weights(rows, [1]), budget=1.5, max_epochs=2)
+    narrow = mix.plan(rows, keep=["doc_id", "key"])
+    assert narrow.columns == ["doc_id", "key", "size", "source_size", "target", "n_copies"]
+    assert "EvalPython" not in narrow._jdf.queryExecution().executedPlan().toString()
+    assert_rows(narrow, mix.plan(rows).select(narrow.columns))
+
+
 def test_junk_weighs_less_than_prose(spark):
     rows = documents(spark, enumerate(["plain words in a row", "ab## cd$$", "go go go go", None]))
     assert [tuple(row[0]) for row in rows.select(words_and_quality()).collect()] == [(5, 1), (2, 0.5), (4, 0.5), (0, 0)]

@@ -68,9 +68,12 @@ class Mix:
     max_epochs: float = 1.0
     seed: int = 0
 
-    def plan(self, documents: DataFrame, measure: Column | None = None) -> DataFrame:
-        """Add each row's ``size``, its ``source_size`` and ``target``, and the ``n_copies`` that the mix takes."""
-        decided, decision, working = self._decide(documents, measure)
+    def plan(self, documents: DataFrame, measure: Column | None = None, *, keep: Sequence[str] = ()) -> DataFrame:
+        """Add each row's ``size``, its ``source_size`` and ``target``, and the ``n_copies`` that the mix takes.
+
+        If ``keep`` names columns, only those stay. They are stored beside the keys, so the texts are read once.
+        """
+        decided, decision, working = self._decide(documents, measure, keep)
         return with_fields(decided, decision).drop(*working)
 
     def apply(self, documents: DataFrame, measure: Column | None = None) -> DataFrame:
@@ -79,22 +82,25 @@ class Mix:
         copy = spare_name()
         return decided.withColumn(copy, F.explode(F.array_repeat(F.lit(0), decision.n_copies))).drop(copy, *working)
 
-    def _decide(self, documents: DataFrame, measure: Column | None) -> tuple[DataFrame, Column, list[str]]:
+    def _decide(
+        self, documents: DataFrame, measure: Column | None, keep: Sequence[str] = ()
+    ) -> tuple[DataFrame, Column, list[str]]:
         """The documents with two working columns, the decision that follows from these, and their names.
 
         Only sizes and keys are sorted. What comes back to the documents is one row per source, with the last key
-        taken, so the texts are read twice but never shuffled.
+        taken, so the texts are read twice at most and never shuffled.
         """
         if not (self.budget >= 0 and self.max_epochs > 0):
             raise ValueError("budget must not be negative, and max_epochs must be positive")
         draw, quota = spare_name(), spare_name()
         measured = documents.withColumn(draw, words_and_quality() if measure is None else measure)
         drawn = measured.withColumn(draw, self._draw(F.col(draw)))
-        draws = staged(drawn.select(f"{draw}.*"), "mix-keys")
+        stored = staged(drawn.select(*keep, draw), "mix-keys")
+        rows, draws = stored if keep else drawn, stored.select(f"{draw}.*")
         targets = self._targets(draws)
         quotas = lookup_table(targets.join(_last_keys(draws, targets), "group", "left"))
         own, allowed = F.col(draw), F.col(quota)
-        decided = drawn.join(quotas.select(F.struct("*").alias(quota)), own.group == allowed.group, "left")
+        decided = rows.join(quotas.select(F.struct("*").alias(quota)), own.group == allowed.group, "left")
         is_sampled = F.coalesce(own.key <= allowed.last_key, F.lit(False))
         decision = F.struct(
             own.size.alias("size"),

@@ -166,7 +166,8 @@ def source_mix(
 ) -> DataFrame:
     """Plan a mix of the sources by weight: how many words it takes from each document."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    planned = Mix(cyclic_weights(documents, weights), budget, max_epochs, seed).plan(documents)
+    mix = Mix(cyclic_weights(documents, weights), budget, max_epochs, seed)
+    planned = mix.plan(documents, keep=["doc_id", "source"])
     taken = (F.col("size") * F.col("n_copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "n_copies")
 

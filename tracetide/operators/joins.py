@@ -1,8 +1,9 @@
 """Ways to prepare one side of a join so that neither its size nor a hot key on the other side can hurt."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -27,26 +28,32 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(rows, rows.count())
 
 
-def lookup_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[Column] = ()
+) -> DataFrame:
     """Join a table of fixed-width columns: by broadcast if its count proves it small, else by :func:`salted_join`."""
     per_key = materialize(per_key)
     if _is_small(per_key, per_key.count()):
         return rows.join(F.broadcast(per_key), list(keys), how)
-    return salted_join(rows, per_key, keys, how)
+    return salted_join(rows, per_key, keys, how, spread_by=spread_by)
 
 
-def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[Column] = ()
+) -> DataFrame:
     """An inner or left join that splits the hot keys of ``rows`` itself, whatever the session's settings.
 
-    The keys are counted first, which takes one more pass over ``rows``. A hot key's rows are dealt out by a hash
-    over as many salts as its count calls for, and its row of ``per_key`` is copied to each. Others have one salt.
+    The keys are counted first, which takes one more pass over ``rows``. A hot key's rows are dealt out over as many
+    salts as its count calls for, by a hash of ``spread_by`` or else of all columns, and its row of ``per_key`` is
+    copied to each. Others have one salt.
     """
-    keys, n_salts = list(keys), F.coalesce("_n_salts", F.lit(1))
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / MAX_ROWS_PER_SALT).alias("_n_salts"))
+    size, salt = f"n_salts_{uuid4().hex}", f"salt_{uuid4().hex}"
+    keys, n_salts = list(keys), F.coalesce(size, F.lit(1))
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / MAX_ROWS_PER_SALT).alias(size))
     hot = lookup_table(sizes.where(n_salts > 1))
-    dealt = rows.join(hot, keys, "left").withColumn("_salt", hash_bucket(n_salts, *rows.columns))
-    copied = per_key.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_n_salts", "_salt")
+    dealt = rows.join(hot, keys, "left").withColumn(salt, hash_bucket(n_salts, *(spread_by or rows.columns)))
+    copied = per_key.join(hot, keys, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copied.hint("merge"), [*keys, salt], how).drop(size, salt)
 
 
 def reshuffled(per_key: DataFrame, key: str) -> DataFrame:

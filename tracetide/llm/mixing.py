@@ -18,7 +18,7 @@ from tracetide.functions.numeric import is_positive
 from tracetide.llm.arrays import bounds_of, flat_strings
 from tracetide.llm.batches import per_text, spare_name, whole_text, with_fields
 from tracetide.llm.words import ALPHABETIC, Words
-from tracetide.operators.joins import lookup_table
+from tracetide.operators.joins import lookup_join
 from tracetide.operators.scans import running_sum, sorted_scan
 from tracetide.sources.workspace import staged
 
@@ -85,22 +85,24 @@ class Mix:
     def _decide(
         self, documents: DataFrame, measure: Column | None, keep: Sequence[str] = ()
     ) -> tuple[DataFrame, Column, list[str]]:
-        """The documents with two working columns, the decision that follows from these, and their names.
+        """The documents with some working columns, the decision that follows from these, and their names.
 
         Only sizes and keys are sorted. What comes back to the documents is one row per source, with the last key
-        taken, so the texts are read twice at most and never shuffled.
+        taken, so the texts are read twice at most. They are shuffled only if the sources are too many to broadcast,
+        and a large source is then dealt out over many tasks.
         """
         if not (self.budget >= 0 and self.max_epochs > 0):
             raise ValueError("budget must not be negative, and max_epochs must be positive")
-        draw, quota = spare_name(), spare_name()
+        draw, group, quota = spare_name(), spare_name(), spare_name()
         measured = documents.withColumn(draw, words_and_quality() if measure is None else measure)
         drawn = measured.withColumn(draw, self._draw(F.col(draw)))
         stored = staged(drawn.select(*keep, draw), "mix-keys")
         rows, draws = stored if keep else drawn, stored.select(f"{draw}.*")
         targets = self._targets(draws)
-        quotas = lookup_table(targets.join(_last_keys(draws, targets), "group", "left"))
+        quotas = targets.join(_last_keys(draws, targets), "group", "left").select("group", F.struct("*"))
         own, allowed = F.col(draw), F.col(quota)
-        decided = rows.join(quotas.select(F.struct("*").alias(quota)), own.group == allowed.group, "left")
+        grouped = rows.withColumn(group, own.group)
+        decided = lookup_join(grouped, quotas.toDF(group, quota), [group], "left", spread_by=[own.key])
         is_sampled = F.coalesce(own.key <= allowed.last_key, F.lit(False))
         decision = F.struct(
             own.size.alias("size"),
@@ -108,7 +110,7 @@ class Mix:
             allowed.target.alias("target"),
             (allowed.n_epochs + is_sampled.cast("int")).cast("int").alias("n_copies"),
         )
-        return decided, decision, [draw, quota]
+        return decided, decision, [draw, group, quota]
 
     def _draw(self, measure: Column) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "doc_id", whole_text()), 12)
@@ -146,7 +148,7 @@ def _group() -> Column:
 
 def _last_keys(draws: DataFrame, targets: DataFrame) -> DataFrame:
     """The greatest key that each source takes. A document is taken if at least half of it fits the remainder."""
-    remainders = lookup_table(targets.where("remainder > 0").select("group", "remainder"))
-    by_key = draws.join(remainders, "group").groupBy("group", "remainder", "key").agg(F.sum("size").alias("size"))
+    sampled = lookup_join(draws, targets.where("remainder > 0").select("group", "remainder"), ["group"])
+    by_key = sampled.groupBy("group", "remainder", "key").agg(F.sum("size").alias("size"))
     summed = sorted_scan(by_key, ["group"], ["key"], so_far=running_sum("size"))
     return summed.where("so_far - size / 2 <= remainder").groupBy("group").agg(F.max("key").alias("last_key"))

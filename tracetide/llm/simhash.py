@@ -27,7 +27,7 @@ from tracetide.llm.arrays import as_lists, owners_of, portions, ranges, run_boun
 from tracetide.llm.batches import per_text, spare_name, whole_groups, whole_text
 from tracetide.llm.words import Words
 from tracetide.operators.components import connected_components
-from tracetide.operators.joins import lookup_table
+from tracetide.operators.joins import lookup_join, lookup_table
 from tracetide.sources.workspace import materialize, staged
 
 _N_BYTES = 8
@@ -60,9 +60,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     prints = documents.select("doc_id", fingerprint(shingle_words).alias("fingerprint"))
     grouped = _with_group(staged(prints, "fingerprints"), max_distance)
     least_ids = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("size"))
-    shared_ids = lookup_table(least_ids.where("size > 1").drop("size"))
+    shared_ids = least_ids.where("size > 1").drop("size")
     component_id = F.coalesce("component_id", "doc_id").alias("component_id")
-    return grouped.join(shared_ids, "group", "left").select("doc_id", "fingerprint", component_id)
+    return lookup_join(grouped, shared_ids, ["group"], "left").select("doc_id", "fingerprint", component_id)
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -76,7 +76,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     prints = documents.select(identity.alias("row"), fingerprint(shingle_words).alias("fingerprint"))
     grouped = _with_group(staged(prints, "fingerprints"), max_distance)
     firsts = grouped.groupBy("group").agg(F.min("row").alias("first"), F.count("*").alias("size")).where("size > 1")
-    members = grouped.join(lookup_table(firsts), "group").groupBy("row", F.expr("row = first").alias("stays")).count()
+    members = lookup_join(grouped, firsts, ["group"]).groupBy("row", F.expr("row = first").alias("stays")).count()
     name = spare_name()
     special = staged(members.where("NOT stays OR count > 1").withColumnRenamed("row", name), "duplicates")
     kept = documents.join(lookup_table(special), identity == F.col(name), "anti")
@@ -121,8 +121,8 @@ def linked_fingerprints(
 
 
 def _with_group(prints: DataFrame, max_distance: int) -> DataFrame:
-    groups = lookup_table(linked_fingerprints(prints, max_distance))
-    return prints.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint"))
+    linked = lookup_join(prints, linked_fingerprints(prints, max_distance), ["fingerprint"], "left")
+    return linked.withColumn("group", F.coalesce("group", "fingerprint"))
 
 
 def _sharded(distinct: DataFrame, max_distance: int) -> DataFrame:
@@ -148,7 +148,7 @@ def _sliced(entries: DataFrame, slice_rows: int) -> DataFrame:
     """Add the ``shared_bytes`` under each entry's mask, and the ``n_slices`` of the shard that these two name."""
     entries = entries.withColumn("shared_bytes", F.expr("fingerprint & mask"))
     sizes = entries.groupBy("mask", "shared_bytes").agg(F.ceil(F.count("*") / slice_rows).alias("n_slices"))
-    sliced = entries.join(lookup_table(sizes.where("n_slices > 1")), ["mask", "shared_bytes"], "left")
+    sliced = lookup_join(entries, sizes.where("n_slices > 1"), ["mask", "shared_bytes"], "left")
     return sliced.fillna({"n_slices": 1})
 
 

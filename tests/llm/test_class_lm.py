@@ -10,7 +10,7 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, read_rows, with_clashes, words_of
-from tracetide.llm import word_classes
+from tracetide.llm import class_lm, word_classes
 from tracetide.llm.class_lm import ClassModel
 from tracetide.llm.queries import language_model_scores
 from tracetide.llm.word_classes import exchange_gains, log_likelihood, summed_pairs
@@ -57,6 +57,32 @@ def test_planted_classes_are_found_and_probabilities_sum_to_one(spark):
         assert known_share + 1 / (model.class_tokens[own] + model.class_types[own] + 1) == pytest.approx(1)
 
 
+def test_thousands_of_words_with_one_ending_are_classed_by_their_own_contexts(spark):
+    nouns, verbs = ([f"w{number}ing" for number in range(first, 4_400, 2)] for first in (0, 1))
+    texts = [f"the {noun} is {verb} " * 20 for noun, verb in zip(nouns, verbs)]
+    model = ClassModel.fit(documents(spark, enumerate(texts)), order=2, n_classes=8)
+    probes = [f"the {a} is {b}" for pair in zip(nouns, verbs) for a, b in (pair, pair[::-1])]
+    scores = np.array([row.score for row in sorted(model.score(documents(spark, enumerate(probes))).collect())])
+    assert (scores[::2] > scores[1::2] + 3).all()
+
+
+@pytest.mark.parametrize("max_broadcast_words", [0, 5])
+def test_frequent_words_beyond_the_head_are_classed_as_within_it(unmerged, monkeypatch, tmp_path, max_broadcast_words):
+    if not max_broadcast_words:
+        monkeypatch.setattr(class_lm, "broadcast_if_small", lambda rows, n_rows: rows)
+    chance, grammar = random.Random(0), [*GRAMMAR, ["very very", "far"] * 3 + ["o" * 70]]
+    texts = [" ".join(chance.choice(words) for words in grammar * 3) + f" rare{n}" for n in range(60)]
+    training, probes = (documents(unmerged, [*enumerate(texts), *more]) for more in ([(0, texts[0])], ODD_ROWS))
+    options = {"n_classes": 6, "n_pools": 2, "max_passes": 2}
+    whole = ClassModel.fit(training.selectExpr(f"replace(text, '{'o' * 70}', 'ooo') AS text"), **options)
+    ClassModel.fit(training, max_broadcast_words=max_broadcast_words, **options).save(unmerged, str(tmp_path))
+    model = ClassModel.load(unmerged, str(tmp_path))
+    expected = whole.score(probes.selectExpr("doc_id", f"replace(text, '{'o' * 70}', 'ooo') AS text"))
+    assert_rows(model.score(probes), expected)
+    assert whole.tail is None
+    assert model.units.n_single + model.tail.count() == 13
+
+
 def test_gains_equal_the_change_in_likelihood():
     sequence = np.random.default_rng(0).integers(0, 9, 300)
     pairs, classes = np.zeros((9, 9)), np.arange(9) % 4

@@ -3,9 +3,12 @@
 A token's probability is that of its class after the classes before it, times that of the token within its class.
 Tokens are runs without ASCII white space, with A-Z lower-cased, and then one end token per text.
 
-The vocabulary grows with the corpus, so it stays a table. Its head is broadcast. Any other word finds its class
-by its ending and its exact count by a join. The frequent training words thus stay out of that join, and it has
-the shape in which Spark splits a word that is frequent only in the scored texts.
+The vocabulary grows with the corpus, so it stays a table. Its head is broadcast. Any other word finds its exact
+count by a join. The commonest training words thus stay out of that join, and it has the shape in which Spark splits
+a word that is frequent only in the scored texts.
+
+Every word that is seen often enough gets its class from its own contexts. Those that the head has no room for are
+the tail, a table that is joined to the texts which hold them. A rarer word finds its class by its ending.
 """
 
 from collections.abc import Iterator
@@ -13,17 +16,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracetide.llm.arrays import as_lists, bounds_of, flat_strings, owners_of, tally_pairs
 from tracetide.llm.batches import per_text, shared, text_slices, whole_text
 from tracetide.llm.model_files import read_model, write_model
-from tracetide.llm.word_classes import PAIR_SCHEMA, exchange_clustering, neighbour_table, summed_pairs
+from tracetide.llm.word_classes import PAIR_SCHEMA, exchange_clustering, neighbour_table, ranked, summed_pairs
 from tracetide.llm.words import Words, count_words
+from tracetide.operators.joins import broadcast_if_small
 from tracetide.sources.workspace import staged
 
 _MAX_HEAD_WORD_BYTES = 64
+# What Spark adds to a word in a list of structs: offsets, null flags and the word's value.
+_BYTES_AROUND_WORD = 32
 _ENDING_BYTES = 3
 _MAX_TRANSITIONS = 1 << 24
 # A word seen less often would be put in a class by chance, and is better judged by its ending.
@@ -37,7 +43,8 @@ _MODEL_ARRAYS = ("classes", "transitions", "class_tokens", "class_types")
 class Units:
     """Maps tokens to what is clustered: 0 for the end, then the ``n_single`` first words, then pools of endings.
 
-    ``words`` and ``counts`` are the head of the vocabulary, the commonest first.
+    ``words`` and ``counts`` are the head of the vocabulary, the commonest first. The units of the tail follow
+    these, and :func:`_or_tail` puts them in place of their words' pools.
     """
 
     words: pa.StringArray
@@ -61,7 +68,10 @@ class Units:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. ``vocabulary`` has every training ``word`` with its count ``n``; the rest is bounded.
+    """A fitted model. ``vocabulary`` has every training ``word`` with its count ``n``.
+
+    ``tail``, if there is one, has each clustered ``word`` beyond the head with its class as ``value``. The rest is
+    bounded.
 
     Transitions are interpolated with those of shorter histories, after Witten and Bell. Emissions add one to each
     count, and every class keeps one place for words that training never saw, so no text has probability zero.
@@ -73,6 +83,7 @@ class ClassModel:
     transitions: np.ndarray
     class_tokens: np.ndarray
     class_types: np.ndarray
+    tail: DataFrame | None = None
 
     @classmethod
     def fit(
@@ -81,29 +92,37 @@ class ClassModel:
         *,
         order: int = 3,
         n_classes: int = 32,
-        n_single: int = 4096,
         n_pools: int = 1024,
         max_passes: int = 8,
         max_broadcast_words: int = 1 << 18,
     ) -> "ClassModel":
         """Learn from all texts, repeated ones included. Without any, all classes are equally likely.
 
-        Up to ``n_single`` frequent words move between classes singly, and all others in ``n_pools`` by ending.
-        ``max_broadcast_words`` bounds the head of the vocabulary, which those frequent words are taken from.
+        All frequent words move between classes singly, and the others in ``n_pools`` by ending.
+        ``max_broadcast_words`` bounds the head of the vocabulary, but not the number of words that move singly.
         """
         if order < 1 or n_classes < 2 or n_pools < 1 or n_classes ** max(order, 2) > _MAX_TRANSITIONS:
             raise ValueError(f"need an order, two classes, a pool, and at most {_MAX_TRANSITIONS} class n-grams")
         texts = documents.select(whole_text())
         vocabulary = staged(count_words(texts, F.lit(0)).drop("label"), "vocabulary")
         words, counts = _head(vocabulary, max_broadcast_words)
-        units = Units(words, counts, min(n_single, int((counts >= _LEAST_COUNT_TO_CLUSTER).sum())), n_pools)
-        neighbours = neighbour_table(_successors(texts, units), len(units))
-        classes = exchange_clustering(neighbours, len(units), n_classes, max_passes)
-        ngrams = _count_ngrams(texts, units, classes, (n_classes,) * order)
+        units = Units(words, counts, int((counts >= _LEAST_COUNT_TO_CLUSTER).sum()), n_pools)
+        tail, n_tail = _tail(vocabulary, units, n_classes)
+        mentions = _mentions(texts, units, tail)
+        successors = _successors(_with_tail(texts, mentions, tail and tail.withColumn("value", F.col("unit"))), units)
+        # The first classes are dealt out in turn: to the words of the head, to those of the tail, then to the pools.
+        turns = np.concatenate([np.arange(units.n_single), units.n_single + n_tail + np.arange(n_pools)])
+        classes = np.concatenate([[0], turns % (n_classes - 1) + 1])
+        neighbours = neighbour_table(successors, len(units), n_tail)
+        classes, moved = exchange_clustering(neighbours, classes, tail, n_classes, max_passes)
+        tail = tail and staged(tail.select("word", "unit").join(moved, "unit").drop("unit"), "tail-classes")
+        ngrams = _count_ngrams(_with_tail(texts, mentions, tail), units, classes, (n_classes,) * order)
         class_tokens = ngrams.reshape(-1, n_classes).sum(axis=0)
-        class_types = _count_ngrams(vocabulary.select(F.col("word").alias("text")), units, classes, (n_classes,))
+        types = vocabulary.select(F.col("word").alias("text"))
+        types = _with_tail(types, tail and tail.select(F.xxhash64("word").alias("key"), "word"), tail)
+        class_types = _count_ngrams(types, units, classes, (n_classes,))
         class_types[0] = min(class_tokens[0], 1)
-        return cls(vocabulary, units, classes, _interpolated(ngrams), class_tokens, class_types)
+        return cls(vocabulary, units, classes, _interpolated(ngrams), class_tokens, class_types, tail)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ClassModel":
@@ -111,13 +130,15 @@ class ClassModel:
         saved = read_model(spark, path, cls)
         head = pa.array(saved["words"], pa.string()), np.array(saved["counts"], np.int64)
         units = Units(*head, saved["n_single"], saved["n_pools"])
-        return cls(saved["vocabulary"], units, **{name: np.array(saved[name]) for name in _MODEL_ARRAYS})
+        arrays = {name: np.array(saved[name]) for name in _MODEL_ARRAYS}
+        return cls(saved["vocabulary"], units, **arrays, tail=saved.get("tail"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model, with its whole vocabulary, to a new folder."""
         units = vars(self.units) | {"words": self.units.words.to_pylist()}
         arrays = {name: getattr(self, name) for name in _MODEL_ARRAYS}
-        write_model(spark, path, type(self), units | arrays, vocabulary=self.vocabulary)
+        tables = {"vocabulary": self.vocabulary} | ({"tail": self.tail} if self.tail else {})
+        write_model(spark, path, type(self), units | arrays, **tables)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """One row per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
@@ -130,15 +151,18 @@ class ClassModel:
         tables = (self.units, self.classes, np.log10(self.transitions / class_sizes), int(self.class_tokens[0]))
         model = shared(documents.sparkSession, tables)
         fields = "n_tokens long, n_known long, log_counts double, log_classes double, rare array<string>"
-        head = documents.select("doc_id", per_text(lambda texts: _score_head(texts, *model()), fields).alias("head"))
+        texts = documents.select("doc_id", whole_text())
+        texts = _with_tail(texts, _mentions(texts, self.units, self.tail), self.tail)
+        scores = per_text(lambda texts, tails: _score_head(texts, tails, *model()), fields, F.col("tail"))
+        head = texts.select("doc_id", scores.alias("head"))
         # The row numbers are read back from the written table, so they cannot change between its two readers.
         rows = staged(head.select(F.monotonically_increasing_id().alias("row"), "doc_id", "head.*"), "head-scores")
         rare = rows.select("row", F.explode("rare").alias("word")).join(self.vocabulary, "word")
-        tail = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
+        sums = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
         log_counts, n_tokens = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0)), F.col("n_tokens")
         score = log_counts + F.col("log_classes")
         log_base_total = float(np.log10(self.class_tokens.sum() + self.class_types.sum() + 1))
-        return rows.join(tail, "row", "left").select(
+        return rows.join(sums, "row", "left").select(
             "doc_id",
             n_tokens,
             (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
@@ -158,12 +182,69 @@ def _head(vocabulary: DataFrame, max_words: int) -> tuple[pa.StringArray, np.nda
     return head["word"].cast(pa.string()).combine_chunks(), head["n"].to_numpy()
 
 
+def _tail(vocabulary: DataFrame, units: Units, n_classes: int) -> tuple[DataFrame | None, int]:
+    """Each frequent ``word`` beyond the head with its ``unit`` and its first class as ``value``, and their number."""
+    is_long = F.octet_length("word") > _MAX_HEAD_WORD_BYTES
+    is_beyond = is_long | (F.col("n") < int(units.counts.min(initial=np.iinfo(np.int64).max)))
+    frequent = vocabulary.where(is_beyond & (F.col("n") >= _LEAST_COUNT_TO_CLUSTER))
+    if frequent.isEmpty():
+        return None, 0
+    words, n_words = ranked(frequent, is_long, F.desc("n"), "word")
+    unit, first_class = F.col("rank") + len(units), (F.col("rank") + units.n_single) % (n_classes - 1) + 1
+    return words.select("word", unit.cast("int").alias("unit"), first_class.cast("int").alias("value")), n_words
+
+
+def _mentions(texts: DataFrame, units: Units, tail: DataFrame | None) -> DataFrame | None:
+    """Each ``word`` of the tail with the hash, as ``key``, of each text that holds it."""
+    if not tail:
+        return None
+    head = shared(texts.sparkSession, units.words)
+
+    def beyond_head(texts: pa.StringArray) -> list:
+        words = Words.split(texts)
+        is_beyond = words.places_in(head()) < 0
+        return [as_lists(words.values.filter(is_beyond), bounds_of(is_beyond)[words.bounds])]
+
+    lists = texts.select(F.xxhash64("text").alias("key"), per_text(beyond_head, "words array<string>").alias("beyond"))
+    words = lists.select("key", F.explode("beyond.words").alias("word"))
+    found = words.join(_as_lookup(tail.select("word"), F.array("word")), "word", "semi")
+    return staged(found, "tail-mentions").distinct()
+
+
+def _with_tail(texts: DataFrame, mentions: DataFrame | None, tail: DataFrame | None) -> DataFrame:
+    """Add the column ``tail``: each ``word`` of the tail that the text holds, with its ``value``.
+
+    Texts whose hashes collide only get some words that they do not look up.
+    """
+    if not tail:
+        return texts.withColumn("tail", F.lit(None).cast("array<struct<word: string, value: int>>"))
+    lists = mentions.join(tail, "word").groupBy("key").agg(F.collect_list(F.struct("word", "value")).alias("tail"))
+    # Read back from a table, the lists meet the texts in a join in which Spark can split a much copied text.
+    lists = _as_lookup(staged(lists, "tail-words"), F.col("tail.word"))
+    return texts.withColumn("key", F.xxhash64("text")).join(lists, "key", "left").drop("key")
+
+
+def _as_lookup(rows: DataFrame, words: Column) -> DataFrame:
+    """Mark rows that each hold some ``words`` for broadcast or a shuffle. Every eight bytes count as one value."""
+    n_bytes = F.octet_length(F.concat_ws("", words)) + _BYTES_AROUND_WORD * F.size(words)
+    return broadcast_if_small(rows, (rows.agg(F.sum(n_bytes)).first()[0] or 0) // (8 * len(rows.columns)))
+
+
+def _or_tail(values: np.ndarray, words: Words, tails: pa.ListArray) -> np.ndarray:
+    """For each word its value in the tail, as :func:`_with_tail` lists them, or else that in ``values``."""
+    tail_words, tail_values = tails.flatten().flatten()
+    if not len(tail_words):
+        return values
+    places = words.places_in(tail_words.cast(pa.string()))
+    return np.where(places < 0, values, tail_values.to_numpy()[places])
+
+
 def _successors(texts: DataFrame, units: Units) -> DataFrame:
     model = shared(texts.sparkSession, units)
 
     def pairs(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words = Words.split(part["text"])
-        sequence = np.insert(model().of(words), words.bounds, 0)
+        sequence = np.insert(_or_tail(model().of(words), words, part["tail"]), words.bounds, 0)
         return tally_pairs(sequence[:-1], sequence[1:])
 
     return texts.mapInArrow(lambda batches: summed_pairs(map(pairs, text_slices(batches))), PAIR_SCHEMA)
@@ -176,7 +257,8 @@ def _count_ngrams(texts: DataFrame, units: Units, classes: np.ndarray, shape: tu
         totals = np.zeros(size, np.int64)
         for part in text_slices(batches):
             words = Words.split(part["text"])
-            totals += np.bincount(_ngram_codes(classes[model().of(words)], words.bounds, shape), minlength=size)
+            word_classes = _or_tail(classes[model().of(words)], words, part["tail"])
+            totals += np.bincount(_ngram_codes(word_classes, words.bounds, shape), minlength=size)
         yield pa.record_batch({"code": np.flatnonzero(totals), "n": totals[totals > 0]})
 
     summed = texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
@@ -203,11 +285,13 @@ def _interpolated(ngrams: np.ndarray) -> np.ndarray:
     return (ngrams + backoff * shorter) / (ngrams.sum(axis=-1, keepdims=True) + backoff)
 
 
-def _score_head(texts: pa.StringArray, units: Units, classes: np.ndarray, log_steps: np.ndarray, n_ends: int) -> tuple:
+def _score_head(
+    texts: pa.StringArray, tails: pa.ListArray, units: Units, classes: np.ndarray, log_steps: np.ndarray, n_ends: int
+) -> tuple:
     """All of each text's score but the counts of the words beyond the head, and those words."""
     words = Words.split(texts)
     ranks = words.places_in(units.words)
-    codes = _ngram_codes(classes[units.of(words, ranks)], words.bounds, log_steps.shape)
+    codes = _ngram_codes(_or_tail(classes[units.of(words, ranks)], words, tails), words.bounds, log_steps.shape)
     n_tokens, n_rare = words.counts + 1, words.sum_per_text(ranks < 0).astype(np.int64)
     log_counts = words.sum_per_text(np.log10(np.append(units.counts, 0) + 1)[ranks]) + np.log10(n_ends + 1)
     log_classes = np.bincount(owners_of(bounds_of(n_tokens)), log_steps.ravel()[codes])

@@ -3,26 +3,41 @@
 The objective is that of Brown et al., "Class-based n-gram models of natural language" (1992), and the moves are
 those of Martin, Liermann and Ney, "Algorithms for bigram and trigram word clustering" (1998). What is clustered
 are numbered units. Unit 0 is the border between texts, and has class 0 to itself.
+
+The classes of the first units, the head, are an array that every task gets. Those of all further units, the tail,
+stay a table and reach their bigrams by joins. Where the head ends makes no difference to a unit's moves.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracetide.llm.arrays import as_strings, flat_strings, owners_of, portions, run_bounds
+from tracetide.llm.arrays import as_strings, bounds_of, flat_lists, flat_strings, owners_of, portions, run_bounds
 from tracetide.sources.workspace import staged
 
 # Partners and counts are packed 32-bit and 64-bit integers, which Spark moves without looking at each.
 PAIR_SCHEMA = "unit int, partners binary, counts binary"
 _PAIRS_IN_MEMORY = 1 << 19
 _TASKS_PER_MERGE = 256
-_MAX_EXCHANGE_TASKS = 64
+_GAIN_TERMS_IN_MEMORY = 1 << 16
 _SHARES_OF_MOVES = (1, 1 / 2, 1 / 4, 1 / 16, 1 / 64, 0)
 
 
+class Neighbours(NamedTuple):
+    """All bigram counts. ``head`` has those within the head, packed in one row per unit of :data:`PAIR_SCHEMA`.
+
+    ``links`` has the others, if there is a tail: how often (``n``) a ``partner`` comes after a ``unit`` of the tail
+    (``side`` 0) or before it (``side`` 1).
+    """
+
+    head: DataFrame
+    links: DataFrame | None
+
+
 def summed_pairs(parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """Add up arrays of units, partners and counts in bounded memory, as rows of :data:`PAIR_SCHEMA`.
 
@@ -43,63 +58,113 @@ def summed_pairs(parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) ->
         yield _pair_rows(codes, counts)
 
 
-def neighbour_table(successors: DataFrame, n_units: int) -> DataFrame:
-    """One row per unit with the total counts of its successors, and of its predecessors numbered from ``n_units``.
+def ranked(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
+    """The rows with their ``rank`` from 0 in an order without ties, and their number. No task sees all of them."""
+    numbered = staged(rows.orderBy(*order).withColumn("rank", F.monotonically_increasing_id()), "ranks")
+    part, place = F.shiftright("rank", 33).cast("int"), F.col("rank") % (1 << 33)
+    sizes = dict(numbered.groupBy(part).count().collect())
+    starts = bounds_of([sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)]).tolist()
+    return numbered.withColumn("rank", F.lit(starts)[part] + place), starts[-1]
+
+
+def neighbour_table(successors: DataFrame, n_head: int, n_tail: int) -> Neighbours:
+    """The total counts of each unit's successors and predecessors. A head row numbers the latter from ``n_head``.
 
     ``successors`` holds each task's own sums. They are merged in two steps, so that no task gets all rows of a
-    frequent unit. The result has at most ``2 * n_units`` counts in a row, however large the corpus.
+    frequent unit. A head row has at most ``2 * n_head`` counts, however large the corpus.
     """
+    n_units = n_head + n_tail
+    if 2 * n_units > 1 << 31:
+        raise ValueError(f"{n_units} units cannot be numbered on both sides in 32 bits")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return summed_pairs(_flat_pairs(batches))
 
+    def on_side(side: int, units: np.ndarray, partners: np.ndarray, counts: np.ndarray) -> tuple:
+        kept = (units >= n_head) | (partners < n_head)
+        return units[kept], (partners + side * np.where(units < n_head, n_head, n_units))[kept], counts[kept]
+
     def merge_and_mirror(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for merged in merge(batches):
-            yield merged
-            yield from summed_pairs((right, left + n_units, counts) for left, right, counts in _flat_pairs([merged]))
+        for left, right, counts in _flat_pairs(merge(batches)):
+            yield from summed_pairs([on_side(0, left, right, counts)])
+            yield from summed_pairs([on_side(1, right, left, counts)])
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for units, partners, counts in _flat_pairs(batches):
+            yield pa.record_batch([units, *np.divmod(partners, n_units), counts], ["unit", "side", "partner", "n"])
 
     salted = successors.withColumn("salt", (F.spark_partition_id() / _TASKS_PER_MERGE).cast("int"))
     partial = salted.repartition("unit", "salt").sortWithinPartitions("unit").mapInArrow(merge_and_mirror, PAIR_SCHEMA)
     totals = partial.repartition("unit").sortWithinPartitions("unit").mapInArrow(merge, PAIR_SCHEMA)
-    return staged(totals, "word-neighbours").coalesce(_MAX_EXCHANGE_TASKS)
+    totals, in_head = staged(totals, "word-neighbours"), F.col("unit") < n_head
+    if not n_tail:
+        return Neighbours(totals, None)
+    links = totals.where(~in_head).mapInArrow(unpack, "unit int, side int, partner int, n long")
+    return Neighbours(totals.where(in_head), staged(links, "word-links"))
 
 
-def exchange_clustering(neighbours: DataFrame, n_units: int, n_classes: int, max_passes: int) -> np.ndarray:
-    """The class of each unit, after at most ``max_passes`` over a :func:`neighbour_table`.
+def exchange_clustering(
+    neighbours: Neighbours, classes: np.ndarray, tail: DataFrame | None, n_classes: int, max_passes: int
+) -> tuple[np.ndarray, DataFrame | None]:
+    """The head's ``classes`` and the ``tail`` (``unit``, and its class as ``value``) after at most ``max_passes``.
 
     In a pass, tasks find for each unit the class whose exchange raises the likelihood most. Moves made at once
     can spoil each other, so several shares of them are tried, from all down to the single best, and the share that
     gives the highest likelihood is kept. The likelihood therefore rises in every pass. Ties go to the lower class.
     """
-    classes = np.concatenate([[0], np.arange(n_units - 1) % (n_classes - 1) + 1])
-    (bigrams,) = class_bigrams(neighbours, [classes], n_classes)
+    classes = classes.astype(np.int16)
+    tail = tail and tail.select("unit", F.array("value").alias("own"))
+    (bigrams,) = class_bigrams(neighbours, [classes], tail, n_classes)
     for _ in range(max_passes):
-        moves = _best_moves(neighbours, classes, bigrams)
-        if not len(moves):
+        moves = _best_moves(neighbours, classes, tail, bigrams)
+        trials, tail_trials = _trials(moves, classes, tail)
+        if not trials:
             break
-        trials = [classes.copy() for _ in _SHARES_OF_MOVES]
-        for trial, share in zip(trials, _SHARES_OF_MOVES):
-            units, targets = moves[: max(int(share * len(moves)), 1)].T
-            trial[units] = targets
-        outcomes = zip(trials, class_bigrams(neighbours, trials, n_classes))
-        classes, bigrams = max(outcomes, key=lambda outcome: log_likelihood(outcome[1]))
-    return classes
+        outcomes = class_bigrams(neighbours, trials, tail_trials, n_classes)
+        best = int(np.argmax([log_likelihood(outcome) for outcome in outcomes]))
+        classes, bigrams = trials[best], outcomes[best]
+        tail = tail and tail_trials.select("unit", F.array(F.col("own")[best]).alias("own"))
+    return classes.astype(np.int64), tail and tail.select("unit", F.col("own")[0].alias("value"))
+
 
+def class_bigrams(
+    neighbours: Neighbours, assignments: Sequence[np.ndarray], tail: DataFrame | None, n_classes: int
+) -> np.ndarray:
+    """How often each class follows each class, under each of several assignments of the units.
 
-def class_bigrams(neighbours: DataFrame, assignments: Sequence[np.ndarray], n_classes: int) -> np.ndarray:
-    """How often each class follows each class, under each of several assignments of the units."""
-    shape = (len(assignments), n_classes, n_classes)
+    ``tail`` has each further ``unit`` with the array of its ``own`` classes, one for each assignment.
+    """
+    shape = (len(assignments), n_classes**2)
+
+    def as_rows(totals: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"code": np.flatnonzero(totals), "n": totals[totals > 0]})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(assignments), n_classes**2))
+    def count_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shape)
         for pairs in _flat_pairs(batches):
             units, successors, counts = (column[pairs[1] < len(assignments[0])] for column in pairs)
             for total, classes in zip(totals, assignments):
-                total += np.bincount(classes[units] * n_classes + classes[successors], counts, len(total))
-        yield pa.record_batch({"totals": [totals.tobytes()]})
-
-    per_task = neighbours.mapInArrow(count, "totals binary").collect()
-    return sum((np.frombuffer(row.totals).reshape(shape) for row in per_task), np.zeros(shape))
+                codes = classes.take(units).astype(np.int64) * n_classes + classes.take(successors)
+                total += np.bincount(codes, counts, len(total))
+        yield as_rows(totals)
+
+    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shape)
+        for _, sides, partners, counts, owns, others in _flat_links(batches, assignments):
+            # A bigram within the tail has a link at both of its ends, and counts at the first.
+            counts = counts * ((sides == 0) | (partners < len(assignments[0])))
+            for total, own, other in zip(totals, owns, others):
+                codes = np.where(sides, other * n_classes + own, own * n_classes + other)
+                total += np.bincount(codes, counts, len(total))
+        yield as_rows(totals)
+
+    partial = neighbours.head.mapInArrow(count_head, "code long, n double")
+    if tail:
+        partial = partial.union(_classed_links(neighbours, tail, assignments).mapInArrow(count_links, partial.schema))
+    summed = partial.groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    bigrams = np.zeros(shape[0] * shape[1])
+    bigrams[summed["code"].to_numpy()] = summed["n"].to_numpy()
+    return bigrams.reshape(-1, n_classes, n_classes)
 
 
 def log_likelihood(bigrams: np.ndarray) -> float:
@@ -107,59 +172,138 @@ def log_likelihood(bigrams: np.ndarray) -> float:
     return _x_log_x(bigrams).sum() - 2 * _x_log_x(bigrams.sum(axis=1)).sum()
 
 
-def exchange_gains(bigrams: np.ndarray, own: int, after: np.ndarray, before: np.ndarray, n_loops: float) -> np.ndarray:
-    """The exact change of :func:`log_likelihood` if one unit went from class ``own`` to each class."""
-    rest = bigrams.copy()
-    rest[own] -= after
-    rest[:, own] -= before
-    rest[own, own] -= n_loops
+def exchange_gains(
+    bigrams: np.ndarray, own: np.ndarray | int, after: np.ndarray, before: np.ndarray, n_loops: np.ndarray | float
+) -> np.ndarray:
+    """The exact change of :func:`log_likelihood` if one unit went from class ``own`` to each class.
 
-    def growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
+    Several units can be given at once, a row each. Each is judged as if it moved alone.
+    """
+    shape, (own, n_loops), (after, before) = after.shape, np.atleast_1d(own, n_loops), np.atleast_2d(after, before)
+    is_own, n_loops = own[:, None] == np.arange(len(bigrams)), n_loops[:, None]
+
+    def growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
         return _x_log_x(counts + added) - _x_log_x(counts)
 
-    follows, precedes, within = after > 0, before > 0, np.diag(rest)
-    joined = (
-        growth(rest[:, follows], after[follows]).sum(axis=1)
-        + growth(rest.T[:, precedes], before[precedes]).sum(axis=1)
-        + (growth(within, after + before + n_loops) - growth(within, after) - growth(within, before))
-        - 2 * growth(bigrams.sum(axis=1) - np.eye(len(rest))[own] * (after.sum() + n_loops), after.sum() + n_loops)
-    )
-    return joined - joined[own]
-
-
-def _best_moves(neighbours: DataFrame, classes: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
-    """Rows of a unit and its better class, the greatest gain first."""
-    least_gain = 1e-12 * _x_log_x(bigrams.sum())
-
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moves = []
-        for unit, *profile in _profiles(batches, classes, len(bigrams)):
-            gains = exchange_gains(bigrams, classes[unit], *profile)
-            target = 1 + gains[1:].argmax()
-            if gains[target] > least_gain:
-                moves.append({"loss": -gains[target], "unit": unit, "target": target})
-        if moves:
-            yield pa.RecordBatch.from_pylist(moves)
-
-    proposed = sorted(neighbours.mapInArrow(propose, "loss double, unit long, target long").collect())
-    return np.array([(row.unit, row.target) for row in proposed])
-
-
-def _profiles(batches: Iterable[pa.RecordBatch], classes: np.ndarray, n_classes: int) -> Iterator[tuple]:
-    """Each unit, how often other units of each class come after and before it, and how often it follows itself."""
-    columns = np.concatenate([classes, classes + n_classes])
-    for batch in batches:
-        bounds, partners, counts = _unpacked(batch)
-        for unit, start, stop in zip(batch["unit"].to_pylist(), bounds, bounds[1:]):
-            sides = np.bincount(columns[partners[start:stop]], counts[start:stop], 2 * n_classes).reshape(2, -1)
-            n_loops = counts[start:stop][partners[start:stop] == unit].sum()
-            sides[:, classes[unit]] -= n_loops
-            yield unit, sides[0], sides[1], n_loops
-
-
-def _flat_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for start, stop in portions(np.diff(_unpacked(batch)[0]), _PAIRS_IN_MEMORY):
+    both, n_tokens = after + before + n_loops, after.sum(axis=1, keepdims=True) + n_loops
+    within = np.diag(bigrams) - is_own * both
+    joined = growth(within, both) - growth(within, after) - growth(within, before)
+    joined -= 2 * growth(bigrams.sum(axis=1) - is_own * n_tokens, n_tokens)
+    for table, side, opposite in ((bigrams.T, after, before), (bigrams, before, after)):
+        units, met = np.nonzero(side)
+        rest, added, meets_own = table[met], side[units, met], met == own[units]
+        rest[np.arange(len(units)), own[units]] -= added
+        rest[meets_own] -= (opposite + is_own * n_loops)[units[meets_own]]
+        firsts = run_bounds(units)[:-1]
+        joined[units[firsts]] += np.add.reduceat(growth(rest, added[:, None]), firsts)
+    return (joined - joined[is_own][:, None]).reshape(shape)
+
+
+def _best_moves(neighbours: Neighbours, classes: np.ndarray, tail: DataFrame | None, bigrams: np.ndarray) -> DataFrame:
+    """Each ``unit`` that has a better class, that ``target``, and the negative gain as ``loss``.
+
+    A unit is judged by its profile. That has three columns for each class: how often it comes after the unit, how
+    often before, and a mark if it is the unit's own. A last column says how often the unit follows itself.
+    """
+    n_classes, least_gain = len(bigrams), 1e-12 * _x_log_x(bigrams.sum())
+    width = 3 * n_classes + 1
+
+    def as_profiles(units: np.ndarray, columns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        bounds = run_bounds(units)
+        cells = np.bincount(owners_of(bounds) * width + columns, counts, (len(bounds) - 1) * width)
+        return units[bounds[:-1]], cells.reshape(-1, width)
+
+    def head_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        columns = np.concatenate([classes, classes + n_classes])
+        for units, partners, counts in _flat_pairs(batches, width):
+            distinct, profiles = as_profiles(units, columns.take(partners), counts)
+            profiles[np.arange(len(distinct)), 2 * n_classes + classes[distinct]] = 1
+            loops = np.flatnonzero(partners == units)
+            profiles[np.isin(distinct, units[loops]), -1] = counts[loops]
+            yield distinct, profiles
+
+    def head_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for units, profiles in head_profiles(batches):
+            rows, columns = np.nonzero(profiles)
+            yield units[rows], columns, profiles[rows, columns].astype(np.int64)
+
+    def link_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for units, sides, partners, counts, (own,), (other,) in _flat_links(batches, [classes]):
+            in_head, is_loop = partners < len(classes), (partners == units) & (sides == 0)
+            cells = [
+                np.stack([units, sides * n_classes + other, counts]),
+                np.stack([units, 2 * n_classes + own, counts]),
+                np.stack([units, np.full(len(units), width - 1), counts])[:, is_loop],
+                np.stack([partners, (1 - sides) * n_classes + own, counts])[:, in_head],
+                np.stack([partners, 2 * n_classes + other, counts])[:, in_head],
+            ]
+            yield tuple(np.hstack(cells))
+
+    def propose(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for units, profiles in parts:
+            after, before, marks = np.split(profiles[:, :-1], 3, axis=1)
+            loops = (marks > 0) * profiles[:, -1:]
+            columns = (marks.argmax(axis=1), after - loops, before - loops, profiles[:, -1])
+            blocks = portions(np.full(len(units), n_classes**2), _GAIN_TERMS_IN_MEMORY)
+            gains = np.vstack([exchange_gains(bigrams, *(column[a:b] for column in columns)) for a, b in blocks])
+            best, targets = gains[:, 1:].max(axis=1), 1 + gains[:, 1:].argmax(axis=1).astype(np.int32)
+            yield pa.record_batch({"loss": -best, "unit": units, "target": targets}).filter(best > least_gain)
+
+    def merged_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return (as_profiles(*cells) for cells in _flat_pairs(summed_pairs(_flat_pairs(batches)), width))
+
+    schema = "loss double, unit int, target int"
+    if not tail:
+        return neighbours.head.mapInArrow(lambda batches: propose(head_profiles(batches)), schema)
+    links = _classed_links(neighbours, tail, [classes])
+    of_links = links.mapInArrow(lambda batches: summed_pairs(link_cells(batches)), PAIR_SCHEMA)
+    of_head = neighbours.head.mapInArrow(lambda batches: summed_pairs(head_cells(batches)), PAIR_SCHEMA)
+    by_unit = of_head.union(of_links).repartition("unit").sortWithinPartitions("unit")
+    return by_unit.mapInArrow(lambda batches: propose(merged_profiles(batches)), schema)
+
+
+def _trials(moves: DataFrame, classes: np.ndarray, tail: DataFrame | None) -> tuple[list, DataFrame | None]:
+    """The assignments of head and tail after each share of the moves, the greatest gains first. None without moves."""
+    if tail:
+        moves, n_moves = ranked(staged(moves, "word-moves"), "loss", "unit")
+        in_head = moves.where(F.col("unit") < len(classes)).toArrow()
+        ranks = in_head["rank"].to_numpy()
+    else:
+        in_head = moves.toArrow().sort_by([("loss", "ascending"), ("unit", "ascending")])
+        ranks, n_moves = np.arange(len(in_head)), len(in_head)
+    if not n_moves:
+        return [], None
+    stops = [max(int(share * n_moves), 1) for share in _SHARES_OF_MOVES]
+    trials, units, targets = [classes.copy() for _ in stops], in_head["unit"].to_numpy(), in_head["target"].to_numpy()
+    for trial, stop in zip(trials, stops):
+        trial[units[ranks < stop]] = targets[ranks < stop]
+    own = F.array(*[F.when(F.col("rank") < stop, F.col("target")).otherwise(F.col("own")[0]) for stop in stops])
+    return trials, tail and staged(tail.join(moves, "unit", "left").select("unit", own.alias("own")), "word-trials")
+
+
+def _classed_links(neighbours: Neighbours, tail: DataFrame, assignments: Sequence[np.ndarray]) -> DataFrame:
+    """The links with the unit's ``own`` classes and, for a partner in the tail, the ``other`` ones.
+
+    Partners in the head, some of which are very frequent, stay out of the second join.
+    """
+    links, in_head = neighbours.links.join(tail, "unit"), F.col("partner") < len(assignments[0])
+    within_tail = links.where(~in_head).join(tail.toDF("partner", "other"), "partner")
+    return links.where(in_head).withColumn("other", F.array().cast("array<int>")).unionByName(within_tail)
+
+
+def _flat_links(batches: Iterable[pa.RecordBatch], assignments: Sequence[np.ndarray]) -> Iterator[tuple]:
+    """Units, sides, partners and counts, then the classes of the units and of the partners, a row per assignment."""
+    for batch in filter(len, batches):
+        units, sides, partners, counts = (batch[name].to_numpy() for name in ("unit", "side", "partner", "n"))
+        owns, of_tail = (flat_lists(batch[name])[0].reshape(-1, len(assignments)).T for name in ("own", "other"))
+        others, in_head = np.empty_like(owns), partners < len(assignments[0])
+        others[:, in_head], others[:, ~in_head] = [classes[partners[in_head]] for classes in assignments], of_tail
+        yield units, sides, partners, counts, owns, others
+
+
+def _flat_pairs(batches: Iterable[pa.RecordBatch], row_cost: int = 0) -> Iterator[tuple[np.ndarray, ...]]:
+    for batch in filter(len, batches):
+        for start, stop in portions(np.diff(_unpacked(batch)[0]) + row_cost, _PAIRS_IN_MEMORY):
             rows = batch.slice(start, stop - start)
             bounds, partners, counts = _unpacked(rows)
             yield rows["unit"].to_numpy()[owners_of(bounds)], partners, counts

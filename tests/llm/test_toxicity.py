@@ -1,5 +1,7 @@
 """The lexicon sees through disguises and spares exceptions. All insults here are made up for the tests."""
 
+from itertools import islice, product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +61,28 @@ def test_words_and_exceptions_are_learned_and_copies_count_once(unmerged):
     assert "garden zorg" in lexicon.exceptions
 
 
+def varied_examples(spark, n_insults, n_phrases):
+    """Labelled texts, with the made-up insults and the made-up harmless phrases around "zorg" that they hold."""
+    names = list(map("".join, islice(product("abcdefghjkmnopqr", repeat=4), max(n_insults, n_phrases))))
+    insults, phrases = names[:n_insults], [f"x{name} zorg" for name in names[:n_phrases]]
+    texts = [" ".join([f"{phrase} pie" for phrase in phrases] + [f"x{name}" for name in names]), " ".join(insults)]
+    rows = [(label, f"{text} y{n}") for label, text in enumerate(texts) for n in range(10)]
+    return documents(spark, rows).withColumn("bad", F.col("doc_id")), insults, phrases
+
+
+def test_a_large_lexicon_keeps_every_term_and_exception(spark):
+    examples, insults, phrases = varied_examples(spark, 50_100, 50_100)
+    lexicon = Lexicon.fit(examples, "bad", terms={"zorg": 1.0})
+    scored = lexicon.score(documents(spark, enumerate([" ".join(phrases), " ".join(insults)])))
+    assert dict(scored.select("doc_id", "n_matches").collect()) == {0: 0, 1: 50_100}
+
+
+@pytest.mark.parametrize(("n_insults", "n_phrases", "kind"), [(101, 5, "terms"), (100, 101, "exceptions")])
+def test_more_entries_than_allowed_are_refused(spark, n_insults, n_phrases, kind):
+    with pytest.raises(ValueError, match=f"more than 100 {kind}"):
+        Lexicon.fit(varied_examples(spark, n_insults, n_phrases)[0], "bad", terms={"zorg": 1.0}, max_entries=100)
+
+
 @pytest.mark.parametrize("label", ["0", "1", "null"])
 def test_nothing_is_learned_without_both_labels(spark, label):
     assert Lexicon.fit(documents(spark, ODD_ROWS[:6]).withColumn("bad", F.expr(label)), "bad") == Lexicon({})

@@ -119,12 +119,13 @@ class Lexicon:
         *,
         terms: Mapping[str, float] | None = None,
         exceptions: Iterable[str] = (),
-        max_entries: int = 50_000,
+        max_entries: int | None = None,
     ) -> "Lexicon":
         """Learn words, stems, exceptions and the scale from all texts labelled 0 or 1, counting copies once.
 
-        Known ``terms`` and ``exceptions`` are added as given. ``max_entries`` bounds what is broadcast: the
-        strongest terms and the commonest exceptions, so many of each. Without both labels nothing is learned.
+        Known ``terms`` and ``exceptions`` are added as given. Without both labels nothing is learned.
+        Every entry that passes the thresholds is kept, and each worker holds them all. To guard that memory, set
+        ``max_entries``: more learned terms, or more learned exceptions, than that raise a ``ValueError``.
         """
         given = cls(dict(terms or {}), tuple(exceptions))
         label_value = F.col(label).cast("double")
@@ -200,7 +201,17 @@ class Lexicon:
         return automaton
 
 
-def _weigh_words(folded: DataFrame, max_entries: int) -> list:
+def _all_entries(entries: DataFrame, max_entries: int | None, kind: str) -> list:
+    """All the rows, or an error if there are more than ``max_entries``."""
+    if max_entries is None:
+        return entries.collect()
+    rows = entries.take(max_entries + 1)
+    if len(rows) > max_entries:
+        raise ValueError(f"the examples give more than {max_entries} {kind}; raise max_entries or leave it out")
+    return rows
+
+
+def _weigh_words(folded: DataFrame, max_entries: int | None) -> list:
     """Suspect words and stems with their ``weight``, and what it would be without one clean or toxic text."""
     counts = count_words(folded, F.col("toxic"), once_per_text=True)
     sums = [F.sum(F.col("n") * (F.col("label") == value).cast("int")) for value in (0, 1)]
@@ -223,7 +234,7 @@ def _weigh_words(folded: DataFrame, max_entries: int) -> list:
         _weight(n_toxic - 1, n_clean, usual).alias("without_toxic"),
     )
     suspects = weighed.where(F.col("without_clean") >= _LEAST_WEIGHT)
-    return suspects.orderBy(F.desc("weight"), "word").take(max_entries)
+    return sorted(_all_entries(suspects, max_entries, "terms"), key=lambda row: (-row.weight, row.word))
 
 
 def _weight(n_toxic: Column, n_clean: Column, usual: float) -> Column:
@@ -234,7 +245,7 @@ def _weight(n_toxic: Column, n_clean: Column, usual: float) -> Column:
     return excess / (1 + F.exp(-evidence) / _MARKER_SHARE)
 
 
-def _harmless_phrases(folded: DataFrame, lexicon: Lexicon, max_entries: int) -> tuple[str, ...]:
+def _harmless_phrases(folded: DataFrame, lexicon: Lexicon, max_entries: int | None) -> tuple[str, ...]:
     """Pairs of a term and its neighbour that several clean texts hold, and hardly a toxic one."""
     model = shared(folded.sparkSession, lexicon)
 
@@ -252,7 +263,8 @@ def _harmless_phrases(folded: DataFrame, lexicon: Lexicon, max_entries: int) ->
     phrases = with_fields(folded, found).select("toxic", F.explode("phrases").alias("phrase"))
     counts = phrases.groupBy("phrase").agg(F.count("*").alias("n"), F.avg("toxic").alias("toxic_share"))
     harmless = counts.where((F.col("n") >= _LEAST_EXCEPTION_TEXTS) & (F.col("toxic_share") <= 1 - _MARKER_PURITY))
-    return tuple(row.phrase for row in harmless.orderBy(F.desc("n"), "phrase").take(max_entries))
+    rows = _all_entries(harmless.select("phrase", "n"), max_entries, "exceptions")
+    return tuple(row.phrase for row in sorted(rows, key=lambda row: (-row.n, row.phrase)))
 
 
 def _calibrate(folded: DataFrame, by_label: list[Lexicon]) -> tuple[float, float]:

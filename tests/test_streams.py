@@ -1,5 +1,7 @@
 """Stream jobs under odd batch borders, late records and stops."""
 
+import math
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,6 +9,7 @@ from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up import HAND_RECORDS, hostile_tables, record, write_input_folder, write_parquet
 from tests.metering import metered
 from tests.stopping import stopping_after_commit, stopping_before_commit
+from tracetide import session
 from tracetide.functions.time import SECOND
 from tracetide.operators.grid import TickGrid
 from tracetide.plans import streams
@@ -84,6 +87,29 @@ def test_a_few_late_records_shuffle_and_write_only_a_few_rows(spark, tmp_path, d
     assert work.n_shuffled < 200 and 0 < work.n_written < 20
 
 
+def test_a_batch_with_repeats_is_shuffled_once_into_tasks_of_bounded_size(spark, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 500, raising=False)
+    unmerged = session.child_session(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [record(20 * no, 20 * no + 300, job=no) for no in range(10_000)]
+    job, batch = DistinctRecordsStream(unmerged, str(tmp_path / "job")), rows + rows[::7]
+    job.catch_up(deliver(rows[:1_000]))
+    deliver(batch)
+    with metered(spark, tmp_path) as work:
+        job.catch_up(job.source_session().readStream.schema(USAGE_SCHEMA).parquet(str(tmp_path / "inbox")))
+    assert (work.n_written, job.read().count()) == (9_000, 10_000)
+    assert work.n_shuffled < 2 * len(rows)
+    assert work.most_in_a_task < 1_000
+
+
+def test_repeats_are_found_among_nulls_nans_and_zeros_of_either_sign(spark, tmp_path, deliver):
+    job = DistinctRecordsStream(spark, str(tmp_path / "job"))
+    timeless, faulty = record(None, None), record(0, 300, cpu=math.nan)
+    job.catch_up(deliver([timeless, faulty, record(0, 300, cpu=-0.0)]))
+    job.catch_up(deliver([timeless]))
+    job.catch_up(deliver([faulty, record(0, 300, cpu=-0.0), record(0, 300, cpu=2.0)]))
+    assert job.read().count() == 4
+
+
 def test_a_stream_leaves_the_caller_s_session_alone(spark, hand_dir, monkeypatch):
     monkeypatch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"{setting} was set"))
     assert streams.stream_bounds_index(spark, hand_dir).count() == 3

@@ -83,14 +83,19 @@ def match_keys(records: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 
 def look_up(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large table that agree with a row of the checkpointed ``keys``. Hardly any others are shuffled.
+    """The rows of a large table that agree with a row of the checkpointed ``keys``. Hardly any others are shuffled."""
+    return match_keys(possible_matches(stored, keys), keys, "semi")
+
+
+def possible_matches(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows of a large table that agree with a row of ``keys``, and a few others. The table is not shuffled.
 
     The range of the first key column reaches the scan, which skips the row groups outside it.
     """
     lead = F.col(keys.columns[0])
     least, greatest, has_null = keys.agg(F.min(lead), F.max(lead), F.bool_or(lead.isNull())).first()
     in_range = stored.where(lead.between(least, greatest) | (lead.isNull() & F.lit(bool(has_null))))
-    return match_keys(sifted(in_range, keys), keys, "semi")
+    return sifted(in_range, keys)
 
 
 def deduplicate(usage: DataFrame) -> DataFrame:

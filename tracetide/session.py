@@ -1,8 +1,13 @@
 """A Spark session with the settings that suit the library. Any other session works too."""
 
+import math
 from collections.abc import Mapping
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# A hash table of this many whole records takes about 100 MB.
+ROWS_PER_TASK = 500_000
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,6 +35,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def width_for(spark: SparkSession, n_rows: int) -> int:
+    """The session's number of shuffle partitions, or as many more as keep a task to :data:`ROWS_PER_TASK` rows."""
+    return max(shuffle_width(spark), math.ceil(n_rows / ROWS_PER_TASK))
+
+
 def child_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
     """A session like this one but for some SQL settings. The given session, and its queries, are not affected."""
     child = spark.newSession()
@@ -37,3 +47,13 @@ def child_session(spark: SparkSession, settings: Mapping[str, str | int]) -> Spa
     for name, value in {**inherited, **settings}.items():
         child.conf.set(name, value)
     return child
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str | int]) -> DataFrame:
+    """The same rows in a :func:`child_session`, so that what is done with them next follows ``settings``."""
+    child, view = child_session(rows.sparkSession, settings), f"rows_{uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return child.table(f"{child.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        child.catalog.dropGlobalTempView(view)

@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from tracetide.functions.records import known
 from tracetide.functions.time import day_no
-from tracetide.operators.records import look_up, match_keys
+from tracetide.operators.records import possible_matches
 from tracetide.schema import RECORD_COLUMNS, RECORD_SCHEMA
+from tracetide.session import child_session, width_for, with_settings
 from tracetide.sources.stored_table import StoredTable
 from tracetide.sources.usage_csv import parse_lines
-from tracetide.sources.workspace import cached, materialize
+from tracetide.sources.workspace import cached
 from tracetide.streaming.base import StreamJob, lacks_batch
 
+# A task holds the distinct records that it scans, which take ten times as much memory as they do in Parquet.
+_SCAN_BYTES_PER_TASK = 16 * 2**20
+
 
 class CsvIngestStream(StreamJob):
     """Appends the good lines of arriving files to a typed table split by day, the rest to :attr:`quarantine`."""
@@ -45,6 +49,7 @@ class DistinctRecordsStream(StreamJob):
     """Appends each record in the batch that first brings it. Null equals null, and NaN equals NaN.
 
     A repeat starts when its original does, so a batch is looked up only within the range of its own starts.
+    Its records are shuffled once: one aggregate meets both their copies in the batch and those already stored.
     """
 
     input_columns = RECORD_COLUMNS
@@ -52,7 +57,18 @@ class DistinctRecordsStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, RECORD_SCHEMA, day_no("start_time"))
 
+    def source_session(self) -> SparkSession:
+        """One that cuts a large batch into more tasks rather than larger ones."""
+        return child_session(self.table.spark, {"spark.sql.files.maxPartitionBytes": _SCAN_BYTES_PER_TASK})
+
     def update(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = materialize(batch.to(self.table.schema).distinct())
-        seen = look_up(self.table.read(self.table.partitions_of(arrived)), arrived)
-        self.table.commit(match_keys(arrived, seen, "anti"), batch_no=batch_no)
+        arrived, day = batch.to(self.table.schema), day_no("start_time")
+        sizes = dict(arrived.groupBy(day).count().collect())
+        copies = arrived.withColumn("is_new", F.lit(True))
+        if shared_days := self.table.partitions & sizes.keys():
+            may_repeat = arrived.where(day.isNull() | day.isin(*shared_days))
+            stored = possible_matches(self.table.read(shared_days), may_repeat)
+            copies = copies.unionByName(stored.withColumn("is_new", F.lit(False)))
+        width = width_for(batch.sparkSession, sum(sizes.values()))
+        records = with_settings(copies, {"spark.sql.shuffle.partitions": width}).groupBy(*RECORD_COLUMNS)
+        self.table.append(records.agg(F.bool_and("is_new").alias("is_new")).where("is_new"), batch_no=batch_no)

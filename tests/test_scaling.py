@@ -186,3 +186,18 @@ def test_requests_for_the_same_instant_are_spread(unaided, tmp_path):
     with metered(unaided, tmp_path) as work:
         assert requests.serve_requests(checked, usage).groupBy("mean_cpu_usage").count().collect() == [(2.0, 30_000)]
     assert work.most_in_a_task < 30_000 / 6
+
+
+@pytest.mark.parametrize("n_crowded", [30, 9_990])
+def test_headroom_takes_more_tasks_for_more_records_even_on_one_machine(unaided, tmp_path, monkeypatch, n_crowded):
+    for module in ("session", "operators.machines"):
+        monkeypatch.setattr(f"tracetide.{module}.ROWS_PER_TASK", 1_000, raising=False)
+    ids = [f"if(id < {n_crowded}, -1, id div 30) AS machine_id", "1L AS job_id", "id AS task_index"]
+    times = ["id % 2 * 10 AS start_time", "id % 2 * 10 + 5 AS end_time"]
+    readings = ["1.0F AS mean_cpu_usage", "float('NaN') AS canonical_memory_usage"]
+    usage = unaided.range(60_000).selectExpr(*times, *ids, *readings)
+    with metered(unaided, tmp_path) as work:
+        rows = machines.overcommit_headroom(usage, TickGrid(0, 20, 10)).collect()
+    sizes = {-1: n_crowded} | dict.fromkeys(range(n_crowded // 30, 2_000), 30)
+    assert sorted(rows) == [(machine, 0, "cpu", n, n, n / 2, 2.0) for machine, n in sizes.items()]
+    assert work.most_in_a_task < 2_000

@@ -12,6 +12,10 @@ from tracetide.operators.joins import lookup_join
 from tracetide.operators.loads import cpu_loads
 from tracetide.operators.scans import group_sum, lower_median
 from tracetide.schema import ID_COLUMNS, TASK_KEY
+from tracetide.session import ROWS_PER_TASK, width_for
+
+_MACHINE_DAY = ("machine_id", "day_no")
+_RESOURCES = {"cpu": "mean_cpu_usage", "memory": "canonical_memory_usage"}
 
 
 def peak_concurrency(usage: DataFrame) -> DataFrame:
@@ -90,21 +94,45 @@ def cpi_by_load(usage: DataFrame, grid: TickGrid, bands_per_unit: int) -> DataFr
 def overcommit_headroom(usage: DataFrame, grid: TickGrid) -> DataFrame:
     """Per machine, day and ``resource``: the sum of its tasks' own peaks, the peak of their total, and the ratio.
 
-    Both peaks come from one aggregate over the tasks' loads, grouped by task and by tick at once.
+    The records are counted, then shuffled once into as many tasks as they call for, each machine's day together.
+    A machine with a day too large for one task is spread by its tasks instead, and takes further shuffles.
     """
-    loads = attach_ticks(usage.where(known(*ID_COLUMNS)), grid).groupBy(*ID_COLUMNS, "time_stamp").agg(
-        F.sum(finite("mean_cpu_usage")).alias("cpu"), F.sum(finite("canonical_memory_usage")).alias("memory")
+    placed, machine = usage.where(known(*ID_COLUMNS)), F.col("machine_id")
+    sizes = placed.groupBy(machine, day_no("start_time")).agg(F.sum(grid.n_hits()).alias("n"))
+    n_rows, crowded = sizes.agg(F.sum("n"), F.collect_set(F.when(F.col("n") > ROWS_PER_TASK, machine))).first()
+    width, is_crowded = width_for(usage.sparkSession, n_rows or 0), machine.isin(crowded)
+    readings = attach_ticks(placed, grid).withColumn("day_no", day_no("time_stamp"))
+    peaks = _own_and_joint_peaks(readings.where(~is_crowded).repartition(width, *_MACHINE_DAY))
+    if crowded:
+        spread = readings.where(is_crowded).repartition(width, *_MACHINE_DAY, *TASK_KEY)
+        peaks = peaks.unionByName(_own_and_joint_peaks(spread))
+    return peaks.withColumn("overcommit_factor", F.try_divide("sum_of_peaks", "joint_peak"))
+
+
+def _own_and_joint_peaks(readings: DataFrame) -> DataFrame:
+    """Both peaks, from one aggregate over the tasks' loads that is grouped by task and by tick at once.
+
+    The resources stay side by side until the end, which halves the rows that the aggregates hold.
+    """
+    loads = readings.groupBy(*_MACHINE_DAY, *TASK_KEY, "time_stamp").agg(
+        *[F.sum(finite(metric)).alias(name) for name, metric in _RESOURCES.items()]
     )
-    by_resource = loads.unpivot([*ID_COLUMNS, "time_stamp"], ["cpu", "memory"], "resource", "load").where(known("load"))
-    cell, is_task = ["machine_id", "day_no", "resource"], F.col("time_stamp").isNull()
+    # Grouping sets would do the same, but Spark always shuffles for them.
+    is_task = F.col("is_task")
+    task_or_tick = [F.when(is_task, F.col("job_id")), F.when(is_task, F.col("task_index")).otherwise(loads.time_stamp)]
     parts = (
-        by_resource.withColumn("day_no", day_no("time_stamp"))
-        .groupingSets([[*cell, *TASK_KEY], [*cell, "time_stamp"]], *cell, *TASK_KEY, "time_stamp")
-        .agg(F.max("load").alias("peak"), F.sum("load").alias("total"))
-    )
-    peaks = parts.groupBy(*cell).agg(
-        F.count_if(is_task).alias("n_tasks"),
-        F.sum(F.when(is_task, F.col("peak"))).alias("sum_of_peaks"),
-        F.max(F.when(~is_task, F.col("total"))).alias("joint_peak"),
+        loads.withColumn("is_task", F.explode(F.lit([True, False])))
+        .groupBy(*_MACHINE_DAY, is_task, *task_or_tick)
+        .agg(*[F.when(is_task, F.max(name)).otherwise(F.sum(name)).alias(name) for name in _RESOURCES])
     )
-    return peaks.withColumn("overcommit_factor", F.try_divide("sum_of_peaks", "joint_peak"))
+    by_resource = [
+        F.struct(
+            F.lit(name).alias("resource"),
+            F.count_if(is_task & known(name)).alias("n_tasks"),
+            F.sum(F.when(is_task, F.col(name))).alias("sum_of_peaks"),
+            F.max(F.when(~is_task, F.col(name))).alias("joint_peak"),
+        )
+        for name in _RESOURCES
+    ]
+    peaks = parts.groupBy(*_MACHINE_DAY).agg(F.array(*by_resource).alias("peaks"))
+    return peaks.select(*_MACHINE_DAY, F.inline("peaks")).where("n_tasks > 0")

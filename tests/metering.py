@@ -11,12 +11,16 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """Rows read from files, put into shuffles and written to files, and the most that one task got from a shuffle."""
+    """Rows read from files, put into shuffles and written to files, and the most that one task got from a shuffle.
+
+    ``peak_bytes`` is the most memory that one task took for sorts, aggregates and joins.
+    """
 
     n_scanned: int = 0
     n_shuffled: int = 0
     n_written: int = 0
     most_in_a_task: int = 0
+    peak_bytes: int = 0
 
 
 @contextmanager
@@ -43,3 +47,4 @@ def metered(spark: SparkSession, scratch: Path) -> Iterator[Work]:
             work.n_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
             work.n_written += task["Output Metrics"]["Records Written"]
             work.most_in_a_task = max(work.most_in_a_task, task["Shuffle Read Metrics"]["Total Records Read"])
+            work.peak_bytes = max(work.peak_bytes, task["Peak Execution Memory"])

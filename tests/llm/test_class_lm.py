@@ -6,14 +6,17 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, read_rows, with_clashes, words_of
+from tests.metering import metered
 from tracetide.llm import class_lm, word_classes
 from tracetide.llm.class_lm import ClassModel
 from tracetide.llm.queries import language_model_scores
 from tracetide.llm.word_classes import exchange_gains, log_likelihood, summed_pairs
+from tracetide.llm.words import WordIndex
 
 GRAMMAR = [["the", "a", "this"], ["cat", "dog", "bird", "fish"], ["runs", "eats", "sleeps"]]
 
@@ -83,6 +86,54 @@ def test_frequent_words_beyond_the_head_are_classed_as_within_it(unmerged, monke
     assert model.units.n_single + model.tail.count() == 13
 
 
+def test_a_tail_split_between_array_and_table_gets_the_same_classes(spark, monkeypatch):
+    monkeypatch.setattr(class_lm, "_CLASSES_PER_WORD", 1)
+    chance = random.Random(0)
+    texts = documents(spark, [(n, " ".join(chance.choice(words) for words in GRAMMAR * 5)) for n in range(60)])
+    options = {"n_classes": 6, "n_pools": 2, "max_passes": 2}
+    whole, split = ClassModel.fit(texts, **options), ClassModel.fit(texts, max_broadcast_words=3, **options)
+    assert split.units.n_single > 0 and split.tail.count() > 3
+    assert_rows(split.score(texts), whole.score(texts))
+
+
+def test_passes_shuffle_no_bigrams_while_the_classes_of_the_tail_fit_the_array(unmerged, tmp_path_factory):
+    chance, words, n_shuffled = random.Random(0), [f"w{number}" for number in range(300)], []
+    texts = documents(unmerged, [(n, " ".join(chance.choices(words, k=500))) for n in range(40)])
+    for n_passes in (0, 2):
+        with metered(unmerged, tmp_path_factory.mktemp("passes")) as work:
+            model = ClassModel.fit(texts, n_classes=4, max_passes=n_passes, max_broadcast_words=50)
+        assert model.tail.count() >= 250
+        n_shuffled.append(work.n_shuffled)
+    assert n_shuffled[1] - n_shuffled[0] < 2_000
+
+
+@pytest.mark.parametrize("n_units", [2, 4_096, 4_097, 300_000, 2**25 + 1, 2**30])
+def test_bundles_keep_every_pair_in_32_bits(n_units):
+    pairs = np.random.default_rng(0).integers(0, [n_units, 2 * n_units], (1_000, 2), np.int32)
+    pairs[:2] = (0, 0), (n_units - 1, 2 * n_units - 1)
+    bundles = word_classes.Bundles(n_units)
+    keys, codes = bundles.pack(*pairs.T)
+    assert min(keys.min(), codes.min()) == 0
+    assert np.array_equal(bundles.unpack(keys, codes), pairs.T)
+
+
+def test_bigram_counts_beyond_sixteen_bits_stay_whole(spark):
+    counts = np.array([1, 65_535, 65_536, 2 * 65_535, 2**33, 7, 8, 9, 10])
+    rows = pa.Table.from_batches(summed_pairs([(*np.divmod(np.arange(9), 3), counts)]))
+    neighbours = word_classes.neighbour_table(spark.createDataFrame(rows), 3, 0)
+    assert word_classes.class_bigrams(neighbours, [np.arange(3)], None, 3).ravel().tolist() == counts.tolist()
+
+
+@pytest.mark.parametrize("all_clash", [False, True])
+def test_the_word_index_is_exact_for_words_that_are_nearly_alike(monkeypatch, all_clash):
+    if all_clash:
+        monkeypatch.setattr("tracetide.llm.words._HASH_FACTOR", np.uint64(0))
+    words = ["x" * length + ending for length in range(20) for ending in ("x", "y", "\0", "é")]
+    for vocabulary in (words[::3], words[::-1], words[-3:], []):
+        places = WordIndex(pa.array(vocabulary, pa.string())).places(pa.array(words))
+        assert places.tolist() == [vocabulary.index(word) if word in vocabulary else -1 for word in words]
+
+
 def test_gains_equal_the_change_in_likelihood():
     sequence = np.random.default_rng(0).integers(0, 9, 300)
     pairs, classes = np.zeros((9, 9)), np.arange(9) % 4

@@ -12,24 +12,28 @@ the tail, a table that is joined to the texts which hold them. A rarer word find
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracetide.llm.arrays import as_lists, bounds_of, flat_strings, owners_of, tally_pairs
 from tracetide.llm.batches import per_text, shared, text_slices, whole_text
 from tracetide.llm.model_files import read_model, write_model
-from tracetide.llm.word_classes import PAIR_SCHEMA, exchange_clustering, neighbour_table, ranked, summed_pairs
-from tracetide.llm.words import Words, count_words
+from tracetide.llm.word_classes import PAIR_SCHEMA, Bundles, exchange_clustering, neighbour_table, ranked, summed_pairs
+from tracetide.llm.words import WordIndex, Words, count_words
 from tracetide.operators.joins import broadcast_if_small
 from tracetide.sources.workspace import staged
 
 _MAX_HEAD_WORD_BYTES = 64
 # What Spark adds to a word in a list of structs: offsets, null flags and the word's value.
 _BYTES_AROUND_WORD = 32
+# A class takes two bytes, so this many fit in the room of one broadcast word with its count.
+_CLASSES_PER_WORD = 8
 _ENDING_BYTES = 3
 _MAX_TRANSITIONS = 1 << 24
 # A word seen less often would be put in a class by chance, and is better judged by its ending.
@@ -55,15 +59,20 @@ class Units:
     def __len__(self) -> int:
         return 1 + self.n_single + self.n_pools
 
-    def of(self, words: Words, ranks: np.ndarray | None = None) -> np.ndarray:
-        """The unit of each word. ``ranks`` are the words' places in the head, if these are known already."""
-        ranks = words.places_in(self.words[: self.n_single]) if ranks is None else ranks
+    @cached_property
+    def index(self) -> WordIndex:
+        """Finds the ranks of words in the head. Each worker builds it once."""
+        return WordIndex(self.words)
+
+    def of(self, words: Words, ranks: np.ndarray) -> np.ndarray:
+        """The unit of each word. ``ranks`` are the words' places in the head."""
         data, bounds = flat_strings(words.values)
-        endings = np.zeros(len(ranks), np.int64)
+        units, pooled = 1 + ranks, np.flatnonzero((ranks < 0) | (ranks >= self.n_single))
+        starts, ends, endings = bounds[pooled], bounds[pooled + 1], np.zeros(len(pooled), np.int64)
         for back in range(1, _ENDING_BYTES + 1):
-            endings = endings << 8 | data[np.maximum(bounds[1:] - back, bounds[:-1])]
-        pools = (endings * 0x9E3779B1 >> 20) % self.n_pools
-        return 1 + np.where((ranks >= 0) & (ranks < self.n_single), ranks, self.n_single + pools)
+            endings = endings << 8 | data[np.maximum(ends - back, starts)]
+        units[pooled] = 1 + self.n_single + (endings * 0x9E3779B1 >> 20) % self.n_pools
+        return units
 
 
 @dataclass(frozen=True)
@@ -109,13 +118,16 @@ class ClassModel:
         units = Units(words, counts, int((counts >= _LEAST_COUNT_TO_CLUSTER).sum()), n_pools)
         tail, n_tail = _tail(vocabulary, units, n_classes)
         mentions = _mentions(texts, units, tail)
-        successors = _successors(_with_tail(texts, mentions, tail and tail.withColumn("value", F.col("unit"))), units)
+        numbered = _with_tail(texts, mentions, tail and tail.withColumn("value", F.col("unit")))
+        # Clustering needs no spellings, so its array of classes has room for the commonest words of the tail too.
+        n_held = min(n_tail, _CLASSES_PER_WORD * max_broadcast_words)
         # The first classes are dealt out in turn: to the words of the head, to those of the tail, then to the pools.
-        turns = np.concatenate([np.arange(units.n_single), units.n_single + n_tail + np.arange(n_pools)])
-        classes = np.concatenate([[0], turns % (n_classes - 1) + 1])
-        neighbours = neighbour_table(successors, len(units), n_tail)
-        classes, moved = exchange_clustering(neighbours, classes, tail, n_classes, max_passes)
-        tail = tail and staged(tail.select("word", "unit").join(moved, "unit").drop("unit"), "tail-classes")
+        later_turns = units.n_single + np.concatenate([n_tail + np.arange(n_pools), np.arange(n_held)])
+        classes = np.concatenate([[0], np.concatenate([np.arange(units.n_single), later_turns]) % (n_classes - 1) + 1])
+        neighbours = neighbour_table(_successors(numbered, units, n_tail), len(classes), n_tail - n_held)
+        beyond = tail.where(F.col("unit") >= len(classes)) if n_tail > n_held else None
+        classes, moved = exchange_clustering(neighbours, classes, beyond, n_classes, max_passes)
+        tail, classes = tail and _classed_tail(tail, classes, moved), classes[: len(units)]
         ngrams = _count_ngrams(_with_tail(texts, mentions, tail), units, classes, (n_classes,) * order)
         class_tokens = ngrams.reshape(-1, n_classes).sum(axis=0)
         types = vocabulary.select(F.col("word").alias("text"))
@@ -135,7 +147,7 @@ class ClassModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model, with its whole vocabulary, to a new folder."""
-        units = vars(self.units) | {"words": self.units.words.to_pylist()}
+        units = vars(replace(self.units)) | {"words": self.units.words.to_pylist()}
         arrays = {name: getattr(self, name) for name in _MODEL_ARRAYS}
         tables = {"vocabulary": self.vocabulary} | ({"tail": self.tail} if self.tail else {})
         write_model(spark, path, type(self), units | arrays, **tables)
@@ -194,15 +206,28 @@ def _tail(vocabulary: DataFrame, units: Units, n_classes: int) -> tuple[DataFram
     return words.select("word", unit.cast("int").alias("unit"), first_class.cast("int").alias("value")), n_words
 
 
+def _classed_tail(tail: DataFrame, classes: np.ndarray, moved: DataFrame | None) -> DataFrame:
+    """Each ``word`` of the tail with its class as ``value``: from ``classes``, and beyond those from ``moved``."""
+    held = shared(tail.sparkSession, pa.array(classes, pa.int32()))
+
+    def class_of(units: pa.Array) -> pa.Array:
+        return held().take(units)
+
+    words = tail.where(F.col("unit") < len(classes)).select("word", F.arrow_udf(class_of, "int")("unit").alias("value"))
+    if moved:
+        words = words.unionByName(tail.select("word", "unit").join(moved, "unit").drop("unit"))
+    return staged(words, "tail-classes")
+
+
 def _mentions(texts: DataFrame, units: Units, tail: DataFrame | None) -> DataFrame | None:
     """Each ``word`` of the tail with the hash, as ``key``, of each text that holds it."""
     if not tail:
         return None
-    head = shared(texts.sparkSession, units.words)
+    head = shared(texts.sparkSession, units)
 
     def beyond_head(texts: pa.StringArray) -> list:
         words = Words.split(texts)
-        is_beyond = words.places_in(head()) < 0
+        is_beyond = head().index.places(words.values) < 0
         return [as_lists(words.values.filter(is_beyond), bounds_of(is_beyond)[words.bounds])]
 
     lists = texts.select(F.xxhash64("text").alias("key"), per_text(beyond_head, "words array<string>").alias("beyond"))
@@ -230,22 +255,25 @@ def _as_lookup(rows: DataFrame, words: Column) -> DataFrame:
     return broadcast_if_small(rows, (rows.agg(F.sum(n_bytes)).first()[0] or 0) // (8 * len(rows.columns)))
 
 
-def _or_tail(values: np.ndarray, words: Words, tails: pa.ListArray) -> np.ndarray:
+def _or_tail(values: np.ndarray, words: Words, ranks: np.ndarray, tails: pa.ListArray) -> np.ndarray:
     """For each word its value in the tail, as :func:`_with_tail` lists them, or else that in ``values``."""
     tail_words, tail_values = tails.flatten().flatten()
     if not len(tail_words):
         return values
-    places = words.places_in(tail_words.cast(pa.string()))
-    return np.where(places < 0, values, tail_values.to_numpy()[places])
+    beyond, values = np.flatnonzero(ranks < 0), values.copy()
+    places = pc.index_in(words.values.take(beyond), value_set=tail_words.cast(pa.string())).fill_null(-1).to_numpy()
+    values[beyond[places >= 0]] = tail_values.to_numpy()[places[places >= 0]]
+    return values
 
 
-def _successors(texts: DataFrame, units: Units) -> DataFrame:
-    model = shared(texts.sparkSession, units)
+def _successors(texts: DataFrame, units: Units, n_tail: int) -> DataFrame:
+    model, bundles = shared(texts.sparkSession, units), Bundles(len(units) + n_tail)
 
     def pairs(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words = Words.split(part["text"])
-        sequence = np.insert(_or_tail(model().of(words), words, part["tail"]), words.bounds, 0)
-        return tally_pairs(sequence[:-1], sequence[1:])
+        ranks = model().index.places(words.values)
+        sequence = np.insert(_or_tail(model().of(words, ranks), words, ranks, part["tail"]), words.bounds, 0)
+        return tally_pairs(*bundles.pack(sequence[:-1], sequence[1:]))
 
     return texts.mapInArrow(lambda batches: summed_pairs(map(pairs, text_slices(batches))), PAIR_SCHEMA)
 
@@ -257,7 +285,8 @@ def _count_ngrams(texts: DataFrame, units: Units, classes: np.ndarray, shape: tu
         totals = np.zeros(size, np.int64)
         for part in text_slices(batches):
             words = Words.split(part["text"])
-            word_classes = _or_tail(classes[model().of(words)], words, part["tail"])
+            ranks = model().index.places(words.values)
+            word_classes = _or_tail(classes[model().of(words, ranks)], words, ranks, part["tail"])
             totals += np.bincount(_ngram_codes(word_classes, words.bounds, shape), minlength=size)
         yield pa.record_batch({"code": np.flatnonzero(totals), "n": totals[totals > 0]})
 
@@ -269,13 +298,13 @@ def _count_ngrams(texts: DataFrame, units: Units, classes: np.ndarray, shape: tu
 
 def _ngram_codes(word_classes: np.ndarray, bounds: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
     """For each token, end tokens included, the flat index of its class n-gram. Class 0 fills in before a text."""
-    tokens = np.insert(word_classes, bounds[1:], 0)
-    columns, within_text = [tokens], True
+    tokens = np.insert(word_classes.astype(np.int32), bounds[1:], 0)
+    codes, within_text = tokens.copy(), True
     for back in range(1, len(shape)):
         earlier = np.roll(tokens, back)
         within_text = within_text & (earlier != 0)
-        columns.append(earlier * within_text)
-    return np.ravel_multi_index(columns[::-1], shape)
+        codes += earlier * within_text * int(np.prod(shape[-back:]))
+    return codes
 
 
 def _interpolated(ngrams: np.ndarray) -> np.ndarray:
@@ -290,8 +319,8 @@ def _score_head(
 ) -> tuple:
     """All of each text's score but the counts of the words beyond the head, and those words."""
     words = Words.split(texts)
-    ranks = words.places_in(units.words)
-    codes = _ngram_codes(_or_tail(classes[units.of(words, ranks)], words, tails), words.bounds, log_steps.shape)
+    ranks = units.index.places(words.values)
+    codes = _ngram_codes(_or_tail(classes[units.of(words, ranks)], words, ranks, tails), words.bounds, log_steps.shape)
     n_tokens, n_rare = words.counts + 1, words.sum_per_text(ranks < 0).astype(np.int64)
     log_counts = words.sum_per_text(np.log10(np.append(units.counts, 0) + 1)[ranks]) + np.log10(n_ends + 1)
     log_classes = np.bincount(owners_of(bounds_of(n_tokens)), log_steps.ravel()[codes])

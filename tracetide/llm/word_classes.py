@@ -21,14 +21,19 @@ from tracetide.sources.workspace import staged
 
 # Partners and counts are packed 32-bit and 64-bit integers, which Spark moves without looking at each.
 PAIR_SCHEMA = "unit int, partners binary, counts binary"
+# Every pass reads these rows twice, so their entries are narrow. A count beyond 16 bits takes several entries.
+_NEIGHBOUR_SCHEMA = "unit int, after binary, before binary"
+_ENTRY = np.dtype([("partner", "<i4"), ("n", "<u2")])
 _PAIRS_IN_MEMORY = 1 << 19
 _TASKS_PER_MERGE = 256
+# Up to 64 units share a bundle, as long as that leaves 4,096 bundles to spread over the tasks.
+_MOST_PLACE_BITS, _LEAST_BUNDLE_BITS = 6, 12
 _GAIN_TERMS_IN_MEMORY = 1 << 16
 _SHARES_OF_MOVES = (1, 1 / 2, 1 / 4, 1 / 16, 1 / 64, 0)
 
 
 class Neighbours(NamedTuple):
-    """All bigram counts. ``head`` has those within the head, packed in one row per unit of :data:`PAIR_SCHEMA`.
+    """All bigram counts. ``head`` has those within the head, in a row per unit: what comes ``after`` and ``before`` it.
 
     ``links`` has the others, if there is a tail: how often (``n``) a ``partner`` comes after a ``unit`` of the tail
     (``side`` 0) or before it (``side`` 1).
@@ -38,6 +43,30 @@ class Neighbours(NamedTuple):
     links: DataFrame | None
 
 
+class Bundles:
+    """Lets several units share a row of :data:`PAIR_SCHEMA` in a shuffle.
+
+    Most units have so few partners in one task that a row each would cost more than its content. A unit's low bits
+    are its bundle, which keeps the frequent units apart. Its other bits go in front of the partner's number, which
+    may be anything below ``2 * n_units``.
+    """
+
+    def __init__(self, n_units: int):
+        if 2 * n_units > 1 << 31:
+            raise ValueError(f"{n_units} units cannot be numbered on both sides in 32 bits")
+        unit_bits = (n_units - 1).bit_length()
+        self._partner_bits = unit_bits + 1
+        self._bundle_bits = max(unit_bits - min(_MOST_PLACE_BITS, 31 - self._partner_bits), _LEAST_BUNDLE_BITS)
+
+    def pack(self, units: np.ndarray, partners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair's bundle, and its code within that."""
+        return units & (1 << self._bundle_bits) - 1, units >> self._bundle_bits << self._partner_bits | partners
+
+    def unpack(self, bundles: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Undo :meth:`pack`."""
+        return codes >> self._partner_bits << self._bundle_bits | bundles, codes & (1 << self._partner_bits) - 1
+
+
 def summed_pairs(parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """Add up arrays of units, partners and counts in bounded memory, as rows of :data:`PAIR_SCHEMA`.
 
@@ -68,34 +97,40 @@ def ranked(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
 
 
 def neighbour_table(successors: DataFrame, n_head: int, n_tail: int) -> Neighbours:
-    """The total counts of each unit's successors and predecessors. A head row numbers the latter from ``n_head``.
+    """The total counts of each unit's successors and predecessors.
 
-    ``successors`` holds each task's own sums. They are merged in two steps, so that no task gets all rows of a
-    frequent unit. A head row has at most ``2 * n_head`` counts, however large the corpus.
+    ``successors`` holds each task's own sums, in :class:`Bundles`. They are merged in two steps, so that no task gets
+    all rows of a frequent unit. A head row has at most ``2 * n_head`` partners, however large the corpus.
     """
     n_units = n_head + n_tail
-    if 2 * n_units > 1 << 31:
-        raise ValueError(f"{n_units} units cannot be numbered on both sides in 32 bits")
+    bundles = Bundles(n_units)
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return summed_pairs(_flat_pairs(batches))
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for keys, codes, counts in _flat_pairs(summed_pairs(_flat_pairs(batches))):
+            yield *bundles.unpack(keys, codes), counts
 
     def on_side(side: int, units: np.ndarray, partners: np.ndarray, counts: np.ndarray) -> tuple:
         kept = (units >= n_head) | (partners < n_head)
-        return units[kept], (partners + side * np.where(units < n_head, n_head, n_units))[kept], counts[kept]
+        return *bundles.pack(units[kept], partners[kept] + side * n_units), counts[kept]
 
     def merge_and_mirror(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for left, right, counts in _flat_pairs(merge(batches)):
+        for left, right, counts in merged(batches):
             yield from summed_pairs([on_side(0, left, right, counts)])
             yield from summed_pairs([on_side(1, right, left, counts)])
 
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for units, partners, counts in merged(batches):
+            yield _neighbour_rows(units, *np.divmod(partners, n_units), counts)
+
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for units, partners, counts in _flat_pairs(batches):
-            yield pa.record_batch([units, *np.divmod(partners, n_units), counts], ["unit", "side", "partner", "n"])
+        for units, sides in _flat_neighbours(batches):
+            for side, (sizes, partners, counts) in enumerate(sides):
+                keys = np.array([np.repeat(units, sizes), np.full(len(counts), side), partners], np.int32)
+                yield pa.record_batch([*keys, counts.astype(np.int64)], ["unit", "side", "partner", "n"])
 
     salted = successors.withColumn("salt", (F.spark_partition_id() / _TASKS_PER_MERGE).cast("int"))
     partial = salted.repartition("unit", "salt").sortWithinPartitions("unit").mapInArrow(merge_and_mirror, PAIR_SCHEMA)
-    totals = partial.repartition("unit").sortWithinPartitions("unit").mapInArrow(merge, PAIR_SCHEMA)
+    totals = partial.repartition("unit").sortWithinPartitions("unit").mapInArrow(merge, _NEIGHBOUR_SCHEMA)
     totals, in_head = staged(totals, "word-neighbours"), F.col("unit") < n_head
     if not n_tail:
         return Neighbours(totals, None)
@@ -141,10 +176,10 @@ def class_bigrams(
 
     def count_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape)
-        for pairs in _flat_pairs(batches):
-            units, successors, counts = (column[pairs[1] < len(assignments[0])] for column in pairs)
+        for units, ((sizes, successors, counts),) in _flat_neighbours(batches):
             for total, classes in zip(totals, assignments):
-                codes = classes.take(units).astype(np.int64) * n_classes + classes.take(successors)
+                codes = np.repeat(classes[units].astype(np.intp) * n_classes, sizes)
+                codes += classes.take(successors)
                 total += np.bincount(codes, counts, len(total))
         yield as_rows(totals)
 
@@ -158,7 +193,7 @@ def class_bigrams(
                 total += np.bincount(codes, counts, len(total))
         yield as_rows(totals)
 
-    partial = neighbours.head.mapInArrow(count_head, "code long, n double")
+    partial = neighbours.head.select("unit", "after").mapInArrow(count_head, "code long, n double")
     if tail:
         partial = partial.union(_classed_links(neighbours, tail, assignments).mapInArrow(count_links, partial.schema))
     summed = partial.groupBy("code").agg(F.sum("n").alias("n")).toArrow()
@@ -191,11 +226,16 @@ def exchange_gains(
     joined -= 2 * growth(bigrams.sum(axis=1) - is_own * n_tokens, n_tokens)
     for table, side, opposite in ((bigrams.T, after, before), (bigrams, before, after)):
         units, met = np.nonzero(side)
-        rest, added, meets_own = table[met], side[units, met], met == own[units]
-        rest[np.arange(len(units)), own[units]] -= added
-        rest[meets_own] -= (opposite + is_own * n_loops)[units[meets_own]]
+        added, owns = side[units, met], own[units]
+        # Outside a unit's own class, a term depends only on the class met and how often, and those repeat.
+        _, examples, kinds = np.unique(added * len(table) + met, return_index=True, return_inverse=True)
+        terms = growth(table[met[examples]], added[examples, None]).take(kinds, axis=0)
+        terms[np.arange(len(units)), owns] = growth(table[met, owns] - added, added)
+        meets_own = np.flatnonzero(met == owns)
+        rest = table[met[meets_own]] - (opposite + is_own * (side + n_loops))[units[meets_own]]
+        terms[meets_own] = growth(rest, added[meets_own, None])
         firsts = run_bounds(units)[:-1]
-        joined[units[firsts]] += np.add.reduceat(growth(rest, added[:, None]), firsts)
+        joined[units[firsts]] += np.add.reduceat(terms, firsts)
     return (joined - joined[is_own][:, None]).reshape(shape)
 
 
@@ -214,13 +254,17 @@ def _best_moves(neighbours: Neighbours, classes: np.ndarray, tail: DataFrame | N
         return units[bounds[:-1]], cells.reshape(-1, width)
 
     def head_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        columns = np.concatenate([classes, classes + n_classes])
-        for units, partners, counts in _flat_pairs(batches, width):
-            distinct, profiles = as_profiles(units, columns.take(partners), counts)
-            profiles[np.arange(len(distinct)), 2 * n_classes + classes[distinct]] = 1
-            loops = np.flatnonzero(partners == units)
-            profiles[np.isin(distinct, units[loops]), -1] = counts[loops]
-            yield distinct, profiles
+        for units, sides in _flat_neighbours(batches, width):
+            firsts, cells = np.arange(len(units)) * width, np.zeros(len(units) * width)
+            for side, (sizes, partners, counts) in enumerate(sides):
+                places = np.repeat(firsts + side * n_classes, sizes)
+                if side == 0:
+                    loops = np.flatnonzero(partners == np.repeat(units, sizes))
+                    np.add.at(cells, places[loops] + width - 1, counts[loops])
+                places += classes.take(partners)
+                cells += np.bincount(places, counts, len(cells))
+            cells[firsts + 2 * n_classes + classes[units]] = 1
+            yield units, cells.reshape(-1, width)
 
     def head_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for units, profiles in head_profiles(batches):
@@ -301,12 +345,41 @@ def _flat_links(batches: Iterable[pa.RecordBatch], assignments: Sequence[np.ndar
         yield units, sides, partners, counts, owns, others
 
 
+def _neighbour_rows(units: np.ndarray, sides: np.ndarray, partners: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    most = np.iinfo(_ENTRY["n"]).max
+    n_entries = (counts - 1) // most + 1
+    units, sides, partners = (np.repeat(column, n_entries) for column in (units, sides, partners))
+    entries, bounds = np.empty(len(units), _ENTRY), run_bounds(units)
+    entries["partner"], entries["n"] = partners, most
+    entries["n"][np.cumsum(n_entries) - 1] = counts - (n_entries - 1) * most
+
+    def packed(kept: np.ndarray) -> pa.BinaryArray:
+        return as_strings(entries.compress(kept).tobytes(), bounds_of(kept)[bounds] * _ENTRY.itemsize).view(pa.binary())
+
+    return pa.record_batch({"unit": units[bounds[:-1]], "after": packed(sides == 0), "before": packed(sides == 1)})
+
+
+def _flat_neighbours(batches: Iterable[pa.RecordBatch], row_cost: int = 0) -> Iterator[tuple[np.ndarray, list[tuple]]]:
+    """Some units and, for each side that was read, the sizes of their rows and their partners and counts end to end."""
+
+    def flat(side: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        data, bounds = flat_strings(side)
+        entries = data.view(_ENTRY)
+        return np.diff(bounds) // _ENTRY.itemsize, entries["partner"].astype(np.intp), entries["n"].astype(float)
+
+    for batch in filter(len, batches):
+        sizes = sum(np.diff(flat_strings(side)[1]) for side in batch.columns[1:]) // _ENTRY.itemsize
+        for start, stop in portions(sizes + row_cost, _PAIRS_IN_MEMORY):
+            units, *sides = batch.slice(start, stop - start).columns
+            yield units.to_numpy(), [flat(side) for side in sides]
+
+
 def _flat_pairs(batches: Iterable[pa.RecordBatch], row_cost: int = 0) -> Iterator[tuple[np.ndarray, ...]]:
     for batch in filter(len, batches):
         for start, stop in portions(np.diff(_unpacked(batch)[0]) + row_cost, _PAIRS_IN_MEMORY):
             rows = batch.slice(start, stop - start)
             bounds, partners, counts = _unpacked(rows)
-            yield rows["unit"].to_numpy()[owners_of(bounds)], partners, counts
+            yield np.repeat(rows["unit"].to_numpy(), np.diff(bounds)), partners, counts
 
 
 def _unpacked(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

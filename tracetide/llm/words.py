@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ NON_BLANK = _alphabet(string.whitespace)
 # In these two, every character beyond ASCII belongs to a word.
 ALPHANUMERIC = _alphabet("".join(char for char in map(chr, range(128)) if not char.isalnum()))
 ALPHABETIC = _alphabet("".join(char for char in map(chr, range(128)) if not char.isalpha()))
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
@@ -94,12 +96,50 @@ class Words:
         return np.bincount(owners[1:][ordered[1:] == ordered[:-1]], minlength=len(self.counts))
 
 
+class WordIndex:
+    """Like :meth:`Words.places_in`, for a large vocabulary that is prepared once and asked many times.
+
+    A word of up to 16 bytes is found as two numbers. Longer ones, and any whose hashes clash, are found as strings.
+    """
+
+    def __init__(self, vocabulary: pa.StringArray):
+        self._first, self._second, hashes, is_short = _as_numbers(vocabulary)
+        is_hashed = is_short.copy()
+        is_hashed[is_short] = ~pd.Index(hashes[is_short]).duplicated()
+        self._hashes, self._hashed_places = pd.Index(hashes[is_hashed]), np.append(np.flatnonzero(is_hashed), -1)
+        self._others, self._other_places = vocabulary.filter(~is_hashed), np.append(np.flatnonzero(~is_hashed), -1)
+
+    def places(self, words: pa.StringArray) -> np.ndarray:
+        """Each word's place in the vocabulary, or -1."""
+        first, second, hashes, is_short = _as_numbers(words)
+        places = self._hashed_places[self._hashes.get_indexer(hashes)]
+        in_doubt = ~is_short
+        if len(self._hashes):
+            in_doubt |= (places >= 0) & ((self._first[places] != first) | (self._second[places] != second))
+        found = pc.index_in(words.filter(in_doubt), value_set=self._others)
+        places[in_doubt] = self._other_places[found.fill_null(-1).to_numpy()]
+        return places
+
+
+def _as_numbers(words: pa.StringArray) -> tuple[np.ndarray, ...]:
+    """Each word's first and second eight bytes, a hash of those, and whether they are the whole word.
+
+    The bytes are recoded so that zero, which fills up a short word, stands for the space, which no word holds.
+    """
+    data, bounds = flat_strings(words)
+    padded, lengths = np.append(data ^ ord(" "), np.zeros(16, np.uint8)), np.diff(bounds)
+    halves = np.ndarray(len(data) + 1, "V16", padded, strides=1)[bounds[:-1]].view("<u8")
+    masks = np.array([256**n_bytes - 1 for n_bytes in range(9)], np.uint64)
+    first, second = halves[::2] & masks.take(lengths, mode="clip"), halves[1::2] & masks.take(lengths - 8, mode="clip")
+    return first, second, (first + second * _HASH_FACTOR) * _HASH_FACTOR, lengths <= 16
+
+
 def window_hashes(numbers: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of each run of ``length`` word numbers."""
     hashes = np.ones(len(starts), np.uint64)
     for step in range(length):
         hashes += numbers[starts + step].astype(np.uint64)
-        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes *= _HASH_FACTOR
         hashes ^= hashes >> 29
     return hashes
 
